@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numbers import as_double, ratio
 from adtally.operators.ordered import group_sum, ordered_window, running_sum
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 
 
@@ -20,7 +21,7 @@ def share_within_bounds(
     its bound. Weights are positive doubles; the other three are decimals.
     """
     weighted = rows.withColumns({"_weight": weight, "_floor": floor, "_ceiling": ceiling, "_stake": stake})
-    levelled = lookup(weighted.where(F.isnotnull("_weight")), _levels(weighted, groups), groups)
+    levelled = lookup(weighted.where(F.isnotnull("_weight")), pin_if_large(_levels(weighted, groups)), groups)
     share = F.least(F.greatest(F.col("_level") * F.col("_weight"), as_double("_floor")), as_double("_ceiling"))
     return levelled.select(*rows.columns, share.alias("share"))
 

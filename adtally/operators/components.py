@@ -43,17 +43,22 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
 
 
 def _leaders(edges: DataFrame, step: int, edges_per_chunk: int) -> DataFrame:
-    """One row per node: the lowest-ranked node that any chunk of edges connects it with."""
+    """One row per node: the lowest-ranked node that any chunk of edges connects it with.
+
+    For a fixed step, `xxhash64` maps bigints one to one, so no two nodes share a rank.
+    """
     ranked = edges.select("a", "b", F.xxhash64(F.lit(step), "a"), F.xxhash64(F.lit(step), "b"))
     proposals = ranked.mapInArrow(_chunk_leaders(edges_per_chunk), "node long, leader long, rank long")
     return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    renamed = edges
     for end in ("a", "b"):
-        renamed = lookup(edges, renaming.withColumnRenamed("node", end), [end], "inner")
-        edges = renamed.drop(end).withColumnRenamed("leader", end)
-    return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        renamed = lookup(renamed, renaming.withColumnRenamed("node", end), [end], "inner", keyed_like=edges)
+        renamed = renamed.drop(end).withColumnRenamed("leader", end)
+    undirected = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return undirected.where("a <> b").distinct()
 
 
 def _chunk_leaders(edges_per_chunk: int) -> Callable[[Batches], Batches]:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from adtally.functions.numbers import ColumnOrName
-from adtally.operators.skew import hot_key_hashes, shuffle_partitions
+from adtally.operators.sizing import shuffle_partitions
+from adtally.operators.skew import hot_key_hashes
 from adtally.sources.scratch import pin
 
 _SLICE, _ORIGIN, _ENDS_SLICE = "_slice", "_origin", "_ends_slice"

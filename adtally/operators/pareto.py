@@ -6,22 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import compare_share, ratio
-from adtally.operators.ordered import group_sum, ordered_window, row_number, running_sum
+from adtally.operators.ordered import Scan, group_sum, ordered_window, row_number, running_sum
 
 PARETO_SHARE = 0.75
 
 
 def cumulative_share(
-    rows: DataFrame, value: str, tiebreak: Sequence[str], groups: Sequence[str] = ()
+    rows: DataFrame, value: str, tiebreak: Sequence[str], groups: Sequence[str] = (), **also: Scan
 ) -> DataFrame:
     """Rank each group by a decimal `value`, highest first, then by `tiebreak`, ascending with nulls last.
 
     Adds `position`, `running_value`, `group_value` and their quotient `cum_share`, null for a total of 0.
+    Further scans can be computed in the same pass.
     """
     order = [F.desc(value), *[F.asc_nulls_last(column) for column in tiebreak]]
-    curve = ordered_window(
-        rows, groups, order, position=row_number(), running_value=running_sum(value), group_value=group_sum(value)
-    )
+    sums = {"running_value": running_sum(value), "group_value": group_sum(value)}
+    curve = ordered_window(rows, groups, order, position=row_number(), **sums, **also)
     return curve.withColumn("cum_share", ratio("running_value", "group_value"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.numbers import as_double
 from adtally.operators.ordered import group_sum, ordered_window, running_sum
 from adtally.operators.prepare import union_all
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.sources.scratch import pin
 
@@ -20,9 +21,10 @@ def median_thresholds(rows: DataFrame, columns: Sequence[str], groups: Sequence[
     No value lies between the median and this one, so both split the rows in the same way. Equal values are
     counted first, and only the counts are put in order.
     """
-    counts = rows.unpivot(list(groups), list(columns), "column", "value").groupBy(*groups, "column", "value")
+    values = rows.unpivot(list(groups), list(columns), "column", "value")
+    counts = pin_if_large(values.groupBy(*groups, "column", "value").count())
     ranked = ordered_window(
-        counts.count(), [*groups, "column"], ["value"], so_far=running_sum("count"), size=group_sum("count")
+        counts, [*groups, "column"], ["value"], so_far=running_sum("count"), size=group_sum("count")
     )
     upper_half = ranked.where(F.col("so_far") * 2 > F.col("size"))
     lowest = [F.min(F.when(F.col("column") == c, F.col("value"))).alias(f"{c}_threshold") for c in columns]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import ratio
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.sources.scratch import pin
 
@@ -40,6 +41,7 @@ def predict_shrunk_mean(
     predicted = lookup(rows, overall, [])
     for level in levels:
         blended = (F.col("_sum") + F.col("prediction") * level.prior_rows) / (F.col("_rows") + level.prior_rows)
-        predicted = lookup(predicted, cells.groupBy(*level.keys).agg(*totals), level.keys)
+        groups = pin_if_large(cells.groupBy(*level.keys).agg(*totals))
+        predicted = lookup(predicted, groups, level.keys, keyed_like=rows)
         predicted = predicted.select(*rows.columns, F.coalesce(blended, "prediction").alias("prediction"))
     return predicted

@@ -2,13 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: how many rows make a key hot, and below which input size no key can be.
-HOT_KEY_ROWS = "spark.adtally.skew.hotKeyRows"
-MIN_INPUT_BYTES = "spark.adtally.skew.minInputBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, MIN_INPUT_BYTES: 16 * 2**20}
+from adtally.operators.sizing import has_large_input, hot_key_rows, shuffle_partitions, will_broadcast
 
 # A key outside the 1,000 largest holds less than a thousandth of the rows and is shuffled as usual.
 _MAX_HOT_KEYS = 1_000
@@ -16,39 +13,38 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def will_broadcast(dimension: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's threshold for broadcasting a side of a join."""
-    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `xxhash64` of the hot keys, estimated from a sample. A wrong guess costs time, never rows."""
-    if _input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+    if not has_large_input(rows):
         return []
-    limit = _setting(rows, HOT_KEY_ROWS)
+    limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    largest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row["hash"] for row in largest.collect()]
+    hot = counts.where(F.col("count") >= limit * fraction)
+    return [row["hash"] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
     """Equi-join `rows`, in which a key may be hot, to a dimension of any size with few rows per key.
 
     Spark broadcasts a dimension that is under its size threshold. Otherwise the rows of hot keys are salted
-    over all partitions and only those keys' dimension rows are copied. `how` is left, inner, left_semi or
-    left_anti. Without keys, the dimension must be a single row, whose columns every row receives.
+    over all partitions and only those keys' dimension rows are copied. Hot keys are looked for in
+    `keyed_like`, if there is a table with the same keys that is cheaper to read than `rows`.
+
+    `how` is left, inner, left_semi or left_anti. Without keys, the dimension must be a single row, whose
+    columns every row receives through a scalar subquery.
     """
     keys = list(keys)
     if not keys:
         only_row = dimension.select(F.struct(*dimension.columns)).scalar()
         return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
-    hot = [] if will_broadcast(dimension) else hot_key_hashes(rows, keys)
+    hot = [] if will_broadcast(dimension) else hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
     if not hot:
         return rows.join(dimension, keys, how)
 
@@ -59,12 +55,3 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     dimension_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, row_salt)
     return salted.join(dimension.withColumn(_SALT, dimension_salts), [*keys, _SALT], how).drop(_SALT)
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))

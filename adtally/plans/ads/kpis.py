@@ -28,13 +28,13 @@ def with_kpis(ads: DataFrame) -> DataFrame:
 
 def score_ads(ads: DataFrame) -> DataFrame:
     """Every ad row, cleaned, with its KPIs and profit class."""
-    return _published(with_revenue(ads))
+    return _published(with_kpis(with_revenue(ads)))
 
 
 def top_ads(ads: DataFrame, k: int = TOP_ADS) -> DataFrame:
     """The `k` rows with the most margin, scored. Ties are broken by all columns, so the choice is repeatable."""
     ties = [F.asc_nulls_last(name) for name in AD_COLUMNS]
-    return _published(_with_margin(ads).orderBy(F.desc("margin"), *ties).limit(k))
+    return _published(with_kpis(with_revenue(ads)).orderBy(F.desc("margin"), *ties).limit(k))
 
 
 def best_in_each_campaign(ads: DataFrame, k: int = TOP_ADS) -> DataFrame:
@@ -94,4 +94,4 @@ def _with_margin(ads: DataFrame) -> DataFrame:
 
 
 def _published(ads: DataFrame) -> DataFrame:
-    return project(with_kpis(ads), KPI_COLUMNS, doubles=["revenue", "margin"])
+    return project(ads, KPI_COLUMNS, doubles=["revenue", "margin"])

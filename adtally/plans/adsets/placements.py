@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from adtally.functions.numbers import amount_total
 from adtally.operators.components import connected_components
 from adtally.operators.prepare import without_nulls
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
-from adtally.sources.scratch import pin
 
 _PLACEMENT = ("campaign_id", "adset_name", "product_id")
 
@@ -15,7 +15,8 @@ _PLACEMENT = ("campaign_id", "adset_name", "product_id")
 def placement_coverage(adsets: DataFrame, adset_products: DataFrame, facts: DataFrame) -> DataFrame:
     """Per campaign, the (ad set, product) placements that were planned, never ran, or ran without being planned."""
     links = _distinct(adset_products, "adset_id", "product_id")
-    planned = lookup(links, _distinct(adsets, "adset_id", "campaign_id", "adset_name"), ["adset_id"], "inner")
+    names = _distinct(adsets, "adset_id", "campaign_id", "adset_name")
+    planned = lookup(links, names, ["adset_id"], "inner", keyed_like=adset_products)
     sightings = planned.select(*_PLACEMENT, F.lit(True).alias("planned")).unionByName(
         without_nulls(facts, *_PLACEMENT).select(*_PLACEMENT, F.lit(False).alias("planned"), "budget"),
         allowMissingColumns=True,
@@ -40,14 +41,14 @@ def competing_groups(adset_products: DataFrame) -> DataFrame:
     """
     links = without_nulls(adset_products, "adset_id", "product_id")
     firsts = links.groupBy("product_id").agg(F.min("adset_id").alias("first"))
-    edges = pin(lookup(links, firsts, ["product_id"], "inner"))
+    edges = pin_if_large(lookup(links, firsts, ["product_id"], "inner"))
     components = connected_components(edges.select(F.col("adset_id").alias("a"), F.col("first").alias("b")))
 
     # Each product is counted once, by its first ad set.
     own_product = F.when(F.col("adset_id") == F.col("first"), F.col("product_id"))
     adsets = edges.groupBy("adset_id").agg(F.count_distinct(own_product).alias("products"))
     placed = adsets.join(components.withColumnRenamed("node", "adset_id"), "adset_id", "left")
-    members = pin(placed.withColumn("component", F.coalesce("component", "adset_id")))
+    members = pin_if_large(placed.withColumn("component", F.coalesce("component", "adset_id")))
     groups = members.groupBy("component").agg(
         F.min("adset_id").alias("group_id"),
         F.count("*").alias("adset_count"),

@@ -47,7 +47,8 @@ def clean_facts(facts: DataFrame) -> DataFrame:
 
 def enrich_adsets(facts: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
     """Every fact with its `campaign_name` and `product_name`, null where the id is unknown."""
-    named = _with_name(_with_name(facts, campaigns, "campaign"), products, "product")
+    with_campaign = _with_campaign_name(facts, campaigns, facts)
+    named = lookup(with_campaign, products.select("product_id", "product_name"), ["product_id"], keyed_like=facts)
     return named.select(*facts.columns, "campaign_name", "product_name")
 
 
@@ -60,7 +61,7 @@ def kpi_adset_by_id(facts: DataFrame, **imputation: float) -> DataFrame:
 def kpi_adset_by_name(facts: DataFrame, campaigns: DataFrame, **imputation: float) -> DataFrame:
     """Totals per ad set and campaign name over all runs. Facts are summed first, and only the sums are named."""
     imputed = with_imputed_impressions(facts, **imputation).withColumnRenamed("impressions_rounded", "impressions")
-    named = _with_name(_sum_measures(imputed, ["campaign_id", "adset_name"]), campaigns, "campaign")
+    named = _with_campaign_name(_sum_measures(imputed, ["campaign_id", "adset_name"]), campaigns, facts)
     return _sum_by(named, ["adset_name", "campaign_name"], TOTALS)
 
 
@@ -101,7 +102,7 @@ def rank_products_by_id(facts: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
 
 def rank_products_by_name(facts: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The `k` product names with the most advertising revenue. Products that share a name count as one."""
-    named = _with_name(product_totals(facts), products, "product")
+    named = product_totals(facts).join(products.select("product_id", "product_name"), "product_id")
     totals = _sum_by(named, ["product_name"], ["total_revenue", "total_conversions"])
     return _top_by_revenue(totals, "product_name", k)
 
@@ -118,8 +119,8 @@ def stack_levels(kpi_adset: DataFrame, kpi_campaign: DataFrame) -> DataFrame:
     return sort_by_margin(adsets.unionByName(campaigns, allowMissingColumns=True))
 
 
-def _with_name(rows: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
-    return lookup(rows, dimension.select(f"{entity}_id", f"{entity}_name"), [f"{entity}_id"])
+def _with_campaign_name(rows: DataFrame, campaigns: DataFrame, facts: DataFrame) -> DataFrame:
+    return lookup(rows, campaigns.select("campaign_id", "campaign_name"), ["campaign_id"], keyed_like=facts)
 
 
 def _sum_measures(facts: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import INVERSE_CPA
 from adtally.functions.numbers import as_double, ratio, sum_or_zero
+from adtally.operators.ordered import group_sum
 from adtally.operators.pareto import PARETO_SHARE, cumulative_share, pareto_cut
 from adtally.operators.prepare import project, without_nulls
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.plans.ads.kpis import AD_COLUMNS, with_kpis, with_revenue
 from adtally.plans.budget.forecast import DELTA_COLUMNS, FORECAST_COLUMNS, forecast
@@ -22,29 +24,37 @@ PLAN_COLUMNS = (
 def revenue_curve(
     ads: DataFrame, tiebreak: Sequence[str] = AD_COLUMNS, groups: Sequence[str] = (), share: float = PARETO_SHARE
 ) -> DataFrame:
-    """Rank each group's ads by revenue and mark the cut. Only group and tie-break columns are carried along."""
-    ranked = with_revenue(ads).select(*groups, *tiebreak, "revenue")
-    return pareto_cut(cumulative_share(ranked, "revenue", tiebreak, groups), share)
+    """Rank each group's ads by revenue, mark the cut and add the group's `total_budget`.
 
+    Of the ads' own columns, only the budget and those that group or break ties are carried along.
+    """
+    ranked = with_revenue(ads).select(*dict.fromkeys([*groups, *tiebreak, "budget", "revenue"]))
+    curve = cumulative_share(ranked, "revenue", tiebreak, groups, total_budget=group_sum("budget"))
+    return pareto_cut(curve, share)
 
-def run_totals(curve: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group of a curve: the budget and revenue of all its ads, and the revenue of those in the cut."""
-    return curve.groupBy(*groups).agg(
-        sum_or_zero("budget").alias("total_budget"),
-        sum_or_zero("revenue").alias("total_revenue"),
-        sum_or_zero(F.when(F.col("in_cut"), F.col("revenue"))).alias("cut_revenue"),
-    )
 
+def run_totals(ads: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The `total_budget` and `total_revenue` of each group of ads."""
+    return ads.groupBy(*groups).agg(*[sum_or_zero(name).alias(f"total_{name}") for name in ("budget", "revenue")])
 
-def budget_for(revenue: Column | str) -> Column:
-    """The budget that revenue inside the cut earns, given `run_totals`; null if the cut has no revenue."""
+
+def cut_revenue(curve: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The `cut_revenue` of each group: what its ads in the cut earn."""
+    return run_totals(curve.where("in_cut"), groups).select(*groups, F.col("total_revenue").alias("cut_revenue"))
+
+
+def budget_for(revenue: str) -> Column:
+    """The part of `total_budget` that revenue inside the cut earns; null if the cut has no revenue."""
     return ratio(revenue, "cut_revenue") * as_double("total_budget")
 
 
 def reallocate_budget(curve: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The rows in the cut, with `new_budget`: their group's whole budget, shared in proportion to revenue."""
-    cut = lookup(curve.where("in_cut"), run_totals(curve, groups), groups)
-    return cut.select(*curve.columns, budget_for("revenue").alias("new_budget"))
+    cut = curve.where("in_cut")
+    if groups:
+        cut = pin_if_large(cut)
+    shared = lookup(cut, pin_if_large(cut_revenue(cut, groups)), groups)
+    return shared.select(*curve.columns, budget_for("revenue").alias("new_budget"))
 
 
 def budget_plan(ads: DataFrame, model: str = INVERSE_CPA, share: float = PARETO_SHARE) -> DataFrame:

@@ -12,7 +12,7 @@ from adtally.operators.pareto import within_share
 from adtally.operators.prepare import project, without_nulls
 from adtally.operators.skew import lookup
 from adtally.plans.ads.kpis import with_revenue
-from adtally.plans.budget.plan import budget_for, revenue_curve, run_totals
+from adtally.plans.budget.plan import budget_for, cut_revenue, revenue_curve
 
 SWEEP_PERCENTS = range(50, 100, 5)
 ELASTICITY = 0.7
@@ -21,20 +21,15 @@ LOWEST_MULTIPLE, HIGHEST_MULTIPLE = 0.5, 2.0
 
 def shift_by_campaign(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's budget before and after one run's plan. Ads that the plan drops count with 0."""
-    parts = (
-        revenue_curve(ads)
-        .groupBy("campaign_id", "in_cut")
-        .agg(F.count("*").alias("ads"), F.sum("budget").alias("budget"), F.sum("revenue").alias("revenue"))
-    )
-    kept = F.col("in_cut")
-    shifts = parts.groupBy("campaign_id").agg(
-        F.sum("ads").alias("ad_count"),
-        sum_or_zero(F.when(kept, F.col("ads"))).alias("kept_count"),
+    curve, kept = revenue_curve(ads), F.col("in_cut")
+    shifts = curve.groupBy("campaign_id", "total_budget").agg(
+        F.count("*").alias("ad_count"),
+        F.count_if(kept).alias("kept_count"),
         amount_total("budget").alias("old_budget"),
         sum_or_zero(F.when(kept, F.col("revenue"))).alias("kept_revenue"),
     )
     named = shifts.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
-    return lookup(named, run_totals(parts), []).select(
+    return lookup(named, cut_revenue(curve), []).select(
         *("campaign_id", "campaign_name", "ad_count", "kept_count", "old_budget"),
         budget_for("kept_revenue").alias("new_budget"),
     )

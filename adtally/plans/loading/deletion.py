@@ -5,11 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.plans.loading.core import highest_id_note, highest_issued_id
 from adtally.session import concurrently
 from adtally.sources.schemas import ADSET_FACTS
-from adtally.sources.scratch import pin
 from adtally.sources.warehouse import Replace, Warehouse
 
 
@@ -23,13 +23,13 @@ def delete_with_children(
 
     def deleted_ids(key: str) -> DataFrame:
         # Pinned so that Spark sees how few they are, and can filter the children without shuffling them.
-        return pin(parents[key].select(key).join(requests.select(key).distinct(), key, "left_semi"))
+        return pin_if_large(parents[key].select(key).join(requests.select(key).distinct(), key, "left_semi"))
 
     deleted = concurrently(children.sparkSession, [partial(deleted_ids, key) for key in parents])
     remaining_parents, remaining_children = {}, children
     for key, ids in zip(parents, deleted):
         remaining_parents[key] = parents[key].join(ids, key, "left_anti").select(parents[key].columns)
-        remaining_children = lookup(remaining_children, ids, [key], "left_anti")
+        remaining_children = lookup(remaining_children, ids, [key], "left_anti", keyed_like=children)
     return remaining_parents, remaining_children.select(children.columns)
 
 

@@ -37,7 +37,7 @@ def judge_records(records: DataFrame, campaigns: DataFrame, products: DataFrame)
 
     checked = records
     for parent, key in ((campaigns, "campaign_id"), (products, "product_id")):
-        checked = lookup(checked, parent.select(key, F.lit(True).alias(f"known_{key}")), [key])
+        checked = lookup(checked, parent.select(key, F.lit(True).alias(f"known_{key}")), [key], keyed_like=records)
     status = (
         F.when(any_null(ADSET_FEED.required), "null_value")
         .when(F.isnull("fields"), "malformed")

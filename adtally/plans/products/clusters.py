@@ -21,12 +21,14 @@ _POINTS_PER_TASK = 50_000
 def learn_segments(report: DataFrame, k: int = 4, restarts: int = 4, seed: int = 42) -> DataFrame:
     """Each product's metrics, standardised `point` and `segment`, numbered from 1 by falling mean revenue.
 
-    K-means can settle on a poor split, so the best of several seeded starts is kept.
+    K-means can settle on a poor split, so the best of several seeded starts is kept. There are never
+    more segments than different points.
     """
     metrics = pin(report.select("product_id", *PRODUCT_METRICS))
     points, count = _standardise(metrics)
-    if count == 0:
-        return points.withColumn("segment", F.lit(None).cast("int"))
+    k = len(points.select("point").distinct().take(k))
+    if k < 2:
+        return points.withColumn("segment", F.lit(1))
 
     # Seeding samples each partition in row order. Fixing both makes the result depend on the data alone.
     tasks = math.ceil(count / _POINTS_PER_TASK)

@@ -52,7 +52,7 @@ def forecast_demand(sales: DataFrame, held_out_weeks: int = 0, horizon: int = HO
     weekly = pin(weekly_demand(sales))
     first_week, last_week = weekly.agg(F.min("week_start"), F.max("week_start")).first()
     if last_week is None:
-        first_week = last_week = date.min + timedelta(weeks=held_out_weeks + horizon)
+        first_week = last_week = date.today()
     start = last_week + timedelta(weeks=1 - held_out_weeks)
     decay, deduction = _tune(weekly, first_week, start - timedelta(weeks=horizon), horizon)
 

@@ -7,6 +7,7 @@ from adtally.functions.metrics import sale_revenue
 from adtally.functions.numbers import ratio_or_zero
 from adtally.operators.ordered import following, last_known, ordered_window, previous, row_number
 from adtally.operators.prepare import without_nulls
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.operators.totals import Totals
 from adtally.plans.loading.batches import applied_lines, judge_batches
@@ -23,7 +24,7 @@ def price_versions(products: DataFrame, lines: DataFrame) -> DataFrame:
     order, state = [F.asc_nulls_first("batch_id")], F.struct(*_STATE)
 
     compared = ordered_window(states, ["sku"], order, before=previous(state))
-    changes = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
+    changes = pin_if_large(compared.where(~state.eqNullSafe(F.col("before"))).drop("before"))
     versions = ordered_window(changes, ["sku"], order, version=row_number(), valid_to=following(F.col("valid_from")))
     return versions.select("sku", F.col("version").cast("int"), *_STATE, "valid_from", "valid_to")
 
@@ -68,4 +69,4 @@ def _sales_with_terms(sales: DataFrame, products: DataFrame, lines: DataFrame) -
 
 
 def _applied(lines: DataFrame) -> DataFrame:
-    return applied_lines(lines, judge_batches(lines, PRODUCT_BATCHES))
+    return pin_if_large(applied_lines(lines, pin_if_large(judge_batches(lines, PRODUCT_BATCHES))))

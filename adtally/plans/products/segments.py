@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import month_start, utc_date
 from adtally.functions.metrics import comparable_product_margin
 from adtally.operators.quantiles import median_thresholds
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.plans.products.report import attach_products, sales_totals
-from adtally.sources.scratch import pin
 
 # The segments, as the business names them: high in both, in margin only, in volume only, in neither.
 SEGMENTS = STAR, NICHE, VOLUME, SLEEPER = "Estrella", "Nicho", "Volumen", "Durmiente"
@@ -18,8 +18,8 @@ SEGMENTS = STAR, NICHE, VOLUME, SLEEPER = "Estrella", "Nicho", "Volumen", "Durmi
 
 def with_segments(totals: DataFrame, products: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add catalogue details and `segment` to sales totals. Medians are taken within each group."""
-    priced = pin(attach_products(totals, products).withColumn("margin", comparable_product_margin()))
-    judged = lookup(priced, median_thresholds(priced, ["sales_volume", "margin"], groups), groups)
+    priced = pin_if_large(attach_products(totals, products).withColumn("margin", comparable_product_margin()))
+    judged = lookup(priced, pin_if_large(median_thresholds(priced, ["sales_volume", "margin"], groups)), groups)
     high_volume, high_margin = (F.col(name) >= F.col(f"{name}_threshold") for name in ("sales_volume", "margin"))
     segment = (
         F.when(high_volume & high_margin, STAR).when(high_margin, NICHE).when(high_volume, VOLUME).otherwise(SLEEPER)

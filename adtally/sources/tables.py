@@ -35,7 +35,7 @@ def scan_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFram
     """The whole table, with its declared columns and types."""
     with naming_table(spec):
         if isinstance(source, Database):
-            return source.read(spark, spec).select([F.col(c).cast(kind) for c, kind in spec.columns.items()])
+            return _with_declared_types(source.read(spark, spec).select(*spec.columns), spec)
         return spark.read.schema(spec.schema).parquet(table_path(source, spec.name))
 
 
@@ -53,11 +53,18 @@ def has_table(spark: SparkSession, source: Source, spec: TableSpec) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, spec: TableSpec, bytes_per_delivery: int | None = None
+    spark: SparkSession, inbox: str, spec: TableSpec, bytes_per_delivery: int = 64 * 2**30
 ) -> DataFrame:
-    """The Parquet files that appear anywhere below `inbox`, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
-    if bytes_per_delivery:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_delivery)
+    """The Parquet files that appear anywhere below `inbox`, as a stream with the table's declared schema.
+
+    A large backlog is worked off in several deliveries, so that a stop loses little work.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_delivery)
     with naming_table(spec):
-        return reader.parquet(inbox)
+        return reader.schema(spec.schema).parquet(inbox)
+
+
+def _with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cast only where it is needed: a filter on a cast column is not sent on to the database."""
+    differing = [field.name for field in rows.schema if field.dataType != spec.columns[field.name]]
+    return rows.withColumns({name: F.col(name).cast(spec.columns[name]) for name in differing})

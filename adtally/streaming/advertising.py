@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.operators.prepare import project
 from adtally.operators.runs import filter_run, latest_run_id
+from adtally.operators.sizing import pin_if_large
 from adtally.plans.adsets.incremental import add_facts
 from adtally.plans.adsets.trends import CAMPAIGN_RUN, budget_alerts, spend_by_instant
 from adtally.plans.budget.plan import reallocate_budget, revenue_curve
@@ -44,7 +45,7 @@ def maintain_budget_alerts(facts: DataFrame, warehouse: Warehouse, campaigns: Da
         runs = touched_labels(delivery, by_run())
         if warehouse.has(_SPEND):
             delivery = warehouse.read(_SPEND, runs).unionByName(delivery)
-        spend = spend_by_instant(delivery)
+        spend = pin_if_large(spend_by_instant(delivery))
         alerts = budget_alerts(spend, campaigns)
         return Update(
             [ReplacePartitions(_SPEND, spend, by_run()), ReplacePartitions(BUDGET_ALERTS, alerts, by_run(), runs)]
@@ -58,14 +59,14 @@ def maintain_latest_plan(ads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     def update_for(delivery: DataFrame) -> Update:
         current, run_ts = warehouse.note(_RUN_ADS), latest_run_id(delivery)
-        if run_ts is None or (current is not None and run_ts < current):
+        if current is not None and (run_ts is None or run_ts < current):
             return Update()
         arrived = filter_run(delivery, run_ts)
-        if run_ts == current:
+        if current is not None and run_ts == current:
             keep, whole_run = Append(_RUN_ADS, arrived), warehouse.read(_RUN_ADS).unionByName(arrived)
         else:
             keep, whole_run = Replace(_RUN_ADS, arrived), arrived
-        plan = reallocate_budget(revenue_curve(whole_run, ["ad_id", "budget"])).withColumn("run_ts", F.lit(run_ts))
+        plan = reallocate_budget(revenue_curve(whole_run, ["ad_id"])).withColumn("run_ts", F.lit(run_ts))
         published = project(plan, ["run_ts", "position", "ad_id", "revenue", "new_budget"], doubles=["revenue"])
         return Update([keep, Replace(LIVE_PLAN, published)], {_RUN_ADS: run_ts})
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from adtally.operators.skew import HOT_KEY_ROWS, MIN_INPUT_BYTES
+from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES
 from adtally.session import build_session
 from adtally.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_shop
@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -60,7 +60,7 @@ def warehouse(spark, output):
 def as_if_huge(spark):
     """Make small tables take the paths of huge ones: nothing is broadcast, keys are hot, slices are many."""
     settings = {
-        MIN_INPUT_BYTES: "0",
+        LARGE_INPUT_BYTES: "0",
         HOT_KEY_ROWS: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

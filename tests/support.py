@@ -1,10 +1,12 @@
 """Building small tables, and comparing results with expected rows or with DuckDB."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adtally.functions.numbers import AMOUNT
+from adtally.sources.files import Location
 from adtally.sources.schemas import BIGINT, INSTANT, TABLES, TEXT
+from adtally.sources.warehouse import Warehouse
 
 _FILLERS = {BIGINT: 1, TEXT: "x", AMOUNT: 0, INSTANT: "2025-01-01"}
 
@@ -100,6 +104,20 @@ def assert_matches_sql(result, folder, statement):
     assert_same(actual, expected)
 
 
+def contents(warehouse):
+    return {name: Counter(rows_of(warehouse.read(name))) for name in warehouse.tables()}
+
+
+def stopped_before_release():
+    """Let a job write all its rows, and stop it just before it would publish them."""
+    return mock.patch.object(Location, "create_text", side_effect=InterruptedError)
+
+
+def stopped_after_release():
+    """Stop a job just after it has published, before anything else learns of that."""
+    return mock.patch.object(Warehouse, "register", side_effect=InterruptedError)
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
