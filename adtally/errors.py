@@ -13,5 +13,9 @@ class ConstraintViolation(JobError):
     """Rows break a rule that their table declares."""
 
 
+class ConcurrentChange(JobError):
+    """Another job changed a table between this job's reading and writing it. Running again is safe."""
+
+
 class UnsafeOverwrite(JobError):
     """A write would destroy files that are not an earlier version of the same output."""

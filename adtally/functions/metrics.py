@@ -8,11 +8,11 @@ from adtally.functions.numbers import (
     TOTAL,
     ColumnOrName,
     as_column,
-    compare_share,
     exact_product,
     ratio,
     ratio_if_positive,
     ratio_or_zero,
+    share_excess,
 )
 
 # The profit classes, as the dashboards spell them, and the margin shares that separate them.
@@ -57,8 +57,8 @@ def classify_profit(break_even: float = BREAK_EVEN_SHARE, target: float = TARGET
     """The profit class of a row with exact `margin` and `revenue`."""
     return (
         F.when(F.col("margin") <= 0, UNPROFITABLE)
-        .when(compare_share("margin", "revenue", break_even) <= 0, BREAK_EVEN)
-        .when(compare_share("margin", "revenue", target) >= 0, PROFITABLE)
+        .when(share_excess("margin", "revenue", break_even) <= 0, BREAK_EVEN)
+        .when(share_excess("margin", "revenue", target) >= 0, PROFITABLE)
         .otherwise(MIXED)
     )
 

@@ -3,8 +3,6 @@
 Amounts are added, multiplied and compared as decimals. Only quotients are doubles.
 """
 
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -16,8 +14,6 @@ TOTAL = DecimalType(38, 4)
 # Holds any product of two amounts, and is narrow enough that Spark keeps all eight places in a difference.
 EXACT = DecimalType(36, 8)
 
-_NEAR = 1e-9
-
 
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name."""
@@ -64,23 +60,15 @@ def ratio_if_positive(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.when(as_column(divisor) > 0, ratio(dividend, divisor))
 
 
-def compare_share(part: ColumnOrName, whole: ColumnOrName, share: float) -> Column:
-    """-1, 0 or 1 as `part / whole` is below, at or above `share`; null if `whole` is 0.
+def share_excess(part: ColumnOrName, whole: ColumnOrName, share: float | Column) -> Column:
+    """`part / whole - share` with an exact sign, for a share of up to four places; null if `whole` is 0.
 
-    Doubles settle the clear cases. Close calls are cross-multiplied as decimals, so a row that sits
-    exactly on a threshold is never pushed over it by rounding.
+    The subtraction is done in decimals before dividing, so a row that sits exactly on a threshold is never
+    pushed over it by rounding. Only values beyond 10**23 are too wide for that and are compared as doubles.
     """
-    fraction = Fraction(str(share))
-    digits = len(str(max(abs(fraction.numerator), fraction.denominator)))
-
-    def scaled(value: ColumnOrName, factor: int) -> Column:
-        operand = as_column(value).cast(DecimalType(37 - digits, EXACT.scale))
-        return operand * F.lit(factor).cast(DecimalType(digits, 0))
-
-    gap = ratio(part, whole) - float(fraction)
-    left, right = scaled(part, fraction.denominator), scaled(whole, fraction.numerator)
-    exact_sign = F.when(left < right, -1).when(left > right, 1).otherwise(0) * F.signum(whole)
-    return F.when(F.abs(gap) <= _NEAR, exact_sign).otherwise(F.signum(gap))
+    narrow_part, narrow_whole = (as_column(value).try_cast(DecimalType(31, 8)) for value in (part, whole))
+    gap = narrow_part - narrow_whole * F.lit(share).cast(DecimalType(5, 4))
+    return F.coalesce(ratio(gap, whole), ratio(part, whole) - share)
 
 
 def round_scaled(value: ColumnOrName, places: int) -> Column:

@@ -15,7 +15,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def _to_decimal(text: Column, target: DecimalType) -> Column:
     """Cast or null. Vanishingly small values are settled first: 1e-999999999 takes minutes to rescale."""
-    negligible = F.abs(text.try_cast("double")) < 10.0 ** -(target.scale + 1)
+    has_exponent = text.contains("e") | text.contains("E")
+    negligible = has_exponent & (F.abs(text.try_cast("double")) < 10.0 ** -(target.scale + 1))
     return F.when(negligible, F.lit(0).cast(target)).otherwise(text.try_cast(target))
 
 
@@ -31,9 +32,14 @@ def parse_count(text: Column) -> Column:
     return F.when(parse_amount(text).isNotNull(), whole)
 
 
+def is_json_number(text: Column) -> Column:
+    """Whether the text, spaces around it aside, spells a JSON number."""
+    return text.rlike(rf"\A *+{_JSON_NUMBER} *+\z")
+
+
 def json_number(text: Column) -> Column:
-    """The text if, spaces around it aside, it spells a JSON number; otherwise null."""
-    return F.when(text.rlike(rf"\A *+{_JSON_NUMBER} *+\z"), text)
+    """The text if it spells a JSON number, otherwise null."""
+    return F.when(is_json_number(text), text)
 
 
 def json_fields(text: Column, names: Sequence[str]) -> Column:

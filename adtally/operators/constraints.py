@@ -53,7 +53,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows that share their key with another."""
-    return lookup(rows, pin_if_large(repeated_keys(rows, key)), key, "left_semi").select(rows.columns)
+    return lookup(rows, pin_if_large(repeated_keys(rows, key)), key, "left_semi")
 
 
 def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -69,7 +69,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str) -> DataFram
     """
     if will_broadcast(parent.select(key)):
         return child.where(F.isnotnull(key)).join(parent.select(key), key, "left_anti").select(child.columns)
-    return lookup(child, pin_if_large(missing_keys(child, parent, key)), [key], "left_semi").select(child.columns)
+    return lookup(child, pin_if_large(missing_keys(child, parent, key)), [key], "left_semi")
 
 
 def enforce(violations: DataFrame, message: str) -> None:

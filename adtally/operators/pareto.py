@@ -2,35 +2,100 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.numbers import compare_share, ratio
+from adtally.functions.numbers import ratio, share_excess
 from adtally.operators.ordered import Scan, group_sum, ordered_window, row_number, running_sum
+from adtally.operators.sizing import has_large_input
+from adtally.operators.skew import lookup
+from adtally.sources.scratch import pin
 
 PARETO_SHARE = 0.75
 
+_BANDS_PER_DOUBLING = 16
+
 
 def cumulative_share(
-    rows: DataFrame, value: str, tiebreak: Sequence[str], groups: Sequence[str] = (), **also: Scan
+    rows: DataFrame,
+    value: str,
+    tiebreak: Sequence[str],
+    groups: Sequence[str] = (),
+    also_sum: Sequence[str] = (),
 ) -> DataFrame:
     """Rank each group by a decimal `value`, highest first, then by `tiebreak`, ascending with nulls last.
 
-    Adds `position`, `running_value`, `group_value` and their quotient `cum_share`, null for a total of 0.
-    Further scans can be computed in the same pass.
+    Adds `position`, `running_value`, `group_value` and their quotient `cum_share`, null for a total of 0,
+    and `group_<name>` for each column in `also_sum`.
     """
-    order = [F.desc(value), *[F.asc_nulls_last(column) for column in tiebreak]]
-    sums = {"running_value": running_sum(value), "group_value": group_sum(value)}
-    curve = ordered_window(rows, groups, order, position=row_number(), **sums, **also)
-    return curve.withColumn("cum_share", ratio("running_value", "group_value"))
+    sums = {name: group_sum(column) for name, column in _group_sums(value, also_sum).items()}
+    return _with_share(_ranked(rows, value, tiebreak, groups, **sums))
 
 
-def within_share(share: float) -> Column:
+def within_share(share: float = PARETO_SHARE) -> Column:
     """Whether a row of a curve is in the cut. The row that crosses `share` is out, unless it is the first."""
-    not_above = compare_share("running_value", "group_value", share) <= 0
+    not_above = share_excess("running_value", "group_value", share) <= 0
     return (F.col("position") == 1) | F.coalesce(not_above, F.lit(False))
 
 
-def pareto_cut(curve: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
-    """Add `in_cut` to a curve made by `cumulative_share`."""
-    return curve.withColumn("in_cut", within_share(share))
+def lowest_percent() -> Column:
+    """The lowest whole percentage whose cut holds a row, for the rows of a cut."""
+    nearest = F.greatest(F.rint(F.col("cum_share") * 100), F.lit(0.0))
+    is_above = share_excess("running_value", "group_value", nearest / 100) > 0
+    return F.when(F.col("position") == 1, 0).otherwise(nearest.cast("int") + is_above.cast("int"))
+
+
+def pareto_cut(
+    rows: DataFrame,
+    value: str,
+    tiebreak: Sequence[str],
+    groups: Sequence[str] = (),
+    also_sum: Sequence[str] = (),
+    share: float = PARETO_SHARE,
+) -> DataFrame:
+    """The rows of `cumulative_share` that are `within_share`, for a few large groups without null keys.
+
+    Most rows lie in the long tail, which need not be sorted. A histogram of the values gives the totals
+    and shows where the cut must have ended, and only the rows above that are shuffled and ranked.
+    """
+    if not has_large_input(rows):
+        return cumulative_share(rows, value, tiebreak, groups, also_sum).where(within_share(share))
+    summary = pin(_totals_and_tail(rows, value, groups, also_sum, share))
+    above_tail = F.isnull("_tail_band") | (_band(value) > F.col("_tail_band"))
+    head = lookup(rows, summary.select(*groups, "_tail_band"), groups).where(above_tail).select(rows.columns)
+    ranked = lookup(_ranked(head, value, tiebreak, groups), summary.drop("_tail_band"), groups)
+    return _with_share(ranked).where(within_share(share))
+
+
+def _group_sums(value: str, also_sum: Sequence[str]) -> dict[str, str]:
+    return {"group_value": value, **{f"group_{column}": column for column in also_sum}}
+
+
+def _ranked(
+    rows: DataFrame, value: str, tiebreak: Sequence[str], groups: Sequence[str], **also: Scan
+) -> DataFrame:
+    order = [F.desc(value), *[F.asc_nulls_last(column) for column in tiebreak]]
+    return ordered_window(rows, groups, order, position=row_number(), running_value=running_sum(value), **also)
+
+
+def _with_share(ranked: DataFrame) -> DataFrame:
+    return ranked.withColumn("cum_share", ratio("running_value", "group_value"))
+
+
+def _band(value: str) -> Column:
+    """A logarithmic band, of which there are at most a few thousand. Values not above 0 share the lowest."""
+    return F.coalesce(F.floor(F.log2(value) * _BANDS_PER_DOUBLING), F.lit(-(2**31)))
+
+
+def _totals_and_tail(
+    rows: DataFrame, value: str, groups: Sequence[str], also_sum: Sequence[str], share: float
+) -> DataFrame:
+    """Per group, its sums and `_tail_band`: the highest band that starts beyond `share`, if any does."""
+    sums = _group_sums(value, also_sum)
+    bands = rows.groupBy(*groups, _band(value).alias("_band"))
+    histogram = bands.agg(*[F.sum(column).alias(name) for name, column in sums.items()])
+    whole_group = Window.partitionBy(*groups)
+    higher_bands = whole_group.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    above, total = (F.sum("group_value").over(frame) for frame in (higher_bands, whole_group))
+    tail = histogram.withColumn("_tail", F.when(share_excess(above, total, share) > 0, F.col("_band")))
+    return tail.groupBy(*groups).agg(F.max("_tail").alias("_tail_band"), *[F.sum(n).alias(n) for n in sums])

@@ -1,24 +1,20 @@
 """Selecting runs. A run is all rows with one `run_ts`, which is text and compares by code point."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.errors import MissingInput
 
 
-def newest_run(rows: DataFrame) -> Column:
-    """The greatest non-null run, as a subquery whose value Spark pushes into the file scan."""
-    return _runs(rows).agg(F.max("run_ts")).scalar()
-
-
 def latest_run(rows: DataFrame) -> DataFrame:
-    """All rows of the greatest run; none if there is no run."""
-    return rows.where(F.col("run_ts") == newest_run(rows))
+    """All rows of the greatest run, if any. Spark finds it by a subquery and pushes it into the file scan."""
+    return rows.where(F.col("run_ts") == _runs(rows).agg(F.max("run_ts")).scalar())
 
 
-def earlier_runs(rows: DataFrame) -> DataFrame:
-    """All rows of the runs before the greatest."""
-    return rows.where(F.col("run_ts") < newest_run(rows))
+def split_at_latest_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all earlier runs and those of the greatest, which is looked up once for all later actions."""
+    run_ts = latest_run_id(rows)
+    return rows.where(F.col("run_ts") < F.lit(run_ts)), filter_run(rows, run_ts)
 
 
 def latest_run_id(rows: DataFrame) -> str | None:

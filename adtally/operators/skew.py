@@ -24,6 +24,14 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row["hash"] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
+def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys`, so that a finer aggregation and a window over the keys share one shuffle.
+
+    If a key is hot, the rows stay where they are and the aggregation shrinks it before any shuffle.
+    """
+    return rows.repartition(*keys) if has_large_input(rows) and not hot_key_hashes(rows, keys) else rows
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -37,17 +45,19 @@ def lookup(
     over all partitions and only those keys' dimension rows are copied. Hot keys are looked for in
     `keyed_like`, if there is a table with the same keys that is cheaper to read than `rows`.
 
-    `how` is left, inner, left_semi or left_anti. Without keys, the dimension must be a single row, whose
-    columns every row receives through a scalar subquery.
+    `how` is left, inner, left_semi or left_anti, and the rows' own columns come first. Without keys, the
+    dimension must be a single row, whose columns every row receives through a scalar subquery.
     """
     keys = list(keys)
     if not keys:
         only_row = dimension.select(F.struct(*dimension.columns)).scalar()
         return rows.withColumn("_only_row", only_row).select(*rows.columns, "_only_row.*")
     hot = [] if will_broadcast(dimension) else hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
-    if not hot:
-        return rows.join(dimension, keys, how)
+    joined = _salted_join(rows, dimension, keys, how, hot) if hot else rows.join(dimension, keys, how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
 
+def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: list[int]) -> DataFrame:
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).isin(hot)
     # The partition number is the same when a task is retried, which a random salt is not.

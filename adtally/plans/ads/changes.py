@@ -7,6 +7,7 @@ from adtally.functions.metrics import ad_margin, classify_profit
 from adtally.functions.numbers import TOTAL, amount_total
 from adtally.operators.prepare import project, without_nulls
 from adtally.operators.runs import latest_run_ids
+from adtally.operators.skew import colocate
 from adtally.plans.ads.kpis import with_revenue
 
 
@@ -41,7 +42,7 @@ def class_transitions(ads: DataFrame) -> DataFrame:
     An ad is summed to one row per run before the window, which therefore holds no more rows than there are runs.
     """
     per_run = (
-        with_revenue(without_nulls(ads, "ad_id", "run_ts"))
+        with_revenue(colocate(without_nulls(ads, "ad_id", "run_ts"), ["ad_id"]))
         .groupBy("ad_id", "run_ts")
         .agg(F.sum("budget").alias("budget"), F.sum("revenue").alias("revenue"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.prepare import project
-from adtally.operators.runs import earlier_runs, latest_run, require_latest_run
+from adtally.operators.runs import latest_run, require_latest_run, split_at_latest_run
 from adtally.plans.ads import changes, estimates, kpis, predictions
 from adtally.sources.exports import export_path, export_report_csv, read_csv, report_schema
 from adtally.sources.marts import materialize_mart
@@ -80,11 +80,9 @@ def approx_pareto_cutoff(spark: SparkSession, source: Source) -> DataFrame:
 
 def learn_impressions(spark: SparkSession, source: Source) -> DataFrame:
     """Fill in the latest run's missing impressions from click-through rates learned on earlier runs."""
-    ads = scan_table(spark, source, AD_FACTS)
-    return predictions.fill_impressions(earlier_runs(ads), latest_run(ads))
+    return predictions.fill_impressions(*split_at_latest_run(scan_table(spark, source, AD_FACTS)))
 
 
 def predict_unprofitable_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Predict from earlier runs which ads of the latest run make no margin."""
-    ads = scan_table(spark, source, AD_FACTS)
-    return predictions.loss_probabilities(earlier_runs(ads), latest_run(ads))
+    return predictions.loss_probabilities(*split_at_latest_run(scan_table(spark, source, AD_FACTS)))

@@ -27,8 +27,12 @@ def with_kpis(ads: DataFrame) -> DataFrame:
 
 
 def score_ads(ads: DataFrame) -> DataFrame:
-    """Every ad row, cleaned, with its KPIs and profit class."""
-    return _published(with_kpis(with_revenue(ads)))
+    """Every ad row of a run, cleaned, with its KPIs and profit class.
+
+    A run fills a few of the table's files and leaves stragglers in the others. Rebalancing spreads the work
+    and gives the published files even sizes.
+    """
+    return _published(with_kpis(with_revenue(ads.hint("rebalance", "ad_id"))))
 
 
 def top_ads(ads: DataFrame, k: int = TOP_ADS) -> DataFrame:

@@ -44,7 +44,7 @@ def kpi_report_by_id(spark: SparkSession, source: Source, output: str | None = N
 
 def kpi_global_by_id(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export and return the overall totals and ratios of all facts, with whole-number counts."""
-    overall = rollups.kpi_global(rollups.kpi_adset_by_id(_required_facts(spark, source)))
+    overall = rollups.kpi_global(rollups.totals_by_id(_required_facts(spark, source), keys=[]))
     path = export_path(output_folder(spark, output), "kpi_global.csv")
     export_csv(overall, path)
     return read_csv(spark, path, overall.schema)
@@ -64,8 +64,7 @@ def kpi_mart_by_name(spark: SparkSession, source: Source, output: str | None = N
     warehouse = Warehouse(spark, output)
     snapshot_tables(warehouse, inputs)
 
-    facts = read_snapshot(warehouse, ADSET_FACTS)
-    campaigns, products = (read_snapshot(warehouse, spec, required=False) for spec in (CAMPAIGNS, PRODUCTS))
+    facts, campaigns, products = (read_snapshot(warehouse, spec) for spec in (ADSET_FACTS, CAMPAIGNS, PRODUCTS))
     adsets = pin(rollups.kpi_adset_by_name(facts, campaigns))
     results = {
         "kpi_adset_by_name": adsets,

@@ -48,14 +48,18 @@ def clean_facts(facts: DataFrame) -> DataFrame:
 def enrich_adsets(facts: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
     """Every fact with its `campaign_name` and `product_name`, null where the id is unknown."""
     with_campaign = _with_campaign_name(facts, campaigns, facts)
-    named = lookup(with_campaign, products.select("product_id", "product_name"), ["product_id"], keyed_like=facts)
-    return named.select(*facts.columns, "campaign_name", "product_name")
+    return lookup(with_campaign, products.select("product_id", "product_name"), ["product_id"], keyed_like=facts)
 
 
-def kpi_adset_by_id(facts: DataFrame, **imputation: float) -> DataFrame:
-    """Totals per campaign id and ad set over all runs. `imputation` goes to `with_imputed_impressions`."""
+def totals_by_id(facts: DataFrame, keys: Sequence[str], **imputation: float) -> DataFrame:
+    """Totals of all runs with whole-number counts. `imputation` goes to `with_imputed_impressions`."""
     imputed = with_imputed_impressions(clean_facts(facts), **imputation)
-    return _sum_measures(imputed.withColumnRenamed("impressions_truncated", "impressions"), ["campaign_id", "adset_name"])
+    return _sum_measures(imputed.withColumnRenamed("impressions_truncated", "impressions"), keys)
+
+
+def kpi_adset_by_id(facts: DataFrame, **imputation: float) -> DataFrame:
+    """Totals per campaign id and ad set."""
+    return totals_by_id(facts, ["campaign_id", "adset_name"], **imputation)
 
 
 def kpi_adset_by_name(facts: DataFrame, campaigns: DataFrame, **imputation: float) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import FORECAST_MODELS, conversions_per_click
 from adtally.functions.numbers import amount_total, as_double
 from adtally.operators.prepare import coerce_numeric, without_nulls
+from adtally.operators.skew import colocate
 from adtally.plans.budget.forecast import forecast_clicks
 
 _RATES = ("budget", "cpc", "clicks", "conversions")
@@ -59,7 +60,7 @@ def _consecutive_results(ads: DataFrame) -> DataFrame:
     the window with at most one row per run.
     """
     single = (
-        coerce_numeric(without_nulls(ads, "ad_id", "run_ts"), _RATES)
+        coerce_numeric(colocate(without_nulls(ads, "ad_id", "run_ts"), ["ad_id"]), _RATES)
         .groupBy("ad_id", "run_ts")
         .agg(F.count("*").alias("rows"), *[F.max(name).alias(name) for name in _RATES])
         .where("rows = 1")

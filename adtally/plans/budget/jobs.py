@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import CONSTANT_CVR
 from adtally.operators.prepare import project
-from adtally.operators.runs import latest_run, require_latest_run
+from adtally.operators.runs import filter_run, latest_run_id, require_latest_run
 from adtally.plans.ads.jobs import KPI_MART, TOP_MART
 from adtally.plans.ads.kpis import score_ads, top_ads
 from adtally.plans.budget import calibration, plan, scenarios
@@ -48,7 +48,7 @@ def budget_plan_constant_cvr(spark: SparkSession, source: Source) -> DataFrame:
 
 def revenue_cumulative_share(spark: SparkSession, source: Source) -> DataFrame:
     """Draw the latest run's revenue concentration curve, ad by ad, and mark the 75% cut."""
-    curve = plan.revenue_curve(_latest_ads(spark, source), ["ad_id"])
+    curve = plan.revenue_curve(_latest_ads(spark, source))
     amounts = ["revenue", "running_revenue"]
     named = curve.withColumnRenamed("running_value", "running_revenue")
     return project(named, ["position", "ad_id", *amounts, "cum_share", "in_cut"], doubles=amounts)
@@ -56,7 +56,7 @@ def revenue_cumulative_share(spark: SparkSession, source: Source) -> DataFrame:
 
 def budget_plan_per_campaign(spark: SparkSession, source: Source) -> DataFrame:
     """Move the latest run's budget to the top earners inside each campaign."""
-    return plan.plans_by_group(_latest_ads(spark, source), ["campaign_id"])
+    return plan.plans_by_campaign(_latest_ads(spark, source))
 
 
 def budget_plan_backfill(
@@ -67,8 +67,7 @@ def budget_plan_backfill(
     if runs is not None:
         ads = ads.where(F.col("run_ts").isin(list(runs)))
     warehouse = Warehouse(spark, output)
-    plans = plan.plans_by_group(ads, ["run_ts"]).drop("budget")
-    warehouse.publish(ReplacePartitions(PLAN_HISTORY, plans, by_run()))
+    warehouse.publish(ReplacePartitions(PLAN_HISTORY, plan.plans_by_run(ads), by_run()))
     return warehouse.read(PLAN_HISTORY)
 
 
@@ -103,4 +102,6 @@ def fit_budget_elasticity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _latest_ads(spark: SparkSession, source: Source) -> DataFrame:
-    return latest_run(scan_table(spark, source, AD_FACTS))
+    """Plans read their run several times, so it is looked up once rather than by a subquery."""
+    ads = scan_table(spark, source, AD_FACTS)
+    return filter_run(ads, latest_run_id(ads))

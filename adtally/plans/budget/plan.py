@@ -2,35 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adtally.functions.metrics import INVERSE_CPA
 from adtally.functions.numbers import as_double, ratio, sum_or_zero
-from adtally.operators.ordered import group_sum
-from adtally.operators.pareto import PARETO_SHARE, cumulative_share, pareto_cut
+from adtally.operators.pareto import PARETO_SHARE, cumulative_share, pareto_cut, within_share
 from adtally.operators.prepare import project, without_nulls
 from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.plans.ads.kpis import AD_COLUMNS, with_kpis, with_revenue
 from adtally.plans.budget.forecast import DELTA_COLUMNS, FORECAST_COLUMNS, forecast
 
+BRIEF_COLUMNS = ("ad_id", "budget")
 PLAN_COLUMNS = (
     *("ad_id", "campaign_id", "adset_name", "sku", "budget", "revenue", "margin", "cpa", "roas", "ctr"),
     *("new_budget", *DELTA_COLUMNS, *FORECAST_COLUMNS),
 )
 
 
-def revenue_curve(
-    ads: DataFrame, tiebreak: Sequence[str] = AD_COLUMNS, groups: Sequence[str] = (), share: float = PARETO_SHARE
+def revenue_curve(ads: DataFrame, groups: Sequence[str] = (), share: float = PARETO_SHARE) -> DataFrame:
+    """All of each group's ads ranked by revenue, with `in_cut` and the `group_budget`."""
+    ranked = with_revenue(ads).select(*groups, *BRIEF_COLUMNS, "revenue")
+    curve = cumulative_share(ranked, "revenue", BRIEF_COLUMNS, groups, also_sum=["budget"])
+    return curve.withColumn("in_cut", within_share(share))
+
+
+def revenue_cut(
+    ads: DataFrame, columns: Sequence[str] = AD_COLUMNS, groups: Sequence[str] = (), share: float = PARETO_SHARE
 ) -> DataFrame:
-    """Rank each group's ads by revenue, mark the cut and add the group's `total_budget`.
+    """Only the ads in the cut of a run, or of each of a few `groups`, with the `group_budget`.
 
-    Of the ads' own columns, only the budget and those that group or break ties are carried along.
+    The given `columns` break ties in revenue and are carried along.
     """
-    ranked = with_revenue(ads).select(*dict.fromkeys([*groups, *tiebreak, "budget", "revenue"]))
-    curve = cumulative_share(ranked, "revenue", tiebreak, groups, total_budget=group_sum("budget"))
-    return pareto_cut(curve, share)
+    ranked = with_revenue(without_nulls(ads, *groups)).select(*groups, *columns, "revenue")
+    return pareto_cut(ranked, "revenue", columns, groups, also_sum=["budget"], share=share)
 
 
 def run_totals(ads: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -38,33 +43,29 @@ def run_totals(ads: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return ads.groupBy(*groups).agg(*[sum_or_zero(name).alias(f"total_{name}") for name in ("budget", "revenue")])
 
 
-def cut_revenue(curve: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The `cut_revenue` of each group: what its ads in the cut earn."""
-    return run_totals(curve.where("in_cut"), groups).select(*groups, F.col("total_revenue").alias("cut_revenue"))
-
-
-def budget_for(revenue: str) -> Column:
-    """The part of `total_budget` that revenue inside the cut earns; null if the cut has no revenue."""
-    return ratio(revenue, "cut_revenue") * as_double("total_budget")
-
-
-def reallocate_budget(curve: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The rows in the cut, with `new_budget`: their group's whole budget, shared in proportion to revenue."""
-    cut = curve.where("in_cut")
+def reallocate_budget(cut: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Add `new_budget`: the `group_budget`, shared in proportion to revenue; null if the cut has none."""
     if groups:
         cut = pin_if_large(cut)
-    shared = lookup(cut, pin_if_large(cut_revenue(cut, groups)), groups)
-    return shared.select(*curve.columns, budget_for("revenue").alias("new_budget"))
+    earned = run_totals(cut, groups).select(*groups, as_double("total_revenue"))
+    new_budget = ratio("revenue", "total_revenue") * as_double("group_budget")
+    return lookup(cut, pin_if_large(earned), groups).select(*cut.columns, new_budget.alias("new_budget"))
 
 
 def budget_plan(ads: DataFrame, model: str = INVERSE_CPA, share: float = PARETO_SHARE) -> DataFrame:
     """The plan for one run: the ads in the cut with their position, KPIs, new budgets and forecast."""
-    plan = forecast(with_kpis(reallocate_budget(revenue_curve(ads, share=share))), model)
+    plan = forecast(with_kpis(reallocate_budget(revenue_cut(ads, share=share))), model)
     return project(plan, ["position", *PLAN_COLUMNS], doubles=["revenue", "margin"])
 
 
-def plans_by_group(ads: DataFrame, groups: Sequence[str], share: float = PARETO_SHARE) -> DataFrame:
-    """New budgets from a separate plan for each group, such as a campaign or a run. No money moves between them."""
-    curve = revenue_curve(without_nulls(ads, *groups), ["ad_id", "budget"], groups, share)
-    columns = [*groups, "position", "ad_id", "budget", "revenue", "new_budget"]
-    return project(reallocate_budget(curve, groups), columns, doubles=["revenue"])
+def plans_by_run(ads: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
+    """The new budgets of a separate plan for each run."""
+    plans = reallocate_budget(revenue_cut(ads, BRIEF_COLUMNS, ["run_ts"], share), ["run_ts"])
+    return project(plans, ["run_ts", "position", "ad_id", "revenue", "new_budget"], doubles=["revenue"])
+
+
+def plans_by_campaign(ads: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
+    """The new budgets of a separate plan for each campaign of one run, so that no money moves between them."""
+    groups = ["campaign_id"]
+    plans = reallocate_budget(revenue_curve(without_nulls(ads, *groups), groups, share).where("in_cut"), groups)
+    return project(plans, [*groups, "position", *BRIEF_COLUMNS, "revenue", "new_budget"], doubles=["revenue"])

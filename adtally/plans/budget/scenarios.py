@@ -6,13 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.numbers import TOTAL, amount_total, as_double, ratio, sum_or_zero
+from adtally.functions.numbers import amount_total, as_double, ratio, sum_or_zero
 from adtally.operators.allocation import share_within_bounds
-from adtally.operators.pareto import within_share
+from adtally.operators.pareto import lowest_percent
 from adtally.operators.prepare import project, without_nulls
-from adtally.operators.skew import lookup
 from adtally.plans.ads.kpis import with_revenue
-from adtally.plans.budget.plan import budget_for, cut_revenue, revenue_curve
+from adtally.plans.budget.plan import revenue_cut
 
 SWEEP_PERCENTS = range(50, 100, 5)
 ELASTICITY = 0.7
@@ -21,17 +20,19 @@ LOWEST_MULTIPLE, HIGHEST_MULTIPLE = 0.5, 2.0
 
 def shift_by_campaign(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's budget before and after one run's plan. Ads that the plan drops count with 0."""
-    curve, kept = revenue_curve(ads), F.col("in_cut")
-    shifts = curve.groupBy("campaign_id", "total_budget").agg(
-        F.count("*").alias("ad_count"),
-        F.count_if(kept).alias("kept_count"),
+    cut = revenue_cut(ads)
+    everyone = with_revenue(ads).select("campaign_id", "budget")
+    stacked = everyone.unionByName(cut.select("campaign_id", "revenue"), allowMissingColumns=True)
+    shifts = stacked.groupBy("campaign_id").agg(
+        F.count("budget").alias("ad_count"),
+        F.count("revenue").alias("kept_count"),
         amount_total("budget").alias("old_budget"),
-        sum_or_zero(F.when(kept, F.col("revenue"))).alias("kept_revenue"),
+        sum_or_zero("revenue").alias("kept_revenue"),
     )
-    named = shifts.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left")
-    return lookup(named, cut_revenue(curve), []).select(
+    budget_per_revenue = cut.agg(ratio(F.max("group_budget"), F.sum("revenue"))).scalar()
+    return shifts.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left").select(
         *("campaign_id", "campaign_name", "ad_count", "kept_count", "old_budget"),
-        budget_for("kept_revenue").alias("new_budget"),
+        (as_double("kept_revenue") * budget_per_revenue).alias("new_budget"),
     )
 
 
@@ -40,28 +41,20 @@ def threshold_sweep(ads: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS) ->
 
     The cuts are nested, so the run is ranked once and each ad is summed once, under the lowest cut that keeps it.
     """
-    lowest = F.coalesce(*[F.when(within_share(percent / 100), percent) for percent in sorted(percents)])
     revenue_per_budget = F.when(F.col("cpc") > 0, ratio("revenue", as_double("cpc") * as_double("clicks")))
-    bands = (
-        revenue_curve(ads)
-        .groupBy(lowest.alias("lowest"))
-        .agg(
-            F.count("*").alias("ads"),
-            F.sum("budget").alias("budget"),
-            F.sum("revenue").alias("revenue"),
-            F.sum(as_double("revenue") * revenue_per_budget).alias("weighted_return"),
-        )
+    widest = revenue_cut(ads, share=max(percents) / 100)
+    bands = widest.groupBy(lowest_percent().alias("lowest"), "group_budget").agg(
+        F.count("*").alias("ads"),
+        F.sum("budget").alias("budget"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(as_double("revenue") * revenue_per_budget).alias("weighted_return"),
     )
-
-    def kept_sum(column: str) -> Column:
-        return sum_or_zero(F.when(F.col("lowest") <= F.col("threshold_pct"), F.col(column)))
-
-    cuts = bands.withColumn("threshold_pct", F.explode(F.lit(list(percents)))).groupBy("threshold_pct")
-    return cuts.agg(
-        kept_sum("ads").alias("kept_count"),
-        kept_sum("budget").cast(TOTAL).alias("kept_budget"),
-        as_double(kept_sum("revenue")).alias("kept_revenue"),
-        (ratio(kept_sum("weighted_return"), kept_sum("revenue")) * as_double(F.sum("budget"))).alias("revenue_new"),
+    in_each_cut = bands.withColumn("threshold_pct", F.explode(F.lit(list(percents)))).where("lowest <= threshold_pct")
+    return in_each_cut.groupBy("threshold_pct").agg(
+        F.sum("ads").alias("kept_count"),
+        amount_total("budget").alias("kept_budget"),
+        as_double(F.sum("revenue")).alias("kept_revenue"),
+        (sum_or_zero("weighted_return") * ratio(F.max("group_budget"), F.sum("revenue"))).alias("revenue_new"),
     )
 
 

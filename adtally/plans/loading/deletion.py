@@ -4,9 +4,12 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adtally.operators.prepare import union_all
 from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
+from adtally.operators.totals import Totals
 from adtally.plans.loading.core import highest_id_note, highest_issued_id
 from adtally.session import concurrently
 from adtally.sources.schemas import ADSET_FACTS
@@ -20,17 +23,14 @@ def delete_with_children(
 
     Only a parent that exists can be deleted, so rows that were orphans before stay.
     """
-
-    def deleted_ids(key: str) -> DataFrame:
-        # Pinned so that Spark sees how few they are, and can filter the children without shuffling them.
-        return pin_if_large(parents[key].select(key).join(requests.select(key).distinct(), key, "left_semi"))
-
-    deleted = concurrently(children.sparkSession, [partial(deleted_ids, key) for key in parents])
+    # Once they are pinned, Spark sees how few the ids are and can filter the children without shuffling them.
+    pins = [partial(pin_if_large, _deleted_ids(parent, requests, key)) for key, parent in parents.items()]
+    deleted = concurrently(children.sparkSession, pins)
     remaining_parents, remaining_children = {}, children
     for key, ids in zip(parents, deleted):
         remaining_parents[key] = parents[key].join(ids, key, "left_anti").select(parents[key].columns)
         remaining_children = lookup(remaining_children, ids, [key], "left_anti", keyed_like=children)
-    return remaining_parents, remaining_children.select(children.columns)
+    return remaining_parents, remaining_children
 
 
 def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -43,3 +43,18 @@ def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
         *[Replace(spec.name, parents[spec.id_column]) for spec in specs],
         notes={highest_id_note(spec.name): highest_issued_id(warehouse, spec.name, spec.id_column) for spec in specs},
     )
+
+
+def deletion_impact(parents: Mapping[str, DataFrame], facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The facts, spend and revenue that would go with each parent. A fact that loses both counts under both."""
+
+    def impact(key: str, parent: DataFrame) -> DataFrame:
+        totals = Totals((key,), {"total_budget": "budget", "total_revenue": "revenue"}, {"fact_count": F.lit(1)})
+        doomed = _deleted_ids(parent, requests, key).join(totals.of(facts), key, "left").fillna(0)
+        return doomed.select(F.lit(key).alias("column_name"), "*").withColumnRenamed(key, "deleted_id")
+
+    return union_all(impact(key, parent) for key, parent in parents.items())
+
+
+def _deleted_ids(parent: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    return parent.select(key).join(requests.select(key).distinct(), key, "left_semi")

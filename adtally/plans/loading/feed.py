@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import AMOUNT
-from adtally.functions.parsing import json_fields, json_number, parse_amount
+from adtally.functions.parsing import is_json_number, json_fields, json_number, parse_amount
 from adtally.operators.constraints import any_null, conform_table
 from adtally.operators.skew import lookup
 from adtally.plans.adsets.rollups import clean_facts
@@ -33,7 +33,7 @@ def judge_records(records: DataFrame, campaigns: DataFrame, products: DataFrame)
 
     def measure(name: str) -> Column:
         text = _field(name)
-        return F.when(text.isNull(), F.lit(0).cast(AMOUNT)).otherwise(parse_amount(json_number(text)))
+        return F.when(text.isNull(), F.lit(0).cast(AMOUNT)).when(is_json_number(text), parse_amount(text))
 
     checked = records
     for parent, key in ((campaigns, "campaign_id"), (products, "product_id")):

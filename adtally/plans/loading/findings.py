@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.constraints import check_not_null, check_rule, none_negative, repeated_keys
+from adtally.operators.constraints import check_not_null, check_rule, missing_keys, none_negative, repeated_keys
 from adtally.operators.prepare import union_all
 from adtally.sources.schemas import AD_FACTS, TABLES, TableSpec
 
@@ -43,3 +43,22 @@ def missing_parents(orphans: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
         for (table, key), rows in orphans.items()
     )
     return references.groupBy(references.columns).agg(F.count("*").alias("row_count"))
+
+
+def sku_near_misses(tables: Mapping[str, DataFrame], products: DataFrame) -> DataFrame:
+    """The skus that the catalogue lacks, but would have if case, outer spaces and Unicode form did not matter.
+
+    Such an ad gets no cost of goods, and such a batch line creates a second product. Where several products
+    fit, `candidate_count` says so and the one with the smallest id is suggested.
+    """
+    loose = F.collate(F.regexp_replace("sku", r"(?U)\A\s+|\s+\z", ""), "UNICODE_CI").alias("loose")
+    candidates = products.groupBy(loose).agg(
+        F.min("product_id").alias("product_id"),
+        F.min_by("sku", "product_id").alias("catalogue_sku"),
+        F.count("*").alias("candidate_count"),
+    )
+    unknown = union_all(
+        missing_keys(rows, products, "sku").select(F.lit(name).alias("table_name"), "sku", "row_count", loose)
+        for name, rows in tables.items()
+    )
+    return unknown.join(candidates, "loose").drop("loose")

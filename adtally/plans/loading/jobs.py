@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators.constraints import check_foreign_key
+from adtally.operators.constraints import check_foreign_key, check_unique
 from adtally.operators.prepare import union_all
 from adtally.plans.loading import feed, findings
 from adtally.plans.loading.core import CORE_TABLES, declare_core_tables, open_warehouse
-from adtally.plans.loading.deletion import apply_delete_requests
+from adtally.plans.loading.deletion import apply_delete_requests, deletion_impact
 from adtally.plans.loading.dimensions import BATCHES_OF, apply_batches, load_log_name
 from adtally.sources.schemas import (
     AD_FACTS,
@@ -64,6 +64,12 @@ def cascade_delete(spark: SparkSession, source: Source, output: str | None = Non
     return warehouse.read(ADSET_FACTS.name)
 
 
+def preview_deletions(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many facts, and how much spend and revenue, each requested deletion would take with it."""
+    parents = {spec.id_column: scan_table(spark, source, spec) for spec in ADSET_FACTS.parents}
+    return deletion_impact(parents, scan_table(spark, source, ADSET_FACTS), scan_table(spark, source, DELETE_REQUESTS))
+
+
 def coerce_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Clean the feed's measures leniently: what is no number becomes 0, and counts become whole."""
     return feed.lenient_measures(scan_table(spark, source, ADSET_FEED))
@@ -80,6 +86,17 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     return findings.key_repeats(scan_table(spark, source, AD_FACTS), batches)
 
 
+def repeated_ad_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """List in full the rows of every ad that is in a run more than once, so that the wrong ones can be picked."""
+    return check_unique(scan_table(spark, source, AD_FACTS), ["run_ts", "ad_id"])
+
+
+def suggest_sku_matches(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the product that was meant by each ad or batch line whose sku is off only in case or spacing."""
+    tables = {spec.name: scan_table(spark, source, spec) for spec in (AD_FACTS, PRODUCT_BATCHES)}
+    return findings.sku_near_misses(tables, scan_table(spark, source, PRODUCTS))
+
+
 def check_price_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Find the waiting product lines with a negative price or cost."""
     return findings.negative_values(scan_table(spark, source, PRODUCT_BATCHES), PRODUCT_BATCHES)

@@ -155,3 +155,27 @@ FROM {0} ANTI JOIN {1}s USING ({1}_id) WHERE {1}_id IS NOT NULL GROUP BY {1}_id"
 MISSING_PARENTS = f"""
 {_MISSING.format("adset_simulation", "campaign")} UNION ALL {_MISSING.format("adset_simulation", "product")}
 UNION ALL {_MISSING.format("ad_simulation", "campaign")} UNION ALL {_MISSING.format("product_sales", "product")}"""
+
+REPEATED_AD_ROWS = """
+SELECT * FROM ad_simulation WHERE run_ts IS NOT NULL AND ad_id IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY run_ts, ad_id) > 1"""
+
+_LOOSE = r"lower(nfc_normalize(regexp_replace({}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')))"
+
+SKU_NEAR_MISSES = f"""
+WITH used AS (
+    SELECT 'ad_simulation' AS table_name, sku, count(*) AS row_count FROM ad_simulation GROUP BY sku
+    UNION ALL
+    SELECT 'product_batches', sku, count(*) FROM product_batches GROUP BY sku
+)
+SELECT table_name, used.sku, row_count, min(product_id) AS product_id,
+       arg_min(products.sku, product_id) AS catalogue_sku, count(*) AS candidate_count
+FROM used JOIN products ON {_LOOSE.format("used.sku")} = {_LOOSE.format("products.sku")}
+WHERE used.sku NOT IN (SELECT sku FROM products) GROUP BY ALL"""
+
+_IMPACT = """
+SELECT '{0}_id' AS column_name, {0}_id AS deleted_id, coalesce(sum(facts.budget), 0) AS total_budget,
+       coalesce(sum(revenue), 0) AS total_revenue, count(revenue) AS fact_count
+FROM {0}s SEMI JOIN delete_requests USING ({0}_id) LEFT JOIN adset_simulation facts USING ({0}_id) GROUP BY {0}_id"""
+
+DELETION_IMPACT = f"{_IMPACT.format('campaign')} UNION ALL {_IMPACT.format('product')}"

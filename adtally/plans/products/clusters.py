@@ -1,46 +1,19 @@
 """Product segments learned by k-means from the four metrics of the product report."""
 
-import math
-from collections.abc import Sequence
-from functools import partial, reduce
-from operator import add
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import as_double
+from adtally.operators.kmeans import kmeans
 from adtally.plans.products.report import PRODUCT_METRICS
-from adtally.session import concurrently
 from adtally.sources.scratch import pin
 
-_POINTS_PER_TASK = 50_000
-
-
-def learn_segments(report: DataFrame, k: int = 4, restarts: int = 4, seed: int = 42) -> DataFrame:
-    """Each product's metrics, standardised `point` and `segment`, numbered from 1 by falling mean revenue.
-
-    K-means can settle on a poor split, so the best of several seeded starts is kept. There are never
-    more segments than different points.
-    """
-    metrics = pin(report.select("product_id", *PRODUCT_METRICS))
-    points, count = _standardise(metrics)
-    k = len(points.select("point").distinct().take(k))
-    if k < 2:
-        return points.withColumn("segment", F.lit(1))
 
-    # Seeding samples each partition in row order. Fixing both makes the result depend on the data alone.
-    tasks = math.ceil(count / _POINTS_PER_TASK)
-    ordered = points.repartition(tasks, "product_id").sortWithinPartitions("product_id")
-    vectors = ordered.select(array_to_vector("point").alias("features"))
-    starts = [KMeans(k=k, seed=seed + start, initSteps=k, maxIter=30, tol=0.01) for start in range(restarts)]
-    models = concurrently(report.sparkSession, [partial(start.fit, vectors) for start in starts])
-    best = min(models, key=lambda model: _settled(model.summary.trainingCost))
-
-    clustered = points.withColumn("cluster", _nearest([centre.tolist() for centre in best.clusterCenters()]))
-    revenues = clustered.groupBy("cluster").agg(F.avg("total_revenue").alias("mean")).collect()
-    richest_first = [row["cluster"] for row in sorted(revenues, key=lambda row: (-row["mean"], row["cluster"]))]
+def learn_segments(report: DataFrame, k: int = 4) -> DataFrame:
+    """Each product's metrics, standardised `point` and `segment`, numbered from 1 by falling mean revenue."""
+    clustered = kmeans(_standardise(pin(report.select("product_id", *PRODUCT_METRICS))), "product_id", k)
+    revenues = clustered.groupBy("cluster").agg(F.avg("total_revenue").alias("mean"))
+    richest_first = [row["cluster"] for row in revenues.orderBy(F.desc("mean"), "cluster").take(k)]
     segment = F.array_position(F.lit(richest_first), F.col("cluster")).cast("int")
     return clustered.withColumn("segment", segment).drop("cluster")
 
@@ -54,27 +27,18 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     )
 
 
-def _standardise(metrics: DataFrame) -> tuple[DataFrame, int]:
+def _standardise(metrics: DataFrame) -> DataFrame:
     """Add `point`. Sales figures span orders of magnitude, so they enter by their signed logarithm."""
     *sales_figures, margin = PRODUCT_METRICS
     axes = [F.signum(name) * F.log1p(F.abs(name)) for name in sales_figures] + [F.col(margin)]
     moments = [F.array(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in axes]
-    count, *spreads = metrics.agg(F.count("*"), *moments).first()
     scaled = [
         (axis - _settled(mean)) / _settled(deviation) if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes, spreads)
+        for axis, (mean, deviation) in zip(axes, metrics.agg(*moments).first())
     ]
-    return metrics.withColumn("point", F.array(*scaled)), count
+    return metrics.withColumn("point", F.array(*scaled))
 
 
 def _settled(value: float) -> float:
     """Drop the last digits of a distributed sum, which depend on the order of the additions."""
     return float(f"{value:.10g}")
-
-
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    def distance(centre: Sequence[float]) -> Column:
-        return reduce(add, [F.pow(F.col("point")[axis] - value, 2) for axis, value in enumerate(centre)])
-
-    distances = F.array(*[distance(centre) for centre in centres])
-    return F.array_position(distances, F.array_min(distances))

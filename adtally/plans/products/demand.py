@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import utc_date, week_start
-from adtally.functions.numbers import TOTAL, ratio, sum_or_zero
+from adtally.functions.numbers import ratio, sum_or_zero
 from adtally.operators.prepare import without_nulls
 from adtally.sources.scratch import pin
 
@@ -19,7 +19,8 @@ DEDUCTIONS = (0.5, 0.0, 0.25, 1.0, 1.5)
 
 # A frequent-items sketch with n counters is off by at most 3.5 / n of its input.
 _SKETCH_ERROR = 3.5
-_WEIGHT_UNIT = 1_000_000
+# Quantities are summed as whole millionths, which add up the same in any order.
+_UNIT = 1_000_000
 
 
 def frequent_products(sales: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -80,9 +81,8 @@ def _levels(weekly: DataFrame, first_week: date, start: date, horizon: int, deca
     known_weeks = max(1, (start - first_week).days // 7)
 
     def level(decay: float) -> Column:
-        # Whole-number terms make the sum independent of the order of the rows.
-        term = F.when(ahead < 0, F.rint(F.col("qty") * F.pow(F.lit(decay), -1 - ahead) * _WEIGHT_UNIT))
-        return F.sum(term.cast("long")) / (_WEIGHT_UNIT * (1 - decay**known_weeks) / (1 - decay))
+        term = F.when(ahead < 0, F.rint(F.col("qty") * F.pow(F.lit(decay), -1 - ahead) * _UNIT))
+        return F.sum(term.cast("long")) / (_UNIT * (1 - decay**known_weeks) / (1 - decay))
 
     actuals = [sum_or_zero(F.when(ahead == week, F.col("qty"))) for week in range(horizon)]
     products = weekly.groupBy("product_id").agg(
@@ -101,6 +101,7 @@ def _tune(weekly: DataFrame, first_week: date, start: date, horizon: int) -> tup
         "actuals", F.posexplode(forecasts).alias("trial", "forecast")
     )
     error = sum(F.abs(F.col("actuals")[week] - F.col("forecast")) for week in range(horizon))
-    best = trials.groupBy("trial").agg(F.sum(error.cast(TOTAL)).alias("error")).orderBy("error", "trial").first()
+    errors = trials.groupBy("trial").agg(F.sum((error * _UNIT).cast("long")).alias("error"))
+    best = errors.orderBy("error", "trial").first()
     decay, deduction = grid[best["trial"] if best else 0]
     return DECAYS[decay], deduction

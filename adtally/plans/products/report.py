@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import product_margin, sale_revenue
 from adtally.functions.numbers import TOTAL, ratio_if_positive
-from adtally.operators.pareto import PARETO_SHARE, cumulative_share, pareto_cut
+from adtally.operators.pareto import PARETO_SHARE, cumulative_share, within_share
 from adtally.operators.totals import Totals
 
 PRODUCT_METRICS = ("total_revenue", "sales_frequency", "sales_volume", "profit_margin_pct")
@@ -41,8 +41,8 @@ def sort_by_revenue(report: DataFrame) -> DataFrame:
 def core_range(sales: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
     """All sold products ranked by revenue, with those that make the first `share` of it marked."""
     revenues = product_sales(sales).select("product_id", "total_revenue")
-    curve = pareto_cut(cumulative_share(revenues, "total_revenue", ["product_id"]), share)
-    return curve.select("product_id", "position", "total_revenue", "cum_share", "in_cut")
+    curve = cumulative_share(revenues, "total_revenue", ["product_id"])
+    return curve.select("product_id", "position", "total_revenue", "cum_share", within_share(share).alias("in_cut"))
 
 
 def advertising_return(facts: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:

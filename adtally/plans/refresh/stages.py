@@ -60,8 +60,7 @@ def run_snapshot(warehouse: Warehouse) -> None:
 def run_reports(warehouse: Warehouse) -> None:
     """Publish the four reports from the snapshots, all in one step."""
     _require_finished(warehouse, SNAPSHOT)
-    ads, facts, sales = (read_snapshot(warehouse, spec) for spec in (AD_FACTS, ADSET_FACTS, SALES))
-    campaigns, products = (read_snapshot(warehouse, spec, required=False) for spec in (CAMPAIGNS, PRODUCTS))
+    ads, facts, campaigns, products, sales = (read_snapshot(warehouse, spec) for spec in _INPUTS)
     reports = {
         "snap_ads_kpis": score_ads(latest_run(ads)),
         "kpi_adset_by_id": kpi_adset_by_id(facts),

@@ -38,7 +38,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     Waits for all of them, then returns their results in order or raises the first error.
     """
-    inherit = inheritable_thread_target(spark)
+    # Wrapped one by one: each thread needs its own copy of Spark's local properties, which hold its query's id.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
+        futures = [pool.submit(contextvars.copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

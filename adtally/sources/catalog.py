@@ -11,23 +11,30 @@ def parquet_relation(path: str) -> str:
     return "parquet.`" + path.replace("`", "``") + "`"
 
 
-def point_catalog_at(
-    spark: SparkSession, name: str, schema: StructType, home: str, folders: Collection[str]
-) -> None:
+def point_catalog_at(spark: SparkSession, name: str, schema: StructType, home: str, folders: Collection[str]) -> None:
     """Create or replace `database.table` over folders below `home`, creating the database if it is absent.
 
-    One folder becomes an external table, so dropping it never removes data. Any other number becomes a view.
+    One folder becomes an external table, so that dropping it removes no data. Any other number becomes a view.
     """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
     existing = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-    if len(folders) != 1:
-        if existing not in (None, "VIEW"):
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_all(schema, home, folders)}")
+    if len(folders) == 1:
+        _replace_table(spark, name, existing, schema, f"{home}/{next(iter(folders))}")
+        return
+    if existing not in (None, "VIEW"):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_all(schema, home, folders)}")
+
+
+def _replace_table(spark: SparkSession, name: str, existing: str | None, schema: StructType, path: str) -> None:
+    """A table that keeps its columns is only repointed, so that its readers never find it missing."""
+    if existing == "EXTERNAL" and spark.table(name).schema.simpleString() == schema.simpleString():
+        literal = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{literal}'")
         return
     if existing:
         spark.sql(f"DROP {'VIEW' if existing == 'VIEW' else 'TABLE'} {name}")
-    spark.catalog.createTable(name, f"{home}/{next(iter(folders))}", "parquet", schema)
+    spark.catalog.createTable(name, path, "parquet", schema)
 
 
 def _select_all(schema: StructType, home: str, folders: Collection[str]) -> str:

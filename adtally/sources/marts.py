@@ -52,7 +52,7 @@ def snapshot_tables(
     return written
 
 
-def read_snapshot(warehouse: Warehouse, spec: TableSpec, required: bool = True) -> DataFrame:
-    """A table's snapshot. If there is none, a required table stops the job and any other is empty."""
+def read_snapshot(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A table's snapshot. A table that never had rows has none, and reads as empty."""
     name = snapshot_name(spec.name)
-    return warehouse.read(name) if required or warehouse.has(name) else empty_table(warehouse.spark, spec.schema)
+    return warehouse.read(name) if warehouse.has(name) else empty_table(warehouse.spark, spec.schema)

@@ -13,9 +13,8 @@ _ID_PARTITIONS = 256
 
 
 def by_run() -> Column:
-    """One partition per run. `run_ts` is free text, so the label is a readable stub and a hash of all of it."""
-    stub = F.regexp_replace(F.left("run_ts", F.lit(24)), "[^0-9A-Za-z]", "-")
-    return F.concat(stub, F.lit("_"), F.md5("run_ts"))
+    """One partition per run. `run_ts` is free text, so the label is its hash, after its date if it has one."""
+    return F.concat_ws("_", F.col("run_ts").try_cast("date"), F.hex(F.xxhash64("run_ts")))
 
 
 def by_week(date_column: str) -> Column:

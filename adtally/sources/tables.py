@@ -47,6 +47,15 @@ def scan_as_stored(spark: SparkSession, source: Source, spec: TableSpec) -> Data
         return spark.read.parquet(table_path(source, spec.name))
 
 
+def require_columns(spark: SparkSession, source: Source, spec: TableSpec) -> None:
+    """Stop if the table lacks a declared column. Parquet would read one as nulls; a database fails by itself."""
+    if isinstance(source, Database):
+        return
+    missing = sorted(spec.columns.keys() - scan_as_stored(spark, source, spec).columns)
+    if missing:
+        raise MissingInput(f"table {spec.name} lacks the columns {', '.join(missing)}")
+
+
 def has_table(spark: SparkSession, source: Source, spec: TableSpec) -> bool:
     """Whether a folder holds the table. A database is expected to, and fails on reading if it does not."""
     return isinstance(source, Database) or Location(spark, table_path(source, spec.name)).exists()

@@ -3,7 +3,7 @@
 Overwriting a Parquet table in place loses it if the job stops halfway. So rows are always written to new
 folders, and a job then publishes a *release*: one small JSON file that names the current folders of every
 table and carries the jobs' notes, such as the last delivery of a stream. Whatever no release names does not
-count, which makes every job safe to stop and start again. Each table may have one writer at a time.
+count, which makes every job safe to stop and start again. Nothing is ever removed.
 """
 
 import json
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.errors import MissingInput
+from adtally.errors import ConcurrentChange, MissingInput
 from adtally.session import concurrently
 from adtally.sources.catalog import point_catalog_at
 from adtally.sources.files import Location
@@ -84,6 +84,7 @@ class Warehouse:
         self._releases = Location(spark, f"{self.root}/releases")
         self._number = max(self._release_numbers(), default=0)
         self._release = self._load(self._number)
+        self._as_read: dict[str, Any] = {}
 
     def has(self, table: str) -> bool:
         return table in self._current()["tables"]
@@ -97,6 +98,7 @@ class Warehouse:
         entry = self._current()["tables"].get(table)
         if entry is None:
             raise MissingInput(f"the warehouse has no table {table}")
+        self._as_read.setdefault(table, entry)
         schema = StructType.fromJson(entry["schema"])
         folders = [f for label, f in entry["folders"].items() if labels is None or label in labels]
         if not folders:
@@ -113,11 +115,15 @@ class Warehouse:
             return
         written = concurrently(self.spark, [partial(self._write, write) for write in writes])
         with _publishing:
+            as_read = {write.table: self._as_read.pop(write.table, None) for write in writes}
             while True:
                 release = self._current()
                 tables = dict(release["tables"])
                 for write, folders in zip(writes, written):
-                    kept = _kept_folders(write, tables.get(write.table, {}).get("folders", {}))
+                    entry = tables.get(write.table, {"folders": {}})
+                    if as_read[write.table] not in (None, entry):
+                        raise ConcurrentChange(f"another job changed {write.table} after this one had read it")
+                    kept = _kept_folders(write, entry["folders"])
                     tables[write.table] = {"schema": write.rows.schema.jsonValue(), "folders": kept | folders}
                 successor = {"tables": tables, "notes": {**release["notes"], **(notes or {})}}
                 if self._file(self._number + 1).create_text(json.dumps(successor)):
@@ -130,13 +136,21 @@ class Warehouse:
     def register(self, *tables: str) -> None:
         """Point the catalog at the published state of the tables."""
         published = self._current()["tables"]
-        for table in tables:
+
+        def point_at(table: str) -> None:
             schema, folders = StructType.fromJson(published[table]["schema"]), published[table]["folders"]
             point_catalog_at(self.spark, self.catalog_name(table), schema, self._home(table), folders.values())
 
+        concurrently(self.spark, [partial(point_at, table) for table in tables])
+
     def tables(self) -> list[str]:
         return sorted(self._current()["tables"])
 
+    def appended_tables(self) -> list[str]:
+        """The tables that consist of several appends. Replacing one with itself merges its small files."""
+        tables = self._current()["tables"].items()
+        return sorted(name for name, entry in tables if sum(a == b for a, b in entry["folders"].items()) > 1)
+
     def retired_folders(self, keep_releases: int = 10) -> list[str]:
         """Folders that the last `keep_releases` releases no longer name. Removing them is left to the operator."""
         if keep_releases < 1:

@@ -1,15 +1,13 @@
 """Advertising results kept current while facts arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adtally.operators.prepare import project
 from adtally.operators.runs import filter_run, latest_run_id
 from adtally.operators.sizing import pin_if_large
 from adtally.plans.adsets.incremental import add_facts
 from adtally.plans.adsets.trends import CAMPAIGN_RUN, budget_alerts, spend_by_instant
-from adtally.plans.budget.plan import reallocate_budget, revenue_curve
+from adtally.plans.budget.plan import plans_by_run
 from adtally.sources.marts import mart_name
 from adtally.sources.partitions import by_id_block, by_run, touched_labels
 from adtally.sources.schemas import AD_MEASURES
@@ -66,8 +64,6 @@ def maintain_latest_plan(ads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             keep, whole_run = Append(_RUN_ADS, arrived), warehouse.read(_RUN_ADS).unionByName(arrived)
         else:
             keep, whole_run = Replace(_RUN_ADS, arrived), arrived
-        plan = reallocate_budget(revenue_curve(whole_run, ["ad_id"])).withColumn("run_ts", F.lit(run_ts))
-        published = project(plan, ["run_ts", "position", "ad_id", "revenue", "new_budget"], doubles=["revenue"])
-        return Update([keep, Replace(LIVE_PLAN, published)], {_RUN_ADS: run_ts})
+        return Update([keep, Replace(LIVE_PLAN, plans_by_run(whole_run))], {_RUN_ADS: run_ts})
 
     return warehouse_sink(ads.select("run_ts", "ad_id", *AD_MEASURES), warehouse, "latest_plan", update_for)

@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any result that leans on the session's time zone shows it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    return build_session("local[*]", settings)
+    # Two attempts per task, so that tests can lose one.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -36,8 +36,8 @@ def arrow_table(spec, columns, *rows):
         return instant(value) if kind == INSTANT and isinstance(value, str) else value
 
     given = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    filled = [{name: typed(row.get(name, _FILLERS[kind]), kind) for name, kind in spec.columns.items()} for row in given]
-    return pa.Table.from_pylist(filled, to_arrow_schema(spec.schema))
+    filled = [[typed(row.get(name, _FILLERS[kind]), kind) for row in given] for name, kind in spec.columns.items()]
+    return pa.table(filled, schema=to_arrow_schema(spec.schema))
 
 
 def table(spark, spec, columns, *rows):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators.runs import earlier_runs, latest_run
+from adtally.operators.runs import split_at_latest_run
 from adtally.plans.ads import jobs, sql
 from adtally.plans.ads.changes import diff_latest_runs
 from adtally.plans.ads.estimates import QUANTILES, distinct_advertised
@@ -16,6 +16,8 @@ from adtally.sources.schemas import AD_FACTS
 from adtally.sources.tables import scan_table
 from tests.support import assert_rows, rows_of, run_sql, table
 
+LATEST_RUN = "(SELECT max(run_ts) FROM ad_simulation)"
+
 
 @pytest.fixture(params=["small", "awkward"])
 def source(request):
@@ -49,7 +51,8 @@ class TestEstimates:
         every_value = f"""
             WITH {sql.CLEAN_ADS}
             SELECT run_ts, unnest(['cpa', 'roas', 'ctr', 'margin']),
-                   unnest([budget, revenue, clicks, margin])::DOUBLE, unnest([conversions, budget, impresions, 1])::DOUBLE
+                   unnest([budget, revenue, clicks, margin])::DOUBLE,
+                   unnest([conversions, budget, impresions, 1])::DOUBLE
             FROM ads WHERE run_ts IS NOT NULL"""
         values = defaultdict(list)
         for run, metric, dividend, divisor in rows_of(run_sql(source, every_value)):
@@ -68,7 +71,8 @@ class TestEstimates:
 
     def test_distinct_counts_are_close(self, spark, source):
         counting = """
-            SELECT run_ts, category_id, count(*), count(DISTINCT ad_id), count(DISTINCT campaign_id), count(DISTINCT sku)
+            SELECT run_ts, category_id, count(*),
+                   count(DISTINCT ad_id), count(DISTINCT campaign_id), count(DISTINCT sku)
             FROM ad_simulation WHERE run_ts IS NOT NULL AND category_id IS NOT NULL GROUP BY CUBE (1, 2)"""
         exact = {row[:2]: row[2:] for row in rows_of(run_sql(source, counting))}
         estimates = rows_of(jobs.approx_distinct_advertised(spark, source))
@@ -99,11 +103,12 @@ class TestPredictions:
         def log_rate(clicks, impressions):
             return math.log(clicks / impressions) if (clicks or 0) > 0 and (impressions or 0) > 0 else None
 
-        earlier = [log_rate(*row) for row in rows_of(earlier_runs(ads), "clicks impresions")]
+        history, latest = split_at_latest_run(ads)
+        earlier = [log_rate(*row) for row in rows_of(history, "clicks impresions")]
         mean = fmean(rate for rate in earlier if rate is not None)
         filled = rows_of(jobs.learn_impressions(spark, small), "clicks impresions predicted_ctr")
         pairs = [(log_rate(*row), math.log(rate)) for *row, rate in filled if log_rate(*row) is not None]
-        assert len(filled) == latest_run(ads).count()
+        assert len(filled) == latest.count()
         assert fmean((a - b) ** 2 for a, b in pairs) < 0.3 * fmean((a - mean) ** 2 for a, _ in pairs)
 
     def test_impressions_are_only_filled_where_missing(self, spark):
@@ -121,7 +126,7 @@ class TestPredictions:
             assert 0 < rate <= 1
 
     def test_loss_probabilities_beat_the_base_rate_on_the_held_out_run(self, spark, small):
-        earlier = f"WITH {sql.CLEAN_ADS} SELECT avg((margin <= 0)::INT) FROM ads WHERE run_ts < (SELECT max(run_ts) FROM ads)"
+        earlier = f"WITH {sql.CLEAN_ADS} SELECT avg((margin <= 0)::INT) FROM ads WHERE run_ts < {LATEST_RUN}"
         [(base_rate,)] = rows_of(run_sql(small, earlier))
         predicted = jobs.predict_unprofitable_ads(spark, small).toArrow()
         outcomes = run_sql(small, f"WITH {sql.CLEAN_ADS} SELECT ad_id, campaign_id, margin <= 0 FROM latest")
@@ -134,7 +139,7 @@ class TestPredictions:
         ("model", "prediction"), [(fill_impressions, "predicted_ctr"), (loss_probabilities, "loss_probability")]
     )
     def test_predictions_depend_on_neither_outcomes_nor_layout(self, ads, request, model, prediction):
-        history, latest = earlier_runs(ads), latest_run(ads)
+        history, latest = split_at_latest_run(ads)
         expected = sorted(rows_of(model(history, latest), f"ad_id {prediction}"), key=repr)
         request.getfixturevalue("as_if_huge")
         blinded = latest.withColumns(dict.fromkeys(["cpc", "aov", "clicks", "conversions", "impresions"], F.lit(1)))

@@ -82,7 +82,11 @@ class TestPublishing:
     def test_a_second_snapshot_replaces_all_nine_outputs(self, spark, tmp_path, output):
         jobs.ads_snapshot(spark, write_table(tmp_path / "first", AD_FACTS, COLUMNS, ADS[1]), output)
         jobs.ads_snapshot(spark, write_table(tmp_path / "second", AD_FACTS, COLUMNS, *ADS.values()), output)
-        marts = {"snap_ads_kpis": (6, KPI_COLUMNS), "snap_ads_top5": (5, KPI_COLUMNS), "snap_budget_plan": (3, PLAN_COLUMNS)}
+        marts = {
+            "snap_ads_kpis": (6, KPI_COLUMNS),
+            "snap_ads_top5": (5, KPI_COLUMNS),
+            "snap_budget_plan": (3, PLAN_COLUMNS),
+        }
         for name, (count, columns) in marts.items():
             exported = f"{output}/exports/{name}"
             copies = [spark.read.parquet(f"{exported}.parquet"), spark.read.csv(f"{exported}.csv", header=True)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.dates import month_start, utc_date, week_start
 from adtally.functions.metrics import classify_profit, comparable_product_margin, conversions_per_click
-from adtally.functions.numbers import compare_share, round_scaled
+from adtally.functions.numbers import round_scaled, share_excess
 from adtally.functions.parsing import json_fields, json_number, parse_amount, parse_count
 from adtally.operators.prepare import coerce_count, coerce_numeric
 from adtally.sources.schemas import PRODUCTS, SALES
@@ -35,9 +35,10 @@ def test_shares_are_compared_beyond_the_precision_of_doubles(spark):
         ("2999999999999999999.99999999", "4000000000000000000"): -1,
         ("-3000000000000000000.00000001", "-4000000000000000000"): 1,
         ("1", "-4"): -1,
+        ("8e27", "1e28"): 1,
         ("1", "0"): None,
     }
-    compared = exact_pairs(spark, cases, "part", "whole").select(compare_share("part", "whole", 0.75))
+    compared = exact_pairs(spark, cases, "part", "whole").select(F.signum(share_excess("part", "whole", 0.75)))
     assert [sign for (sign,) in rows_of(compared)] == list(cases.values())
 
 

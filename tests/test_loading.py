@@ -1,9 +1,11 @@
 import pytest
 
 from adtally.plans.loading import jobs, sql
+from adtally.plans.loading.core import CORE_TABLES, open_warehouse
 from adtally.plans.loading.deletion import apply_delete_requests
 from adtally.plans.loading.dimensions import apply_batches
 from adtally.plans.loading.feed import FEED_QUARANTINE
+from adtally.plans.loading.findings import sku_near_misses
 from adtally.sources.schemas import (
     ADSET_FACTS,
     ADSET_FEED,
@@ -30,10 +32,11 @@ LINE = "batch_id line_no sku product_name sale_price submitted_at"
 
 @pytest.fixture
 def shop(spark, warehouse):
+    facts = table(spark, ADSET_FACTS, "campaign_id product_id", (1, 10), (2, 10), (2, 13), (9, 10))
     warehouse.publish(
         Replace("campaigns", table(spark, CAMPAIGNS, "campaign_id campaign_name", (1, "Search"), (2, "Display"))),
         Replace("products", table(spark, PRODUCTS, "product_id sku", (10, "A-10"), (13, "A-13"))),
-        Replace("adset_simulation", table(spark, ADSET_FACTS, "campaign_id product_id", (1, 10), (2, 10), (2, 13), (9, 10))),
+        Replace("adset_simulation", facts),
     )
     return warehouse
 
@@ -58,7 +61,8 @@ class TestDimensions:
     def test_a_faulty_batch_changes_nothing_and_is_kept(self, shop):
         faults = {"null_value": ("B", None, -1), "negative_price": ("A-10", "b", -1), "repeated_key": ("A-10", "b", 1)}
         batches = [[("A-10", "sound", 5), line] for line in faults.values()]
-        load_products(shop, *[(b, n, *line, "2025-02-01") for b, lines in enumerate(batches) for n, line in enumerate(lines)])
+        lines = [(b, n, *line, "2025-02-01") for b, batch in enumerate(batches) for n, line in enumerate(batch)]
+        load_products(shop, *lines)
         assert_rows(shop.read("products"), "sku product_name", [("A-10", "x"), ("A-13", "x")])
         assert_rows(shop.read("products_rejected_lines"), "batch_id status", list(enumerate(faults)) * 2)
 
@@ -75,9 +79,10 @@ class TestDimensions:
 
     def test_a_first_load_creates_everything(self, spark, tmp_path, warehouse, caplog):
         source = tmp_path / "source"
-        without_budget = table(spark, CAMPAIGN_BATCHES, "line_no campaign_name", (1, "Video"), (2, "Radio")).drop("budget")
-        without_budget.write.parquet(str(source / "campaign_batches.parquet"))
-        assert rows_of(jobs.load_dimensions(spark, str(source), warehouse.root)) == [("campaigns", 1, 2, "applied", 2, 0)]
+        batch = table(spark, CAMPAIGN_BATCHES, "line_no campaign_name", (1, "Video"), (2, "Radio"))
+        batch.drop("budget").write.parquet(str(source / "campaign_batches.parquet"))
+        log = jobs.load_dimensions(spark, str(source), warehouse.root)
+        assert rows_of(log) == [("campaigns", 1, 2, "applied", 2, 0)]
         assert "no product_batches" in caplog.text
         expected = [(1, "Video", 0), (2, "Radio", 0)]
         assert_rows(spark.table("warehouse.campaigns"), "campaign_id campaign_name budget", expected)
@@ -101,7 +106,7 @@ def test_deleting_takes_the_facts_along_but_leaves_earlier_orphans(spark, shop):
 
 @pytest.mark.parametrize("job", [jobs.load_dimensions, jobs.load_adset_runs, jobs.cascade_delete])
 def test_a_stop_changes_nothing_and_neither_does_a_repeat(spark, awkward, warehouse, job):
-    jobs.open_warehouse(spark, awkward, warehouse.root, *jobs.CORE_TABLES)
+    open_warehouse(spark, awkward, warehouse.root, *CORE_TABLES)
     before = contents(warehouse)
     with stopped_before_release(), pytest.raises(InterruptedError):
         job(spark, awkward, warehouse.root)
@@ -126,3 +131,10 @@ def test_orphaned_rows_are_stored_whole(spark, awkward, warehouse):
     orphans = "SELECT * FROM product_sales WHERE product_id NOT IN (SELECT product_id FROM products)"
     assert_matches_sql(warehouse.read("product_sales_orphans_by_product_id"), awkward, orphans)
     assert len(warehouse.tables()) == 4
+
+
+def test_skus_match_loosely_on_case_spaces_and_unicode_form_only(spark, at_any_size):
+    products = table(spark, PRODUCTS, "product_id sku", (1, "CAF\u00c9"), (2, "AB"), (3, "ab"))
+    lines = table(spark, PRODUCT_BATCHES, "sku", (" cafe\u0301\t",), ("CAFE",), ("Ab",), ("Ab",), ("ab",), ("A B",))
+    expected = [(" cafe\u0301\t", 1, 1, 1), ("Ab", 2, 2, 2)]
+    assert_rows(sku_near_misses({"lines": lines}, products), "sku row_count product_id candidate_count", expected)

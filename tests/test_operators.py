@@ -11,7 +11,7 @@ from adtally.operators import constraints, ordered
 from adtally.operators.components import connected_components
 from adtally.operators.prepare import limit_rows, require_rows
 from adtally.operators.quantiles import approx_mass_cutoff, median_thresholds
-from adtally.operators.runs import earlier_runs, filter_run, latest_run, latest_run_id, require_latest_run
+from adtally.operators.runs import filter_run, latest_run, latest_run_id, require_latest_run, split_at_latest_run
 from adtally.operators.shrinkage import Level, predict_shrunk_mean
 from adtally.operators.skew import hot_key_hashes, lookup
 from adtally.operators.upsert import assign_ids, upsert
@@ -158,7 +158,9 @@ class TestRuns:
         ads = table(spark, AD_FACTS, "run_ts", ("2025-06-09",), ("9/01/2020",), ("9/01/2020",), (None,))
         assert latest_run_id(ads) == "9/01/2020"
         assert rows_of(latest_run(ads), "run_ts") == [("9/01/2020",)] * 2
-        assert_same(earlier_runs(ads), filter_run(ads, "2025-06-09"))
+        earlier, latest = split_at_latest_run(ads)
+        assert_same(earlier, filter_run(ads, "2025-06-09"))
+        assert_same(latest, latest_run(ads))
 
     def test_null_is_no_run(self, spark):
         ads = table(spark, AD_FACTS, "run_ts", (None,))
@@ -195,7 +197,8 @@ class TestConstraints:
 class TestUpsert:
     @pytest.fixture
     def target(self, spark):
-        return spark.createDataFrame([(10, "A", "old", 1), (11, "B", "old", None)], "id long, k string, v string, at int")
+        rows = [(10, "A", "old", 1), (11, "B", "old", None)]
+        return spark.createDataFrame(rows, "id long, k string, v string, at int")
 
     def test_only_listed_columns_are_updated(self, spark, target):
         batch = spark.createDataFrame([("B", None, 2), ("C", "new", 2)], "k string, v string, at int")

@@ -7,8 +7,10 @@ from adtally.errors import MissingInput, UnsafeOverwrite
 from adtally.plans.refresh import jobs, sql, stages
 from adtally.plans.refresh.staging import Extract, extract_tables, read_staged
 from adtally.sources.database import Database
+from adtally.sources.partitions import by_id_block
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, ADSETS, PRODUCTS, SALES, SUPPLIERS, TABLES
 from adtally.sources.tables import scan_table
+from adtally.sources.warehouse import Append, ReplacePartitions
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -40,6 +42,11 @@ class TestStaging:
         with pytest.raises(MissingInput, match="no finished copy of products"):
             jobs.snapshot_warehouse(spark, output, tables=["products"])
 
+    def test_a_missing_column_is_not_staged_as_nulls(self, spark, tmp_path, output):
+        table(spark, PRODUCTS, "sku", ("A",)).drop("unit_cost").write.parquet(str(tmp_path / "products.parquet"))
+        with pytest.raises(MissingInput, match="products lacks the columns unit_cost"):
+            jobs.extract_to_staging(spark, str(tmp_path), output, ["products"])
+
     def test_staging_onto_the_source_is_refused(self, spark, tiny, output):
         jobs.extract_to_staging(spark, tiny, output, ["products"])
         with pytest.raises(UnsafeOverwrite):
@@ -49,7 +56,10 @@ class TestStaging:
         write_table(tmp_path, SUPPLIERS, "")
         tables = ["products", "suppliers"]
         jobs.extract_to_staging(spark, write_table(tmp_path, PRODUCTS, "sku", ("A",)), output, tables)
-        expected = [("products", "snapshot_products", "written", 1, 6), ("suppliers", "snapshot_suppliers", "skipped", 0, 0)]
+        expected = [
+            ("products", "snapshot_products", "written", 1, 6),
+            ("suppliers", "snapshot_suppliers", "skipped", 0, 0),
+        ]
         assert_rows(jobs.snapshot_warehouse(spark, output, tables=tables), None, expected)
 
 
@@ -102,3 +112,14 @@ class TestFullRefresh:
     def test_a_stage_refuses_to_start_without_its_inputs(self, warehouse, stage):
         with pytest.raises(MissingInput):
             stage(warehouse)
+
+
+def test_compaction_merges_appends_and_leaves_partitioned_tables(spark, warehouse):
+    warehouse.publish(ReplacePartitions("blocks", spark.range(0, 200_000, 50_000), by_id_block("id")))
+    for _ in range(3):
+        warehouse.publish(Append("log", spark.range(2)))
+    partitions = set(warehouse.read("blocks").inputFiles())
+    assert warehouse.appended_tables() == ["log"]
+    jobs.compact_warehouse(spark, warehouse.root)
+    assert (warehouse.appended_tables(), set(warehouse.read("blocks").inputFiles())) == ([], partitions)
+    assert_rows(jobs.list_warehouse(spark, warehouse.root), None, [("warehouse.blocks", 4, 1), ("warehouse.log", 6, 1)])

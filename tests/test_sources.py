@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adtally.errors import MissingInput, UnsafeOverwrite
+from adtally.errors import ConcurrentChange, MissingInput, UnsafeOverwrite
 from adtally.sources.exports import export_csv, export_parquet, export_report_csv, read_csv
 from adtally.sources.marts import SNAPSHOTS_WRITTEN, materialize_mart, snapshot_tables
 from adtally.sources.partitions import by_run, touched_labels
@@ -97,6 +97,15 @@ class TestWarehouse:
         warehouse.publish(Replace("numbers", before.where("id > 1")))
         assert (before.count(), warehouse.read("numbers").count()) == (4, 2)
 
+    def test_a_change_by_another_job_is_never_overwritten(self, spark, warehouse):
+        warehouse.publish(Replace("numbers", spark.range(4)))
+        outdated = warehouse.read("numbers")
+        Warehouse(spark, warehouse.root).publish(Append("numbers", spark.range(4, 6)))
+        with pytest.raises(ConcurrentChange):
+            warehouse.publish(Replace("numbers", outdated.where("id > 0")))
+        warehouse.publish(Replace("numbers", warehouse.read("numbers").where("id > 0")))
+        assert spark.table("warehouse.numbers").count() == 5
+
     def test_the_catalog_follows_every_kind_of_write(self, spark, warehouse):
         counts = []
         for kind in (Declare, Append, Append, Declare, Replace, Replace):

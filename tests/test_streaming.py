@@ -17,8 +17,8 @@ from tests.support import assert_rows, instant, stopped_after_release, stopped_b
 @pytest.fixture
 def stream(spark, tmp_path, warehouse):
     """Makes a function that delivers rows to a job's inbox, runs the job from its checkpoint, and stops it."""
-    write_table(tmp_path / "source", CAMPAIGNS, "campaign_id budget", (1, 100))
-    source = write_table(tmp_path / "source", PRODUCTS, "product_id sku product_name sale_price", (1, "A", "Collar", 10))
+    source = write_table(tmp_path / "source", CAMPAIGNS, "campaign_id budget", (1, 100))
+    write_table(source, PRODUCTS, "product_id sku product_name sale_price", (1, "A", "Collar", 10))
 
     def deliveries_to(job, spec, columns):
         standing = [source] if "source" in inspect.signature(job).parameters else []
