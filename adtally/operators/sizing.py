@@ -4,33 +4,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.sources.scratch import pin
 
-# Session settings: how many rows are too many for one task, and below which input size that cannot happen.
+# Session settings: how many rows are too many for one task, and below which input size none are looked for.
 HOT_KEY_ROWS = "spark.adtally.hotKeyRows"
 LARGE_INPUT_BYTES = "spark.adtally.largeInputBytes"
 
+_AMPLE_SPLITS_PER_CORE = 16
+
 
 def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is salted or sliced."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    return _sql_settings(spark).numShufflePartitions()
 
 
 def has_large_input(rows: DataFrame) -> bool:
     """Whether the tables behind the rows are large enough for precautions to pay. An unknown size is large."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-    return size >= int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(8 * 2**20)))
+    return _input_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(8 * 2**20)))
 
 
 def will_broadcast(dimension: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold for broadcasting a side of a join."""
-    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    estimate = int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _sql_settings(dimension.sparkSession).autoBroadcastJoinThreshold()
 
 
 def pin_if_large(rows: DataFrame) -> DataFrame:
     """Pin rows that are read several times or whose true size decides a join, unless their input is small."""
     return pin(rows) if has_large_input(rows) else rows
+
+
+def spread_if_few_splits(rows: DataFrame) -> DataFrame:
+    """Deal out rows that a filter left in a few of a table's splits, ahead of costly work on each of them.
+
+    A table with so many splits that a fraction of them still fills the cluster is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = _input_bytes(rows) / _sql_settings(spark).filesMaxPartitionBytes()
+    return rows.repartition(cores) if has_large_input(rows) and splits < cores * _AMPLE_SPLITS_PER_CORE else rows
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def _sql_settings(spark: SparkSession):
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return spark._jsparkSession.sessionState().conf()

@@ -32,11 +32,11 @@ def kpi_quantiles(ads: DataFrame, rank_error: float = 0.001) -> DataFrame:
     return summaries.withColumns({name: F.col("at")[index] for index, name in enumerate(QUANTILES)}).drop("at")
 
 
-def distinct_advertised(ads: DataFrame, precision_bits: int = 15) -> DataFrame:
+def distinct_advertised(ads: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimated numbers of ads, campaigns and skus per run and category. A null key means "all".
 
     HyperLogLog sketches are built per run and category and merged for the subtotals. The default precision has
-    a standard error of 0.6%.
+    a standard error of 0.8%.
     """
     keys = ["run_ts", "category_id"]
     counted = {"distinct_ads": "ad_id", "distinct_campaigns": "campaign_id", "distinct_skus": "sku"}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions import metrics
 from adtally.functions.numbers import amount_total, as_double, exact_product
 from adtally.operators.prepare import coerce_numeric, project, without_nulls
+from adtally.operators.sizing import spread_if_few_splits
 from adtally.operators.skew import lookup
 from adtally.sources.schemas import AD_FACTS, AD_MEASURES
 
@@ -27,12 +28,8 @@ def with_kpis(ads: DataFrame) -> DataFrame:
 
 
 def score_ads(ads: DataFrame) -> DataFrame:
-    """Every ad row of a run, cleaned, with its KPIs and profit class.
-
-    A run fills a few of the table's files and leaves stragglers in the others. Rebalancing spreads the work
-    and gives the published files even sizes.
-    """
-    return _published(with_kpis(with_revenue(ads.hint("rebalance", "ad_id"))))
+    """Every ad row of a run, cleaned, with its KPIs and profit class."""
+    return _published(with_kpis(with_revenue(spread_if_few_splits(ads))))
 
 
 def top_ads(ads: DataFrame, k: int = TOP_ADS) -> DataFrame:

@@ -22,7 +22,7 @@ from adtally.sources.schemas import (
     LATEST_RUN_VIEW,
     PRODUCTS,
 )
-from adtally.sources.scratch import output_folder, pin
+from adtally.sources.scratch import output_folder, pin, short_lived_pins
 from adtally.sources.tables import Source, naming_table, scan_table, table_path
 from adtally.sources.warehouse import Warehouse
 
@@ -57,6 +57,7 @@ def top_products_by_id(spark: SparkSession, source: Source, output: str | None =
     return top
 
 
+@short_lived_pins()
 def kpi_mart_by_name(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Snapshot facts and dimensions, publish four marts by name, and return the ad-set and campaign levels."""
     inputs = {spec.name: scan_table(spark, source, spec) for spec in (CAMPAIGNS, PRODUCTS)}

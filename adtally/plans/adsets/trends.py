@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numbers import TOTAL, amount_total, ratio_if_positive, ratio_or_zero
 from adtally.operators.ordered import ordered_window, running_sum
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 
 CAMPAIGN_RUN = ("run_ts", "campaign_id")
@@ -33,8 +34,9 @@ def spend_by_instant(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*CAMPAIGN_RUN, "created_at").agg(amount_total("budget").alias("budget"))
 
 
-def budget_alerts(spend: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """From `spend_by_instant`, the first moment in each run at which a known campaign was over its budget."""
+def budget_alerts(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The first moment in each run at which a known campaign had spent more than its planned budget."""
+    spend = pin_if_large(spend_by_instant(facts))
     plans = campaigns.select("campaign_id", F.col("budget").alias("planned_budget"))
     planned = lookup(spend, plans, ["campaign_id"], "inner")
     running = ordered_window(planned, CAMPAIGN_RUN, ["created_at"], spent=running_sum("budget"))

@@ -18,6 +18,7 @@ from adtally.sources.exports import export_parquet, export_path, export_report_c
 from adtally.sources.marts import mart_name, materialize_marts
 from adtally.sources.partitions import by_run
 from adtally.sources.schemas import AD_FACTS, CAMPAIGNS
+from adtally.sources.scratch import short_lived_pins
 from adtally.sources.tables import Source, scan_table
 from adtally.sources.warehouse import ReplacePartitions, Warehouse
 
@@ -25,6 +26,7 @@ PLAN_MART = "snap_budget_plan"
 PLAN_HISTORY = mart_name("budget_plan_history")
 
 
+@short_lived_pins()
 def ads_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the latest run's ad KPIs, top five and budget plan as marts, Parquet and CSV; return the plan."""
     ads = require_latest_run(scan_table(spark, source, AD_FACTS), AD_FACTS.name)
@@ -59,6 +61,7 @@ def budget_plan_per_campaign(spark: SparkSession, source: Source) -> DataFrame:
     return plan.plans_by_campaign(_latest_ads(spark, source))
 
 
+@short_lived_pins()
 def budget_plan_backfill(
     spark: SparkSession, source: Source, output: str | None = None, runs: Sequence[str] | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from adtally.plans.ads.kpis import AD_COLUMNS, with_kpis, with_revenue
 from adtally.plans.budget.forecast import DELTA_COLUMNS, FORECAST_COLUMNS, forecast
 
 BRIEF_COLUMNS = ("ad_id", "budget")
+RUN_PLAN_COLUMNS = ("run_ts", "position", "ad_id", "revenue", "new_budget")
 PLAN_COLUMNS = (
     *("ad_id", "campaign_id", "adset_name", "sku", "budget", "revenue", "margin", "cpa", "roas", "ctr"),
     *("new_budget", *DELTA_COLUMNS, *FORECAST_COLUMNS),
@@ -61,7 +62,7 @@ def budget_plan(ads: DataFrame, model: str = INVERSE_CPA, share: float = PARETO_
 def plans_by_run(ads: DataFrame, share: float = PARETO_SHARE) -> DataFrame:
     """The new budgets of a separate plan for each run."""
     plans = reallocate_budget(revenue_cut(ads, BRIEF_COLUMNS, ["run_ts"], share), ["run_ts"])
-    return project(plans, ["run_ts", "position", "ad_id", "revenue", "new_budget"], doubles=["revenue"])
+    return project(plans, RUN_PLAN_COLUMNS, doubles=["revenue"])
 
 
 def plans_by_campaign(ads: DataFrame, share: float = PARETO_SHARE) -> DataFrame:

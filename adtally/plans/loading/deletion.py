@@ -13,6 +13,7 @@ from adtally.operators.totals import Totals
 from adtally.plans.loading.core import highest_id_note, highest_issued_id
 from adtally.session import concurrently
 from adtally.sources.schemas import ADSET_FACTS
+from adtally.sources.scratch import short_lived_pins
 from adtally.sources.warehouse import Replace, Warehouse
 
 
@@ -33,6 +34,7 @@ def delete_with_children(
     return remaining_parents, remaining_children
 
 
+@short_lived_pins()
 def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
     """Delete from the stored campaigns, products and facts in one step. The ids are never issued again."""
     specs = ADSET_FACTS.parents

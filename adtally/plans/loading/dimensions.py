@@ -17,7 +17,7 @@ from adtally.plans.loading.batches import APPLIED, applied_lines, judge_batches,
 from adtally.plans.loading.core import issue_ids
 from adtally.session import concurrently
 from adtally.sources.schemas import CAMPAIGN_BATCHES, CAMPAIGNS, PRODUCT_BATCHES, PRODUCTS, TABLES, TableSpec
-from adtally.sources.scratch import pin
+from adtally.sources.scratch import pin, short_lived_pins
 from adtally.sources.warehouse import Append, Replace, Warehouse, Write
 
 BATCHES_OF = {CAMPAIGNS.name: CAMPAIGN_BATCHES, PRODUCTS.name: PRODUCT_BATCHES}
@@ -31,6 +31,7 @@ def rejected_lines_name(table: str) -> str:
     return f"{table}_rejected_lines"
 
 
+@short_lived_pins()
 def apply_batches(warehouse: Warehouse, lines_by_table: Mapping[str, DataFrame]) -> None:
     """Apply each stored table's sound batches in `batch_id` order, log all batches and keep the rejected lines.
 

@@ -50,11 +50,12 @@ def judge_records(records: DataFrame, campaigns: DataFrame, products: DataFrame)
     return parsed.select(*records.columns, *ADSET_MEASURES, status.alias("status"))
 
 
-def feed_appends(warehouse: Warehouse, records: DataFrame, campaigns: DataFrame, products: DataFrame) -> list[Append]:
+def feed_appends(warehouse: Warehouse, records: DataFrame) -> list[Append]:
     """The writes that load each record not seen before: into the facts or the quarantine, and into the log.
 
     Published together, they take in every `record_id` exactly once, however often and late it is delivered.
     """
+    campaigns, products = (warehouse.read(parent.name) for parent in ADSET_FACTS.parents)
     judged = pin(judge_records(_unseen(warehouse, records), campaigns, products))
     loaded = F.col("status") == LOADED
     facts = conform_table(judged.where(loaded).withColumnRenamed("sent_at", "created_at"), ADSET_FACTS)

@@ -21,6 +21,7 @@ from adtally.sources.schemas import (
     SALES,
     TableSpec,
 )
+from adtally.sources.scratch import short_lived_pins
 from adtally.sources.tables import Source, has_table, scan_as_stored, scan_table
 from adtally.sources.warehouse import Replace, Warehouse, empty_table
 
@@ -51,8 +52,8 @@ def load_adset_runs(spark: SparkSession, source: Source, output: str | None = No
     """Append the feed's sound records to the stored facts, quarantine the others, and return the facts."""
     records = scan_table(spark, source, ADSET_FEED)
     warehouse = open_warehouse(spark, source, output, *CORE_TABLES)
-    campaigns, products = warehouse.read(CAMPAIGNS.name), warehouse.read(PRODUCTS.name)
-    warehouse.publish(*feed.feed_appends(warehouse, records, campaigns, products))
+    with short_lived_pins():
+        warehouse.publish(*feed.feed_appends(warehouse, records))
     return warehouse.read(ADSET_FACTS.name)
 
 

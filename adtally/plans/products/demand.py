@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import utc_date, week_start
@@ -75,17 +75,25 @@ def _forecast(level: Column, deduction: Column) -> Column:
     return F.greatest(level - deduction, F.lit(0.0))
 
 
+def _without_spike(qty: Column) -> Column:
+    """Hold a product's best week to twice its second best, so that one bulk order does not set the forecast."""
+    best_first = Window.partitionBy("product_id").orderBy(qty.desc())
+    second_best = F.nth_value(qty, 2).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.least(qty, second_best * 2)
+
+
 def _levels(weekly: DataFrame, first_week: date, start: date, horizon: int, decays: Sequence[float]) -> DataFrame:
     """For each product sold before `start`: its weighted mean under each decay, and its `actuals` from then on."""
     ahead = (F.datediff("week_start", F.lit(start)) / 7).cast("int")
     known_weeks = max(1, (start - first_week).days // 7)
+    learned = weekly.withColumn("past_qty", _without_spike(F.when(ahead < 0, F.col("qty"))))
 
     def level(decay: float) -> Column:
-        term = F.when(ahead < 0, F.rint(F.col("qty") * F.pow(F.lit(decay), -1 - ahead) * _UNIT))
+        term = F.when(ahead < 0, F.rint(F.col("past_qty") * F.pow(F.lit(decay), -1 - ahead) * _UNIT))
         return F.sum(term.cast("long")) / (_UNIT * (1 - decay**known_weeks) / (1 - decay))
 
     actuals = [sum_or_zero(F.when(ahead == week, F.col("qty"))) for week in range(horizon)]
-    products = weekly.groupBy("product_id").agg(
+    products = learned.groupBy("product_id").agg(
         F.array(*[level(decay) for decay in decays]).alias("levels"),
         F.array(*actuals).alias("actuals"),
         F.bool_or(ahead < 0).alias("sold_before"),

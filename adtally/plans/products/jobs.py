@@ -9,6 +9,7 @@ from adtally.operators.prepare import require_rows
 from adtally.plans.products import assistant, clusters, demand, prices, report, segments
 from adtally.sources.marts import materialize_mart, materialize_marts
 from adtally.sources.schemas import ADSET_FACTS, PRODUCT_BATCHES, PRODUCTS, SALES
+from adtally.sources.scratch import short_lived_pins
 from adtally.sources.tables import Source, scan_table
 from adtally.sources.warehouse import Warehouse
 
@@ -47,6 +48,7 @@ def segment_migration(spark: SparkSession, source: Source) -> DataFrame:
     return segments.monthly_moves(scan_table(spark, source, SALES), scan_table(spark, source, PRODUCTS))
 
 
+@short_lived_pins()
 def cluster_product_segments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Learn four product segments, and publish them along with each segment's centre and size."""
     metrics = report.report_from_totals(_sales_totals(spark, source), scan_table(spark, source, PRODUCTS))
@@ -70,6 +72,7 @@ def assistant_product_segments(spark: SparkSession, source: Source, ask: assista
     return assistant.segments_from_assistant(_assistant_requests(spark, source), ask)
 
 
+@short_lived_pins()
 def product_price_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish every version of each product's name, price and cost as `mart.product_price_history`."""
     products, lines = scan_table(spark, source, PRODUCTS), scan_table(spark, source, PRODUCT_BATCHES)

@@ -50,7 +50,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_pins() -> Iterator[None]:
-    """Discard whatever is pinned inside the block when it ends; a stream would otherwise fill the disk."""
+    """Discard what a block or function pins when it ends. For work whose results are published by then."""
     folders: list[TemporaryFolder] = []
     token = _scoped_pins.set(folders)
     try:

@@ -1,4 +1,4 @@
-"""Reading a declared table from a folder of Parquet tables or from a database."""
+"""Reading a declared table from wherever it is kept."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from adtally.errors import MissingInput
 from adtally.sources.database import Database
 from adtally.sources.files import Location
+from adtally.sources.marts import snapshot_name
 from adtally.sources.schemas import TableSpec
+from adtally.sources.warehouse import Warehouse, is_warehouse
 
-# A folder that holds `<table>.parquet` for each table, or a database.
+# A folder that holds `<table>.parquet` for each table, a warehouse's folder, or a database.
 Source = str | Database
 
 
@@ -34,8 +36,8 @@ def naming_table(spec: TableSpec, action: str = "read") -> Iterator[None]:
 def scan_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """The whole table, with its declared columns and types."""
     with naming_table(spec):
-        if isinstance(source, Database):
-            return _with_declared_types(source.read(spark, spec).select(*spec.columns), spec)
+        if isinstance(source, Database) or is_warehouse(spark, source):
+            return _with_declared_types(scan_as_stored(spark, source, spec).select(*spec.columns), spec)
         return spark.read.schema(spec.schema).parquet(table_path(source, spec.name))
 
 
@@ -44,6 +46,9 @@ def scan_as_stored(spark: SparkSession, source: Source, spec: TableSpec) -> Data
     with naming_table(spec):
         if isinstance(source, Database):
             return source.read(spark, spec)
+        if is_warehouse(spark, source):
+            warehouse = Warehouse(spark, source)
+            return warehouse.read(_name_in(warehouse, spec))
         return spark.read.parquet(table_path(source, spec.name))
 
 
@@ -58,19 +63,29 @@ def require_columns(spark: SparkSession, source: Source, spec: TableSpec) -> Non
 
 def has_table(spark: SparkSession, source: Source, spec: TableSpec) -> bool:
     """Whether a folder holds the table. A database is expected to, and fails on reading if it does not."""
-    return isinstance(source, Database) or Location(spark, table_path(source, spec.name)).exists()
+    if isinstance(source, Database):
+        return True
+    if is_warehouse(spark, source):
+        warehouse = Warehouse(spark, source)
+        return warehouse.has(_name_in(warehouse, spec))
+    return Location(spark, table_path(source, spec.name)).exists()
 
 
-def stream_table(
-    spark: SparkSession, inbox: str, spec: TableSpec, bytes_per_delivery: int = 64 * 2**30
-) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, spec: TableSpec, bytes_per_delivery: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that appear anywhere below `inbox`, as a stream with the table's declared schema.
 
-    A large backlog is worked off in several deliveries, so that a stop loses little work.
+    A large backlog is worked off in several deliveries, so that a stop loses little work. By default Spark passes
+    over a file whose time stamp is a week behind the newest; here no file is too old.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_delivery)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": bytes_per_delivery, "maxFileAge": "36500d"}
     with naming_table(spec):
-        return reader.schema(spec.schema).parquet(inbox)
+        return spark.readStream.options(**options).schema(spec.schema).parquet(inbox)
+
+
+def _name_in(warehouse: Warehouse, spec: TableSpec) -> str:
+    """A warehouse offers the table that its loads maintain, or else the table's snapshot."""
+    is_stored = warehouse.was_written(spec.name) or not warehouse.has(snapshot_name(spec.name))
+    return spec.name if is_stored else snapshot_name(spec.name)
 
 
 def _with_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:

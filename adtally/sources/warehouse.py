@@ -24,6 +24,7 @@ from adtally.sources.catalog import point_catalog_at
 from adtally.sources.files import Location
 from adtally.sources.scratch import output_folder
 
+_RELEASES = "releases"
 _PARTITION = "partition_label"
 _publishing = threading.RLock()
 
@@ -70,6 +71,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether anything was ever published in the folder."""
+    return Location(spark, f"{folder}/{_RELEASES}").exists()
+
+
 class Warehouse:
     """The tables stored below `root`, by default a new folder in the shared checkpoint folder.
 
@@ -81,7 +87,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.root = Location(spark, output_folder(spark, root)).uri
-        self._releases = Location(spark, f"{self.root}/releases")
+        self._releases = Location(spark, f"{self.root}/{_RELEASES}")
         self._number = max(self._release_numbers(), default=0)
         self._release = self._load(self._number)
         self._as_read: dict[str, Any] = {}

@@ -1,13 +1,16 @@
 """Advertising results kept current while facts arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adtally.operators.runs import filter_run, latest_run_id
+from adtally.operators.prepare import project
+from adtally.operators.runs import filter_run, latest_run_id, run_ids
 from adtally.operators.sizing import pin_if_large
+from adtally.operators.skew import lookup
 from adtally.plans.adsets.incremental import add_facts
 from adtally.plans.adsets.trends import CAMPAIGN_RUN, budget_alerts, spend_by_instant
-from adtally.plans.budget.plan import plans_by_run
+from adtally.plans.budget.plan import BRIEF_COLUMNS, RUN_PLAN_COLUMNS, reallocate_budget, revenue_cut
 from adtally.sources.marts import mart_name
 from adtally.sources.partitions import by_id_block, by_run, touched_labels
 from adtally.sources.schemas import AD_MEASURES
@@ -35,19 +38,21 @@ def maintain_adset_totals(facts: DataFrame, warehouse: Warehouse) -> DataStreamW
 def maintain_budget_alerts(facts: DataFrame, warehouse: Warehouse, campaigns: DataFrame) -> DataStreamWriter:
     """Keep one alert for each run in which a campaign has spent more than it planned.
 
-    A late fact can move an alert or withdraw it, so the spend at each instant is stored, and the alerts of the
-    runs that a delivery touches are worked out again from that.
+    A late fact can move an alert or withdraw it. So the spend at each instant is stored, and from it the alert of
+    each campaign and run that a delivery touches is worked out again.
     """
 
     def update_for(delivery: DataFrame) -> Update:
-        runs = touched_labels(delivery, by_run())
-        if warehouse.has(_SPEND):
-            delivery = warehouse.read(_SPEND, runs).unionByName(delivery)
-        spend = pin_if_large(spend_by_instant(delivery))
-        alerts = budget_alerts(spend, campaigns)
-        return Update(
-            [ReplacePartitions(_SPEND, spend, by_run()), ReplacePartitions(BUDGET_ALERTS, alerts, by_run(), runs)]
-        )
+        store_spend = Append(_SPEND, spend_by_instant(delivery))
+        if not warehouse.has(_SPEND):
+            return Update([store_spend, ReplacePartitions(BUDGET_ALERTS, budget_alerts(delivery, campaigns), by_run())])
+
+        touched = pin_if_large(delivery.select(*CAMPAIGN_RUN).distinct())
+        labels = touched_labels(touched, by_run())
+        earlier = warehouse.read(_SPEND).where(F.col("run_ts").isin(run_ids(touched)))
+        revised = budget_alerts(lookup(earlier, touched, CAMPAIGN_RUN, "left_semi").unionByName(delivery), campaigns)
+        standing = warehouse.read(BUDGET_ALERTS, labels).join(touched, list(CAMPAIGN_RUN), "left_anti")
+        return Update([store_spend, ReplacePartitions(BUDGET_ALERTS, revised.unionByName(standing), by_run(), labels)])
 
     return warehouse_sink(facts.select(*CAMPAIGN_RUN, "created_at", "budget"), warehouse, "budget_alerts", update_for)
 
@@ -57,13 +62,18 @@ def maintain_latest_plan(ads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     def update_for(delivery: DataFrame) -> Update:
         current, run_ts = warehouse.note(_RUN_ADS), latest_run_id(delivery)
-        if current is not None and (run_ts is None or run_ts < current):
-            return Update()
         arrived = filter_run(delivery, run_ts)
-        if current is not None and run_ts == current:
+        if current is None or (run_ts is not None and run_ts > current):
+            keep, whole_run = Replace(_RUN_ADS, arrived), arrived
+        elif run_ts == current:
             keep, whole_run = Append(_RUN_ADS, arrived), warehouse.read(_RUN_ADS).unionByName(arrived)
         else:
-            keep, whole_run = Replace(_RUN_ADS, arrived), arrived
-        return Update([keep, Replace(LIVE_PLAN, plans_by_run(whole_run))], {_RUN_ADS: run_ts})
+            return Update()
+        return Update([keep, Replace(LIVE_PLAN, _plan_of_run(whole_run, run_ts))], {_RUN_ADS: run_ts})
 
     return warehouse_sink(ads.select("run_ts", "ad_id", *AD_MEASURES), warehouse, "latest_plan", update_for)
+
+
+def _plan_of_run(ads: DataFrame, run_ts: str | None) -> DataFrame:
+    plan = reallocate_budget(revenue_cut(ads, BRIEF_COLUMNS))
+    return project(plan.withColumn("run_ts", F.lit(run_ts).cast("string")), RUN_PLAN_COLUMNS, doubles=["revenue"])

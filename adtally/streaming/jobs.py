@@ -6,6 +6,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from adtally.plans.loading.core import open_warehouse
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, ADSET_FEED, CAMPAIGNS, PRODUCT_BATCHES, PRODUCTS, SALES
 from adtally.sources.tables import Source, scan_table, stream_table
 from adtally.sources.warehouse import Warehouse
@@ -41,8 +42,8 @@ def stream_daily_sales(spark: SparkSession, inbox: str, output: str) -> DataStre
 
 def stream_feed_load(spark: SparkSession, inbox: str, output: str, source: Source) -> DataStreamWriter:
     """Load arriving feed records into the stored facts, each exactly once, and quarantine the bad ones."""
-    parents = [scan_table(spark, source, spec) for spec in (CAMPAIGNS, PRODUCTS)]
-    return loads.load_feed(stream_table(spark, inbox, ADSET_FEED), Warehouse(spark, output), *parents)
+    records = stream_table(spark, inbox, ADSET_FEED)
+    return loads.load_feed(records, open_warehouse(spark, source, output, CAMPAIGNS, PRODUCTS))
 
 
 def stream_product_upserts(spark: SparkSession, inbox: str, output: str, source: Source) -> DataStreamWriter:

@@ -19,15 +19,12 @@ _VALUES = ("product_name", "sale_price", "unit_cost")
 _LAST_LINE = ("last_batch_id", "last_line_no")
 
 
-def load_feed(
-    records: DataFrame, warehouse: Warehouse, campaigns: DataFrame, products: DataFrame
-) -> DataStreamWriter:
-    """Append each sound feed record to the stored facts once, and quarantine the others."""
+def load_feed(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append each sound feed record to the stored facts once, and quarantine the others.
 
-    def update_for(delivery: DataFrame) -> Update:
-        return Update(feed_appends(warehouse, delivery, campaigns, products))
-
-    return warehouse_sink(records, warehouse, "adset_feed", update_for)
+    Each delivery is checked against the campaigns and products that the warehouse holds at that time.
+    """
+    return warehouse_sink(records, warehouse, "adset_feed", lambda delivery: Update(feed_appends(warehouse, delivery)))
 
 
 def maintain_catalogue(lines: DataFrame, warehouse: Warehouse, products: DataFrame) -> DataStreamWriter:

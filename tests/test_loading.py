@@ -6,6 +6,8 @@ from adtally.plans.loading.deletion import apply_delete_requests
 from adtally.plans.loading.dimensions import apply_batches
 from adtally.plans.loading.feed import FEED_QUARANTINE
 from adtally.plans.loading.findings import sku_near_misses
+from adtally.plans.products.jobs import product_report
+from adtally.sources.marts import snapshot_tables
 from adtally.sources.schemas import (
     ADSET_FACTS,
     ADSET_FEED,
@@ -14,6 +16,7 @@ from adtally.sources.schemas import (
     DELETE_REQUESTS,
     PRODUCT_BATCHES,
     PRODUCTS,
+    SALES,
 )
 from adtally.sources.warehouse import Replace
 from tests.support import (
@@ -126,6 +129,13 @@ def test_rejected_records_are_quarantined_unchanged(spark, awkward, warehouse):
     assert warehouse.read(FEED_QUARANTINE).select("status").distinct().count() == 5
 
 
+def test_reports_can_read_what_loads_and_snapshots_have_stored(spark, shop):
+    snapshot_tables(shop, {"products": table(spark, PRODUCTS, "sku", ("outdated",))})
+    snapshot_tables(shop, {"product_sales": table(spark, SALES, "product_id qty", (14, 3))})
+    load_products(shop, (1, 1, "A-14", "Leash", 30, "2025-03-01"))
+    assert rows_of(product_report(spark, shop.root), "product_name sales_volume") == [("Leash", 3)]
+
+
 def test_orphaned_rows_are_stored_whole(spark, awkward, warehouse):
     jobs.check_foreign_keys(spark, awkward, warehouse.root)
     orphans = "SELECT * FROM product_sales WHERE product_id NOT IN (SELECT product_id FROM products)"

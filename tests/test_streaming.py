@@ -1,4 +1,5 @@
 import inspect
+import os
 import uuid
 from datetime import date
 
@@ -95,6 +96,15 @@ def test_a_late_line_corrects_its_day_and_leaves_other_weeks_alone(stream, wareh
     assert len(before & set(warehouse.read(DAILY_SALES).inputFiles())) == 1
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(stream, warehouse, tmp_path):
+    deliver = stream(jobs.stream_daily_sales, SALES, "qty")
+    deliver((1,))
+    restored = write_table(tmp_path / "inbox" / "restored", SALES, "qty", (2,))
+    os.utime(f"{restored}/product_sales.parquet", (1e9, 1e9))
+    deliver()
+    assert_rows(warehouse.read(DAILY_SALES), "sales_volume", [(3,)])
+
+
 def test_feed_records_are_taken_once_however_late_they_come_again(stream, warehouse):
     deliver = stream(jobs.stream_feed_load, ADSET_FEED, "record_id measures sent_at")
     # The second record's text is cut off on purpose.
