@@ -1,3 +1 @@
 """Advertising and sales analytics on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -31,7 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame | DataStreamWriter]] = {
 }
 
 _JOB_OPTIONS = {
-    "source": {"help": "folder of <table>.parquet, or a jdbc: URL"},
+    "source": {"help": "folder of <table>.parquet, warehouse folder, or jdbc: URL"},
     "output": {"help": "warehouse or staging folder; if left out, a new one in spark.checkpoint.dir"},
     "inbox": {"help": "folder in which the stream's Parquet files appear"},
     "tables": {"nargs": "+", "help": "tables to copy"},

@@ -45,7 +45,9 @@ def _weighted_sample(rows: DataFrame, id_column: str, seed: int) -> tuple[np.nda
     importance = F.aggregate("point", F.size("point").cast("double"), lambda total, x: total + x * x)
     priority = uniform_draw([id_column], seed, 0, 1) / importance
     candidates = rows.select(id_column, "point", importance.alias("importance"), priority.alias("priority"))
-    drawn = candidates.orderBy("priority", id_column).take(_SAMPLE_SIZE)
+    # Lets a few times the sample size through, however many tasks there are to send their best.
+    promising = F.col("priority") * F.size("point") * rows.count() < 2 * _SAMPLE_SIZE
+    drawn = candidates.where(promising).orderBy("priority", id_column).take(_SAMPLE_SIZE)
     threshold = drawn[-1]["priority"] if len(drawn) == _SAMPLE_SIZE else np.inf
     chances = np.minimum(1, [threshold * row["importance"] for row in drawn])
     return np.array([row["point"] for row in drawn]), 1 / chances

@@ -1,8 +1,8 @@
 """Window functions over ordered groups that may be too large for one task.
 
-A plain window sends each group, or the whole table if there are no groups, to a single task. Here such rows
-are range-partitioned into *slices* that follow each other in the window's order. Each slice is windowed on
-its own, and then corrected by what the group's other slices hand over: their row counts, their sums, their
+A plain window sends each group to a single task, so only small groups get one. Hot groups, and a table without
+groups, are range-partitioned into *slices* that follow each other in the window's order. Each slice is windowed
+on its own, and then corrected by what the group's other slices hand over: their row counts, their sums, their
 last value. The result is exact wherever the slices happen to be cut.
 """
 
@@ -72,7 +72,7 @@ def group_sum(value: ColumnOrName) -> Scan:
     return Scan(
         within=lambda rows: F.sum(value).over(_whole(rows)),
         carry=lambda handovers, slices: F.sum(handovers).over(_whole(slices)),
-        combine=lambda own, carried: F.coalesce(carried, own),
+        combine=lambda own, carried: carried,
     )
 
 
@@ -109,14 +109,24 @@ def ordered_window(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], **scans: Scan
 ) -> DataFrame:
     """Add one new column per scan, computed over each group's rows in `order`."""
-    if groups and not hot_key_hashes(rows, groups):
-        window = Window.partitionBy(*groups).orderBy(*order)
-        return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-
+    if not groups:
+        return _in_slices(rows, groups, order, scans)
+    window = Window.partitionBy(*groups).orderBy(*order)
+    plain = {name: scan.within(window) for name, scan in scans.items()}
+    hot = hot_key_hashes(rows, groups)
+    if not hot:
+        return rows.withColumns(plain)
+    is_hot = F.xxhash64(*groups).isin(hot)
+    return rows.where(~is_hot).withColumns(plain).unionByName(_in_slices(rows.where(is_hot), groups, order, scans))
+
+
+def _in_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], scans: dict[str, Scan]
+) -> DataFrame:
     windowed = pin(_window_each_slice(_sliced(rows, groups, order), groups, order, scans))
     carries = _carries(windowed, groups, scans)
     same_slice = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (_SLICE, *groups)])
-    # Only a slice's first and last group can reach into another, so there are at most two carries per slice.
+    # At most three carries per shuffle partition: one for each slice, and one more for each hot group.
     joined = windowed.join(F.broadcast(carries), same_slice, "left")
     combined = [scan.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, scan in scans.items()]
     return joined.select(*rows.columns, *combined)
@@ -141,6 +151,7 @@ def _window_each_slice(
 
 
 def _carries(windowed: DataFrame, groups: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """One row per slice of each group, worked out from the slices' last rows alone."""
     slices = Window.partitionBy(*groups).orderBy(_SLICE)
     carried = {
         f"_carry_{name}": scan.carry(F.col(f"_handover_{name}" if scan.handover else name), slices)
@@ -149,9 +160,8 @@ def _carries(windowed: DataFrame, groups: Sequence[str], scans: dict[str, Scan])
     carries = windowed.where(_ENDS_SLICE).select(
         *[F.col(key).alias(f"_of_{key}") for key in (_SLICE, *groups)],
         *[column.alias(name) for name, column in carried.items()],
-        F.count(F.lit(1)).over(_whole(slices)).alias("_slices"),
     )
-    return _with_room_to_add(carries.where("_slices > 1"), list(carried))
+    return _with_room_to_add(carries, list(carried))
 
 
 def _with_room_to_add(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -19,12 +19,13 @@ def split_at_latest_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def latest_run_id(rows: DataFrame) -> str | None:
     """The greatest non-null run, looked up now."""
-    return next(iter(latest_run_ids(rows, 1)), None)
+    return last_two_run_ids(rows)[1]
 
 
-def latest_run_ids(rows: DataFrame, count: int) -> list[str]:
-    """Up to `count` runs, the greatest first."""
-    return [row["run_ts"] for row in _runs(rows).orderBy(F.desc("run_ts")).take(count)]
+def last_two_run_ids(rows: DataFrame) -> tuple[str | None, str | None]:
+    """The second greatest run and the greatest. One that does not exist is None."""
+    latest, previous, *_ = [row["run_ts"] for row in _runs(rows).orderBy(F.desc("run_ts")).take(2)] + [None, None]
+    return previous, latest
 
 
 def run_ids(rows: DataFrame) -> list[str]:

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from adtally.operators.sizing import has_large_input, hot_key_rows, shuffle_partitions, will_broadcast
 
-# A key outside the 1,000 largest holds less than a thousandth of the rows and is shuffled as usual.
-_MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of the hot keys, estimated from a sample. A wrong guess costs time, never rows."""
+    """The `xxhash64` of the keys that have many rows and would fill more than half a shuffle partition.
+
+    There are thus at most two per partition. They are estimated from a sample; a wrong guess costs only time.
+    """
     if not has_large_input(rows):
         return []
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hot = counts.where(F.col("count") >= limit * fraction)
-    return [row["hash"] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    many, most_keys = hot_key_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / many)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    counts = sample.rollup("hash").count().where(F.col("count") >= many * fraction)
+    largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
+    all_rows = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * most_keys > all_rows]
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import ad_margin, classify_profit
 from adtally.functions.numbers import TOTAL, amount_total
 from adtally.operators.prepare import project, without_nulls
-from adtally.operators.runs import latest_run_ids
+from adtally.operators.runs import last_two_run_ids
 from adtally.operators.skew import colocate
 from adtally.plans.ads.kpis import with_revenue
 
 
 def diff_latest_runs(ads: DataFrame) -> DataFrame:
     """`diff_runs` for the two greatest runs. With a single run, every ad counts as added."""
-    after, before, *_ = [*latest_run_ids(ads, 2), None, None]
-    return diff_runs(ads, before, after)
+    return diff_runs(ads, *last_two_run_ids(ads))
 
 
 def diff_runs(ads: DataFrame, before: str | None, after: str | None) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import FORECAST_MODELS, conversions_per_click
+from adtally.functions.metrics import CONSTANT_CVR, FORECAST_MODELS, conversions_per_click
 from adtally.functions.numbers import amount_total, as_double
 from adtally.operators.prepare import coerce_numeric, without_nulls
 from adtally.operators.skew import colocate
-from adtally.plans.budget.forecast import forecast_clicks
+from adtally.plans.budget.forecast import forecast, forecast_clicks, lookup_ad_rates
+from adtally.plans.budget.plan import budget_plan
+from adtally.sources.schemas import AD_MEASURES
 
 _RATES = ("budget", "cpc", "clicks", "conversions")
 
@@ -30,6 +32,17 @@ def backtest(ads: DataFrame) -> DataFrame:
     return runs.select("run_ts", F.inline("models"))
 
 
+def reforecast(previous_run: DataFrame, latest_run: DataFrame) -> DataFrame:
+    """The previous run's plan, with the revenue it promised and the revenue that the latest run's rates promise.
+
+    Both hold the conversion rate constant. The second is null for an ad without one result in the latest run.
+    """
+    plan = budget_plan(previous_run, CONSTANT_CVR)
+    promises = plan.select("position", "ad_id", "new_budget", F.col("revenue_new").alias("promised_revenue"))
+    revised = forecast(lookup_ad_rates(promises, _single_results(latest_run), validate=False), CONSTANT_CVR)
+    return revised.select(*promises.columns, F.col("revenue_new").alias("expected_revenue"))
+
+
 def click_elasticities(ads: DataFrame, min_rows: int = 10) -> DataFrame:
     """Per campaign, the least-squares line of ln(clicks) on ln(budget). The plan assumes a slope of 1."""
     usable = without_nulls(ads, "campaign_id").where("budget > 0 AND clicks > 0")
@@ -53,20 +66,17 @@ def click_elasticities(ads: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
-def _consecutive_results(ads: DataFrame) -> DataFrame:
-    """An ad's rates in one run, beside the `run_ts`, `new_budget` and `actual` conversions of its next.
+def _single_results(ads: DataFrame) -> DataFrame:
+    """One row of cleaned measures per ad and run. An ad that is in a run twice has no one result there."""
+    cleaned = coerce_numeric(colocate(without_nulls(ads, "ad_id", "run_ts"), ["ad_id"]), AD_MEASURES)
+    measures = [F.max(name).alias(name) for name in AD_MEASURES]
+    return cleaned.groupBy("ad_id", "run_ts").agg(F.count("*").alias("rows"), *measures).where("rows = 1").drop("rows")
 
-    An ad that is in a run twice has no one result there and skips that run. Finding those by aggregation leaves
-    the window with at most one row per run.
-    """
-    single = (
-        coerce_numeric(colocate(without_nulls(ads, "ad_id", "run_ts"), ["ad_id"]), _RATES)
-        .groupBy("ad_id", "run_ts")
-        .agg(F.count("*").alias("rows"), *[F.max(name).alias(name) for name in _RATES])
-        .where("rows = 1")
-    )
+
+def _consecutive_results(ads: DataFrame) -> DataFrame:
+    """An ad's rates in one run, beside the `run_ts`, `new_budget` and `actual` conversions of its next."""
     runs_of_ad = Window.partitionBy("ad_id").orderBy("run_ts")
-    pairs = single.select(
+    pairs = _single_results(ads).select(
         *_RATES,
         F.lead("run_ts").over(runs_of_ad).alias("next_run"),
         F.lead(as_double("budget")).over(runs_of_ad).alias("new_budget"),

@@ -49,13 +49,13 @@ def forecast_returns(plan: DataFrame) -> DataFrame:
     )
 
 
-def lookup_ad_rates(budgets: DataFrame, ads: DataFrame) -> DataFrame:
-    """Make budgets set elsewhere (`ad_id`, `new_budget`) ready for `forecast`, by adding each ad's KPIs.
+def lookup_ad_rates(budgets: DataFrame, ads: DataFrame, validate: bool = True) -> DataFrame:
+    """Make budgets set elsewhere (`ad_id`, `new_budget`) ready for `forecast`, by adding each ad's KPIs in a run.
 
-    `ads` is one run. A budget for an ad that is in it twice would be ambiguous, and stops the job.
+    A budget for an ad that is in the run twice would be ambiguous, and stops the job. `validate=False` skips that
+    check for ads that are known to be unique.
     """
-    budgets = budgets.select("ad_id", as_double("new_budget"))
-    ambiguous = repeated_keys(ads, ["ad_id"]).join(budgets.select("ad_id").distinct(), "ad_id", "left_semi")
-    enforce(ambiguous, "a budgeted ad is in the run more than once")
-    wanted = lookup(ads, budgets.select("ad_id").distinct(), ["ad_id"], "left_semi")
-    return lookup(budgets, with_kpis(with_revenue(wanted)), ["ad_id"])
+    if validate:
+        ambiguous = repeated_keys(ads, ["ad_id"]).join(budgets.select("ad_id").distinct(), "ad_id", "left_semi")
+        enforce(ambiguous, "a budgeted ad is in the run more than once")
+    return lookup(budgets, with_kpis(with_revenue(ads)), ["ad_id"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.metrics import CONSTANT_CVR
 from adtally.operators.prepare import project
-from adtally.operators.runs import filter_run, latest_run_id, require_latest_run
+from adtally.operators.runs import filter_run, last_two_run_ids, latest_run_id, require_latest_run
+from adtally.operators.sizing import pin_if_large
 from adtally.plans.ads.jobs import KPI_MART, TOP_MART
 from adtally.plans.ads.kpis import score_ads, top_ads
 from adtally.plans.budget import calibration, plan, scenarios
@@ -31,7 +32,8 @@ def ads_snapshot(spark: SparkSession, source: Source, output: str | None = None)
     """Publish the latest run's ad KPIs, top five and budget plan as marts, Parquet and CSV; return the plan."""
     ads = require_latest_run(scan_table(spark, source, AD_FACTS), AD_FACTS.name)
     warehouse = Warehouse(spark, output)
-    results = {KPI_MART: score_ads(ads), TOP_MART: top_ads(ads), PLAN_MART: plan.budget_plan(ads).drop("position")}
+    scored = pin_if_large(score_ads(ads))
+    results = {KPI_MART: scored, TOP_MART: top_ads(scored), PLAN_MART: plan.budget_plan(scored).drop("position")}
     marts = materialize_marts(warehouse, results)
     exports = [
         partial(export, rows, export_path(warehouse.root, f"{name}.{extension}"))
@@ -99,6 +101,13 @@ def forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:
     return calibration.backtest(scan_table(spark, source, AD_FACTS))
 
 
+def reforecast_previous_plan(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what the previous run's plan promised, beside what its budgets would bring at the latest run's rates."""
+    ads = scan_table(spark, source, AD_FACTS)
+    previous, latest = last_two_run_ids(ads)
+    return calibration.reforecast(filter_run(ads, previous), filter_run(ads, latest))
+
+
 def fit_budget_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Learn for each campaign how clicks respond to budget."""
     return calibration.click_elasticities(scan_table(spark, source, AD_FACTS))

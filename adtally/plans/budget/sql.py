@@ -100,6 +100,19 @@ SELECT run_ts, model, count(*) AS pair_count, sum(forecast) AS forecast_conversi
        sum(actual) AS actual_conversions, avg(abs(forecast - actual)) AS mean_abs_error
 FROM forecasts GROUP BY ALL"""
 
+PREVIOUS_PLAN_REFORECAST = f"""
+WITH {CLEAN_ADS},
+ranked AS (
+    SELECT *, 0 AS part, 75 AS percent FROM ads WHERE run_ts IS NOT NULL
+    QUALIFY dense_rank() OVER (ORDER BY run_ts DESC) = 2
+),
+{_PLAN.format(ties=AD_COLUMNS)},
+today AS (SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY ad_id) = 1)
+SELECT position, ad_id, new_budget, clicks_new * plan.revenue / nullif(plan.clicks, 0) AS promised_revenue,
+       CASE WHEN today.cpc > 0 THEN new_budget / today.cpc ELSE 0 END * today.revenue / nullif(today.clicks, 0)
+           AS expected_revenue
+FROM plan LEFT JOIN today USING (ad_id)"""
+
 BUDGET_ELASTICITY = """
 SELECT campaign_id, count(*) AS row_count, regr_slope(ln(clicks), ln(budget)) AS elasticity,
        regr_intercept(ln(clicks), ln(budget)) AS intercept,

@@ -38,11 +38,11 @@ def key_repeats(ads: DataFrame, batches: Mapping[str, DataFrame]) -> DataFrame:
 
 def missing_parents(orphans: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """From the orphaned rows of each (table, column), every missing id with the number of rows that name it."""
-    references = union_all(
+    mentions = union_all(
         rows.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.col(key).alias("missing_id"))
         for (table, key), rows in orphans.items()
     )
-    return references.groupBy(references.columns).agg(F.count("*").alias("row_count"))
+    return mentions.groupBy(mentions.columns).agg(F.count("*").alias("row_count"))
 
 
 def sku_near_misses(tables: Mapping[str, DataFrame], products: DataFrame) -> DataFrame:

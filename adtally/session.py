@@ -26,12 +26,16 @@ RECOMMENDED_SETTINGS = {
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
+# Warns with a harmless stack trace whenever a path with a glob pattern is read, as the warehouse's views do.
+_GLOB_PATH_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("adtally").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_GLOB_PATH_LOGGER, "ERROR")
+    return spark
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

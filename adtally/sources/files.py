@@ -48,7 +48,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._system.rename(draft._path, self._path)
+        created = not self.exists() and self._system.rename(draft._path, self._path)
+        if not self.exists():
+            raise OSError(f"cannot create {self.uri}")
+        return created
 
     def temporary_child(self, prefix: str) -> "TemporaryFolder":
         """Make a new, uniquely named folder in this one."""

@@ -9,7 +9,7 @@ count, which makes every job safe to stop and start again. Nothing is ever remov
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -24,7 +24,7 @@ from adtally.sources.catalog import point_catalog_at
 from adtally.sources.files import Location
 from adtally.sources.scratch import output_folder
 
-_RELEASES = "releases"
+_RELEASES = "_releases"
 _PARTITION = "partition_label"
 _publishing = threading.RLock()
 
@@ -93,6 +93,7 @@ class Warehouse:
         self._as_read: dict[str, Any] = {}
 
     def has(self, table: str) -> bool:
+        """Whether the table has been published."""
         return table in self._current()["tables"]
 
     def was_written(self, table: str) -> bool:
@@ -122,21 +123,14 @@ class Warehouse:
         written = concurrently(self.spark, [partial(self._write, write) for write in writes])
         with _publishing:
             as_read = {write.table: self._as_read.pop(write.table, None) for write in writes}
-            while True:
-                release = self._current()
-                tables = dict(release["tables"])
-                for write, folders in zip(writes, written):
-                    entry = tables.get(write.table, {"folders": {}})
-                    if as_read[write.table] not in (None, entry):
-                        raise ConcurrentChange(f"another job changed {write.table} after this one had read it")
-                    kept = _kept_folders(write, entry["folders"])
-                    tables[write.table] = {"schema": write.rows.schema.jsonValue(), "folders": kept | folders}
-                successor = {"tables": tables, "notes": {**release["notes"], **(notes or {})}}
-                if self._file(self._number + 1).create_text(json.dumps(successor)):
-                    break
+            published = False
+            while not published:
+                successor = _successor(self._current(), zip(writes, written), notes or {}, as_read)
+                published = self._file(self._number + 1).create_text(json.dumps(successor))
             self.register(*[write.table for write in writes])
 
     def catalog_name(self, table: str) -> str:
+        """The name by which SQL finds the table."""
         return table if "." in table else f"{self.database}.{table}"
 
     def register(self, *tables: str) -> None:
@@ -150,21 +144,19 @@ class Warehouse:
         concurrently(self.spark, [partial(point_at, table) for table in tables])
 
     def tables(self) -> list[str]:
+        """The names of all published tables."""
         return sorted(self._current()["tables"])
 
     def appended_tables(self) -> list[str]:
         """The tables that consist of several appends. Replacing one with itself merges its small files."""
-        tables = self._current()["tables"].items()
-        return sorted(name for name, entry in tables if sum(a == b for a, b in entry["folders"].items()) > 1)
+        folders = {name: list(entry["folders"].values()) for name, entry in self._current()["tables"].items()}
+        return sorted(name for name, found in folders.items() if len(found) > 1 and _PARTITION not in found[0])
 
     def retired_folders(self, keep_releases: int = 10) -> list[str]:
         """Folders that the last `keep_releases` releases no longer name. Removing them is left to the operator."""
         if keep_releases < 1:
             raise ValueError("the current release must be kept")
-        named = [
-            {f"{self._home(table)}/{folder}" for table, entry in tables for folder in entry["folders"].values()}
-            for tables in (self._load(number)["tables"].items() for number in self._release_numbers())
-        ]
+        named = [self._folders_of(number) for number in self._release_numbers()]
         return sorted(set().union(*named[:-keep_releases]).difference(*named[-keep_releases:]))
 
     def _write(self, write: Write) -> dict[str, str]:
@@ -184,6 +176,10 @@ class Warehouse:
     def _home(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
+    def _folders_of(self, number: int) -> set[str]:
+        tables = self._load(number)["tables"]
+        return {f"{self._home(table)}/{folder}" for table in tables for folder in tables[table]["folders"].values()}
+
     def _file(self, number: int) -> Location:
         return self._releases / f"{number:010d}.json"
 
@@ -202,6 +198,22 @@ class Warehouse:
             return self._release
 
 
+def _successor(
+    release: Mapping[str, Any],
+    written: Iterable[tuple[Write, dict[str, str]]],
+    notes: Mapping[str, Any],
+    as_read: Mapping[str, Any],
+) -> dict[str, Any]:
+    tables = dict(release["tables"])
+    for write, folders in written:
+        entry = tables.get(write.table, {"folders": {}})
+        if as_read[write.table] not in (None, entry):
+            raise ConcurrentChange(f"another job changed {write.table} after this one had read it")
+        kept = _kept_folders(write, entry["folders"])
+        tables[write.table] = {"schema": write.rows.schema.jsonValue(), "folders": kept | folders}
+    return {"tables": tables, "notes": {**release["notes"], **notes}}
+
+
 def _kept_folders(write: Write, folders: Mapping[str, str]) -> dict[str, str]:
     if isinstance(write, Replace):
         return {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.errors import ConcurrentChange, MissingInput, UnsafeOverwrite
 from adtally.sources.exports import export_csv, export_parquet, export_report_csv, read_csv
+from adtally.sources.files import Location
 from adtally.sources.marts import SNAPSHOTS_WRITTEN, materialize_mart, snapshot_tables
 from adtally.sources.partitions import by_run, touched_labels
 from adtally.sources.schemas import AD_FACTS, SALES
@@ -113,6 +114,17 @@ class TestWarehouse:
             counts.append(spark.table("warehouse.numbers").count())
         assert counts == [0, 2, 4, 4, 2, 2]
 
+    def test_catalog_entries_whose_files_are_gone_are_replaced(self, spark, warehouse, tmp_path):
+        def fill(target, size):
+            target.publish(Replace("single", spark.range(size)), Replace("several", spark.range(size)))
+            target.publish(Append("several", spark.range(size)))
+
+        former = Location(spark, str(tmp_path)).temporary_child("former")
+        fill(Warehouse(spark, former.uri), 1)
+        former.discard()
+        fill(warehouse, 2)
+        assert [spark.table(f"warehouse.{name}").count() for name in ("single", "several")] == [2, 4]
+
     def test_only_touched_partitions_are_replaced(self, spark, warehouse):
         runs = ["", "19/03/2025 17:40", "19-03-2025 17-40", "日本" * 200, "2025-01-06"]
         ads = table(spark, AD_FACTS, "run_ts ad_id", *[(run, 1) for run in runs])
