@@ -21,6 +21,7 @@ from adtally.plans.refresh import jobs as refresh
 from adtally.session import build_session
 from adtally.sources.database import Database
 from adtally.sources.exports import export_csv, export_parquet
+from adtally.sources.schemas import TABLES
 from adtally.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame | DataStreamWriter]] = {
@@ -34,8 +35,8 @@ _JOB_OPTIONS = {
     "source": {"help": "folder of <table>.parquet, warehouse folder, or jdbc: URL"},
     "output": {"help": "warehouse or staging folder; if left out, a new one in spark.checkpoint.dir"},
     "inbox": {"help": "folder in which the stream's Parquet files appear"},
-    "tables": {"nargs": "+", "help": "tables to copy"},
-    "table": {"help": "table to fetch"},
+    "tables": {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "tables to copy"},
+    "table": {"choices": TABLES, "metavar": "TABLE", "help": "table to fetch"},
     "limits": {"nargs": "+", "type": int, "help": "row limits; 0 means none"},
     "runs": {"nargs": "+", "help": "run_ts values to redo"},
     "increment": {"help": "name under which the facts are recorded as merged"},

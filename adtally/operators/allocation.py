@@ -34,16 +34,8 @@ def _levels(weighted: DataFrame, groups: Sequence[str]) -> DataFrame:
     around the pot. The pass goes from high levels to low, where small weights come first, so that they are
     not lost in the rounding errors of large ones.
     """
-    weight, floor, ceiling = F.col("_weight"), F.col("_floor"), F.col("_ceiling")
-
-    def bend(bound: Column, fixed: Column, slope: Column, excess: Column) -> Column:
-        level = (as_double(bound) / weight).alias("level")
-        return F.struct(level, fixed.alias("fixed"), slope.alias("slope"), excess.alias("excess"))
-
-    excess_at_ceiling = F.when(weight.isNotNull(), ceiling).otherwise(0) - F.col("_stake")
-    both = F.array(bend(ceiling, -ceiling, weight, excess_at_ceiling), bend(floor, floor, -weight, F.lit(0)))
     swept = ordered_window(
-        weighted.select(*groups, F.inline(both)),
+        _bends(weighted, groups),
         groups,
         [F.desc_nulls_last("level")],
         fixed_so_far=running_sum("fixed"),
@@ -52,10 +44,10 @@ def _levels(weighted: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     level = F.col("level")
     excess = as_double(F.col("full_excess") + F.col("fixed_so_far")) + F.col("slope_so_far") * level
-    bends = swept.where(level.isNotNull()).select(*groups, level, excess.alias("excess"))
+    spends = swept.where(level.isNotNull()).select(*groups, level, excess.alias("excess"))
 
     too_much = F.col("excess") > 0
-    around = bends.groupBy(*groups).agg(
+    around = spends.groupBy(*groups).agg(
         F.min(F.when(too_much, level)).alias("high"),
         F.min_by("excess", F.when(too_much, level)).alias("over"),
         F.max(F.when(~too_much, level)).alias("low"),
@@ -63,3 +55,23 @@ def _levels(weighted: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     between = F.col("low") + (F.col("high") - F.col("low")) * ratio("under", F.col("under") + F.col("over"))
     return around.select(*groups, F.coalesce(between, "low", "high").alias("_level"))
+
+
+def _bends(weighted: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each `level` at which the spend bends, with the change in its `fixed` part and in its `slope`.
+
+    The `excess` column adds up to what the group would spend beyond its pot with every row at its ceiling.
+    """
+    weight, floor, ceiling = F.col("_weight"), F.col("_floor"), F.col("_ceiling")
+
+    def bend(bound: Column, fixed: Column, slope: Column, excess: Column) -> Column:
+        level = (as_double(bound) / weight).alias("level")
+        return F.struct(level, fixed.alias("fixed"), slope.alias("slope"), excess.alias("excess"))
+
+    excess_at_ceiling = F.when(weight.isNotNull(), ceiling).otherwise(0) - F.col("_stake")
+    both = F.array(bend(ceiling, -ceiling, weight, excess_at_ceiling), bend(floor, floor, -weight, F.lit(0)))
+    bends = weighted.select(*groups, F.inline(both))
+    if groups:
+        return bends
+    # In a whole table so many bends coincide that merging them first is worth a shuffle.
+    return bends.groupBy("level").agg(*[F.sum(name).alias(name) for name in ("fixed", "slope", "excess")])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from adtally.functions.numbers import ColumnOrName
-from adtally.operators.sizing import shuffle_partitions
+from adtally.operators.sizing import has_large_input, shuffle_partitions
 from adtally.operators.skew import hot_key_hashes
 from adtally.sources.scratch import pin
 
@@ -133,10 +133,15 @@ def _in_slices(
 
 
 def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Number the range partitions. The partition of origin lets them cut through a mass of identical rows."""
-    ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*groups, *order, _ORIGIN)
-    numbered = ranged.select(*rows.columns, F.spark_partition_id().alias(_SLICE))
-    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    """Number the range partitions.
+
+    The partition of origin lets them cut through a mass of identical rows. For a large input their number is
+    fixed, because Spark would merge those rows again on seeing how well they compress.
+    """
+    slices, keys = shuffle_partitions(rows.sparkSession), [*groups, *order, _ORIGIN]
+    placed = rows.withColumn(_ORIGIN, F.spark_partition_id())
+    ranged = placed.repartitionByRange(slices, *keys) if has_large_input(rows) else placed.repartitionByRange(*keys)
+    return ranged.select(*rows.columns, F.spark_partition_id().alias(_SLICE)).repartitionById(slices, _SLICE)
 
 
 def _window_each_slice(

@@ -80,7 +80,7 @@ def kpi_mart_by_name(spark: SparkSession, source: Source, output: str | None = N
 def kpi_global_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Give the overall totals and ratios of the facts of known campaigns, with fractional counts."""
     facts, campaigns = scan_table(spark, source, ADSET_FACTS), scan_table(spark, source, CAMPAIGNS)
-    return rollups.kpi_global(rollups.kpi_adset_by_name(facts, campaigns))
+    return rollups.kpi_global(rollups.totals_by_name(facts, campaigns, keys=[]))
 
 
 def top_products_by_name(spark: SparkSession, source: Source) -> DataFrame:

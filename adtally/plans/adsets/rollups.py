@@ -57,16 +57,21 @@ def totals_by_id(facts: DataFrame, keys: Sequence[str], **imputation: float) ->
     return _sum_measures(imputed.withColumnRenamed("impressions_truncated", "impressions"), keys)
 
 
+def totals_by_name(facts: DataFrame, campaigns: DataFrame, keys: Sequence[str], **imputation: float) -> DataFrame:
+    """Totals of all runs by `keys` and campaign name. Facts are summed first, and only the sums are named."""
+    imputed = with_imputed_impressions(facts, **imputation).withColumnRenamed("impressions_rounded", "impressions")
+    named = _with_campaign_name(_sum_measures(imputed, ["campaign_id", *keys]), campaigns, facts)
+    return _sum_by(named, [*keys, "campaign_name"], TOTALS)
+
+
 def kpi_adset_by_id(facts: DataFrame, **imputation: float) -> DataFrame:
     """Totals per campaign id and ad set."""
     return totals_by_id(facts, ["campaign_id", "adset_name"], **imputation)
 
 
 def kpi_adset_by_name(facts: DataFrame, campaigns: DataFrame, **imputation: float) -> DataFrame:
-    """Totals per ad set and campaign name over all runs. Facts are summed first, and only the sums are named."""
-    imputed = with_imputed_impressions(facts, **imputation).withColumnRenamed("impressions_rounded", "impressions")
-    named = _with_campaign_name(_sum_measures(imputed, ["campaign_id", "adset_name"]), campaigns, facts)
-    return _sum_by(named, ["adset_name", "campaign_name"], TOTALS)
+    """Totals per ad set and campaign name."""
+    return totals_by_name(facts, campaigns, ["adset_name"], **imputation)
 
 
 def kpi_campaign_by_id(kpi_adset: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _tune(weekly: DataFrame, first_week: date, start: date, horizon: int) -> tup
         "actuals", F.posexplode(forecasts).alias("trial", "forecast")
     )
     error = sum(F.abs(F.col("actuals")[week] - F.col("forecast")) for week in range(horizon))
-    errors = trials.groupBy("trial").agg(F.sum((error * _UNIT).cast("long")).alias("error"))
+    errors = trials.groupBy("trial").agg(F.sum((error * _UNIT).cast("long").cast("decimal(20)")).alias("error"))
     best = errors.orderBy("error", "trial").first()
     decay, deduction = grid[best["trial"] if best else 0]
     return DECAYS[decay], deduction

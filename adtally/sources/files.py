@@ -30,8 +30,11 @@ class Location:
 
     def children(self, pattern: str = "*") -> list[str]:
         """Sorted names of the entries that match a glob pattern; none if the folder is absent."""
-        matches = self._system.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getPath().getName() for match in self._matches(pattern))
+
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries that match a glob pattern, without fetching each one's name."""
+        return len(self._matches(pattern))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -57,6 +60,9 @@ class Location:
         """Make a new, uniquely named folder in this one."""
         return TemporaryFolder(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
 
+    def _matches(self, pattern: str):
+        return self._system.globStatus((self / pattern)._path) or []
+
 
 class TemporaryFolder(Location):
     """A folder that this process made, and that goes away when it is discarded or the application ends."""

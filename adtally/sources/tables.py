@@ -38,7 +38,7 @@ def scan_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFram
     with naming_table(spec):
         if isinstance(source, Database) or is_warehouse(spark, source):
             return _with_declared_types(scan_as_stored(spark, source, spec).select(*spec.columns), spec)
-        return spark.read.schema(spec.schema).parquet(table_path(source, spec.name))
+        return spark.read.schema(spec.schema).parquet(table_path(source, spec.name)).select(*spec.columns)
 
 
 def scan_as_stored(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES
 from adtally.session import build_session
 from adtally.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_shop
-from tests.support import session_settings
+from tests.support import AS_IF_HUGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -59,14 +58,7 @@ def warehouse(spark, output):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: nothing is broadcast, keys are hot, slices are many."""
-    settings = {
-        LARGE_INPUT_BYTES: "0",
-        HOT_KEY_ROWS: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

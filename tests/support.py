@@ -14,10 +14,19 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adtally.functions.numbers import AMOUNT
+from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES
 from adtally.sources.files import Location
 from adtally.sources.schemas import BIGINT, INSTANT, TABLES, TEXT
 from adtally.sources.warehouse import Warehouse
 
+# Makes small tables take the paths of huge ones: nothing is broadcast, keys are hot, slices are many.
+AS_IF_HUGE = {
+    LARGE_INPUT_BYTES: "0",
+    HOT_KEY_ROWS: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _FILLERS = {BIGINT: 1, TEXT: "x", AMOUNT: 0, INSTANT: "2025-01-01"}
 
 
@@ -62,9 +71,13 @@ def run_sql(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result, columns=None):
     """The rows of a Spark or Arrow table as tuples, in its order."""
-    arrow = result if isinstance(result, pa.Table) else result.toArrow()
+    arrow = as_arrow(result)
     chosen = arrow.select(columns.split()) if columns else arrow
     return list(zip(*[column.to_pylist() for column in chosen.columns]))
 
@@ -95,7 +108,7 @@ def assert_same(result, expected):
 
 def assert_matches_sql(result, folder, statement):
     """The same columns, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+    actual, expected = as_arrow(result), run_sql(folder, statement)
 
     def described(arrow):
         return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in arrow.schema]

@@ -13,10 +13,11 @@ from adtally.operators.prepare import limit_rows, require_rows
 from adtally.operators.quantiles import approx_mass_cutoff, median_thresholds
 from adtally.operators.runs import filter_run, latest_run, latest_run_id, require_latest_run, split_at_latest_run
 from adtally.operators.shrinkage import Level, predict_shrunk_mean
+from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES
 from adtally.operators.skew import hot_key_hashes, lookup
 from adtally.operators.upsert import assign_ids, upsert
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, CAMPAIGNS, PRODUCTS
-from tests.support import assert_rows, assert_same, instant, physical_plan, rows_of, table
+from tests.support import assert_rows, assert_same, instant, physical_plan, rows_of, session_settings, table
 
 
 def largest_share(rows, part):
@@ -61,11 +62,12 @@ class TestOrderedWindow:
         )
         assert_same(scanned, expected)
 
-    def test_a_mass_of_identical_rows_is_split(self, spark, as_if_huge):
+    def test_a_mass_of_identical_rows_is_split_however_well_it_compresses(self, spark):
         copies = spark.range(8000, numPartitions=16).select(F.lit(1).alias("group"), F.lit(5).alias("value"))
-        numbered = ordered.ordered_window(copies, ["group"], ["value"], number=ordered.row_number())
+        with session_settings(spark, {LARGE_INPUT_BYTES: "0", HOT_KEY_ROWS: "100"}):
+            numbered = ordered.ordered_window(copies, ["group"], ["value"], number=ordered.row_number())
         assert sorted(rows_of(numbered, "number")) == [(number,) for number in range(1, 8001)]
-        assert largest_share(numbered, F.spark_partition_id()) < 0.3
+        assert largest_share(spark.read.parquet(*numbered.inputFiles()), F.input_file_name()) < 0.3
 
     def test_no_rows(self, spark):
         assert ordered.ordered_window(spark.range(0), [], ["id"], number=ordered.row_number()).count() == 0

@@ -13,6 +13,8 @@ from adtally.plans.adsets import jobs as adsets
 from adtally.plans.budget import jobs as budget
 from adtally.plans.loading import jobs as loading
 from adtally.plans.products import jobs as products
+from adtally.sources.schemas import AD_FACTS
+from adtally.sources.tables import scan_table
 from tests.support import assert_same, physical_plan
 
 
@@ -48,6 +50,13 @@ def test_scans_read_only_the_columns_and_rows_in_use(spark, tiny):
     assert "EqualTo(run_ts," in physical_plan(budget.budget_plan_per_campaign(spark, tiny))
 
 
+def test_a_source_partitioned_by_run_is_pruned_and_keeps_its_runs_as_text(spark, tiny, tmp_path):
+    scan_table(spark, tiny, AD_FACTS).write.partitionBy("run_ts").parquet(str(tmp_path / "ad_simulation.parquet"))
+    plan = physical_plan(budget.budget_plan_per_campaign(spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: \[isnotnull\(run_ts#\d+\), \(run_ts#\d+ = ", plan)
+    assert_same(scan_table(spark, str(tmp_path), AD_FACTS), scan_table(spark, tiny, AD_FACTS))
+
+
 def test_top_lists_are_cut_short_before_the_shuffle(spark, tiny):
     assert re.search(r"WindowGroupLimit .* 5, Partial", physical_plan(ads.top_ads_per_campaign(spark, tiny)))
     assert "TakeOrderedAndProject(limit=10" in physical_plan(adsets.top_products_by_name(spark, tiny))

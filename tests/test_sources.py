@@ -1,12 +1,13 @@
 import csv
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from adtally.errors import ConcurrentChange, MissingInput, UnsafeOverwrite
+from adtally.errors import ConcurrentChange, JobError, MissingInput, UnsafeOverwrite
 from adtally.sources.exports import export_csv, export_parquet, export_report_csv, read_csv
 from adtally.sources.files import Location
 from adtally.sources.marts import SNAPSHOTS_WRITTEN, materialize_mart, snapshot_tables
@@ -68,6 +69,12 @@ class TestPins:
         files = pin(spark.range(3)).inputFiles()
         assert files and all(urlparse(shared_folder(spark)).path in file for file in files)
 
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+    def test_a_cluster_must_name_its_shared_folder(self, master):
+        session = mock.Mock(conf={}, sparkContext=mock.Mock(master=master, getCheckpointDir=lambda: None))
+        with pytest.raises(JobError, match="spark.checkpoint.dir"):
+            shared_folder(session)
+
     def test_only_pins_made_inside_the_block_are_discarded(self, spark):
         lasting = pin(spark.range(3))
         with short_lived_pins():

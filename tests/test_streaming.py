@@ -107,7 +107,7 @@ def test_a_file_with_an_old_time_stamp_still_counts(stream, warehouse, tmp_path)
 
 def test_feed_records_are_taken_once_however_late_they_come_again(stream, warehouse):
     deliver = stream(jobs.stream_feed_load, ADSET_FEED, "record_id measures sent_at")
-    # The second record's text is cut off on purpose.
+    # Records made up for the test; the second one's text is cut off on purpose.
     sound, cut_off = (5, '{"budget": "1.23455"}', "2025-02-01"), (6, '{"budget": 1', "2025-02-01")
     deliver(sound, sound, cut_off)
     deliver((900, "{}", "2030-01-01"))
