@@ -60,6 +60,16 @@ def lookup(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Each key is salted on a side where it is hot."""
+    hot = hot_key_hashes(right, keys)
+    if not hot:
+        return lookup(left, right, keys, "inner")
+    is_hot = F.xxhash64(*keys).isin(hot)
+    hot_on_right = _salted_join(right.where(is_hot), left, list(keys), "inner", hot)
+    return lookup(left, right.where(~is_hot), keys, "inner").unionByName(hot_on_right)
+
+
 def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: list[int]) -> DataFrame:
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).isin(hot)

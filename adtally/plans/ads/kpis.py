@@ -16,8 +16,9 @@ TOP_ADS = 5
 
 
 def with_revenue(ads: DataFrame) -> DataFrame:
-    """Set missing measures to 0 and add `revenue`."""
-    return coerce_numeric(ads, AD_MEASURES).withColumn("revenue", metrics.ad_revenue())
+    """Set nulls to 0 in whichever measures the ads carry, and add `revenue`."""
+    measures = [name for name in AD_MEASURES if name in ads.columns]
+    return coerce_numeric(ads, measures).withColumn("revenue", metrics.ad_revenue())
 
 
 def with_kpis(ads: DataFrame) -> DataFrame:

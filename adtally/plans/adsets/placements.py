@@ -7,7 +7,7 @@ from adtally.functions.numbers import amount_total
 from adtally.operators.components import connected_components
 from adtally.operators.prepare import without_nulls
 from adtally.operators.sizing import pin_if_large
-from adtally.operators.skew import lookup
+from adtally.operators.skew import join_many_to_many, lookup
 
 _PLACEMENT = ("campaign_id", "adset_name", "product_id")
 
@@ -16,7 +16,7 @@ def placement_coverage(adsets: DataFrame, adset_products: DataFrame, facts: Data
     """Per campaign, the (ad set, product) placements that were planned, never ran, or ran without being planned."""
     links = _distinct(adset_products, "adset_id", "product_id")
     names = _distinct(adsets, "adset_id", "campaign_id", "adset_name")
-    planned = lookup(links, names, ["adset_id"], "inner", keyed_like=adset_products)
+    planned = join_many_to_many(links, names, ["adset_id"])
     sightings = planned.select(*_PLACEMENT, F.lit(True).alias("planned")).unionByName(
         without_nulls(facts, *_PLACEMENT).select(*_PLACEMENT, F.lit(False).alias("planned"), "budget"),
         allowMissingColumns=True,
@@ -58,4 +58,4 @@ def competing_groups(adset_products: DataFrame) -> DataFrame:
 
 
 def _distinct(rows: DataFrame, *columns: str) -> DataFrame:
-    return without_nulls(rows, *columns).select(*columns).distinct()
+    return pin_if_large(without_nulls(rows, *columns).select(*columns).distinct())

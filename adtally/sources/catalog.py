@@ -1,6 +1,6 @@
 """Making stored results available to SQL users under a catalog name."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -11,12 +11,17 @@ def parquet_relation(path: str) -> str:
     return "parquet.`" + path.replace("`", "``") + "`"
 
 
+def create_schemas(spark: SparkSession, names: Iterable[str]) -> None:
+    """Create whichever schemas of the `schema.table` names are absent."""
+    for schema in {name.rpartition(".")[0] for name in names}:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+
+
 def point_catalog_at(spark: SparkSession, name: str, schema: StructType, home: str, folders: Collection[str]) -> None:
-    """Create or replace `database.table` over folders below `home`, creating the database if it is absent.
+    """Create or replace the named table over folders below `home`.
 
     One folder becomes an external table, so that dropping it removes no data. Any other number becomes a view.
     """
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
     existing = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
     if len(folders) == 1:
         _replace_table(spark, name, existing, schema, f"{home}/{next(iter(folders))}")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from adtally.errors import ConcurrentChange, MissingInput
 from adtally.session import concurrently
-from adtally.sources.catalog import point_catalog_at
+from adtally.sources.catalog import create_schemas, point_catalog_at
 from adtally.sources.files import Location
 from adtally.sources.scratch import output_folder
 
@@ -141,6 +141,7 @@ class Warehouse:
             schema, folders = StructType.fromJson(published[table]["schema"]), published[table]["folders"]
             point_catalog_at(self.spark, self.catalog_name(table), schema, self._home(table), folders.values())
 
+        create_schemas(self.spark, map(self.catalog_name, tables))
         concurrently(self.spark, [partial(point_at, table) for table in tables])
 
     def tables(self) -> list[str]:

@@ -13,7 +13,6 @@ from adtally.plans.adsets.trends import CAMPAIGN_RUN, budget_alerts, spend_by_in
 from adtally.plans.budget.plan import BRIEF_COLUMNS, RUN_PLAN_COLUMNS, reallocate_budget, revenue_cut
 from adtally.sources.marts import mart_name
 from adtally.sources.partitions import by_id_block, by_run, touched_labels
-from adtally.sources.schemas import AD_MEASURES
 from adtally.sources.warehouse import Append, Replace, ReplacePartitions, Warehouse
 from adtally.streaming.sink import Update, warehouse_sink
 
@@ -71,7 +70,8 @@ def maintain_latest_plan(ads: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             return Update()
         return Update([keep, Replace(LIVE_PLAN, _plan_of_run(whole_run, run_ts))], {_RUN_ADS: run_ts})
 
-    return warehouse_sink(ads.select("run_ts", "ad_id", *AD_MEASURES), warehouse, "latest_plan", update_for)
+    used = ads.select("run_ts", *BRIEF_COLUMNS, "conversions", "aov")
+    return warehouse_sink(used, warehouse, "latest_plan", update_for)
 
 
 def _plan_of_run(ads: DataFrame, run_ts: str | None) -> DataFrame:

@@ -14,7 +14,7 @@ from adtally.operators.quantiles import approx_mass_cutoff, median_thresholds
 from adtally.operators.runs import filter_run, latest_run, latest_run_id, require_latest_run, split_at_latest_run
 from adtally.operators.shrinkage import Level, predict_shrunk_mean
 from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES
-from adtally.operators.skew import hot_key_hashes, lookup
+from adtally.operators.skew import hot_key_hashes, join_many_to_many, lookup
 from adtally.operators.upsert import assign_ids, upsert
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, CAMPAIGNS, PRODUCTS
 from tests.support import assert_rows, assert_same, instant, physical_plan, rows_of, session_settings, table
@@ -92,6 +92,14 @@ class TestLookup:
         assert largest_share(rows.join(dimension, "key", "left"), F.spark_partition_id()) > 1 / 3
         assert largest_share(lookup(rows, dimension, ["key"]), F.spark_partition_id()) < 1 / 4
 
+    def test_keys_may_be_hot_on_either_side_of_a_many_to_many_join(self, spark, as_if_huge, rows):
+        key = F.when(F.col("id") < 2, 7).when(F.col("id") < 900, 4).otherwise(F.col("id"))
+        others = spark.range(1500, numPartitions=8).select(key.alias("key"), F.col("id").alias("other"))
+        joined = join_many_to_many(others, rows, ["key"])
+        assert_same(joined, others.join(rows, "key"))
+        assert largest_share(others.join(rows, "key"), F.spark_partition_id()) > 0.6
+        assert largest_share(joined, F.spark_partition_id()) < 0.4
+
     def test_a_small_dimension_is_broadcast_unsalted(self, rows, dimension):
         plan = physical_plan(lookup(rows, dimension, ["key"]))
         assert "BroadcastHashJoin" in plan and "_salt" not in plan
