@@ -44,11 +44,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        return self.create(text.encode())
+
+    def create(self, content: bytes) -> bool:
         """Make the file appear whole, by renaming a draft. False if the name is already taken."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         created = not self.exists() and self._system.rename(draft._path, self._path)

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +59,10 @@ def short_lived_pins() -> Iterator[None]:
         _scoped_pins.reset(token)
         for folder in folders:
             folder.discard()
+
+
+def pin_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Pin what a function returns, and at once discard all that it pinned on the way there."""
+    callers_scope = copy_context()
+    with short_lived_pins():
+        return callers_scope.run(pin, compute(*arguments))
