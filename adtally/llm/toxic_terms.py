@@ -1,32 +1,39 @@
-"""Learning a toxicity lexicon from labelled documents.
+"""Learning a toxicity model from labelled documents.
 
-Candidates are the words and stems that occur in many toxic documents and hardly any clean ones. They are taken in
-order of evidence, each only if it occurs in a toxic document that the terms before it do not yet explain. That
-keeps out words which merely keep bad company.
+Candidates are the words and stems that occur far more often in toxic documents than in clean ones. They are taken in
+order of significance, each only if it occurs in toxic documents that the terms before it do not yet explain. That
+keeps out words which merely keep bad company. Clean documents then show which near matches are ordinary words, and
+a logistic regression shows how much evidence makes a text of a given length toxic.
 """
 
 import heapq
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from adtally.llm.arrays import ranges
 from adtally.llm.lexicon import NO_MATCH, STEM_MARK, LexiconMatcher
 from adtally.llm.tables import text_or_empty
 from adtally.llm.tasks import map_slices
-from adtally.llm.toxicity import MISSPELLING_SHARE, Term, ToxicityModel, normal_words
+from adtally.llm.toxicity import MISSPELLING_SHARE, Calibration, Term, ToxicityModel, normal_words, toxicity_verdict
 from adtally.llm.words import split_words
 from adtally.sources.scratch import pin, short_lived_pins
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _LONGEST_TERM = 40
-_MIN_PRECISION, _MAX_WEIGHT = 0.9, 0.95
+# A candidate's share of toxic documents is at least so many times its share of clean ones.
+_MIN_LIFT = 5
+_MAX_ODDS = 20
 # A toxic document with so many hits needs no further term to explain it.
 _HITS_TO_EXPLAIN = 2
+# How firmly the calibration is held to its default, in documents' worth of evidence.
+_RIDGE, _NEWTON_STEPS = 0.5, 50
 _BAGS = pa.schema(
     {"toxic": pa.bool_(), "family": pa.string(), "terms": pa.list_(pa.string()), "counts": pa.list_(pa.int32())}
 )
@@ -40,23 +47,37 @@ def fit_toxicity(
 
     The sample is at most `docs_per_class` labels of each kind, chosen by a hash of the id, and the other two limits
     bound the model. Null labels teach nothing, an id that is labelled both ways is toxic, and copies of a text count
-    once. Without examples of both kinds, the model has no terms.
+    once towards its terms. Without examples of both kinds, the model has no terms.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    clean, toxic = (known.where(f"toxic = {kind}").orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for kind in (0, 1))
-    sample = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    texts = sample.select(F.col("toxic") == 1, text_or_empty()).repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    bags = map_slices(texts, _bags, "toxic boolean, family string, terms array<string>, counts array<int>")
+    sample = pin(_sample(docs, labels, docs_per_class))
+    bags = map_slices(sample, _bags, from_arrow_schema(_BAGS))
     bags = pin(bags.groupBy("toxic", "family").agg(F.max(F.struct("terms", "counts")).alias("bag")))
-
-    terms = _explaining(_candidates(bags, max_terms))
-    neighbours = _innocent_neighbours(bags, list(terms), max_innocent)
-    crowding = Counter(neighbours.values())
-    weighted = [
-        Term(term, weight, weight * MISSPELLING_SHARE / (1 + crowding[number]))
-        for number, (term, weight) in enumerate(terms.items())
+    sizes = dict(bags.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return ToxicityModel([])
+    spread = bags.select("toxic", F.explode("bag.terms").alias("term")).groupBy("term")
+    spread = pin(spread.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")))
+
+    odds = _explaining(_candidates(bags, spread, sizes[True], sizes[False], max_terms))
+    innocent = _innocent_words(spread, list(odds), max_innocent)
+    crowding = Counter(innocent.values())
+    terms = [
+        Term(term, value, value * MISSPELLING_SHARE / (1 + value * crowding[number]))
+        for number, (term, value) in enumerate(odds.items())
     ]
-    return ToxicityModel(weighted, frozenset(neighbours))
+    model = ToxicityModel(terms, frozenset(innocent))
+    judged = sample.select("toxic", toxicity_verdict(docs.sparkSession, model).alias("verdict"))
+    examples = judged.select("verdict.evidence", "verdict.n_words", "toxic").toArrow()
+    return replace(model, calibration=_calibrate(*(column.to_numpy() for column in examples.columns)))
+
+
+def _sample(docs: DataFrame, labels: DataFrame, docs_per_class: int) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
+    known = known.agg((F.max("toxic") == 1).alias("toxic"))
+    clean, toxic = (known.where(kind).orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for kind in ("!toxic", "toxic"))
+    drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+    spread_out = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    return spread_out.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text")).drop("doc_id")
 
 
 def _bags(toxic: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -68,63 +89,72 @@ def _bags(toxic: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         own = [vocabulary[code] for code in words.codes[ranges(words.offsets[codes], lengths[codes])].tolist()]
         bag = Counter(word for word in own if len(word) <= _LONGEST_TERM)
         family = " ".join(heapq.nlargest(4, sorted(bag), key=len))
-        bag.update(word[:length] + STEM_MARK for length in _STEM_LENGTHS for word in own if len(word) >= length)
+        bag.update([word[:length] + STEM_MARK for length in _STEM_LENGTHS for word in bag if len(word) > length])
         rows.append({"toxic": is_toxic, "family": family, "terms": list(bag), "counts": list(bag.values())})
     return pa.RecordBatch.from_pylist(rows, _BAGS)
 
 
-def _candidates(bags: DataFrame, max_terms: int) -> list[dict]:
-    """The terms that speak for toxicity, strongest first, each with its count in the toxic documents that hold it."""
-    sizes = dict(bags.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return []
-    total = sum(sizes.values())
-    spread = bags.select("toxic", F.explode("bag.terms").alias("term")).groupBy("term")
-    spread = spread.agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
-    evidence = _log_likelihood_ratio(F.col("in_toxic"), F.col("in_all"), sizes[True] / total)
-    telling = spread.withColumn("evidence", evidence).where(F.col("in_toxic") >= _MIN_PRECISION * F.col("in_all"))
-    # Of terms that are equally good, the one that matches least: a word before a stem, a long stem before a short.
-    order = [F.desc("evidence"), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"]
-    best = telling.where(F.col("evidence") >= math.log(total)).orderBy(*order).limit(max_terms)
+def _candidates(bags: DataFrame, spread: DataFrame, toxic_docs: int, clean_docs: int, limit: int) -> list[dict]:
+    """The terms that speak for toxicity, strongest first, each with its `uses` in the toxic documents."""
+    total, holders = toxic_docs + clean_docs, F.col("in_toxic") + F.col("in_clean")
+
+    def surprise(count: Column, docs: int) -> Column:
+        return F.when(count > 0, count * F.log(count / holders * total / docs)).otherwise(0.0)
 
+    significance = surprise(F.col("in_toxic"), toxic_docs) + surprise(F.col("in_clean"), clean_docs)
+    telling = spread.where(F.col("in_toxic") * clean_docs >= _MIN_LIFT * F.col("in_clean") * toxic_docs)
+    telling = telling.withColumn("significance", significance / math.log(total)).where("significance >= 1")
+    # Of terms that are equally good, the one that matches least: a word before a stem, a long stem before a short.
+    order = [F.desc("significance"), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"]
     uses = bags.where("toxic").select("family", F.inline(F.arrays_zip("bag.terms", "bag.counts")).alias("term", "count"))
-    uses = uses.join(F.broadcast(best), "term").groupBy(*best.columns)
+    uses = uses.join(F.broadcast(telling.orderBy(*order).limit(limit)), "term").groupBy(*telling.columns)
     uses = uses.agg(F.collect_list(F.struct(F.xxhash64("family").alias("doc"), "count")).alias("uses"))
-    return uses.orderBy(*order).limit(max_terms).toArrow().to_pylist()
-
-
-def _log_likelihood_ratio(in_toxic: Column, in_all: Column, base_rate: float) -> Column:
-    def part(count: Column, rate: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (in_all * rate))).otherwise(0.0)
-
-    return part(in_toxic, base_rate) + part(in_all - in_toxic, 1 - base_rate)
+    return uses.orderBy(*order).limit(limit).toArrow().to_pylist()
 
 
 def _explaining(candidates: list[dict]) -> dict[str, float]:
-    """The chosen terms and their weights. A weight is the term's precision, as if one more clean text had held it."""
-    hits, weights = Counter(), {}
+    """The chosen terms and their odds, taken as if one more clean text had held each.
+
+    A term of more than twice the least significance is no accident, and is taken even if it explains nothing new.
+    """
+    hits, odds = Counter(), {}
     for candidate in candidates:
         uses = {use["doc"]: use["count"] for use in candidate["uses"]}
-        overlaps = any(_overlap(candidate["term"], term) or _overlap(term, candidate["term"]) for term in weights)
-        if not overlaps and any(hits[doc] < _HITS_TO_EXPLAIN for doc in uses):
-            weights[candidate["term"]] = min(_MAX_WEIGHT, candidate["in_toxic"] / (candidate["in_all"] + 1))
+        overlaps = any(_covers(candidate["term"], term) or _covers(term, candidate["term"]) for term in odds)
+        is_needed = candidate["significance"] > 2 or sum(hits[doc] < _HITS_TO_EXPLAIN for doc in uses) > 1
+        if is_needed and not overlaps:
+            odds[candidate["term"]] = min(_MAX_ODDS, candidate["in_toxic"] / (candidate["in_clean"] + 1))
             hits.update(uses)
-    return weights
+    return odds
 
 
-def _overlap(stem: str, term: str) -> bool:
+def _covers(stem: str, term: str) -> bool:
     return stem.endswith(STEM_MARK) and term.startswith(stem.removesuffix(STEM_MARK))
 
 
-def _innocent_neighbours(bags: DataFrame, terms: list[str], limit: int) -> dict[str, int]:
-    """The words of clean documents that would pass for misspellings, each with the number of its term."""
+def _innocent_words(spread: DataFrame, terms: list[str], limit: int) -> dict[str, int]:
+    """The words that a term would match although they are mostly in clean documents, with that term's number."""
     matcher = LexiconMatcher(terms)
 
-    def misspellings(counts: pa.Array, words: pa.Array) -> pa.RecordBatch:
-        numbers, edits = matcher.match(words.to_pylist())
-        return pa.record_batch({"word": words, "term": numbers, "count": counts}).filter((numbers != NO_MATCH) & (edits > 0))
-
-    words = bags.where("NOT toxic").select(F.explode("bag.terms").alias("word")).where(~F.col("word").endswith(STEM_MARK))
-    counted = words.groupBy("word").count().select("count", "word")
-    found = map_slices(counted, misspellings, "word string, term long, count long")
-    return {word: term for word, term, _ in found.orderBy(F.desc("count"), "word").take(limit)}
+    def matched(counts: pa.Array, words: pa.Array) -> pa.RecordBatch:
+        numbers, _ = matcher.match(words.to_pylist())
+        return pa.record_batch({"word": words, "number": numbers, "in_clean": counts}).filter(numbers != NO_MATCH)
+
+    ordinary = spread.where("in_clean > in_toxic").where(~F.col("term").endswith(STEM_MARK)).select("in_clean", "term")
+    found = map_slices(ordinary, matched, "word string, number long, in_clean long")
+    return {word: number for word, number, _ in found.orderBy(F.desc("in_clean"), "word").take(limit)}
+
+
+def _calibrate(evidence: np.ndarray, n_words: np.ndarray, toxic: np.ndarray) -> Calibration:
+    """Ridge logistic regression by damped Newton steps, over the texts that have any evidence."""
+    chosen = np.lexsort((toxic, n_words, evidence))[np.count_nonzero(evidence == 0) :]
+    evidence, n_words, toxic = evidence[chosen], n_words[chosen], toxic[chosen]
+    features, default = Calibration.features(evidence, n_words), np.array(Calibration())
+    weights = default
+    for _ in range(_NEWTON_STEPS):
+        chances = Calibration(*weights).chances(evidence, n_words)
+        slope = features.T @ (toxic - chances) - _RIDGE * (weights - default)
+        curvature = features.T * (chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights + step / max(1.0, 2 * np.linalg.norm(step))
+    return Calibration(*weights.tolist())

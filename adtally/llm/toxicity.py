@@ -2,12 +2,12 @@
 
 Each hit is weighed within a window of words around it. A term inside quotation marks, or near a word such as
 "called" or "slur", is being talked about and counts little; one near "you" is aimed at someone and counts more.
-The score is the chance that at least one hit is abuse, if they are taken as independent.
+The hits' odds add up to a text's evidence, and a logistic curve of that and the text's length gives the score.
 """
 
-import math
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -27,7 +27,9 @@ THRESHOLD = 0.7
 # The words to each side of a hit that make its context.
 WINDOW = 8
 # What a misspelling is worth beside its term, if no innocent word is known to come close to that term.
-MISSPELLING_SHARE = 0.85
+MISSPELLING_SHARE = 0.5
+# How often one word counts in a text, so that a text of one repeated word proves little.
+_USES_PER_WORD = 3
 
 # Cue words in English, German, French and Spanish: of reporting what was said, and of addressing someone.
 REPORTING = frozenset(
@@ -47,30 +49,48 @@ _INVISIBLE = regex.compile(r"\p{Cf}")
 
 
 class Term(NamedTuple):
-    """A word, or a stem ending in `*`, with the chance that a text which holds it or a misspelling of it is toxic."""
+    """A word, or a stem ending in `*`, with the odds that a text which holds it or a misspelling of it is toxic."""
 
     text: str
-    weight: float
-    misspelt_weight: float
+    odds: float
+    misspelt_odds: float
+
+
+class Calibration(NamedTuple):
+    """The log-odds of a text are linear in the logarithms of its evidence and its length. By default, odds stay odds."""
+
+    intercept: float = 0.0
+    per_evidence: float = 1.0
+    per_length: float = 0.0
+
+    @staticmethod
+    def features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(evidence)), np.log(evidence), np.log1p(n_words / 100)])
+
+    def chances(self, evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh(self.features(evidence, n_words) @ self / 2)) / 2
 
 
 class _Hit(NamedTuple):
-    term: int
+    word: str
+    odds: float
     is_misspelt: bool
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: Sequence[Term]
-    # Ordinary words that happen to lie within a term's edit distance.
+    # Ordinary words that happen to begin with a stem or to lie within a term's edit distance.
     innocent: frozenset[str] = frozenset()
+    calibration: Calibration = Calibration()
 
     @classmethod
-    def of_terms(cls, weights: Mapping[str, float], innocent: Sequence[str] = ()) -> "ToxicityModel":
-        """A model from a hand-made lexicon of single words and stems, each with a weight between 0 and 1."""
-        if not all(0 < weight < 1 and term.removesuffix(STEM_MARK) for term, weight in weights.items()):
-            raise ValueError("terms must not be empty, and their weights must lie between 0 and 1")
-        terms = [Term(_folded(term), weight, weight * MISSPELLING_SHARE) for term, weight in weights.items()]
+    def of_terms(cls, chances: Mapping[str, float], innocent: Sequence[str] = ()) -> "ToxicityModel":
+        """A model from a hand-made lexicon of single words and stems, each with the score of one plain use."""
+        if not all(0 < chance < 1 and term.removesuffix(STEM_MARK) for term, chance in chances.items()):
+            raise ValueError("terms must not be empty, and their scores must lie between 0 and 1")
+        odds = {_folded(term): chance / (1 - chance) for term, chance in chances.items()}
+        terms = [Term(term, value, value * MISSPELLING_SHARE) for term, value in odds.items()]
         return cls(terms, frozenset(map(_folded, innocent)))
 
     @cached_property
@@ -80,50 +100,55 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The fields of `toxicity_verdict` for a batch of texts."""
         tokens = split_words(texts)
+        counts = {name: np.zeros(len(texts), np.int64) for name in ("n_hits", "n_misspelt", "n_quoted")}
+        uses = defaultdict(list)
+        for row, hit, factor, is_quoted in self._hits_in_context(tokens):
+            uses[row, hit.word].append(hit.odds * factor)
+            counts["n_hits"][row] += 1
+            counts["n_misspelt"][row] += hit.is_misspelt
+            counts["n_quoted"][row] += is_quoted
+        evidence, score, n_words = np.zeros(len(texts)), np.zeros(len(texts)), np.diff(tokens.offsets)
+        for (row, _), odds in uses.items():
+            evidence[row] += sum(sorted(odds)[-_USES_PER_WORD:])
+        score[evidence > 0] = self.calibration.chances(evidence[evidence > 0], n_words[evidence > 0])
+        return {"score": score, "evidence": evidence, "n_words": n_words} | counts
+
+    def _hits_in_context(self, tokens: Words) -> Iterator[tuple[int, _Hit, float, bool]]:
+        """Every hit with the number of its text, what its window multiplies its odds by, and whether it is quoted."""
         spellings = tokens.distinct()
         words = normal_words(spellings)
-        vocabulary = words.distinct()
-        hits = self._hits(words, vocabulary)
+        hits = self._hits_by_token(words)
         reports, addresses = (_holds_any(words, cues) for cues in (REPORTING, ADDRESSING))
         has_hit = np.zeros(len(spellings), bool)
         has_hit[list(hits)] = True
         positions = np.flatnonzero(has_hit[tokens.codes])
-
-        counts = {name: np.zeros(len(texts), np.int64) for name in ("n_hits", "n_misspelt", "n_quoted")}
-        # Only the worst use of each term counts, so a long text does not add up doubtful hits without end.
-        worst: list[dict[int, float]] = [{} for _ in range(len(texts))]
         for position, row in zip(positions.tolist(), np.searchsorted(tokens.offsets, positions, "right") - 1):
             start = max(tokens.offsets[row], position - WINDOW)
             window = tokens.codes[start : min(tokens.offsets[row + 1], position + WINDOW + 1)]
             is_quoted = _is_quoted([spellings[code] for code in window], position - start)
             factor = _context_factor(is_quoted, reports[window].any(), addresses[window].any())
-            for term, is_misspelt in hits[tokens.codes[position]]:
-                weight = self.terms[term].misspelt_weight if is_misspelt else self.terms[term].weight
-                worst[row][term] = max(worst[row].get(term, 0), weight * factor / (weight * factor + 1 - weight))
-                counts["n_hits"][row] += 1
-                counts["n_misspelt"][row] += is_misspelt
-                counts["n_quoted"][row] += is_quoted
-        scores = [1.0 - math.prod(1 - chance for chance in chances.values()) for chances in worst]
-        return {"score": np.array(scores)} | counts
-
-    def _hits(self, words: Words, vocabulary: list[str]) -> dict[int, list[_Hit]]:
-        """The hits within each token that has any."""
-        terms, edits = self.matcher.match(vocabulary)
-        token_of, hits = owners(np.diff(words.offsets)), {}
-        for place in np.flatnonzero(terms[words.codes] != NO_MATCH):
-            word = words.codes[place]
-            if vocabulary[word] not in self.innocent:
-                hits.setdefault(token_of[place], []).append(_Hit(terms[word], bool(edits[word])))
+            for hit in hits[tokens.codes[position]]:
+                yield row, hit, factor, is_quoted
+
+    def _hits_by_token(self, words: Words) -> dict[int, list[_Hit]]:
+        vocabulary = words.distinct()
+        numbers, edits = self.matcher.match(vocabulary)
+        token_of, hits = owners(np.diff(words.offsets)), defaultdict(list)
+        for place in np.flatnonzero(numbers[words.codes] != NO_MATCH):
+            code = words.codes[place]
+            word, term, is_misspelt = vocabulary[code], self.terms[numbers[code]], bool(edits[code])
+            if word not in self.innocent:
+                hits[token_of[place]].append(_Hit(word, term.misspelt_odds if is_misspelt else term.odds, is_misspelt))
         return hits
 
 
 def toxicity_verdict(spark: SparkSession, model: ToxicityModel) -> Column:
-    """A struct of `score` from 0 to 1, `n_hits`, `n_misspelt` and `n_quoted`, from the whole `text` and nothing else.
+    """A struct of `score` from 0 to 1 and of what it rests on, judged from the whole `text` and nothing else.
 
     A text that is null, empty or without a hit scores 0, as does every text under a model without terms.
     """
     shared = spark.sparkContext.broadcast(model)
-    fields = "score double, n_hits long, n_misspelt long, n_quoted long"
+    fields = "score double, evidence double, n_words long, n_hits long, n_misspelt long, n_quoted long"
     return text_function(spark, lambda texts: shared.value.judge(texts), fields)
 
 
