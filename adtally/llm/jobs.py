@@ -29,8 +29,7 @@ def archive_pages(spark: SparkSession, source: str, output: str | None = None) -
     """Write all pages as a WARC archive, and describe each record as it is read back."""
     folder = output_folder(spark, output)
     write_warc(read_table(spark, source, "pages"), folder)
-    described = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
-    return read_warc(spark, folder).select(*described)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -75,8 +74,9 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def chat_transcripts(spark: SparkSession, source: str) -> DataFrame:
-    """The conversations that are no snapshot of a longer one, as ChatML with the spans of the replies."""
-    return format_chats(read_table(spark, source, "conversations"))
+    """The conversations that are no snapshot of a longer one, as ChatML, with the spans of the replies as JSON."""
+    transcripts = format_chats(read_table(spark, source, "conversations"))
+    return transcripts.withColumn("assistant_spans", F.to_json("assistant_spans"))
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
