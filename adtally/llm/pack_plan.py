@@ -16,7 +16,8 @@ MAX_CAPACITY = 4096
 # Fitting ends when no pattern's lengths are together short of more than this many pieces; rounding loses as much.
 _TOLERANCE = 0.5
 _STEPS_PER_LENGTH = 4
-_NEGLIGIBLE = 1e-9
+_NEGLIGIBLE, _ALMOST_WHOLE = 1e-9, 1e-3
+_ROUNDING_FACTORS = (1, 0.9, 0.7, 0.4, 0.1)
 
 
 class Layout(NamedTuple):
@@ -27,16 +28,25 @@ class Layout(NamedTuple):
 
 
 def plan_layouts(histogram: np.ndarray) -> list[Layout]:
-    """Layouts that hold exactly `histogram[n]` pieces of each length `n` from 1 to the last, the capacity."""
-    remaining = histogram.astype(np.int64)
-    remaining[0] = 0
-    patterns = exact_patterns(remaining)
-    repeats = fit_repeats(patterns, remaining)
-    layouts = []
-    for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
+    """Layouts that hold exactly `histogram[n]` pieces of each length `n` from 1 to the last, the capacity.
+
+    The fit knows only exact patterns, so it can spend on them the short pieces that would have all but filled the
+    gap beside a long one. Patterns of three are therefore rounded down by several factors, and the best is kept.
+    """
+    patterns = exact_patterns(histogram)
+    repeats = fit_repeats(patterns, histogram)
+    patterns, repeats = patterns[repeats > 0], repeats[repeats > 0]
+    roundings = [np.where(patterns[:, 2] > 0, factor, 1) * repeats for factor in _ROUNDING_FACTORS]
+    plans = [_rounded_plan(patterns, counts, histogram) for counts in roundings]
+    return min(plans, key=lambda layouts: sum(layout.repeats for layout in layouts))
+
+
+def _rounded_plan(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Layout]:
+    remaining, layouts = histogram.astype(np.int64), []
+    for index in np.argsort(-repeats, kind="stable"):
         contents = Counter(length for length in patterns[index].tolist() if length)
         available = min(remaining[length] // count for length, count in contents.items())
-        if rounded := int(min(repeats[index] + _NEGLIGIBLE, available)):
+        if rounded := int(min(repeats[index] + _ALMOST_WHOLE, available)):
             layouts.append(Layout(tuple(contents.items()), rounded))
             for length, count in contents.items():
                 remaining[length] -= count * rounded
