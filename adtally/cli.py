@@ -18,10 +18,12 @@ from adtally.plans.budget import jobs as budget
 from adtally.plans.loading import jobs as loading
 from adtally.plans.products import jobs as products
 from adtally.plans.refresh import jobs as refresh
+from adtally.plans.refresh.staging import TableCopy
 from adtally.session import build_session
 from adtally.sources.database import Database
 from adtally.sources.exports import export_csv, export_parquet
 from adtally.sources.schemas import TABLES
+from adtally.sources.tables import Renamed
 from adtally.streaming import jobs as streams
 
 JOBS: dict[str, Callable[..., DataFrame | DataStreamWriter]] = {
@@ -37,6 +39,9 @@ _JOB_OPTIONS = {
     "inbox": {"help": "folder in which the stream's Parquet files appear"},
     "tables": {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "tables to copy"},
     "table": {"choices": TABLES, "metavar": "TABLE", "help": "table to fetch"},
+    "copies": {"nargs": "+", "type": TableCopy.parse, "metavar": "NAME[=STAGED][:COLUMN,...]", "help": "tables to copy"},
+    "name": {"help": "table to fetch, as the source names it"},
+    "limit": {"type": int, "help": "row limit; 0 means none"},
     "limits": {"nargs": "+", "type": int, "help": "row limits; 0 means none"},
     "runs": {"nargs": "+", "help": "run_ts values to redo"},
     "increment": {"help": "name under which the facts are recorded as merged"},
@@ -51,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if given.get("source", "").startswith("jdbc:"):
         jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
         given["source"] = Database(given["source"], jdbc_options)
+    if "source" in given and options.source_names:
+        given["source"] = Renamed(given["source"], dict(pair.split("=", 1) for pair in options.source_names))
     try:
         result = JOBS[options.job](SparkSession.getActiveSession() or build_session(), **given)
         if isinstance(result, DataStreamWriter):
@@ -76,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{parameter.name}", required=required, **_JOB_OPTIONS[parameter.name])
         if "source" in signature.parameters:
             command.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and the like")
+            command.add_argument("--source-names", nargs="+", metavar="TABLE=NAME", help="the source's own table names")
         if signature.return_annotation is DataStreamWriter:
             command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         else:

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField, S
 from adtally.functions.numbers import AMOUNT
 
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _STRING_OR_BARE_VALUE = rf'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(?<![0-9])({_JSON_NUMBER}|null)(?=\s*+[,}}])'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,20 +27,25 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_count(text: Column) -> Column:
-    """The number truncated toward zero before any rounding; null wherever `parse_amount` is."""
-    without_far_digits = F.regexp_replace(text, r"(\.0*+[0-9]{16})[0-9]+", "$1")
-    whole = _to_decimal(without_far_digits, DecimalType(38, 23)).cast("long")
-    return F.when(parse_amount(text).isNotNull(), whole)
+    """The number truncated toward zero before any rounding; null wherever `parse_amount` is.
 
-
-def is_json_number(text: Column) -> Column:
-    """Whether the text, spaces around it aside, spells a JSON number."""
-    return text.rlike(rf"\A *+{_JSON_NUMBER} *+\z")
+    The amount's whole part is one too far out if rounding carried into it. Wherever the text puts its point, that
+    shows in its significant digits, which then begin with the number before and four nines.
+    """
+    whole = parse_amount(text).cast("long")
+    just_below = ((F.abs(whole) * 10**AMOUNT.scale) - 1).cast("string")
+    carried = F.regexp_replace(text, r"\A[^1-9]*+|\.", "").startswith(just_below)
+    return F.when(carried, whole - F.signum(whole).cast("long")).otherwise(whole)
 
 
 def json_number(text: Column) -> Column:
-    """The text if it spells a JSON number, otherwise null."""
-    return F.when(is_json_number(text), text)
+    """The text if, spaces around it aside, it spells a JSON number; otherwise null."""
+    return F.when(text.rlike(rf"\A *+{_JSON_NUMBER} *+\z"), text)
+
+
+def decimal_number(text: Column) -> Column:
+    """The text if it spells a decimal number as people write one, such as '+5', '.5' or '007'; otherwise null."""
+    return F.when(text.rlike(rf"\A *+{_DECIMAL_NUMBER} *+\z"), text)
 
 
 def json_fields(text: Column, names: Sequence[str]) -> Column:

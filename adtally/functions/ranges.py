@@ -1,19 +1,22 @@
-"""Finding the range that a value falls in, as an expression, so that rows can be shuffled straight to it."""
+"""Finding the range that a row falls in, as an expression, so that rows can be shuffled straight to it."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
-def range_index(value: Column, bounds: Sequence[int]) -> Column:
-    """How many of the ascending `bounds` are at most the value, by binary search. A null lies before them all."""
+def range_index(bounds: Sequence[str], kind: DataType, is_passed: Callable[[Column], Column]) -> Column:
+    """How many of the ordered bounds the row has passed, by binary search. Each is a value of `kind` as JSON."""
+    if not bounds:
+        return F.lit(0)
     # Parsed once while the query is optimised. An array of literals would cost a call into the JVM for each.
-    table = F.from_json(F.lit(json.dumps(list(bounds))), "array<long>")
-    strides = F.lit([2**bit for bit in reversed(range(max(1, len(bounds).bit_length())))])
+    table = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(kind))
+    strides = F.lit([2**bit for bit in reversed(range(len(bounds).bit_length()))])
 
     def advance(index: Column, stride: Column) -> Column:
-        return F.when(F.get(table, index + stride - 1) <= value, index + stride).otherwise(index)
+        further = index + stride
+        return F.when((further <= len(bounds)) & is_passed(F.get(table, further - 1)), further).otherwise(index)
 
     return F.aggregate(strides, F.lit(0), advance)

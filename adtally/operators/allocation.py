@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import as_double, ratio
-from adtally.operators.ordered import group_sum, ordered_window, running_sum
+from adtally.operators.ordered import descending, group_sum, ordered_window, running_sum
 from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 
@@ -37,7 +37,7 @@ def _levels(weighted: DataFrame, groups: Sequence[str]) -> DataFrame:
     swept = ordered_window(
         _bends(weighted, groups),
         groups,
-        [F.desc_nulls_last("level")],
+        [descending("level")],
         fixed_so_far=running_sum("fixed"),
         slope_so_far=running_sum("slope"),
         full_excess=group_sum("excess"),

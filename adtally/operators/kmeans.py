@@ -1,100 +1,124 @@
 """K-means whose result depends on the points alone, not on how they are partitioned or ordered.
 
-A good result needs many starts, and running each over all points would cost hundreds of passes. The starts are
-therefore tried on a small weighted sample that favours outlying points (Bachem, Lucic and Krause, "Scalable
-k-means clustering via lightweight coresets", 2018). Only the best is refined over all points, by Lloyd's
-iterations on Spark, each of which is one aggregation into k rows.
+A good result needs many starts. They all run side by side over all points: seeding them by k-means++ takes k
+aggregations, and each of Lloyd's iterations is one more, into a row for each start and cluster.
 """
 
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.errors import JobError
 from adtally.functions.numbers import uniform_draw
 
-_SAMPLE_SIZE, _STARTS, _STEPS_PER_START = 2_000, 16, 25
-# Coordinates are summed as whole millionths, which add up the same in any order.
+# Coordinates and distances are summed as whole millionths, which add up the same in any order.
 _UNIT = 1_000_000
 
 
+@dataclass(frozen=True)
+class _Start:
+    centres: np.ndarray
+    # The centres of the pass before, if `centres` are the means of their clusters.
+    previous: np.ndarray | None = None
+
+
 def kmeans(
-    rows: DataFrame, id_column: str, k: int, seed: int = 42, unsettled_share: float = 0.01, max_passes: int = 50
+    rows: DataFrame,
+    id_column: str,
+    k: int,
+    seed: int = 42,
+    starts: int = 16,
+    unsettled_share: float = 0.01,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Add the `cluster`, from 0, of each row's `point`: an array of doubles that is centred and standardised.
 
-    Passes end when at most `unsettled_share` of the points are nearer to another cluster's mean than to their
-    own. No cluster is empty, and there are fewer than `k` only if there are fewer different points. Each pass
-    reads the rows, so they should be pinned.
+    A start has settled when at most `unsettled_share` of the points are nearer to another cluster's mean than to
+    their own. The one with the least squared distance wins, and the job stops if any is unsettled after
+    `max_passes`. No cluster is empty, and there are fewer than `k` only if there are fewer different points.
+    Each pass reads the rows, so they should be pinned.
     """
-    sample, weights = _weighted_sample(rows, id_column, seed)
-    if not len(sample):
+    example = rows.select("point").first()
+    if example is None:
         return rows.withColumn("cluster", F.lit(0))
-    previous, centres = None, _best_start(sample, weights, k, np.random.default_rng(seed))
+    shape = k, len(example["point"])
+    running = {number: _Start(np.zeros((0, shape[1]))) for number in range(starts)}
+    settled: list[tuple[int, int, np.ndarray]] = []
     for _ in range(max_passes):
-        means, moved_share = _lloyd_pass(rows, centres, previous)
-        if moved_share <= unsettled_share:
-            centres = previous
+        running = _filled_up(rows, id_column, running, shape, seed)
+        for number, (means, moved_share, cost) in _lloyd_pass(rows, running, shape).items():
+            start = running.pop(number)
+            if start.previous is not None and moved_share <= unsettled_share:
+                settled.append((cost, number, start.previous))
+            else:
+                running[number] = _Start(means, start.centres if len(means) == len(start.centres) else None)
+        if not running:
+            best = _with_starts(rows, {0: _Start(min(settled)[2])}, shape)
+            return best.select(*rows.columns, _nearest("_centres", shape)["cluster"].alias("cluster"))
+    raise JobError(f"k-means has not settled after {max_passes} passes")
+
+
+def _filled_up(
+    rows: DataFrame, id_column: str, starts: dict[int, _Start], shape: tuple[int, int], seed: int
+) -> dict[int, _Start]:
+    """Give each start all its centres, drawing each new one with a chance in proportion to its squared distance."""
+    while short := {number: start for number, start in starts.items() if len(start.centres) < shape[0]}:
+        weight = F.when(F.col("_size") == 0, 1.0).otherwise(_nearest("_centres", shape)["distance"])
+        apart = _with_starts(rows, short, shape).withColumn("_weight", weight).where(f"_weight > {shape[1] / _UNIT**2}")
+        waiting_time = -F.log1p(-uniform_draw([id_column, "_start", "_size"], seed, 0, 1)) / F.col("_weight")
+        drawn = apart.groupBy("_start").agg(*[F.min_by(F.col("point")[axis], waiting_time) for axis in range(shape[1])])
+        grown = {number: _Start(np.vstack([starts[number].centres, point])) for number, *point in drawn.collect()}
+        if not grown:
             break
-        outsider = _farthest_point(rows, means) if len(means) < k else None
-        previous, centres = (centres, means) if outsider is None else (None, np.vstack([means, outsider]))
-    return rows.withColumn("cluster", _nearest(centres)["cluster"])
-
-
-def _weighted_sample(rows: DataFrame, id_column: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of bounded size, and how many points each stands for. Far points are likelier to be in."""
-    importance = F.aggregate("point", F.size("point").cast("double"), lambda total, x: total + x * x)
-    priority = uniform_draw([id_column], seed, 0, 1) / importance
-    candidates = rows.select(id_column, "point", importance.alias("importance"), priority.alias("priority"))
-    # Lets a few times the sample size through, however many tasks there are to send their best.
-    promising = F.col("priority") * F.size("point") * rows.count() < 2 * _SAMPLE_SIZE
-    drawn = candidates.where(promising).orderBy("priority", id_column).take(_SAMPLE_SIZE)
-    threshold = drawn[-1]["priority"] if len(drawn) == _SAMPLE_SIZE else np.inf
-    chances = np.minimum(1, [threshold * row["importance"] for row in drawn])
-    return np.array([row["point"] for row in drawn]), 1 / chances
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """The best centres that k-means++ finds on the sample."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def start() -> np.ndarray:
-        centres, chances = sample[:0], weights
-        while len(centres) < k and chances.any():
-            centres = np.vstack([centres, rng.choice(sample, p=chances / chances.sum())])
-            chances = weights * distances(centres).min(axis=1)
-        for _ in range(_STEPS_PER_START):
-            nearest = distances(centres).argmin(axis=1)
-            membership = (nearest == np.unique(nearest)[:, None]) * weights
-            centres = membership @ sample / membership.sum(axis=1, keepdims=True)
-        return centres
-
-    return min((start() for _ in range(_STARTS)), key=lambda found: weights @ distances(found).min(axis=1))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """A struct of the squared `distance` to the nearest centre and that centre's `cluster`."""
-
-    def candidate(cluster: int, centre: list[float]) -> str:
-        distance = " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        starts = starts | grown
+    return starts
+
+
+def _lloyd_pass(
+    rows: DataFrame, starts: Mapping[int, _Start], shape: tuple[int, int]
+) -> dict[int, tuple[np.ndarray, float, int]]:
+    """For each start: the means of the clusters that have points, the share of points that moved, and the cost."""
+    assigned = _with_starts(rows, starts, shape).select(
+        "_start", "point", _nearest("_centres", shape).alias("now"), _nearest("_previous", shape).alias("before")
+    )
+    summed = [F.col("now.distance"), *[F.col("point")[axis] for axis in range(shape[1])]]
+    totals = assigned.groupBy("_start", "now.cluster").agg(
+        F.count("*"),
+        F.count_if(F.col("now.cluster") != F.col("before.cluster")),
+        *[F.sum(F.rint(value * _UNIT).cast("long").cast("decimal(18)")) for value in summed],
+    )
+    table, outcomes = np.array(sorted(totals.collect()), float), {}
+    for number in starts:
+        _, _, sizes, movers, costs, *coordinates = table[table[:, 0] == number].T
+        outcomes[number] = (np.array(coordinates) / sizes / _UNIT).T, movers.sum() / sizes.sum(), costs.sum()
+    return outcomes
+
+
+def _with_starts(rows: DataFrame, starts: Mapping[int, _Start], shape: tuple[int, int]) -> DataFrame:
+    """Each row once for every start. The centres are data rather than code, so every pass reuses the same code."""
+
+    def flat(centres: np.ndarray | None) -> list[float]:
+        # Too few centres are repeated, and a repeat never wins a tie.
+        return np.resize([] if centres is None else centres, shape).ravel().tolist()
+
+    described = [
+        {"_start": number, "_size": len(start.centres), "_centres": flat(start.centres), "_previous": flat(start.previous)}
+        for number, start in starts.items()
+    ]
+    kind = "array<struct<_start: int, _size: int, _centres: array<double>, _previous: array<double>>>"
+    return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), kind)))
+
+
+def _nearest(centres: str, shape: tuple[int, int]) -> Column:
+    """A struct of the squared `distance` to the nearest of a start's centres and that centre's `cluster`."""
+    k, axes = shape
+
+    def candidate(cluster: int) -> str:
+        distance = " + ".join(f"pow(point[{axis}] - {centres}[{cluster * axes + axis}], 2)" for axis in range(axes))
         return f"struct({distance} AS distance, {cluster} AS cluster)"
 
-    return F.expr(f"array_min(array({', '.join(candidate(*each) for each in enumerate(centres.tolist()))}))")
-
-
-def _lloyd_pass(rows: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, float]:
-    """The mean of each centre's points, if it has any, and the share of points that changed cluster."""
-    cluster = _nearest(centres)["cluster"]
-    moved = F.lit(True) if previous is None else cluster != _nearest(previous)["cluster"]
-    sums = [F.sum(F.rint(F.col("point")[axis] * _UNIT).cast("long")) for axis in range(centres.shape[1])]
-    totals = np.array(sorted(rows.groupBy(cluster).agg(F.count("*"), F.count_if(moved), *sums).collect()))
-    sizes, movers, coordinates = totals[:, 1], totals[:, 2], totals[:, 3:]
-    return coordinates / sizes[:, None] / _UNIT, movers.sum() / sizes.sum()
-
-
-def _farthest_point(rows: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The point that is farthest from all centres; None if each point has a centre of its own."""
-    distance = _nearest(centres)["distance"]
-    apart = rows.where(distance > centres.shape[1] / _UNIT**2)
-    return apart.agg(F.max(F.struct(distance, "point"))["point"]).first()[0]
+    return F.expr(f"array_min(array({', '.join(map(candidate, range(k)))}))")

@@ -1,13 +1,13 @@
 """Window functions over ordered groups that may be too large for one task.
 
 A plain window sends each group to a single task, so only small groups get one. Hot groups, and a table without
-groups, are range-partitioned into *slices* that follow each other in the window's order. Each slice is windowed
+groups, are cut at sampled bounds into *slices* that follow each other in the window's order. Each slice is windowed
 on its own, and then corrected by what the group's other slices hand over: their row counts, their sums, their
 last value. The result is exact wherever the slices happen to be cut.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -15,12 +15,43 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from adtally.functions.numbers import ColumnOrName
+from adtally.functions.numbers import ColumnOrName, as_column
+from adtally.functions.ranges import range_index
 from adtally.operators.sizing import has_large_input, shuffle_partitions
-from adtally.operators.skew import hot_key_hashes
+from adtally.operators.skew import hot_key_hashes, sample_fraction
 from adtally.sources.scratch import pin
 
 _SLICE, _ORIGIN, _ENDS_SLICE = "_slice", "_origin", "_ends_slice"
+_SAMPLES_PER_SLICE = 32
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """A value to order by. Wherever one is expected, a plain column ascends with its nulls first."""
+
+    value: ColumnOrName
+    descending: bool = False
+    nulls_last: bool = False
+
+    def ordering(self) -> Column:
+        if self.descending:
+            return (F.desc_nulls_last if self.nulls_last else F.desc_nulls_first)(self.value)
+        return (F.asc_nulls_last if self.nulls_last else F.asc_nulls_first)(self.value)
+
+    def follows(self, other: Column) -> Column:
+        """Whether the row's value comes after a different one."""
+        value = as_column(self.value)
+        return F.coalesce(value < other if self.descending else value > other, value.isNull() == self.nulls_last)
+
+
+def descending(value: ColumnOrName) -> SortKey:
+    """Highest first, nulls last."""
+    return SortKey(value, descending=True, nulls_last=True)
+
+
+def nulls_last(value: ColumnOrName) -> SortKey:
+    """Lowest first, nulls last."""
+    return SortKey(value, nulls_last=True)
 
 
 @dataclass(frozen=True)
@@ -106,12 +137,13 @@ def following(value: Column) -> Scan:
 
 
 def ordered_window(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], **scans: Scan
+    rows: DataFrame, groups: Sequence[str], order: Sequence[SortKey | str], **scans: Scan
 ) -> DataFrame:
     """Add one new column per scan, computed over each group's rows in `order`."""
+    order = [key if isinstance(key, SortKey) else SortKey(key) for key in order]
     if not groups:
         return _in_slices(rows, groups, order, scans)
-    window = Window.partitionBy(*groups).orderBy(*order)
+    window = Window.partitionBy(*groups).orderBy(*[key.ordering() for key in order])
     plain = {name: scan.within(window) for name, scan in scans.items()}
     hot = hot_key_hashes(rows, groups)
     if not hot:
@@ -120,9 +152,7 @@ def ordered_window(
     return rows.where(~is_hot).withColumns(plain).unionByName(_in_slices(rows.where(is_hot), groups, order, scans))
 
 
-def _in_slices(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], scans: dict[str, Scan]
-) -> DataFrame:
+def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[SortKey], scans: dict[str, Scan]) -> DataFrame:
     windowed = pin(_window_each_slice(_sliced(rows, groups, order), groups, order, scans))
     carries = _carries(windowed, groups, scans)
     same_slice = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (_SLICE, *groups)])
@@ -132,23 +162,42 @@ def _in_slices(
     return joined.select(*rows.columns, *combined)
 
 
-def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Number the range partitions.
+def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
+    """Shuffle each row to its slice, which a search among fixed bounds finds. The window needs no further shuffle.
 
-    The partition of origin lets them cut through a mass of identical rows. For a large input their number is
-    fixed, because Spark would merge those rows again on seeing how well they compress.
+    The partition of origin is the last key, which lets a bound cut through a mass of identical rows.
     """
-    slices, keys = shuffle_partitions(rows.sparkSession), [*groups, *order, _ORIGIN]
+    keys = [*map(SortKey, groups), *order, SortKey(_ORIGIN)]
     placed = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    ranged = placed.repartitionByRange(slices, *keys) if has_large_input(rows) else placed.repartitionByRange(*keys)
-    return ranged.select(*rows.columns, F.spark_partition_id().alias(_SLICE)).repartitionById(slices, _SLICE)
+    values = placed.select([as_column(key.value).alias(f"_{place}") for place, key in enumerate(keys)])
+    bounds = _slice_bounds(values, keys) if has_large_input(rows) else []
+
+    def is_passed(bound: Column) -> Column:
+        verdicts = [
+            F.when(~bound[name].eqNullSafe(as_column(key.value)), key.follows(bound[name]))
+            for name, key in zip(values.columns, keys)
+        ]
+        return F.coalesce(*verdicts, F.lit(True))
+
+    number = range_index(bounds, values.schema, is_passed)
+    return placed.select(*rows.columns, number.alias(_SLICE)).repartitionById(len(bounds) + 1, _SLICE)
+
+
+def _slice_bounds(values: DataFrame, keys: Sequence[SortKey]) -> list[str]:
+    """Evenly spaced rows of a sample, as JSON. A few dozen rows for each shuffle partition are fetched."""
+    spark = values.sparkSession
+    slices, sample = shuffle_partitions(spark), pin(values.sample(sample_fraction(spark), seed=0))
+    thinned = sample.sample(min(1.0, _SAMPLES_PER_SLICE * slices / (sample.count() or 1)), seed=1)
+    order = [replace(key, value=name).ordering() for name, key in zip(values.columns, keys)]
+    drawn = [row[0] for row in thinned.repartition(1).sortWithinPartitions(*order).select(F.to_json(F.struct("*"))).collect()]
+    return [drawn[number * len(drawn) // slices] for number in range(1, slices)] if drawn else []
 
 
 def _window_each_slice(
-    sliced: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], scans: dict[str, Scan]
+    sliced: DataFrame, groups: Sequence[str], order: Sequence[SortKey], scans: dict[str, Scan]
 ) -> DataFrame:
-    """The result must be pinned: range bounds come from a sample, so each execution would cut new slices."""
-    window = Window.partitionBy(_SLICE, *groups).orderBy(*order)
+    """The result must be pinned: the carries and the rows that they correct have to come from one execution."""
+    window = Window.partitionBy(_SLICE, *groups).orderBy(*[key.ordering() for key in order])
     columns = {name: scan.within(window) for name, scan in scans.items()}
     columns |= {f"_handover_{name}": scan.handover(window) for name, scan in scans.items() if scan.handover}
     columns[_ENDS_SLICE] = F.lead(_SLICE).over(window).isNull()

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import ratio, share_excess
-from adtally.operators.ordered import Scan, group_sum, ordered_window, row_number, running_sum
-from adtally.operators.sizing import has_large_input
+from adtally.operators.ordered import Scan, descending, group_sum, nulls_last, ordered_window, row_number, running_sum
 from adtally.operators.skew import lookup
 from adtally.sources.scratch import pin
 
@@ -58,8 +57,6 @@ def pareto_cut(
     Most rows lie in the long tail, which need not be sorted. A histogram of the values gives the totals
     and shows where the cut must have ended, and only the rows above that are shuffled and ranked.
     """
-    if not has_large_input(rows):
-        return cumulative_share(rows, value, tiebreak, groups, also_sum).where(within_share(share))
     summary = pin(_totals_and_tail(rows, value, groups, also_sum, share))
     above_tail = F.isnull("_tail_band") | (_band(value) > F.col("_tail_band"))
     head = lookup(rows, summary.select(*groups, "_tail_band"), groups).where(above_tail).select(rows.columns)
@@ -74,7 +71,7 @@ def _group_sums(value: str, also_sum: Sequence[str]) -> dict[str, str]:
 def _ranked(
     rows: DataFrame, value: str, tiebreak: Sequence[str], groups: Sequence[str], **also: Scan
 ) -> DataFrame:
-    order = [F.desc(value), *[F.asc_nulls_last(column) for column in tiebreak]]
+    order = [descending(value), *map(nulls_last, tiebreak)]
     return ordered_window(rows, groups, order, position=row_number(), running_value=running_sum(value), **also)
 
 
@@ -90,12 +87,16 @@ def _band(value: str) -> Column:
 def _totals_and_tail(
     rows: DataFrame, value: str, groups: Sequence[str], also_sum: Sequence[str], share: float
 ) -> DataFrame:
-    """Per group, its sums and `_tail_band`: the highest band that starts beyond `share`, if any does."""
+    """Per group, its sums and `_tail_band`: the highest band that starts beyond `share`, if any does.
+
+    Negative values bring a curve back down to 1 at its end, so for a share of 1 or more there is no tail.
+    """
     sums = _group_sums(value, also_sum)
     bands = rows.groupBy(*groups, _band(value).alias("_band"))
     histogram = bands.agg(*[F.sum(column).alias(name) for name, column in sums.items()])
     whole_group = Window.partitionBy(*groups)
     higher_bands = whole_group.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
     above, total = (F.sum("group_value").over(frame) for frame in (higher_bands, whole_group))
-    tail = histogram.withColumn("_tail", F.when(share_excess(above, total, share) > 0, F.col("_band")))
+    is_tail = F.lit(share < 1) & (share_excess(above, total, share) > 0)
+    tail = histogram.withColumn("_tail", F.when(is_tail, F.col("_band")))
     return tail.groupBy(*groups).agg(F.max("_tail").alias("_tail_band"), *[F.sum(n).alias(n) for n in sums])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.errors import MissingInput
+from adtally.sources.catalog import replace_view
 
 
 def latest_run(rows: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ def require_latest_run(rows: DataFrame, name: str) -> DataFrame:
 
 def create_latest_run_view(spark: SparkSession, view: str, relation: str) -> None:
     """Create or replace a view of a SQL relation's newest run. It follows the relation as runs are added."""
-    newest = f"SELECT max(run_ts) FROM {relation}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {relation} WHERE run_ts = ({newest})")
+    replace_view(spark, view, f"SELECT * FROM {relation} WHERE run_ts = (SELECT max(run_ts) FROM {relation})")
 
 
 def _runs(rows: DataFrame) -> DataFrame:

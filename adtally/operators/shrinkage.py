@@ -12,6 +12,7 @@ from adtally.operators.skew import lookup
 from adtally.sources.scratch import pin
 
 # Targets are summed as whole millionths, so that the model does not depend on the order of the rows.
+# The sums are decimals, since trillions of rows would overflow 64 bits.
 _UNIT = 1_000_000
 
 
@@ -33,7 +34,7 @@ def predict_shrunk_mean(
     ordinary tables, so it may have as many groups as the data has ads.
     """
     keys = list(dict.fromkeys(key for level in levels for key in level.keys))
-    units = F.rint(target * _UNIT).cast("long")
+    units = F.rint(target * _UNIT).cast("long").cast("decimal(19)")
     cells = pin(history.groupBy(*keys).agg(F.count(units).alias("_rows"), F.sum(units).alias("_units")))
     totals = [F.sum("_rows").alias("_rows"), ratio(F.sum("_units"), F.lit(_UNIT)).alias("_sum")]
 

@@ -8,8 +8,6 @@ from adtally.sources.scratch import pin
 HOT_KEY_ROWS = "spark.adtally.hotKeyRows"
 LARGE_INPUT_BYTES = "spark.adtally.largeInputBytes"
 
-_AMPLE_SPLITS_PER_CORE = 16
-
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is salted or sliced."""
@@ -37,17 +35,6 @@ def pin_if_large(rows: DataFrame) -> DataFrame:
     return pin(rows) if has_large_input(rows) else rows
 
 
-def spread_if_few_splits(rows: DataFrame) -> DataFrame:
-    """Deal out rows that a filter left in a few of a table's splits, ahead of costly work on each of them.
-
-    A table with so many splits that a fraction of them still fills the cluster is not shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = _input_bytes(rows) / _sql_settings(spark).filesMaxPartitionBytes()
-    return rows.repartition(cores) if has_large_input(rows) and splits < cores * _AMPLE_SPLITS_PER_CORE else rows
-
-
 def _input_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))

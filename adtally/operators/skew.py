@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.sizing import has_large_input, hot_key_rows, shuffle_partitions, will_broadcast
@@ -11,6 +11,11 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows that a sample needs for every hot key to show clearly in it."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `xxhash64` of the keys that have many rows and would fill more than half a shuffle partition.
 
@@ -19,7 +24,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     if not has_large_input(rows):
         return []
     many, most_keys = hot_key_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / many)
+    fraction = sample_fraction(rows.sparkSession)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
     counts = sample.rollup("hash").count().where(F.col("count") >= many * fraction)
     largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions import metrics
 from adtally.functions.numbers import amount_total, as_double, exact_product
 from adtally.operators.prepare import coerce_numeric, project, without_nulls
-from adtally.operators.sizing import spread_if_few_splits
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.sources.schemas import AD_FACTS, AD_MEASURES
 
@@ -30,7 +30,7 @@ def with_kpis(ads: DataFrame) -> DataFrame:
 
 def score_ads(ads: DataFrame) -> DataFrame:
     """Every ad row of a run, cleaned, with its KPIs and profit class."""
-    return _published(with_kpis(with_revenue(spread_if_few_splits(ads))))
+    return _published(with_kpis(with_revenue(ads)))
 
 
 def top_ads(ads: DataFrame, k: int = TOP_ADS) -> DataFrame:
@@ -77,8 +77,12 @@ def kpi_cube(ads: DataFrame) -> DataFrame:
 
 
 def margin_after_cost(ads: DataFrame, products: DataFrame) -> DataFrame:
-    """Each ad's margin once the goods it sold are paid for. `hidden_loss` marks a profit that this wipes out."""
-    priced = lookup(_with_margin(ads), products.select("sku", "product_id", "unit_cost"), ["sku"])
+    """Each ad's margin once the goods it sold are paid for. `hidden_loss` marks a profit that this wipes out.
+
+    Of several products with one sku, the smallest id counts, so that no ad is doubled.
+    """
+    first = [F.min_by(name, "product_id").alias(name) for name in ("product_id", "unit_cost")]
+    priced = lookup(_with_margin(ads), pin_if_large(products.groupBy("sku").agg(*first)), ["sku"])
     goods_cost = exact_product("conversions", "unit_cost")
     net_margin = F.col("margin") - goods_cost
     amounts = ["margin", "goods_cost", "net_margin"]

@@ -60,7 +60,8 @@ SELECT *, {RATIOS_OF_TOTALS} FROM totals WHERE ad_count > 0"""
 
 AD_MARGIN_AFTER_COST = f"""
 WITH {CLEAN_ADS},
-costed AS (SELECT *, conversions::DECIMAL(38, 4) * unit_cost AS cost FROM latest LEFT JOIN products USING (sku))
+by_sku AS (SELECT * FROM products QUALIFY product_id = min(product_id) OVER (PARTITION BY sku)),
+costed AS (SELECT *, conversions::DECIMAL(38, 4) * unit_cost AS cost FROM latest LEFT JOIN by_sku USING (sku))
 SELECT ad_id, campaign_id, sku, product_id, margin::DOUBLE AS margin, cost::DOUBLE AS goods_cost,
        (margin - cost)::DOUBLE AS net_margin,
        CASE WHEN product_id IS NOT NULL THEN margin > 0 AND margin <= cost END AS hidden_loss

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import truncated
@@ -10,26 +10,20 @@ from adtally.operators.totals import Totals
 from adtally.plans.adsets.trends import CAMPAIGN_RUN
 from adtally.sources.marts import mart_name
 from adtally.sources.partitions import by_run, merge_into_partitions
-from adtally.sources.warehouse import ReplacePartitions, Warehouse
+from adtally.sources.warehouse import Warehouse
 
 CAMPAIGN_RUN_TOTALS = mart_name("campaign_run_totals")
-_SUMS = ("fact_count", "total_budget", "total_revenue", "total_margin", "total_clicks", "total_conversions")
+FACT_SUMS = ("fact_count", "total_budget", "total_revenue", "total_margin", "total_clicks", "total_conversions")
 
 
-def add_facts(
-    warehouse: Warehouse, table: str, facts: DataFrame, keys: Sequence[str], last: str, label: Column
-) -> ReplacePartitions:
-    """The write that adds facts to a table of totals by `keys`, which also tracks the greatest `last`."""
-    totals = Totals(
+def fact_totals(keys: Sequence[str], last: str) -> Totals:
+    """The `FACT_SUMS` by `keys`, and the greatest value of the column `last`."""
+    return Totals(
         tuple(keys),
         amounts={f"total_{name}": name for name in ("budget", "revenue", "margin")},
         counts={"fact_count": F.lit(1), **{f"total_{name}": truncated(name) for name in ("clicks", "conversions")}},
         maxima={f"last_{last}": last},
     )
-    columns = [*keys, *_SUMS, *totals.maxima]
-    return merge_into_partitions(
-        warehouse, table, totals.of(facts), label, lambda partial: totals.merge(partial).select(columns)
-    )
 
 
 def applied_increments(warehouse: Warehouse) -> list[str]:
@@ -44,7 +38,13 @@ def merge_increment(warehouse: Warehouse, increment: str, facts: DataFrame) -> b
     """
     applied = applied_increments(warehouse)
     if increment in applied:
+        warehouse.register(CAMPAIGN_RUN_TOTALS)
         return False
-    write = add_facts(warehouse, CAMPAIGN_RUN_TOTALS, facts, CAMPAIGN_RUN, "created_at", by_run())
+    totals = fact_totals(CAMPAIGN_RUN, "created_at")
+
+    def merge(partial_totals: DataFrame) -> DataFrame:
+        return totals.merge(partial_totals).select(*CAMPAIGN_RUN, *FACT_SUMS, *totals.maxima)
+
+    write = merge_into_partitions(warehouse, CAMPAIGN_RUN_TOTALS, totals.of(facts), by_run(), merge)
     warehouse.publish(write, notes={CAMPAIGN_RUN_TOTALS: [*applied, increment]})
     return True

@@ -6,10 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.prepare import require_rows
-from adtally.operators.runs import create_latest_run_view
-from adtally.plans.adsets import audits, incremental, placements, rollups, trends
+from adtally.plans.adsets import attribution, audits, incremental, placements, rollups, trends
 from adtally.session import concurrently
-from adtally.sources.catalog import parquet_relation
 from adtally.sources.exports import export_csv, export_path, read_csv
 from adtally.sources.marts import materialize_marts, read_snapshot, snapshot_tables
 from adtally.sources.schemas import (
@@ -21,9 +19,11 @@ from adtally.sources.schemas import (
     CAMPAIGNS,
     LATEST_RUN_VIEW,
     PRODUCTS,
+    SALES,
 )
 from adtally.sources.scratch import output_folder, pin, short_lived_pins
-from adtally.sources.tables import Source, naming_table, scan_table, table_path
+from adtally.sources.tables import Source, naming_table, scan_table
+from adtally.sources.views import offer_latest_run
 from adtally.sources.warehouse import Warehouse
 
 
@@ -99,13 +99,18 @@ def impute_impressions(spark: SparkSession, source: Source) -> DataFrame:
     return imputed.select(*ADSET_KEYS, "clicks", "simulated_ctr", "impressions_truncated", "impressions_rounded")
 
 
-def adset_latest_run(spark: SparkSession, source: str) -> DataFrame:
-    """Create the view `v_adset_sim_last` over a folder's ad-set facts, and return its rows: the newest run."""
+def adset_latest_run(spark: SparkSession, source: Source) -> DataFrame:
+    """Create the view `v_adset_sim_last` over a source's ad-set facts, and return its rows: the newest run."""
     with naming_table(ADSET_FACTS):
-        create_latest_run_view(spark, LATEST_RUN_VIEW, parquet_relation(table_path(source, ADSET_FACTS.name)))
+        offer_latest_run(spark, source, ADSET_FACTS, LATEST_RUN_VIEW)
     return spark.table(LATEST_RUN_VIEW)
 
 
+def attribute_sales_to_campaigns(spark: SparkSession, source: Source) -> DataFrame:
+    """Credit real sales to the campaigns that were advertising the product, beside the revenue that they claim."""
+    return attribution.attribute_sales(scan_table(spark, source, ADSET_FACTS), scan_table(spark, source, SALES))
+
+
 def campaign_run_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each campaign's spend, use of its planned budget, margin and ROAS from run to run."""
     return trends.campaign_trend(scan_table(spark, source, ADSET_FACTS), scan_table(spark, source, CAMPAIGNS))

@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 from adtally.functions.metrics import ratios_of_totals
 from adtally.functions.numbers import amount_total, as_double, sum_or_zero, truncated, uniform_draw
 from adtally.operators.prepare import coerce_count, coerce_numeric, without_nulls
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.sources.schemas import ADSET_KEYS
 
@@ -47,7 +48,7 @@ def clean_facts(facts: DataFrame) -> DataFrame:
 
 def enrich_adsets(facts: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
     """Every fact with its `campaign_name` and `product_name`, null where the id is unknown."""
-    with_campaign = _with_campaign_name(facts, campaigns, facts)
+    with_campaign = lookup(facts, campaigns.select("campaign_id", "campaign_name"), ["campaign_id"])
     return lookup(with_campaign, products.select("product_id", "product_name"), ["product_id"], keyed_like=facts)
 
 
@@ -60,7 +61,9 @@ def totals_by_id(facts: DataFrame, keys: Sequence[str], **imputation: float) ->
 def totals_by_name(facts: DataFrame, campaigns: DataFrame, keys: Sequence[str], **imputation: float) -> DataFrame:
     """Totals of all runs by `keys` and campaign name. Facts are summed first, and only the sums are named."""
     imputed = with_imputed_impressions(facts, **imputation).withColumnRenamed("impressions_rounded", "impressions")
-    named = _with_campaign_name(_sum_measures(imputed, ["campaign_id", *keys]), campaigns, facts)
+    sums, names = _sum_measures(imputed, ["campaign_id", *keys]), campaigns.select("campaign_id", "campaign_name")
+    # Without further keys a campaign has a single sum, which cannot be hot.
+    named = lookup(pin_if_large(sums), names, ["campaign_id"]) if keys else sums.join(names, "campaign_id")
     return _sum_by(named, [*keys, "campaign_name"], TOTALS)
 
 
@@ -128,10 +131,6 @@ def stack_levels(kpi_adset: DataFrame, kpi_campaign: DataFrame) -> DataFrame:
     return sort_by_margin(adsets.unionByName(campaigns, allowMissingColumns=True))
 
 
-def _with_campaign_name(rows: DataFrame, campaigns: DataFrame, facts: DataFrame) -> DataFrame:
-    return lookup(rows, campaigns.select("campaign_id", "campaign_name"), ["campaign_id"], keyed_like=facts)
-
-
 def _sum_measures(facts: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
     totals = {measure: f"total_{measure}" for measure in measures}
     return _sum_by(facts.withColumnsRenamed(totals), keys, list(totals.values()))

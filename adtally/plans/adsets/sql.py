@@ -95,3 +95,23 @@ SELECT campaign_id, count(listed) AS planned_count, count(*) FILTER (spend IS NU
        count(*) FILTER (listed IS NULL) AS unplanned_count,
        coalesce(sum(spend) FILTER (listed IS NULL), 0) AS unplanned_budget
 FROM planned FULL JOIN ran USING (campaign_id, adset_name, product_id) GROUP BY campaign_id"""
+
+ATTRIBUTED_SALES = """
+WITH paid AS (SELECT *, make_timestamp(epoch_us(created_at))::DATE AS day FROM adset_simulation WHERE budget > 0),
+sold AS (
+    SELECT product_id, make_timestamp(epoch_us(sold_at))::DATE AS day, sum(qty * unit_price) AS revenue
+    FROM product_sales WHERE product_id IS NOT NULL AND sold_at IS NOT NULL GROUP BY ALL
+),
+shares AS (
+    SELECT campaign_id,
+           sold.revenue * coalesce(budget::DOUBLE / sum(budget) OVER (PARTITION BY sold.product_id, sold.day), 1) AS share
+    FROM sold LEFT JOIN paid ON paid.product_id = sold.product_id AND sold.day BETWEEN paid.day AND paid.day + 13
+)
+SELECT *, (SELECT coalesce(fsum(share), 0) FROM shares WHERE shares.campaign_id IS NOT DISTINCT FROM own.campaign_id)
+              AS attributed_revenue,
+       (SELECT coalesce(fsum(share), 0) FROM shares WHERE shares.campaign_id = own.campaign_id) / ad_budget
+              AS attributed_roas
+FROM (
+    SELECT campaign_id, sum(budget) AS ad_budget, sum(revenue) AS claimed_revenue FROM paid GROUP BY campaign_id
+    UNION ALL SELECT NULL, NULL, NULL
+) own"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import INVERSE_CPA, conversions_per_click
+from adtally.functions.metrics import CONSTANT_CVR, INVERSE_CPA, ad_margin, conversions_per_click
 from adtally.functions.numbers import as_double, ratio_if_positive
 from adtally.operators.constraints import enforce, repeated_keys
+from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
 from adtally.plans.ads.kpis import with_kpis, with_revenue
 
@@ -59,3 +60,26 @@ def lookup_ad_rates(budgets: DataFrame, ads: DataFrame, validate: bool = True) -
         ambiguous = repeated_keys(ads, ["ad_id"]).join(budgets.select("ad_id").distinct(), "ad_id", "left_semi")
         enforce(ambiguous, "a budgeted ad is in the run more than once")
     return lookup(budgets, with_kpis(with_revenue(ads)), ["ad_id"])
+
+
+def forecast_proposals(proposals: DataFrame, ads: DataFrame) -> DataFrame:
+    """Forecast each proposed `new_budget` at its ad's rates in one run, or give the `status` that prevents it.
+
+    A proposal is 'invalid' without an ad or a budget of 0 or more, and its ad may be an 'unknown_ad' in the run or an
+    'ambiguous_ad', whose rows there disagree. Every proposal stands alone, also where several name one ad.
+    """
+    measures = ["budget", "cpc", "aov", "clicks", "conversions"]
+    disagree = F.array_contains(F.array(*[F.min(name) < F.max(name) for name in measures]), True)
+    rates = with_revenue(ads.select("ad_id", *measures)).groupBy("ad_id")
+    rates = rates.agg(disagree.alias("is_ambiguous"), *[F.min(name).alias(name) for name in measures])
+    matched = lookup(proposals.select("proposal_id", "ad_id", "new_budget"), pin_if_large(rates), ["ad_id"])
+    status = (
+        F.when(F.isnull("ad_id") | F.isnull("new_budget") | (F.col("new_budget") < 0), "invalid")
+        .when(F.isnull("is_ambiguous"), "unknown_ad")
+        .when(F.col("is_ambiguous"), "ambiguous_ad")
+        .otherwise("forecast")
+    )
+    expected = forecast(with_revenue(matched).withColumns({"margin": ad_margin(), "status": status}), CONSTANT_CVR)
+    results = ("budget", *FORECAST_COLUMNS[:4], "delta_budget", *FORECAST_COLUMNS[4:])
+    shown = [F.when(F.col("status") == "forecast", F.col(name)).alias(name) for name in results]
+    return expected.select("proposal_id", "ad_id", "new_budget", "status", *shown)

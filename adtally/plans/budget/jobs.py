@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import CONSTANT_CVR
 from adtally.operators.prepare import project
 from adtally.operators.runs import filter_run, last_two_run_ids, latest_run_id, require_latest_run
-from adtally.operators.sizing import pin_if_large
 from adtally.plans.ads.jobs import KPI_MART, TOP_MART
 from adtally.plans.ads.kpis import score_ads, top_ads
 from adtally.plans.budget import calibration, plan, scenarios
-from adtally.plans.budget.forecast import FORECAST_COLUMNS
+from adtally.plans.budget.forecast import FORECAST_COLUMNS, forecast_proposals
 from adtally.session import concurrently
 from adtally.sources.exports import export_parquet, export_path, export_report_csv
 from adtally.sources.marts import mart_name, materialize_marts
-from adtally.sources.partitions import by_run
-from adtally.sources.schemas import AD_FACTS, CAMPAIGNS
+from adtally.sources.partitions import by_run, touched_labels
+from adtally.sources.schemas import AD_FACTS, CAMPAIGNS, PROPOSED_BUDGETS
 from adtally.sources.scratch import short_lived_pins
 from adtally.sources.tables import Source, scan_table
 from adtally.sources.warehouse import ReplacePartitions, Warehouse
@@ -32,8 +31,7 @@ def ads_snapshot(spark: SparkSession, source: Source, output: str | None = None)
     """Publish the latest run's ad KPIs, top five and budget plan as marts, Parquet and CSV; return the plan."""
     ads = require_latest_run(scan_table(spark, source, AD_FACTS), AD_FACTS.name)
     warehouse = Warehouse(spark, output)
-    scored = pin_if_large(score_ads(ads))
-    results = {KPI_MART: scored, TOP_MART: top_ads(scored), PLAN_MART: plan.budget_plan(scored).drop("position")}
+    results = {KPI_MART: score_ads(ads), TOP_MART: top_ads(ads), PLAN_MART: plan.budget_plan(ads).drop("position")}
     marts = materialize_marts(warehouse, results)
     exports = [
         partial(export, rows, export_path(warehouse.root, f"{name}.{extension}"))
@@ -68,11 +66,12 @@ def budget_plan_backfill(
     spark: SparkSession, source: Source, output: str | None = None, runs: Sequence[str] | None = None
 ) -> DataFrame:
     """Store the budget plan of every run, or redo only the given `runs`, and return the whole history."""
-    ads = scan_table(spark, source, AD_FACTS)
+    ads, redone = scan_table(spark, source, AD_FACTS), set()
     if runs is not None:
         ads = ads.where(F.col("run_ts").isin(list(runs)))
+        redone = touched_labels(spark.createDataFrame([(run,) for run in runs], "run_ts string"), by_run())
     warehouse = Warehouse(spark, output)
-    warehouse.publish(ReplacePartitions(PLAN_HISTORY, plan.plans_by_run(ads), by_run()))
+    warehouse.publish(ReplacePartitions(PLAN_HISTORY, plan.plans_by_run(ads), by_run(), redone))
     return warehouse.read(PLAN_HISTORY)
 
 
@@ -108,6 +107,12 @@ def reforecast_previous_plan(spark: SparkSession, source: Source) -> DataFrame:
     return calibration.reforecast(filter_run(ads, previous), filter_run(ads, latest))
 
 
+def forecast_proposed_budgets(spark: SparkSession, source: Source) -> DataFrame:
+    """Forecast the budgets that people propose by hand, holding each ad's rates in the latest run constant."""
+    ads = require_latest_run(scan_table(spark, source, AD_FACTS), AD_FACTS.name)
+    return forecast_proposals(scan_table(spark, source, PROPOSED_BUDGETS), ads)
+
+
 def fit_budget_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Learn for each campaign how clicks respond to budget."""
     return calibration.click_elasticities(scan_table(spark, source, AD_FACTS))

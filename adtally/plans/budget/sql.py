@@ -119,3 +119,21 @@ SELECT campaign_id, count(*) AS row_count, regr_slope(ln(clicks), ln(budget)) AS
        CASE WHEN count(DISTINCT clicks) > 1 THEN regr_r2(ln(clicks), ln(budget)) END AS r_squared
 FROM ad_simulation WHERE campaign_id IS NOT NULL AND budget > 0 AND clicks > 0
 GROUP BY campaign_id HAVING count(*) >= 10 AND count(DISTINCT budget) > 1"""
+
+PROPOSAL_FORECASTS = f"""
+WITH {CLEAN_ADS},
+rates AS (SELECT DISTINCT ad_id, budget, cpc, aov, clicks, conversions FROM latest),
+judged AS (
+    SELECT proposal_id, ad_id, new_budget,
+           CASE WHEN ad_id IS NULL OR new_budget IS NULL OR new_budget < 0 THEN 'invalid'
+                WHEN count(budget) = 0 THEN 'unknown_ad' WHEN count(budget) > 1 THEN 'ambiguous_ad'
+                ELSE 'forecast' END AS status
+    FROM proposed_budgets LEFT JOIN rates USING (ad_id) GROUP BY proposal_id, ad_id, new_budget
+)
+SELECT * FROM judged LEFT JOIN (
+    SELECT proposal_id, budget, CASE WHEN cpc > 0 THEN new_budget::DOUBLE / cpc ELSE 0 END AS clicks_new,
+           clicks_new * conversions / nullif(clicks, 0) AS conversions_new, conversions_new * aov AS revenue_new,
+           revenue_new - new_budget AS margin_new, (new_budget - budget)::DOUBLE AS delta_budget,
+           revenue_new - conversions::DOUBLE * aov AS delta_revenue, delta_revenue - delta_budget AS delta_margin
+    FROM judged JOIN rates USING (ad_id) WHERE status = 'forecast'
+) USING (proposal_id)"""

@@ -13,14 +13,18 @@ CORE_TABLES = (CAMPAIGNS, PRODUCTS, ADSET_FACTS)
 
 
 def open_warehouse(spark: SparkSession, source: Source, output: str | None, *specs: TableSpec) -> Warehouse:
-    """Open the warehouse. Any of the tables that it has never written starts as a copy of the source's, or empty."""
+    """Open the warehouse. Any of the tables that it has never written starts as a copy of the source's, or empty.
+
+    The others are registered again, in case a job was stopped between its release and the catalog.
+    """
 
     def start(spec: TableSpec) -> Write:
         if has_table(spark, source, spec):
-            return Replace(spec.name, scan_table(spark, source, spec))
+            return Replace(spec.name, scan_table(spark, source, spec), spec.stored_by_run)
         return Declare(spec.name, empty_table(spark, spec.schema))
 
     warehouse = Warehouse(spark, output)
+    warehouse.register(*[spec.name for spec in specs if warehouse.was_written(spec.name)])
     warehouse.publish(*[start(spec) for spec in specs if not warehouse.was_written(spec.name)])
     return warehouse
 
@@ -30,7 +34,7 @@ def declare_core_tables(warehouse: Warehouse) -> None:
     absent = [spec for spec in CORE_TABLES if not warehouse.has(spec.name)]
     warehouse.publish(*[Declare(spec.name, empty_table(warehouse.spark, spec.schema)) for spec in absent])
     if ADSET_FACTS not in absent:
-        warehouse.register(ADSET_FACTS.name)
+        warehouse.register(*[spec.name for spec in CORE_TABLES])
     view, facts = warehouse.catalog_name(LATEST_RUN_VIEW), warehouse.catalog_name(ADSET_FACTS.name)
     create_latest_run_view(warehouse.spark, view, facts)
 

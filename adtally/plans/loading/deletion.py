@@ -36,12 +36,15 @@ def delete_with_children(
 
 @short_lived_pins()
 def apply_delete_requests(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Delete from the stored campaigns, products and facts in one step. The ids are never issued again."""
+    """Delete from the stored campaigns, products and facts in one step. The ids are never issued again.
+
+    The catalog follows table by table, the facts first, so not even a stop there shows a fact without its parent.
+    """
     specs = ADSET_FACTS.parents
     stored = {spec.id_column: warehouse.read(spec.name) for spec in specs}
     parents, facts = delete_with_children(stored, warehouse.read(ADSET_FACTS.name), requests)
     warehouse.publish(
-        Replace(ADSET_FACTS.name, facts),
+        Replace(ADSET_FACTS.name, facts, by_run=True),
         *[Replace(spec.name, parents[spec.id_column]) for spec in specs],
         notes={highest_id_note(spec.name): highest_issued_id(warehouse, spec.name, spec.id_column) for spec in specs},
     )

@@ -1,7 +1,8 @@
 """Applying upsert batches to the stored campaigns and products.
 
 Applying batches one after another leaves each key with the values of its last line and the creation time of
-its first. That is an aggregation, so any number of batches takes a single pass.
+its first. That is an aggregation, so any number of batches takes a single pass. Each key's last batch is
+remembered, so batches may also be spread over several loads, in any order, and still leave the same values.
 """
 
 from collections.abc import Mapping
@@ -31,12 +32,16 @@ def rejected_lines_name(table: str) -> str:
     return f"{table}_rejected_lines"
 
 
+def last_batches_name(table: str) -> str:
+    return f"{table}_last_batches"
+
+
 @short_lived_pins()
 def apply_batches(warehouse: Warehouse, lines_by_table: Mapping[str, DataFrame]) -> None:
     """Apply each stored table's sound batches in `batch_id` order, log all batches and keep the rejected lines.
 
-    Everything is published in one step. Batches that the log already holds are passed over, so repeating a load
-    changes nothing and an old batch that is sent again cannot undo newer ones.
+    Everything is published in one step. Batches that were applied before are passed over, so repeating a load
+    changes nothing. A rejected batch that is sent again is judged again, and replaces its old log entry and lines.
     """
     loads = [partial(_prepare_load, warehouse, TABLES[table], lines) for table, lines in lines_by_table.items()]
     prepared = concurrently(warehouse.spark, loads)
@@ -48,35 +53,52 @@ def _prepare_load(warehouse: Warehouse, spec: TableSpec, lines: DataFrame) -> tu
     batches, log = BATCHES_OF[spec.name], load_log_name(spec.name)
     lines = conform_table(lines, batches)
     if warehouse.has(log):
-        lines = lookup(lines, warehouse.read(log).select("batch_id"), ["batch_id"], "left_anti")
+        done = warehouse.read(log).where(F.col("status") == APPLIED).select("batch_id")
+        lines = lookup(lines, done, ["batch_id"], "left_anti")
     verdicts = pin(judge_batches(lines, batches))
+    if warehouse.has(log) and verdicts.isEmpty():
+        return [], {}
 
     updatable = [name for name in batches.required if name != spec.natural_key]
-    changes = _net_changes(applied_lines(lines, verdicts), spec.natural_key, updatable)
-    stored = warehouse.read(spec.name).unionByName(changes.limit(0), allowMissingColumns=True)
-    merged = pin(upsert(stored, changes, spec.natural_key, updatable, validate=False))
-    table, notes = issue_ids(warehouse, spec.name, spec.id_column, merged, ["inserted_by"])
-    return [
-        Replace(spec.name, table.select(*spec.columns)),
-        Append(log, _load_log(spec.name, verdicts, merged)),
-        Append(rejected_lines_name(spec.name), rejected_lines(lines, verdicts)),
-    ], notes
-
-
-def _net_changes(lines: DataFrame, key: str, updatable: list[str]) -> DataFrame:
-    """One row per key. `inserted_by` is its first line, which survives the upsert only if the key is new."""
-    place = F.struct("batch_id", "line_no")
-    return lines.groupBy(key).agg(
+    changes = pin(_net_changes(warehouse, spec, applied_lines(lines, verdicts), updatable))
+    records = {log: _load_log(spec.name, verdicts, changes), rejected_lines_name(spec.name): rejected_lines(lines, verdicts)}
+    judged_again = warehouse.has(log) and not warehouse.read(log).join(verdicts, "batch_id", "left_semi").isEmpty()
+    writes = [_superseding(warehouse, *record, verdicts) if judged_again else Append(*record) for record in records.items()]
+    if changes.isEmpty():
+        return writes, {}
+
+    numbered, notes = issue_ids(warehouse, spec.name, spec.id_column, changes, ["inserted_by"])
+    table = upsert(warehouse.read(spec.name), numbered.select(*spec.columns), spec.natural_key, updatable, validate=False)
+    last_batches = Append(last_batches_name(spec.name), changes.select(spec.natural_key, "batch_id"))
+    return [Replace(spec.name, table), last_batches, *writes], notes
+
+
+def _net_changes(warehouse: Warehouse, spec: TableSpec, lines: DataFrame, updatable: list[str]) -> DataFrame:
+    """One row for each key that no later batch has set already. A new key has no id, but the line it is `inserted_by`."""
+    key, history = spec.natural_key, last_batches_name(spec.name)
+    changes = lines.groupBy(key).agg(
         *[F.max_by(name, "batch_id").alias(name) for name in updatable],
         F.min_by("submitted_at", "batch_id").alias("created_at"),
-        F.min(place).alias("inserted_by"),
+        F.min(F.struct("batch_id", "line_no")).alias("inserted_by"),
+        F.max("batch_id").alias("batch_id"),
     )
+    if warehouse.has(history):
+        set_later = F.expr(f"known.{key} = sent.{key} AND known.batch_id > sent.batch_id")
+        changes = changes.alias("sent").join(warehouse.read(history).alias("known"), set_later, "left_anti")
+    matched = changes.join(warehouse.read(spec.name).select(key, spec.id_column), key, "left")
+    return matched.withColumn("inserted_by", F.when(F.isnull(spec.id_column), F.col("inserted_by")))
 
 
-def _load_log(table: str, verdicts: DataFrame, merged: DataFrame) -> DataFrame:
-    inserts = merged.groupBy(F.col("inserted_by.batch_id")).agg(F.count("inserted_by").alias("inserted"))
+def _load_log(table: str, verdicts: DataFrame, changes: DataFrame) -> DataFrame:
+    inserts = changes.groupBy(F.col("inserted_by.batch_id")).agg(F.count("inserted_by").alias("inserted"))
     inserted = F.coalesce("inserted", F.lit(0))
     updated = F.when(F.col("status") == APPLIED, F.col("line_count") - inserted).otherwise(0)
     return verdicts.join(inserts, "batch_id", "left").select(
         F.lit(table).alias("table_name"), *verdicts.columns, inserted.alias("inserted"), updated.alias("updated")
     )
+
+
+def _superseding(warehouse: Warehouse, table: str, rows: DataFrame, verdicts: DataFrame) -> Replace:
+    """The write that puts `rows` in place of all that the table holds about the judged batches."""
+    others = lookup(warehouse.read(table), verdicts.select("batch_id"), ["batch_id"], "left_anti")
+    return Replace(table, others.unionByName(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import AMOUNT
-from adtally.functions.parsing import is_json_number, json_fields, json_number, parse_amount
+from adtally.functions.parsing import decimal_number, json_fields, json_number, parse_amount
 from adtally.operators.constraints import any_null, conform_table
 from adtally.operators.skew import lookup
 from adtally.plans.adsets.rollups import clean_facts
@@ -21,7 +21,7 @@ LOADED = "loaded"
 def lenient_measures(records: DataFrame) -> DataFrame:
     """The five measures that the rollups use, with 0 for whatever is missing or no number."""
     names = ["budget", "revenue", "margin", "clicks", "conversions"]
-    texts = [json_number(_field(name)).alias(name) for name in names]
+    texts = [decimal_number(_field(name)).alias(name) for name in names]
     return clean_facts(_with_fields(records, names).select("record_id", *texts))
 
 
@@ -33,7 +33,7 @@ def judge_records(records: DataFrame, campaigns: DataFrame, products: DataFrame)
 
     def measure(name: str) -> Column:
         text = _field(name)
-        return F.when(text.isNull(), F.lit(0).cast(AMOUNT)).when(is_json_number(text), parse_amount(text))
+        return F.when(text.isNull(), F.lit(0).cast(AMOUNT)).when(json_number(text).isNotNull(), parse_amount(text))
 
     checked = records
     for parent, key in ((campaigns, "campaign_id"), (products, "product_id")):

@@ -10,6 +10,8 @@ from adtally.operators.prepare import union_all
 from adtally.sources.schemas import AD_FACTS, TABLES, TableSpec
 
 _LINE = ["batch_id", "line_no"]
+# Control and format characters, and variation selectors.
+_INVISIBLE = r"[\p{Cc}\p{Cf}\uFE00-\uFE0F]"
 
 
 def null_values(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -51,14 +53,17 @@ def sku_near_misses(tables: Mapping[str, DataFrame], products: DataFrame) -> Dat
     Such an ad gets no cost of goods, and such a batch line creates a second product. Where several products
     fit, `candidate_count` says so and the one with the smallest id is suggested.
     """
-    loose = F.collate(F.regexp_replace("sku", r"(?U)\A\s+|\s+\z", ""), "UNICODE_CI").alias("loose")
-    candidates = products.groupBy(loose).agg(
+    # The collation equates Unicode forms. It would also pass over invisible characters, so those are compared apart.
+    lowered = F.lower(F.regexp_replace("sku", r"(?U)\A\s+|\s+\z", ""))
+    visible = F.collate(F.regexp_replace(lowered, _INVISIBLE, "?"), "UNICODE").alias("visible")
+    invisible = F.array_join(F.regexp_extract_all(lowered, F.lit(rf"{_INVISIBLE}|\?"), 0), "").alias("invisible")
+    candidates = products.groupBy(visible, invisible).agg(
         F.min("product_id").alias("product_id"),
         F.min_by("sku", "product_id").alias("catalogue_sku"),
         F.count("*").alias("candidate_count"),
     )
     unknown = union_all(
-        missing_keys(rows, products, "sku").select(F.lit(name).alias("table_name"), "sku", "row_count", loose)
+        missing_keys(rows, products, "sku").select(F.lit(name).alias("table_name"), "*", visible, invisible)
         for name, rows in tables.items()
     )
-    return unknown.join(candidates, "loose").drop("loose")
+    return unknown.join(candidates, ["visible", "invisible"]).drop("visible", "invisible")

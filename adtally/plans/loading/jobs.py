@@ -1,15 +1,17 @@
 """Entry points for loads, deletions and data checks. Loads change the warehouse and never the source."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators.constraints import check_foreign_key, check_unique
+from adtally.operators.constraints import check_foreign_key, check_unique, enforce, repeated_keys
 from adtally.operators.prepare import union_all
-from adtally.plans.loading import feed, findings
+from adtally.plans.loading import feed, findings, initial
 from adtally.plans.loading.core import CORE_TABLES, declare_core_tables, open_warehouse
 from adtally.plans.loading.deletion import apply_delete_requests, deletion_impact
 from adtally.plans.loading.dimensions import BATCHES_OF, apply_batches, load_log_name
+from adtally.session import concurrently
 from adtally.sources.schemas import (
     AD_FACTS,
     ADSET_FACTS,
@@ -30,9 +32,18 @@ log = logging.getLogger(__name__)
 FOREIGN_KEYS = ((ADSET_FACTS, CAMPAIGNS), (ADSET_FACTS, PRODUCTS), (AD_FACTS, CAMPAIGNS), (SALES, PRODUCTS))
 
 
+def initial_warehouse_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Bring campaigns, products and facts into a new warehouse, set violations aside, and sum up what was stored."""
+    tables = {spec.name: scan_table(spark, source, spec) for spec in CORE_TABLES}
+    warehouse = Warehouse(spark, output)
+    initial.load_core_tables(warehouse, tables)
+    declare_core_tables(warehouse)
+    return initial.load_summary(warehouse)
+
+
 def load_dimensions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Create the core tables, apply the campaign and product batches, and return the load log."""
-    warehouse = open_warehouse(spark, source, output, CAMPAIGNS, PRODUCTS)
+    warehouse = _open_for_upserts(spark, source, output, CAMPAIGNS, PRODUCTS)
     declare_core_tables(warehouse)
     apply_batches(warehouse, {table: _batch_lines(spark, source, spec) for table, spec in BATCHES_OF.items()})
     return union_all(warehouse.read(load_log_name(table)) for table in BATCHES_OF)
@@ -116,11 +127,25 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
 
 def _upserted(spark: SparkSession, source: Source, output: str | None, spec: TableSpec) -> DataFrame:
     lines = scan_as_stored(spark, source, BATCHES_OF[spec.name])
-    warehouse = open_warehouse(spark, source, output, spec)
+    warehouse = _open_for_upserts(spark, source, output, spec)
     apply_batches(warehouse, {spec.name: lines})
     return warehouse.read(spec.name)
 
 
+def _open_for_upserts(spark: SparkSession, source: Source, output: str | None, *specs: TableSpec) -> Warehouse:
+    """Refuse, before anything is written, a starting table in which a key repeats. Upserts then keep it unique."""
+    warehouse = Warehouse(spark, output)
+
+    def check(spec: TableSpec) -> None:
+        origin = warehouse.root if warehouse.was_written(spec.name) else source
+        if not warehouse.has(load_log_name(spec.name)) and has_table(spark, origin, spec):
+            repeats = repeated_keys(scan_table(spark, origin, spec), [spec.natural_key])
+            enforce(repeats, f"{spec.name} holds a {spec.natural_key} more than once")
+
+    concurrently(spark, [partial(check, spec) for spec in specs])
+    return open_warehouse(spark, source, warehouse.root, *specs)
+
+
 def _batch_lines(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     if has_table(spark, source, spec):
         return scan_as_stored(spark, source, spec)

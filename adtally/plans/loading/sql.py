@@ -81,9 +81,11 @@ feed AS (
 _NUMBER = r"""
 nullif(regexp_extract(object ->> '{0}', '^ *(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?) *$', 1), '')"""
 _AMOUNT = f"TRY_CAST({_NUMBER} AS DECIMAL(18, 4))"
-_LENIENT_AMOUNT = f"coalesce({_AMOUNT}, 0) AS {{0}}"
+_ANY_NUMBER = r"""nullif(regexp_extract(object ->> '{0}', '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1), '')"""
+_LENIENT_AMOUNT = f"coalesce(TRY_CAST({_ANY_NUMBER} AS DECIMAL(18, 4)), 0) AS {{0}}"
 _LENIENT_COUNT = f"""
-CASE WHEN {_AMOUNT} IS NULL THEN 0 ELSE trunc(TRY_CAST({_NUMBER} AS DECIMAL(38, 20)))::BIGINT END AS {{0}}"""
+CASE WHEN TRY_CAST({_ANY_NUMBER} AS DECIMAL(18, 4)) IS NULL THEN 0
+     ELSE trunc(TRY_CAST({_ANY_NUMBER} AS DECIMAL(38, 20)))::BIGINT END AS {{0}}"""
 _STRICT_AMOUNT = f"CASE WHEN json_exists(object, '{{0}}') THEN {_AMOUNT} ELSE 0 END AS {{0}}"
 
 LENIENT_MEASURES = f"""
@@ -179,3 +181,33 @@ SELECT '{0}_id' AS column_name, {0}_id AS deleted_id, coalesce(sum(facts.budget)
 FROM {0}s SEMI JOIN delete_requests USING ({0}_id) LEFT JOIN adset_simulation facts USING ({0}_id) GROUP BY {0}_id"""
 
 DELETION_IMPACT = f"{_IMPACT.format('campaign')} UNION ALL {_IMPACT.format('product')}"
+
+INITIAL_LOAD_SUMMARY = """
+WITH judged_campaigns AS (
+    SELECT *, CASE WHEN campaign_id > min(campaign_id) OVER (PARTITION BY campaign_name) THEN 'repeated_key'
+                   ELSE 'loaded' END AS status
+    FROM campaigns
+),
+judged_products AS (
+    SELECT *, least(sale_price, unit_cost) < 0 AS is_negative,
+           CASE WHEN is_negative THEN 'negative_price'
+                WHEN product_id > min(product_id) OVER (PARTITION BY sku, is_negative) THEN 'repeated_key'
+                ELSE 'loaded' END AS status
+    FROM products
+),
+facts AS (
+    SELECT *, CASE WHEN campaign_id NOT IN (SELECT campaign_id FROM judged_campaigns WHERE status = 'loaded')
+                   THEN 'unknown_campaign'
+                   WHEN product_id NOT IN (SELECT product_id FROM judged_products WHERE status = 'loaded')
+                   THEN 'unknown_product' ELSE 'loaded' END AS status
+    FROM adset_simulation
+)
+SELECT table_name, run_ts, status, count(*) AS row_count, sum(budget) AS control_total
+FROM (
+    SELECT 'campaigns' AS table_name, NULL::VARCHAR AS run_ts, status, budget FROM judged_campaigns
+    UNION ALL SELECT 'products', NULL, status, sale_price FROM judged_products
+    UNION ALL SELECT 'adset_simulation', run_ts, status, budget FROM facts
+    UNION ALL SELECT 'v_adset_sim_last', run_ts, status, budget FROM facts
+              WHERE status = 'loaded' QUALIFY run_ts = max(run_ts) OVER ()
+)
+GROUP BY ALL"""

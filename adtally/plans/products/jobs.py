@@ -6,7 +6,7 @@ import pkgutil
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.prepare import require_rows
-from adtally.plans.products import assistant, clusters, demand, prices, report, segments
+from adtally.plans.products import assistant, clusters, demand, prices, report, segments, stock
 from adtally.sources.marts import materialize_mart, materialize_marts
 from adtally.sources.schemas import ADSET_FACTS, PRODUCT_BATCHES, PRODUCTS, SALES
 from adtally.sources.scratch import short_lived_pins
@@ -99,6 +99,11 @@ def upcoming_product_demand(spark: SparkSession, source: Source) -> DataFrame:
     return demand.forecast_demand(scan_table(spark, source, SALES)).drop("actual_qty")
 
 
+def product_reorder_points(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the stock of each product that covers a 14-day wait for delivery 95% of the time."""
+    return stock.reorder_points(scan_table(spark, source, SALES), scan_table(spark, source, PRODUCTS))
+
+
 def _sales_totals(spark: SparkSession, source: Source) -> DataFrame:
     return report.product_sales(scan_table(spark, source, SALES))
 

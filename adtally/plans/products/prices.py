@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import sale_revenue
-from adtally.functions.numbers import ratio_or_zero
-from adtally.operators.ordered import following, last_known, ordered_window, previous, row_number
+from adtally.functions.numbers import amount_total, ratio_or_zero
+from adtally.operators.ordered import following, last_known, nulls_last, ordered_window, previous, row_number
 from adtally.operators.prepare import without_nulls
 from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
@@ -13,7 +13,8 @@ from adtally.operators.totals import Totals
 from adtally.plans.loading.batches import applied_lines, judge_batches
 from adtally.sources.schemas import PRODUCT_BATCHES
 
-_STATE = ("product_name", "sale_price", "unit_cost")
+_TERMS = ("sale_price", "unit_cost")
+_STATE = ("product_name", *_TERMS)
 
 
 def price_versions(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def price_versions(products: DataFrame, lines: DataFrame) -> DataFrame:
     initial = products.select("sku", *_STATE, F.col("created_at").alias("valid_from"))
     later = _applied(lines).select("sku", *_STATE, F.col("submitted_at").alias("valid_from"), "batch_id")
     states = initial.unionByName(later, allowMissingColumns=True)
-    order, state = [F.asc_nulls_first("batch_id")], F.struct(*_STATE)
+    order, state = ["batch_id"], F.struct(*_STATE)
 
     compared = ordered_window(states, ["sku"], order, before=previous(state))
     changes = pin_if_large(compared.where(~state.eqNullSafe(F.col("before"))).drop("before"))
@@ -30,22 +31,22 @@ def price_versions(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def realised_margins(sales: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each known product's revenue, cost and discount at the list price and cost in force when it was sold."""
-    totals = Totals(
-        ("product_id",),
-        amounts={
-            "total_revenue": sale_revenue(),
-            "changed_unit_cost": F.col("qty") * F.col("terms.unit_cost"),
-            "changed_sale_price": F.col("qty") * F.col("terms.sale_price"),
-        },
-        counts={"line_count": F.lit(1), "units_before_changes": F.when(F.isnull("terms"), F.col("qty"))},
-    ).of(_sales_with_terms(sales, products, lines))
+    """Each known product's revenue, cost and discount at the list price and cost in force when it was sold.
+
+    All sales are first summed as if the catalogue's terms had always held. Only those that follow a change of their
+    product are shuffled, to work out how much that is off.
+    """
+    sold = without_nulls(sales, "product_id", "qty", "unit_price", "sold_at")
+    totals = Totals(("product_id",), {"total_revenue": sale_revenue()}, {"line_count": F.lit(1), "units": "qty"})
+    repriced = _sales_after_changes(sold, products, lines).groupBy("product_id")
+    at_new_terms = [amount_total(F.col("qty") * F.col(f"terms.{price}")).alias(f"changed_{price}") for price in _TERMS]
+    repriced = repriced.agg(F.sum("qty").alias("changed_units"), *at_new_terms)
 
     def valued_at(price: str) -> Column:
-        return F.col(f"changed_{price}") + F.col("units_before_changes") * F.col(price)
+        return F.col(f"changed_{price}") + (F.col("units") - F.col("changed_units")) * F.col(price)
 
     revenue, cost = F.col("total_revenue"), valued_at("unit_cost")
-    return totals.join(products, "product_id").select(
+    return totals.of(sold).join(repriced, "product_id", "left").fillna(0).join(products, "product_id").select(
         *("product_id", "line_count", "total_revenue"),
         cost.alias("total_cost"),
         (valued_at("sale_price") - revenue).alias("total_discount"),
@@ -53,18 +54,19 @@ def realised_margins(sales: DataFrame, products: DataFrame, lines: DataFrame) ->
     )
 
 
-def _sales_with_terms(sales: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """An as-of join: each complete sale line with the `terms` of its product's last change, if there was one.
+def _sales_after_changes(sold: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """An as-of join: the `qty` of each sale line that follows a change of its product, with the last one's `terms`.
 
     Sales and changes are put on one timeline and the terms carried forward, so they are never paired up.
     """
-    changes = lookup(_applied(lines), products.select("sku", "product_id"), ["sku"], "inner").select(
-        "product_id", F.col("submitted_at").alias("at"), "batch_id", F.struct("sale_price", "unit_cost").alias("change")
-    )
-    sold = without_nulls(sales, "product_id", "qty", "unit_price", "sold_at")
-    sold = sold.select("product_id", F.col("sold_at").alias("at"), "qty", "unit_price")
-    timeline = sold.unionByName(changes, allowMissingColumns=True)
-    order = ["at", F.asc_nulls_last("batch_id")]
+    changes = lookup(_applied(lines), products.select("sku", "product_id"), ["sku"], "inner")
+    changes = changes.select("product_id", F.col("submitted_at").alias("at"), "batch_id", F.struct(*_TERMS).alias("change"))
+    changes = pin_if_large(changes)
+    first_changes = pin_if_large(changes.groupBy("product_id").agg(F.min("at").alias("first_change")))
+    later = lookup(sold, first_changes, ["product_id"], "inner").where("sold_at >= first_change")
+    later = later.select("product_id", F.col("sold_at").alias("at"), "qty")
+    timeline = pin_if_large(later.unionByName(changes, allowMissingColumns=True))
+    order = ["at", nulls_last("batch_id")]
     return ordered_window(timeline, ["product_id"], order, terms=last_known("change")).where(F.isnull("batch_id"))
 
 

@@ -98,3 +98,27 @@ SELECT product_id, count(*) AS line_count, sum(qty * unit_price) AS total_revenu
        coalesce((total_revenue - total_cost)::DOUBLE / nullif(total_revenue, 0), 0) * 100 AS realised_margin_pct
 FROM sold ASOF LEFT JOIN terms ON sold.sku = terms.sku AND sold.sold_at >= terms.submitted_at
 GROUP BY product_id"""
+
+REORDER_POINTS = """
+WITH daily AS (
+    SELECT product_id, make_timestamp(epoch_us(sold_at))::DATE - DATE '1970-01-01' AS day, sum(qty) AS qty
+    FROM product_sales WHERE product_id IS NOT NULL AND sold_at IS NOT NULL AND qty > 0 GROUP BY ALL
+),
+waits AS (
+    SELECT product_id, unnest((SELECT generate_series(min(day), greatest(min(day), max(day) - 13)) FROM daily)) AS start
+    FROM daily GROUP BY product_id
+),
+demands AS (
+    SELECT waits.product_id, coalesce(sum(qty), 0)::BIGINT AS demand
+    FROM waits LEFT JOIN daily ON daily.product_id = waits.product_id AND day BETWEEN start AND start + 13
+    GROUP BY waits.product_id, start
+),
+levels AS (
+    SELECT product_id, list(demand ORDER BY demand)[(count(*) * 95 + 99) // 100] AS reorder_point
+    FROM demands GROUP BY product_id
+)
+SELECT product_id, avg(demand) AS mean_demand, max(demand) AS peak_demand, reorder_point,
+       count(*) FILTER (demand > reorder_point) AS short_windows,
+       (reorder_point * unit_cost)::DECIMAL(38, 4) AS stock_cost
+FROM demands JOIN levels USING (product_id) LEFT JOIN products USING (product_id)
+GROUP BY product_id, reorder_point, unit_cost"""

@@ -1,10 +1,18 @@
-"""Making stored results available to SQL users under a catalog name."""
+"""Making stored results available to SQL users under a catalog name. Entries that others made are never replaced."""
 
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from adtally.errors import UnsafeOverwrite
+from adtally.sources.run_folders import select_from_run_folders
+
+# Ends the name of a stored folder that is divided into run folders.
+BY_RUN_SUFFIX = ".by-run"
+
+_OWN_MARK = "Published by adtally"
+
 
 def parquet_relation(path: str) -> str:
     """SQL that reads a Parquet path directly. Its files are listed anew by every query."""
@@ -20,30 +28,44 @@ def create_schemas(spark: SparkSession, names: Iterable[str]) -> None:
 def point_catalog_at(spark: SparkSession, name: str, schema: StructType, home: str, folders: Collection[str]) -> None:
     """Create or replace the named table over folders below `home`.
 
-    One folder becomes an external table, so that dropping it removes no data. Any other number becomes a view.
+    One plain folder becomes an external table, so that dropping it removes no data. Anything else becomes a view.
     """
-    existing = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
-    if len(folders) == 1:
-        _replace_table(spark, name, existing, schema, f"{home}/{next(iter(folders))}")
+    plain = [folder for folder in folders if not folder.endswith(BY_RUN_SUFFIX)]
+    if len(folders) == len(plain) == 1:
+        _replace_table(spark, name, schema, f"{home}/{plain[0]}")
         return
-    if existing not in (None, "VIEW"):
+    by_run = [parquet_relation(f"{home}/{folder}") for folder in folders if folder not in plain]
+    parts = [select_from_run_folders(relation, schema.names) for relation in by_run]
+    if plain:
+        parts.append(f"SELECT * FROM {parquet_relation(home + '/{' + ','.join(plain) + '}')}")
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    replace_view(spark, name, " UNION ALL ".join(parts) or f"SELECT {nulls} LIMIT 0")
+
+
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create the view, in place of any view or table of that name that this library made."""
+    if _own_kind(spark, name) not in (None, "VIEW"):
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_all(schema, home, folders)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWN_MARK}' AS {query}")
 
 
-def _replace_table(spark: SparkSession, name: str, existing: str | None, schema: StructType, path: str) -> None:
+def _replace_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """A table that keeps its columns is only repointed, so that its readers never find it missing."""
+    existing = _own_kind(spark, name)
     if existing == "EXTERNAL" and spark.table(name).schema.simpleString() == schema.simpleString():
         literal = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{literal}'")
         return
     if existing:
         spark.sql(f"DROP {'VIEW' if existing == 'VIEW' else 'TABLE'} {name}")
-    spark.catalog.createTable(name, path, "parquet", schema)
+    spark.catalog.createTable(name, path, "parquet", schema, _OWN_MARK)
 
 
-def _select_all(schema: StructType, home: str, folders: Collection[str]) -> str:
-    if folders:
-        return f"SELECT * FROM {parquet_relation(home + '/{' + ','.join(folders) + '}')}"
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return f"SELECT {nulls} LIMIT 0"
+def _own_kind(spark: SparkSession, name: str) -> str | None:
+    """Whether the name is a `VIEW`, an `EXTERNAL` table or free. Anyone else's entry stops the job."""
+    if not spark.catalog.tableExists(name):
+        return None
+    existing = spark.catalog.getTable(name)
+    if existing.description != _OWN_MARK or existing.tableType == "MANAGED":
+        raise UnsafeOverwrite(f"the catalog's {name} was made by someone else; rename it and run again")
+    return existing.tableType

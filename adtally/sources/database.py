@@ -1,5 +1,6 @@
-"""Reading the declared tables from a relational database over JDBC."""
+"""Reading tables from a relational database over JDBC."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,7 +15,8 @@ class Database:
     """A database that quotes identifiers the standard way, such as PostgreSQL.
 
     `options` are Spark's JDBC options, for example `user` and `password`. Spark sends column selections and
-    filters on to the database, so a job fetches only what it uses.
+    filters on to the database, so a job fetches only what it uses. A `numPartitions` among them wins over
+    `connections`.
     """
 
     url: str = field(repr=False)
@@ -24,25 +26,35 @@ class Database:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The whole table, fetched in parallel ranges of its split column. The outer ranges are open."""
-        reader = self._reader(spark).option("dbtable", spec.name)
+        reader = self._reader(spark).option("dbtable", _table(spec))
         if spec.split_column is None:
             return reader.load()
         column = f'"{spec.split_column}"'
-        bounds = self._query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {spec.name}")
+        bounds = self._query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {_table(spec)}")
         low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         if low is None:
             return reader.load()
-        return reader.options(
-            partitionColumn=spec.split_column, lowerBound=low, upperBound=high, numPartitions=self.connections
-        ).load()
+        return reader.options(partitionColumn=spec.split_column, lowerBound=low, upperBound=high).load()
+
+    def preview(self, spark: SparkSession, spec: TableSpec, limit: int, run_ts: str | None = None) -> DataFrame:
+        """At most `limit` rows of the table or of one run. The database applies the limit, which Spark would not send."""
+        condition = "" if run_ts is None else """WHERE "run_ts" = '{}' """.format(run_ts.replace("'", "''"))
+        return self._query(spark, f"SELECT * FROM {_table(spec)} {condition}FETCH FIRST {limit:d} ROWS ONLY")
 
     def runs(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The table's distinct runs. Spark orders them, as the database's collation may not go by code point."""
-        return self._query(spark, f'SELECT DISTINCT "run_ts" FROM {spec.name}')
+        return self._query(spark, f'SELECT DISTINCT "run_ts" FROM {_table(spec)}')
 
     def _query(self, spark: SparkSession, query: str) -> DataFrame:
         return self._reader(spark).option("query", query).load()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"url": self.url, "fetchsize": self.fetch_size, **self.options}
+        options = {"url": self.url, "fetchsize": self.fetch_size, "numPartitions": self.connections, **self.options}
         return spark.read.format("jdbc").options(**options)
+
+
+def _table(spec: TableSpec) -> str:
+    """The name goes into SQL as it is, so it may be no more than a name."""
+    if not re.fullmatch(r'((\w+|"[^"]+")\.)*(\w+|"[^"]+")', spec.name):
+        raise ValueError(f"{spec.name!r} is no table name")
+    return spec.name

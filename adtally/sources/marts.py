@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from adtally.session import concurrently
-from adtally.sources.schemas import TableSpec
+from adtally.sources.schemas import TABLES, TableSpec
 from adtally.sources.warehouse import Replace, Warehouse, empty_table
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,8 @@ def snapshot_tables(
     written = [name for name, is_empty in zip(tables, empty) if not is_empty]
     for name in sorted(tables.keys() - written):
         log.warning("%s has no rows; its snapshot is left as it was", name)
-    writes = [Replace(snapshot_name(name), tables[name]) for name in written]
+    by_run = {name for name, spec in TABLES.items() if spec.stored_by_run}
+    writes = [Replace(snapshot_name(name), tables[name], name in by_run) for name in written]
     warehouse.publish(*writes, notes={**(notes or {}), SNAPSHOTS_WRITTEN: written})
     return written
 

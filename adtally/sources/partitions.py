@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import week_start
 from adtally.sources.warehouse import ReplacePartitions, Warehouse
 
-_IDS_PER_BLOCK_BITS = 16
-_ID_PARTITIONS = 256
-
 
 def by_run() -> Column:
     """One partition per run. `run_ts` is free text, so the label is its hash, after its date if it has one."""
@@ -22,11 +19,6 @@ def by_week(date_column: str) -> Column:
     return week_start(date_column).cast("string")
 
 
-def by_id_block(id_column: str) -> Column:
-    """A bounded number of partitions in which ids that were issued together stay together."""
-    return F.pmod(F.shiftright(id_column, _IDS_PER_BLOCK_BITS), F.lit(_ID_PARTITIONS)).cast("string")
-
-
 def touched_labels(rows: DataFrame, label: Column) -> set[str]:
     """The partitions in which the rows fall."""
     return {row[0] for row in rows.select(label).distinct().collect()}

@@ -25,6 +25,8 @@ class TableSpec:
     parents: tuple["TableSpec", ...] = field(default=(), repr=False)
     # An evenly spread number or time by which a database read is divided among connections.
     split_column: str | None = None
+    # Whether copies are kept in one folder per run.
+    stored_by_run: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -70,6 +72,7 @@ ADSET_FACTS = TableSpec(
     default_now=("created_at",),
     parents=(CAMPAIGNS, PRODUCTS),
     split_column="created_at",
+    stored_by_run=True,
 )
 
 LATEST_RUN_VIEW = "v_adset_sim_last"
@@ -92,6 +95,7 @@ AD_FACTS = TableSpec(
         "impresions": AMOUNT,
     },
     split_column="ad_id",
+    stored_by_run=True,
 )
 
 SALES = TableSpec(
@@ -159,6 +163,12 @@ DELETE_REQUESTS = TableSpec(
     split_column="request_id",
 )
 
+PROPOSED_BUDGETS = TableSpec(
+    "proposed_budgets",
+    {"proposal_id": BIGINT, "ad_id": BIGINT, "new_budget": AMOUNT, "proposed_at": INSTANT},
+    split_column="proposal_id",
+)
+
 TABLES = {
     spec.name: spec
     for spec in (
@@ -174,5 +184,6 @@ TABLES = {
         PRODUCT_BATCHES,
         ADSET_FEED,
         DELETE_REQUESTS,
+        PROPOSED_BUDGETS,
     )
 }

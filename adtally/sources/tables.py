@@ -1,7 +1,8 @@
 """Reading a declared table from wherever it is kept."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,11 +13,28 @@ from adtally.errors import MissingInput
 from adtally.sources.database import Database
 from adtally.sources.files import Location
 from adtally.sources.marts import snapshot_name
+from adtally.sources.run_folders import from_run_folders
 from adtally.sources.schemas import TableSpec
 from adtally.sources.warehouse import Warehouse, is_warehouse
 
+
+@dataclass(frozen=True)
+class Renamed:
+    """A source that has names of its own for some tables, such as `{"product_sales": "sales"}`."""
+
+    source: "Source"
+    own_names: Mapping[str, str]
+
+
 # A folder that holds `<table>.parquet` for each table, a warehouse's folder, or a database.
-Source = str | Database
+Source = str | Database | Renamed
+
+
+def resolve(source: Source, spec: TableSpec) -> tuple[str | Database, TableSpec]:
+    """Where the table is, and its declaration under the name that it has there."""
+    if not isinstance(source, Renamed):
+        return source, spec
+    return resolve(source.source, replace(spec, name=source.own_names.get(spec.name, spec.name)))
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,39 +53,41 @@ def naming_table(spec: TableSpec, action: str = "read") -> Iterator[None]:
 
 def scan_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """The whole table, with its declared columns and types."""
+    source, spec = resolve(source, spec)
     with naming_table(spec):
         if isinstance(source, Database) or is_warehouse(spark, source):
             return _with_declared_types(scan_as_stored(spark, source, spec).select(*spec.columns), spec)
-        return spark.read.schema(spec.schema).parquet(table_path(source, spec.name)).select(*spec.columns)
+        stored = spark.read.schema(spec.schema).parquet(table_path(source, spec.name))
+        return from_run_folders(stored).select(*spec.columns)
 
 
 def scan_as_stored(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """The table with the columns it really has, for callers that must tell an omitted column from nulls."""
+    source, spec = resolve(source, spec)
     with naming_table(spec):
         if isinstance(source, Database):
             return source.read(spark, spec)
         if is_warehouse(spark, source):
             warehouse = Warehouse(spark, source)
-            return warehouse.read(_name_in(warehouse, spec))
-        return spark.read.parquet(table_path(source, spec.name))
+            return warehouse.read(name_in_warehouse(warehouse, spec))
+        return from_run_folders(spark.read.parquet(table_path(source, spec.name)))
 
 
-def require_columns(spark: SparkSession, source: Source, spec: TableSpec) -> None:
-    """Stop if the table lacks a declared column. Parquet would read one as nulls; a database fails by itself."""
-    if isinstance(source, Database):
-        return
-    missing = sorted(spec.columns.keys() - scan_as_stored(spark, source, spec).columns)
+def require_columns(stored: DataFrame, table: str, declared: Iterable[str]) -> None:
+    """Stop if the table as stored lacks a declared column. Parquet would read one as nulls."""
+    missing = sorted(set(declared) - set(stored.columns))
     if missing:
-        raise MissingInput(f"table {spec.name} lacks the columns {', '.join(missing)}")
+        raise MissingInput(f"table {table} lacks the columns {', '.join(missing)}")
 
 
 def has_table(spark: SparkSession, source: Source, spec: TableSpec) -> bool:
     """Whether a folder holds the table. A database is expected to, and fails on reading if it does not."""
+    source, spec = resolve(source, spec)
     if isinstance(source, Database):
         return True
     if is_warehouse(spark, source):
         warehouse = Warehouse(spark, source)
-        return warehouse.has(_name_in(warehouse, spec))
+        return warehouse.has(name_in_warehouse(warehouse, spec))
     return Location(spark, table_path(source, spec.name)).exists()
 
 
@@ -82,7 +102,7 @@ def stream_table(spark: SparkSession, inbox: str, spec: TableSpec, bytes_per_del
         return spark.readStream.options(**options).schema(spec.schema).parquet(inbox)
 
 
-def _name_in(warehouse: Warehouse, spec: TableSpec) -> str:
+def name_in_warehouse(warehouse: Warehouse, spec: TableSpec) -> str:
     """A warehouse offers the table that its loads maintain, or else the table's snapshot."""
     is_stored = warehouse.was_written(spec.name) or not warehouse.has(snapshot_name(spec.name))
     return spec.name if is_stored else snapshot_name(spec.name)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.errors import ConcurrentChange, MissingInput
+from adtally.operators.prepare import union_all
 from adtally.session import concurrently
-from adtally.sources.catalog import create_schemas, point_catalog_at
+from adtally.sources.catalog import BY_RUN_SUFFIX, create_schemas, point_catalog_at
 from adtally.sources.files import Location
+from adtally.sources.run_folders import RUN_FOLDER, from_run_folders, with_run_folder
 from adtally.sources.scratch import output_folder
 
 _RELEASES = "_releases"
@@ -39,10 +42,11 @@ class Declare:
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole table."""
+    """Make `rows` the whole table, if asked in one folder per run."""
 
     table: str
     rows: DataFrame
+    by_run: bool = False
 
 
 @dataclass(frozen=True)
@@ -110,7 +114,9 @@ class Warehouse:
         folders = [f for label, f in entry["folders"].items() if labels is None or label in labels]
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self._home(table)}/{f}" for f in folders])
+        paths = [f"{self._home(table)}/{folder}" for folder in folders]
+        layouts = groupby(paths, lambda path: path.endswith(BY_RUN_SUFFIX))
+        return union_all(from_run_folders(self.spark.read.schema(schema).parquet(*alike)) for _, alike in layouts)
 
     def note(self, key: str, default: Any = None) -> Any:
         """A value that was published along with some tables."""
@@ -134,15 +140,12 @@ class Warehouse:
         return table if "." in table else f"{self.database}.{table}"
 
     def register(self, *tables: str) -> None:
-        """Point the catalog at the published state of the tables."""
-        published = self._current()["tables"]
-
-        def point_at(table: str) -> None:
-            schema, folders = StructType.fromJson(published[table]["schema"]), published[table]["folders"]
-            point_catalog_at(self.spark, self.catalog_name(table), schema, self._home(table), folders.values())
-
+        """Point the catalog at the published state of the tables, one by one in the order they were written in."""
         create_schemas(self.spark, map(self.catalog_name, tables))
-        concurrently(self.spark, [partial(point_at, table) for table in tables])
+        for table, entry in self._current()["tables"].items():
+            if table in tables:
+                schema, folders = StructType.fromJson(entry["schema"]), entry["folders"].values()
+                point_catalog_at(self.spark, self.catalog_name(table), schema, self._home(table), folders)
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
@@ -166,6 +169,11 @@ class Warehouse:
             return {}
         version = uuid.uuid4().hex
         path = f"{self._home(write.table)}/{version}"
+        if isinstance(write, Replace) and write.by_run:
+            with_run_folder(write.rows).write.partitionBy(RUN_FOLDER).parquet(path + BY_RUN_SUFFIX)
+            # Without rows this leaves no file at all, and a plain folder has to keep the columns.
+            if Location(self.spark, path + BY_RUN_SUFFIX).count(f"{RUN_FOLDER}=*"):
+                return {version: version + BY_RUN_SUFFIX}
         if not isinstance(write, ReplacePartitions):
             write.rows.write.parquet(path)
             return {version: version}
@@ -207,7 +215,7 @@ def _successor(
 ) -> dict[str, Any]:
     tables = dict(release["tables"])
     for write, folders in written:
-        entry = tables.get(write.table, {"folders": {}})
+        entry = tables.pop(write.table, {"folders": {}})
         if as_read[write.table] not in (None, entry):
             raise ConcurrentChange(f"another job changed {write.table} after this one had read it")
         kept = _kept_folders(write, entry["folders"])

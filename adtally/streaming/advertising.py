@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.operators.prepare import project
-from adtally.operators.runs import filter_run, latest_run_id, run_ids
+from adtally.operators.runs import filter_run, latest_run_id
 from adtally.operators.sizing import pin_if_large
 from adtally.operators.skew import lookup
-from adtally.plans.adsets.incremental import add_facts
+from adtally.plans.adsets.incremental import FACT_SUMS, fact_totals
 from adtally.plans.adsets.trends import CAMPAIGN_RUN, budget_alerts, spend_by_instant
 from adtally.plans.budget.plan import BRIEF_COLUMNS, RUN_PLAN_COLUMNS, reallocate_budget, revenue_cut
+from adtally.sources.ledger import ADDED, GREATEST, Ledger
 from adtally.sources.marts import mart_name
-from adtally.sources.partitions import by_id_block, by_run, touched_labels
+from adtally.sources.partitions import by_run, touched_labels
 from adtally.sources.warehouse import Append, Replace, ReplacePartitions, Warehouse
-from adtally.streaming.sink import Update, warehouse_sink
+from adtally.streaming.sink import Update, ledger_sink, warehouse_sink
 
-ADSET_TOTALS = mart_name("live_adset_totals")
+_ADSET = ("campaign_id", "adset_name")
+ADSET_TOTALS = Ledger(
+    mart_name("live_adset_totals"), {**dict.fromkeys(_ADSET), **dict.fromkeys(FACT_SUMS, ADDED), "last_run_ts": GREATEST}
+)
 BUDGET_ALERTS = mart_name("budget_alerts")
 LIVE_PLAN = mart_name("live_budget_plan")
 
@@ -25,33 +29,32 @@ _SPEND, _RUN_ADS = "campaign_spend", "latest_run_ads"
 
 def maintain_adset_totals(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add arriving facts to the totals of their ad sets."""
-    keys = ["campaign_id", "adset_name"]
-
-    def update_for(delivery: DataFrame) -> Update:
-        return Update([add_facts(warehouse, ADSET_TOTALS, delivery, keys, "run_ts", by_id_block("campaign_id"))])
-
-    used = facts.select(*keys, "run_ts", "budget", "clicks", "conversions", "revenue", "margin")
-    return warehouse_sink(used, warehouse, "adset_totals", update_for)
+    used = facts.select(*_ADSET, "run_ts", "budget", "clicks", "conversions", "revenue", "margin")
+    return ledger_sink(used, warehouse, "adset_totals", ADSET_TOTALS, fact_totals(_ADSET, "run_ts").of)
 
 
 def maintain_budget_alerts(facts: DataFrame, warehouse: Warehouse, campaigns: DataFrame) -> DataStreamWriter:
     """Keep one alert for each run in which a campaign has spent more than it planned.
 
     A late fact can move an alert or withdraw it. So the spend at each instant is stored, and from it the alert of
-    each campaign and run that a delivery touches is worked out again.
+    each campaign and run that a delivery touches is worked out again. Each delivery's spend goes into a folder of
+    its own for each run, so nothing is rewritten and no other run's folder is opened.
     """
 
     def update_for(delivery: DataFrame) -> Update:
-        store_spend = Append(_SPEND, spend_by_instant(delivery))
+        number = warehouse.note(_SPEND, 0)
+        store_spend = ReplacePartitions(_SPEND, spend_by_instant(delivery), F.concat(by_run(), F.lit(f"_{number}")))
         if not warehouse.has(_SPEND):
-            return Update([store_spend, ReplacePartitions(BUDGET_ALERTS, budget_alerts(delivery, campaigns), by_run())])
+            alerts = ReplacePartitions(BUDGET_ALERTS, budget_alerts(delivery, campaigns), by_run())
+            return Update([store_spend, alerts], {_SPEND: 1})
 
         touched = pin_if_large(delivery.select(*CAMPAIGN_RUN).distinct())
         labels = touched_labels(touched, by_run())
-        earlier = warehouse.read(_SPEND).where(F.col("run_ts").isin(run_ids(touched)))
+        earlier = warehouse.read(_SPEND, {f"{label}_{before}" for label in labels for before in range(number)})
         revised = budget_alerts(lookup(earlier, touched, CAMPAIGN_RUN, "left_semi").unionByName(delivery), campaigns)
         standing = warehouse.read(BUDGET_ALERTS, labels).join(touched, list(CAMPAIGN_RUN), "left_anti")
-        return Update([store_spend, ReplacePartitions(BUDGET_ALERTS, revised.unionByName(standing), by_run(), labels)])
+        alerts = ReplacePartitions(BUDGET_ALERTS, revised.unionByName(standing), by_run(), labels)
+        return Update([store_spend, alerts], {_SPEND: number + 1})
 
     return warehouse_sink(facts.select(*CAMPAIGN_RUN, "created_at", "budget"), warehouse, "budget_alerts", update_for)
 

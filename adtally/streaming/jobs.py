@@ -1,12 +1,13 @@
 """Entry points for the streams. Each watches `inbox` for Parquet files and returns a writer, ready to start.
 
-`source` holds the campaigns and products, which are read as they stand when the stream starts.
+`source` holds the campaigns and products, which are read as they stand when the stream starts, and the
+facts that a new warehouse begins with.
 """
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from adtally.plans.loading.core import open_warehouse
+from adtally.plans.loading.core import CORE_TABLES, open_warehouse
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, ADSET_FEED, CAMPAIGNS, PRODUCT_BATCHES, PRODUCTS, SALES
 from adtally.sources.tables import Source, scan_table, stream_table
 from adtally.sources.warehouse import Warehouse
@@ -43,7 +44,7 @@ def stream_daily_sales(spark: SparkSession, inbox: str, output: str) -> DataStre
 def stream_feed_load(spark: SparkSession, inbox: str, output: str, source: Source) -> DataStreamWriter:
     """Load arriving feed records into the stored facts, each exactly once, and quarantine the bad ones."""
     records = stream_table(spark, inbox, ADSET_FEED)
-    return loads.load_feed(records, open_warehouse(spark, source, output, CAMPAIGNS, PRODUCTS))
+    return loads.load_feed(records, open_warehouse(spark, source, output, *CORE_TABLES))
 
 
 def stream_product_upserts(spark: SparkSession, inbox: str, output: str, source: Source) -> DataStreamWriter:

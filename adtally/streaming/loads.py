@@ -7,17 +7,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from adtally.plans.loading.batches import line_fault
 from adtally.plans.loading.core import issue_ids
 from adtally.plans.loading.feed import feed_appends
-from adtally.sources.partitions import by_id_block, touched_labels
+from adtally.sources.ledger import NEWEST, Ledger
 from adtally.sources.schemas import PRODUCT_BATCHES
 from adtally.sources.scratch import pin
-from adtally.sources.warehouse import Append, ReplacePartitions, Warehouse
+from adtally.sources.warehouse import Append, Warehouse
 from adtally.streaming.sink import Update, warehouse_sink
 
-LIVE_PRODUCTS, PRODUCT_QUARANTINE = "live_products", "live_products_quarantine"
-
 _VALUES = ("product_name", "sale_price", "unit_cost")
 _LAST_LINE = ("last_batch_id", "last_line_no")
 
+LIVE_PRODUCTS = Ledger(
+    "live_products", {"product_id": None, "sku": None, **dict.fromkeys((*_VALUES, "created_at", *_LAST_LINE), NEWEST)}
+)
+PRODUCT_QUARANTINE = "live_products_quarantine"
+
 
 def load_feed(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each sound feed record to the stored facts once, and quarantine the others.
@@ -32,20 +35,21 @@ def maintain_catalogue(lines: DataFrame, warehouse: Warehouse, products: DataFra
 
     Each product remembers the last line applied to it, so a line that arrives out of order changes nothing.
     """
-    blocks = by_id_block("product_id")
-    if not warehouse.has(LIVE_PRODUCTS):
+    if not warehouse.has(LIVE_PRODUCTS.entries):
         untouched = products.withColumns(dict.fromkeys(_LAST_LINE, F.lit(None).cast("long")))
-        warehouse.publish(ReplacePartitions(LIVE_PRODUCTS, untouched, blocks))
+        first_entries, first_notes = LIVE_PRODUCTS.add(warehouse, untouched)
+        warehouse.publish(first_entries, notes=first_notes)
 
     def update_for(delivery: DataFrame) -> Update:
-        changed = pin(_changed_products(warehouse.read(LIVE_PRODUCTS), delivery.where(F.isnull("reason"))))
-        numbered, notes = issue_ids(warehouse, LIVE_PRODUCTS, "product_id", changed, list(_LAST_LINE))
-        neighbours = warehouse.read(LIVE_PRODUCTS, touched_labels(numbered, blocks))
-        rewritten = numbered.unionByName(neighbours.join(changed, "product_id", "left_anti"))
-        faulty = delivery.where(F.isnotnull("reason"))
-        return Update([ReplacePartitions(LIVE_PRODUCTS, rewritten, blocks), Append(PRODUCT_QUARANTINE, faulty)], notes)
+        sound = delivery.where(F.isnull("reason"))
+        named = warehouse.read(LIVE_PRODUCTS.entries).join(sound.select("sku").distinct(), "sku", "left_semi")
+        changed = pin(_changed_products(LIVE_PRODUCTS.combine(named), sound))
+        numbered, id_notes = issue_ids(warehouse, LIVE_PRODUCTS.entries, "product_id", changed, list(_LAST_LINE))
+        entries, notes = LIVE_PRODUCTS.add(warehouse, numbered)
+        return Update([entries, Append(PRODUCT_QUARANTINE, delivery.where(F.isnotnull("reason")))], notes | id_notes)
 
-    return warehouse_sink(lines.withColumn("reason", line_fault(PRODUCT_BATCHES)), warehouse, "catalogue", update_for)
+    judged = lines.withColumn("reason", line_fault(PRODUCT_BATCHES))
+    return warehouse_sink(judged, warehouse, "catalogue", update_for, LIVE_PRODUCTS)
 
 
 def _changed_products(catalogue: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,30 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions.dates import utc_date
-from adtally.plans.products.report import report_from_totals, sales_totals
+from adtally.plans.products.report import product_sales, report_from_totals, sales_totals
+from adtally.sources.ledger import ADDED, NEWEST, Ledger
 from adtally.sources.marts import mart_name
-from adtally.sources.partitions import by_id_block, by_week, merge_into_partitions
+from adtally.sources.partitions import by_week, merge_into_partitions
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.sink import Update, warehouse_sink
-
-LIVE_PRODUCT_REPORT = mart_name("live_product_report")
+from adtally.streaming.sink import Update, ledger_sink, warehouse_sink
+
+LIVE_PRODUCT_REPORT = Ledger(
+    mart_name("live_product_report"),
+    {
+        "product_id": None,
+        "product_name": NEWEST,
+        **dict.fromkeys(("total_revenue", "sales_frequency", "sales_volume"), ADDED),
+        "profit_margin_pct": NEWEST,
+    },
+)
 DAILY_SALES = mart_name("daily_sales")
 
 _LINE_COLUMNS = ("product_id", "sale_id", "qty", "unit_price")
 
 
 def maintain_product_report(sales: DataFrame, warehouse: Warehouse, products: DataFrame) -> DataStreamWriter:
-    """Add arriving lines to the stored product report."""
-    totals = sales_totals("product_id")
-
-    def merge(partial_totals: DataFrame) -> DataFrame:
-        return report_from_totals(totals.merge(partial_totals), products)
+    """Add arriving lines to the stored product report. Only the products that they name are looked up and written."""
 
-    def update_for(delivery: DataFrame) -> Update:
-        label = by_id_block("product_id")
-        return Update([merge_into_partitions(warehouse, LIVE_PRODUCT_REPORT, totals.of(delivery), label, merge)])
+    def report_of(delivery: DataFrame) -> DataFrame:
+        return report_from_totals(product_sales(delivery), products)
 
-    return warehouse_sink(sales.select(*_LINE_COLUMNS), warehouse, "product_report", update_for)
+    return ledger_sink(sales.select(*_LINE_COLUMNS), warehouse, "product_report", LIVE_PRODUCT_REPORT, report_of)
 
 
 def maintain_daily_sales(sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from adtally.sources.ledger import Ledger
 from adtally.sources.scratch import short_lived_pins
 from adtally.sources.warehouse import Warehouse, Write
 
@@ -20,21 +21,52 @@ class Update:
 
 
 def warehouse_sink(
-    stream: DataFrame, warehouse: Warehouse, name: str, update_for: Callable[[DataFrame], Update]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    update_for: Callable[[DataFrame], Update],
+    ledger: Ledger | None = None,
 ) -> DataStreamWriter:
     """A writer, ready for a trigger and `start`, that publishes `update_for` of each delivery.
 
     After a stop, Spark repeats the last delivery under its old number. That number is published along with the
-    update, so a delivery that did get through is recognised and passed over.
+    update, so a delivery that did get through is recognised and passed over. The catalog may not have learned of
+    it, so the stream's tables, and the view of its `ledger` if it keeps one, are registered again.
     """
-    last_delivery = f"last_delivery:{name}"
+    last_delivery, own_tables = f"last_delivery:{name}", f"tables_of:{name}"
+
+    def register_view() -> None:
+        if ledger is not None and warehouse.has(ledger.entries):
+            ledger.register(warehouse)
+
+    def catch_up_catalog() -> None:
+        tables = {*warehouse.note(own_tables, []), *([ledger.entries] if ledger else [])}
+        warehouse.register(*filter(warehouse.has, tables))
+        register_view()
 
     def apply_once(delivery: DataFrame, number: int) -> None:
         if number <= warehouse.note(last_delivery, -1):
+            catch_up_catalog()
             return
         with short_lived_pins():
             update = update_for(delivery)
-            warehouse.publish(*update.writes, notes={**update.notes, last_delivery: number})
+            tables = sorted({*warehouse.note(own_tables, []), *(write.table for write in update.writes)})
+            warehouse.publish(*update.writes, notes={**update.notes, last_delivery: number, own_tables: tables})
+        if number == 0:
+            register_view()
 
+    catch_up_catalog()
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply_once)
+
+
+def ledger_sink(
+    stream: DataFrame, warehouse: Warehouse, name: str, ledger: Ledger, entries_for: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """A `warehouse_sink` that only adds `entries_for` of each delivery to a ledger."""
+
+    def update_for(delivery: DataFrame) -> Update:
+        write, notes = ledger.add(warehouse, entries_for(delivery))
+        return Update([write], notes)
+
+    return warehouse_sink(stream, warehouse, name, update_for, ledger)

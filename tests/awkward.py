@@ -72,4 +72,6 @@ def write_awkward_shop(folder, seed):
     write(schemas.ADSET_FEED, [[n, *holes(labels(), 0.02), measures(), moment()] for n in range(200)])
     requests = [[n, *holes([rng.randint(6, 10), rng.randint(17, 24)], 0.4), moment()] for n in range(8)]
     write(schemas.DELETE_REQUESTS, requests, repeats=False)
+    proposals = [[n, *holes([key(70), pick(AMOUNTS)]), moment()] for n in range(150)]
+    write(schemas.PROPOSED_BUDGETS, proposals, repeats=False)
     return str(folder)

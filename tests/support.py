@@ -11,13 +11,14 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adtally.functions.numbers import AMOUNT
 from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES
+from adtally.sources import warehouse as warehouse_module
 from adtally.sources.files import Location
-from adtally.sources.schemas import BIGINT, INSTANT, TABLES, TEXT
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.schemas import BIGINT, INSTANT, TEXT
 
 # Makes small tables take the paths of huge ones: nothing is broadcast, keys are hot, slices are many.
 AS_IF_HUGE = {
@@ -63,11 +64,9 @@ def write_table(folder, spec, columns, *rows):
 def run_sql(folder, statement):
     """Run DuckDB over a source folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -126,9 +125,37 @@ def stopped_before_release():
     return mock.patch.object(Location, "create_text", side_effect=InterruptedError)
 
 
-def stopped_after_release():
-    """Stop a job just after it has published, before anything else learns of that."""
-    return mock.patch.object(Warehouse, "register", side_effect=InterruptedError)
+@contextmanager
+def stopped_after_release(repoints=0):
+    """Stop a job once it has published and the catalog has learned of only so many of its tables."""
+    publish, repoint, left = Location.create_text, warehouse_module.point_catalog_at, [math.inf]
+
+    def release(location, text):
+        left[0] = repoints
+        return publish(location, text)
+
+    def point_at(*arguments):
+        if not left[0]:
+            raise InterruptedError
+        left[0] -= 1
+        repoint(*arguments)
+
+    with mock.patch.object(Location, "create_text", release):
+        with mock.patch.object(warehouse_module, "point_catalog_at", point_at):
+            yield
+
+
+@contextmanager
+def parquet_writes():
+    """Collects the path and the rows of every Parquet table that is written, pins included."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def record(writer, path):
+        seen.append((path, writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield seen
 
 
 def physical_plan(result):

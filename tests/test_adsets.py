@@ -10,7 +10,7 @@ from adtally.plans.adsets import incremental, jobs, rollups
 from adtally.sources.schemas import ADSET_FACTS, ADSET_PRODUCTS, CAMPAIGNS, PRODUCTS
 from adtally.sources.tables import scan_table
 from adtally.sources.warehouse import Warehouse
-from tests.support import assert_rows, assert_same, rows_of, table, write_table
+from tests.support import assert_rows, assert_same, rows_of, stopped_after_release, table, write_table
 
 COLUMNS = "run_ts campaign_id adset_name product_id budget clicks conversions revenue margin"
 FACTS = [
@@ -115,6 +115,13 @@ class TestIncrements:
         rebuilt = jobs.merge_kpi_increment(spark, awkward, str(tmp_path / "rebuilt"), "all")
         assert_same(warehouse.read(incremental.CAMPAIGN_RUN_TOTALS), rebuilt)
 
+    def test_a_repeat_after_a_stop_brings_the_catalog_up_to_date(self, spark, facts, warehouse):
+        incremental.merge_increment(warehouse, "first", facts)
+        with stopped_after_release(), pytest.raises(InterruptedError):
+            incremental.merge_increment(warehouse, "second", facts)
+        assert not incremental.merge_increment(warehouse, "second", facts)
+        assert_rows(spark.table(incremental.CAMPAIGN_RUN_TOTALS), "fact_count", [(2,)] * 4)
+
     def test_a_late_fact_rewrites_only_its_run(self, facts, warehouse):
         incremental.merge_increment(warehouse, "first", facts)
         before = set(warehouse.read(incremental.CAMPAIGN_RUN_TOTALS).inputFiles())

@@ -105,6 +105,8 @@ class TestPublishing:
         jobs.budget_plan_backfill(spark, first, output)
         history = jobs.budget_plan_backfill(spark, second, output, runs=["1/3/25"])
         assert_rows(history, "run_ts new_budget", [("2025-01-06", 10), ("1/3/25", 21)])
+        emptied = jobs.budget_plan_backfill(spark, write_table(tmp_path / "third", AD_FACTS, ""), output, ["1/3/25"])
+        assert_rows(emptied, "run_ts new_budget", [("2025-01-06", 10)])
 
 
 def solve(spend_at, pot):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import month_start, utc_date, week_start
 from adtally.functions.metrics import classify_profit, comparable_product_margin, conversions_per_click
 from adtally.functions.numbers import round_scaled, share_excess
-from adtally.functions.parsing import json_fields, json_number, parse_amount, parse_count
+from adtally.functions.parsing import decimal_number, json_fields, json_number, parse_amount, parse_count
 from adtally.operators.prepare import coerce_count, coerce_numeric
 from adtally.sources.schemas import PRODUCTS, SALES
 from tests.support import rows_of, table
@@ -88,6 +88,9 @@ def test_text_is_coerced_to_amounts_and_counts(spark):
         "-3.7": ("-3.7", -3),
         "2.99999": ("3", 2),
         "6." + "9" * 60: ("7", 6),
+        "699999999999999999999999999999e-29": ("7", 6),
+        "-0.00999999e2": ("-1", 0),
+        "99999": ("99999", 99999),
         " 1e3 ": ("1000", 1000),
         "-0.00005": ("-0.0001", 0),
         "99999999999999.99994": ("99999999999999.9999", 99999999999999),
@@ -111,6 +114,11 @@ def test_only_json_spellings_are_json_numbers(spark):
     assert [text for (text,) in kept] == numbers + [None] * len(others)
 
 
+def test_people_spell_numbers_more_freely(spark):
+    cases = {"+5": 5, ".5": Decimal("0.5"), "5.": 5, " 007 ": 7, "-5.e1": -50, **dict.fromkeys([".", "+", "1d", "\t1", "١"])}
+    assert evaluate(spark, cases, parse_amount(decimal_number(F.col("text")))) == [(value,) for value in cases.values()]
+
+
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.from_regex(r"-?(0|[1-9][0-9]{0,15})(\.[0459]{1,30})?(e-?[0-9])?", fullmatch=True), min_size=20))
 def test_numbers_in_json_are_read_exactly(spark, numbers):

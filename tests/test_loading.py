@@ -1,5 +1,6 @@
 import pytest
 
+from adtally.errors import ConstraintViolation, UnsafeOverwrite
 from adtally.plans.loading import jobs, sql
 from adtally.plans.loading.core import CORE_TABLES, open_warehouse
 from adtally.plans.loading.deletion import apply_delete_requests
@@ -25,6 +26,7 @@ from tests.support import (
     contents,
     instant,
     rows_of,
+    stopped_after_release,
     stopped_before_release,
     table,
     write_table,
@@ -75,6 +77,29 @@ class TestDimensions:
             load_products(shop, line)
         assert_rows(shop.read("products"), "product_name", [("second",), ("x",)])
 
+    @pytest.mark.parametrize("loads", [[[2], [1, 2], [3]], [[3], [1], [2]]], ids=str)
+    def test_any_split_over_loads_leaves_the_values_of_a_single_load(self, shop, loads):
+        skus = {1: ["A-10", "A-13", "new"], 2: ["A-10", "new"], 3: ["new"]}
+        for batches in loads:
+            load_products(shop, *[(b, n, sku, "x", b, "2025-02-01") for b in batches for n, sku in enumerate(skus[b])])
+        assert_rows(shop.read("products"), "sku sale_price", [("A-10", 2), ("A-13", 1), ("new", 3)])
+
+    def test_a_corrected_batch_is_applied_and_a_repeat_writes_nothing(self, shop):
+        corrected = (1, 1, "A-10", "x", 5, "2025-02-01")
+        load_products(shop, (1, 1, "A-10", "x", -5, "2025-02-01"), (2, 1, None, "x", 1, "2025-02-01"))
+        load_products(shop, corrected)
+        assert_rows(shop.read("products"), "sku sale_price", [("A-10", 5), ("A-13", 0)])
+        assert_rows(shop.read("products_load_log"), "batch_id status", [(1, "applied"), (2, "null_value")])
+        assert_rows(shop.read("products_rejected_lines"), "batch_id", [(2,)])
+        with stopped_before_release():
+            load_products(shop, corrected)
+
+    def test_a_starting_table_with_a_repeated_key_is_refused(self, spark, tmp_path, warehouse):
+        write_table(tmp_path, CAMPAIGNS, "campaign_id campaign_name", (1, "Search"), (2, "Search"))
+        with pytest.raises(ConstraintViolation, match="Search"):
+            jobs.upsert_campaigns(spark, write_table(tmp_path, CAMPAIGN_BATCHES, ""), warehouse.root)
+        assert warehouse.tables() == []
+
     def test_the_id_of_a_deleted_product_is_never_issued_again(self, spark, shop):
         apply_delete_requests(shop, table(spark, DELETE_REQUESTS, "campaign_id product_id", (None, 13)))
         load_products(shop, (1, 1, "A-13", "back again", 1, "2025-02-01"))
@@ -107,6 +132,51 @@ def test_deleting_takes_the_facts_along_but_leaves_earlier_orphans(spark, shop):
     assert_rows(shop.read("adset_simulation"), "campaign_id product_id", [(2, 10), (9, 10)])
 
 
+@pytest.mark.parametrize("repoints", [1, 2])
+def test_a_stop_between_repoints_shows_no_fact_of_a_deleted_parent(spark, tmp_path, shop, repoints):
+    source = write_table(tmp_path, DELETE_REQUESTS, "campaign_id product_id", (1, 13))
+    with stopped_after_release(repoints), pytest.raises(InterruptedError):
+        jobs.cascade_delete(spark, source, shop.root)
+    assert_rows(spark.table("warehouse.adset_simulation"), "campaign_id product_id", [(2, 10), (9, 10)])
+    open_warehouse(spark, source, shop.root, *CORE_TABLES)
+    assert [spark.table(f"warehouse.{name}").count() for name in ("campaigns", "products")] == [1, 1]
+
+
+class TestInitialLoad:
+    @pytest.fixture
+    def source(self, tmp_path):
+        write_table(tmp_path, CAMPAIGNS, "campaign_id campaign_name budget", (1, "a", -1), (2, "A", 2), (7, "a", 4))
+        write_table(tmp_path, PRODUCTS, "product_id sku sale_price", (1, "s", -1), (2, "s", 2), (3, "s", 4))
+        facts = [("r1", 1, 2, 1), ("r2", 2, 2, 2), ("r2", 2, 2, 2), ("r3", 7, 1, 8), ("r3", 1, 3, 16)]
+        return write_table(tmp_path, ADSET_FACTS, "run_ts campaign_id product_id budget", *facts)
+
+    def test_every_row_is_loaded_or_set_aside_even_after_a_stop(self, spark, source, warehouse):
+        with stopped_after_release(1), pytest.raises(InterruptedError):
+            jobs.initial_warehouse_load(spark, source, warehouse.root)
+        expected = [
+            ("campaigns", None, "loaded", 2, 1),
+            ("campaigns", None, "repeated_key", 1, 4),
+            ("products", None, "negative_price", 1, -1),
+            ("products", None, "loaded", 1, 2),
+            ("products", None, "repeated_key", 1, 4),
+            ("adset_simulation", "r1", "loaded", 1, 1),
+            ("adset_simulation", "r2", "loaded", 2, 4),
+            ("adset_simulation", "r3", "unknown_campaign", 1, 8),
+            ("adset_simulation", "r3", "unknown_product", 1, 16),
+            ("v_adset_sim_last", "r2", "loaded", 2, 4),
+        ]
+        assert_rows(jobs.initial_warehouse_load(spark, source, warehouse.root), None, expected)
+
+        jobs.load_adset_runs(spark, write_table(source, ADSET_FEED, "product_id measures", (2, "{}")), warehouse.root)
+        assert rows_of(spark.table("warehouse.v_adset_sim_last"), "run_ts") == [("x",)]
+        upserted = jobs.upsert_campaigns(spark, write_table(source, CAMPAIGN_BATCHES, "budget", (1,)), warehouse.root)
+        assert_rows(upserted, "campaign_id", [(1,), (2,), (8,)])
+
+    def test_a_warehouse_in_use_is_refused(self, spark, source, shop):
+        with pytest.raises(UnsafeOverwrite):
+            jobs.initial_warehouse_load(spark, source, shop.root)
+
+
 @pytest.mark.parametrize("job", [jobs.load_dimensions, jobs.load_adset_runs, jobs.cascade_delete])
 def test_a_stop_changes_nothing_and_neither_does_a_repeat(spark, awkward, warehouse, job):
     open_warehouse(spark, awkward, warehouse.root, *CORE_TABLES)
@@ -144,7 +214,8 @@ def test_orphaned_rows_are_stored_whole(spark, awkward, warehouse):
 
 
 def test_skus_match_loosely_on_case_spaces_and_unicode_form_only(spark, at_any_size):
-    products = table(spark, PRODUCTS, "product_id sku", (1, "CAF\u00c9"), (2, "AB"), (3, "ab"))
-    lines = table(spark, PRODUCT_BATCHES, "sku", (" cafe\u0301\t",), ("CAFE",), ("Ab",), ("Ab",), ("ab",), ("A B",))
+    products = table(spark, PRODUCTS, "product_id sku", (1, "CAF\u00c9"), (2, "AB"), (3, "ab"), (4, "カ1"))
+    skus = [" cafe\u0301\t", "CAFE", "Ab", "Ab", "ab", "A B", "か1", "ｶ1", "ａｂ", "A\x01B", "A\u200bB"]
+    lines = table(spark, PRODUCT_BATCHES, "sku", *[(sku,) for sku in skus])
     expected = [(" cafe\u0301\t", 1, 1, 1), ("Ab", 2, 2, 2)]
     assert_rows(sku_near_misses({"lines": lines}, products), "sku row_count product_id candidate_count", expected)

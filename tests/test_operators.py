@@ -44,7 +44,7 @@ class TestOrderedWindow:
         scanned = ordered.ordered_window(
             rows,
             groups,
-            [F.desc("step")],
+            [ordered.descending("step")],
             number=ordered.row_number(),
             running=ordered.running_sum("value"),
             running_rare=ordered.running_sum("rare"),
@@ -62,6 +62,19 @@ class TestOrderedWindow:
         )
         assert_same(scanned, expected)
 
+    def test_slices_follow_every_kind_of_key(self, spark, as_if_huge):
+        rows = spark.range(400).selectExpr(
+            "id",
+            "nullif(id % 3, 0) AS a",
+            "elt(int(id % 4) + 1, NULL, '', '😀', '～') AS b",
+            "elt(int(id % 5) + 1, NULL, 'NaN', '-0.0', '0.0', '-inf')::DOUBLE AS c",
+            "timestamp_micros(id * 7 % 11) AS d",
+        )
+        keys = ["a", ordered.descending("b"), ordered.nulls_last("c"), "d", "id"]
+        window = Window.orderBy("a", F.desc("b"), F.asc_nulls_last("c"), "d", "id")
+        numbered = ordered.ordered_window(rows, [], keys, number=ordered.row_number())
+        assert_same(numbered.select("id", "number"), rows.select("id", F.row_number().over(window)))
+
     def test_a_mass_of_identical_rows_is_split_however_well_it_compresses(self, spark):
         copies = spark.range(8000, numPartitions=16).select(F.lit(1).alias("group"), F.lit(5).alias("value"))
         with session_settings(spark, {LARGE_INPUT_BYTES: "0", HOT_KEY_ROWS: "100"}):
@@ -223,3 +236,9 @@ class TestUpsert:
     def test_ids_follow_the_highest_without_gaps(self, spark, at_any_size):
         rows = spark.range(200).select(F.col("id").alias("line"))
         assert_rows(assign_ids(rows, "id", 13, ["line"]), "line id", [(n, n + 14) for n in range(200)])
+
+
+def test_sums_of_a_shrunk_mean_may_pass_64_bits(spark):
+    history = spark.range(20).selectExpr("1 AS key", "1e12 AS target")
+    predicted = predict_shrunk_mean(history, history.limit(1), F.col("target"), [Level(("key",), 1)], 0.0)
+    assert_rows(predicted, "prediction", [(1e12,)])

@@ -2,14 +2,16 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.errors import MissingInput, UnsafeOverwrite
+from adtally.plans.adsets.jobs import adset_latest_run
+from adtally.plans.products.jobs import product_report
 from adtally.plans.refresh import jobs, sql, stages
-from adtally.plans.refresh.staging import Extract, extract_tables, read_staged
+from adtally.plans.refresh.staging import Extract, TableCopy, extract_tables, read_staged
 from adtally.sources.database import Database
-from adtally.sources.partitions import by_id_block
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, ADSETS, PRODUCTS, SALES, SUPPLIERS, TABLES
-from adtally.sources.tables import scan_table
+from adtally.sources.tables import Renamed, scan_table
 from adtally.sources.warehouse import Append, ReplacePartitions
 from tests.support import (
     assert_matches_sql,
@@ -47,6 +49,29 @@ class TestStaging:
         with pytest.raises(MissingInput, match="products lacks the columns unit_cost"):
             jobs.extract_to_staging(spark, str(tmp_path), output, ["products"])
 
+    def test_previews_are_measured_on_rows_that_were_really_fetched(self, spark, awkward, output):
+        assert_rows(jobs.extract_with_limit(spark, awkward, limits=[0, 7], output=output), "row_count", [(340,), (7,)])
+        whole, capped = (read_staged(spark, f"{output}/limit-{limit}", ADSET_FACTS) for limit in (0, 7))
+        assert_matches_sql(whole, awkward, "SELECT * FROM adset_simulation")
+        assert capped.exceptAll(whole).isEmpty()
+
+    def test_any_table_is_copied_with_all_its_columns(self, spark, tmp_path, output, caplog):
+        sales = table(spark, SALES, "qty unit_price", (2, 5), (None, 1)).selectExpr("'né' AS `till.name`", "*", "1D AS w")
+        sales.write.parquet(str(tmp_path / "sales.parquet"))
+        source = write_table(tmp_path, PRODUCTS, "sku", ("A",))
+        copies = list(map(TableCopy.parse, ["sales=product_sales:qty", "products"]))
+        figures = jobs.extract_any_table(spark, source, copies, output).where("column_name IN ('till.name', 'qty', 'w')")
+        expected = [("till.name", 1, False, 2, 0, 4), ("qty", 4, True, 2, 1, 2), ("w", 8, False, 2, 0, None)]
+        assert_rows(figures, None, [("sales", "product_sales", *row) for row in expected])
+        assert_rows(product_report(spark, output), "total_revenue", [(10,)])
+        assert_same(jobs.preview_table(spark, source, "sales", 0), sales)
+        for faulty, named in (("sales:qty,price", "sales lacks the columns price"), ("returns", "table returns")):
+            with pytest.raises(MissingInput, match=named):
+                jobs.extract_any_table(spark, source, [TableCopy.parse(faulty)], output)
+
+        jobs.extract_to_staging(spark, Renamed(source, {SALES.name: "sales"}), output, [SALES.name])
+        assert "undeclared columns till.name, w of product_sales" in caplog.text
+
     def test_staging_onto_the_source_is_refused(self, spark, tiny, output):
         jobs.extract_to_staging(spark, tiny, output, ["products"])
         with pytest.raises(UnsafeOverwrite):
@@ -86,6 +111,19 @@ class TestDatabase:
         assert "ReadSchema: struct<ad_id:bigint>" in physical_plan(fetched)
         assert_rows(jobs.extract_from_database(spark, database, tables=[]), "row_count", [(2,)] * 12)
 
+    def test_limits_names_and_connections_are_the_users(self, spark, database):
+        facts = table(spark, ADSET_FACTS, "campaign_id run_ts", *[(n, "it's new" if n > 5 else "a") for n in range(9)])
+        facts.write.option("createTableColumnTypes", "run_ts VARCHAR(99)").jdbc(database.url, "results")
+        source = Renamed(Database(database.url, {"numPartitions": "2"}), {ADSET_FACTS.name: "results"})
+        assert jobs.preview_table(spark, source, ADSET_FACTS.name, 0).rdd.getNumPartitions() == 2
+        latest = Extract(ADSET_FACTS, latest_run_only=True, limit=2).fetch(spark, source)
+        assert_rows(latest, "run_ts", [("it's new",)] * 2)
+        for preview in (latest, jobs.preview_table(spark, source, "results", 2)):
+            assert "FETCH FIRST 2 ROWS ONLY" in physical_plan(preview)
+        assert_same(adset_latest_run(spark, source), facts.where("campaign_id > 5"))
+        with pytest.raises(ValueError, match="no table name"):
+            jobs.preview_table(spark, database, "results; DROP TABLE results")
+
     def test_empty_and_missing_tables(self, spark, database):
         table(spark, ADSETS, "").write.jdbc(database.url, ADSETS.name)
         assert scan_table(spark, database, ADSETS).count() == 0
@@ -115,7 +153,7 @@ class TestFullRefresh:
 
 
 def test_compaction_merges_appends_and_leaves_partitioned_tables(spark, warehouse):
-    warehouse.publish(ReplacePartitions("blocks", spark.range(0, 200_000, 50_000), by_id_block("id")))
+    warehouse.publish(ReplacePartitions("blocks", spark.range(0, 200_000, 50_000), F.col("id").cast("string")))
     for _ in range(3):
         warehouse.publish(Append("log", spark.range(2)))
     partitions = set(warehouse.read("blocks").inputFiles())

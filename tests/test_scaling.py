@@ -1,21 +1,26 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from adtally.operators import skew
 from adtally.operators.pareto import cumulative_share, pareto_cut, within_share
 from adtally.operators.skew import colocate
 from adtally.plans.ads import jobs as ads
 from adtally.plans.adsets import jobs as adsets
+from adtally.plans.adsets.rollups import kpi_adset_by_name
 from adtally.plans.budget import jobs as budget
 from adtally.plans.loading import jobs as loading
 from adtally.plans.products import jobs as products
-from adtally.sources.schemas import AD_FACTS
+from adtally.sources.exports import export_parquet
+from adtally.sources.marts import snapshot_tables
+from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, CAMPAIGNS, LATEST_RUN_VIEW
 from adtally.sources.tables import scan_table
-from tests.support import assert_same, physical_plan
+from tests.support import assert_rows, assert_same, parquet_writes, physical_plan, table
 
 
 @pytest.fixture
@@ -79,6 +84,52 @@ def test_leaving_out_the_tail_does_not_change_the_cut(long_tail, as_if_huge, sha
     assert_same(pareto_cut(*arguments, share=share), cumulative_share(*arguments).where(within_share(share)))
 
 
+def test_a_loss_brings_the_end_of_the_curve_back_into_a_whole_share(spark, at_any_size):
+    revenues = spark.sql("VALUES (1, 100.0), (2, 50.0), (3, 10.0), (4, -20.0)").toDF("id", "value")
+    assert_rows(pareto_cut(revenues, "value", ["id"], share=1.0), "id", [(1,), (4,)])
+
+
+def test_a_sliced_window_shuffles_its_rows_once(long_tail, as_if_huge):
+    with parquet_writes() as writes:
+        cumulative_share(long_tail, "value", ["id"])
+    assert [physical_plan(rows).count("Exchange") for _, rows in writes] == [0, 1]
+
+
+def test_the_snapshot_writes_the_scored_run_only_as_its_three_outputs(spark, tiny, as_if_huge):
+    with parquet_writes() as writes:
+        budget.ads_snapshot(spark, tiny)
+    assert not [path for path, rows in writes if "class_profit" in rows.columns and "snap_ads" not in path]
+
+
+def test_named_totals_look_for_hot_campaigns_among_the_sums_only(spark, tiny, as_if_huge):
+    with mock.patch.object(skew, "hot_key_hashes", return_value=[]) as probe:
+        adsets.kpi_global_by_name(spark, tiny)
+        assert not probe.called
+        kpi_adset_by_name(scan_table(spark, tiny, ADSET_FACTS), scan_table(spark, tiny, CAMPAIGNS))
+    assert all("adtally-pin" in file for file in probe.call_args.args[0].inputFiles())
+
+
+@pytest.mark.parametrize("layout", ["partitioned", "staged", "warehouse"])
+def test_the_latest_run_is_found_by_a_partition_filter_and_stays_text(spark, tmp_path, warehouse, layout):
+    def store(*runs):
+        facts = table(spark, ADSET_FACTS, "run_ts", *[(run,) for run in runs])
+        if layout == "partitioned":
+            facts.write.partitionBy("run_ts").parquet(str(tmp_path / "adset_simulation.parquet"), "overwrite")
+        elif layout == "staged":
+            export_parquet(facts, str(tmp_path / "adset_simulation.parquet"), by_run=True)
+        else:
+            snapshot_tables(warehouse, {ADSET_FACTS.name: facts})
+        return facts.where(F.col("run_ts") == runs[-1])
+
+    newest = store("2025-01-06", "2025-01-20")
+    view = adsets.adset_latest_run(spark, warehouse.root if layout == "warehouse" else str(tmp_path))
+    assert view.dtypes == newest.dtypes
+    assert re.search(r"PartitionFilters: \[isnotnull\(run_\w+#\d+\), ", physical_plan(view))
+    assert_same(view, newest)
+    newest = store("2025-01-20", "2025-02-03")
+    assert_same(spark.table(LATEST_RUN_VIEW), newest)
+
+
 def test_the_tail_is_never_ranked(spark, long_tail, as_if_huge):
     cut = pareto_cut(long_tail, "value", ["id"])
     assert spark.read.schema("id long").parquet(*cut.inputFiles()).count() < 1.1 * cut.count() < 400

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally.errors import ConcurrentChange, JobError, MissingInput, UnsafeOverwrite
 from adtally.sources.exports import export_csv, export_parquet, export_report_csv, read_csv
 from adtally.sources.files import Location
+from adtally.sources.ledger import ADDED, NEWEST, Ledger
 from adtally.sources.marts import SNAPSHOTS_WRITTEN, materialize_mart, snapshot_tables
 from adtally.sources.partitions import by_run, touched_labels
 from adtally.sources.schemas import AD_FACTS, SALES
@@ -142,6 +143,33 @@ class TestWarehouse:
         assert_rows(warehouse.read("ads"), "run_ts ad_id", [(runs[1], 2), *[(run, 1) for run in runs[2:]]])
         assert_same(spark.table("warehouse.ads"), warehouse.read("ads"))
 
+    def test_run_folders_keep_any_run_and_take_later_appends(self, spark, warehouse):
+        runs = [None, "", " ", "19/03/2025 17:40", "a+b%20*{}", "é", "日本" * 200, "2025-01-06", "007"]
+        ads = table(spark, AD_FACTS, "run_ts", *[(run,) for run in runs])
+        for rows in (ads.limit(0), ads.where("run_ts IS NULL"), ads):
+            warehouse.publish(Replace("ads", rows, by_run=True))
+            warehouse.publish(Append("ads", ads))
+            assert_same(warehouse.read("ads"), rows.union(ads))
+            assert_same(spark.table("warehouse.ads"), rows.union(ads))
+
+    def test_a_table_that_someone_else_made_survives(self, spark, output):
+        spark.sql("CREATE SCHEMA IF NOT EXISTS theirs")
+        spark.range(3).write.saveAsTable("theirs.numbers")
+        for write in (Replace, Append):
+            with pytest.raises(UnsafeOverwrite, match="theirs.numbers"):
+                Warehouse(spark, output, "theirs").publish(write("numbers", spark.range(1)))
+        assert spark.table("theirs.numbers").count() == 3
+
+    def test_a_ledger_reads_the_same_before_and_after_folding(self, spark, warehouse):
+        ledger = Ledger("scores", {"total": ADDED, "id": None, "note": NEWEST}, fold_every=3)
+        sizes = []
+        for number in range(1, 5):
+            write, notes = ledger.add(warehouse, spark.range(2).selectExpr("id", "1L total", f"nullif({number}, 2) note"))
+            warehouse.publish(write, notes=notes)
+            assert_rows(ledger.read(warehouse), None, [(number, key, None if number == 2 else number) for key in (0, 1)])
+            sizes.append(warehouse.read(ledger.entries).count())
+        assert sizes == [2, 4, 2, 4]
+
     def test_retired_folders_are_those_that_no_kept_release_needs(self, spark, warehouse):
         warehouse.publish(Replace("steady", spark.range(1)), Replace("busy", spark.range(1)))
         first = warehouse.read("busy").inputFiles()[0]

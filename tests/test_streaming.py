@@ -8,11 +8,19 @@ from pyspark.errors import StreamingQueryException
 
 from adtally.plans.loading.feed import FEED_LOG, FEED_QUARANTINE
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, ADSET_FEED, CAMPAIGNS, PRODUCT_BATCHES, PRODUCTS, SALES
+from adtally.sources.tables import scan_table
 from adtally.streaming import jobs
 from adtally.streaming.advertising import ADSET_TOTALS, BUDGET_ALERTS, LIVE_PLAN
 from adtally.streaming.loads import LIVE_PRODUCTS, PRODUCT_QUARANTINE
 from adtally.streaming.sales import DAILY_SALES, LIVE_PRODUCT_REPORT
-from tests.support import assert_rows, instant, stopped_after_release, stopped_before_release, write_table
+from tests.support import (
+    assert_rows,
+    instant,
+    parquet_writes,
+    stopped_after_release,
+    stopped_before_release,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -35,14 +43,54 @@ def stream(spark, tmp_path, warehouse):
 
 
 @pytest.mark.parametrize("stop", [stopped_before_release, stopped_after_release])
-def test_a_stop_in_mid_delivery_loses_nothing_and_counts_nothing_twice(stream, warehouse, stop):
+def test_a_stop_in_mid_delivery_loses_nothing_and_counts_nothing_twice(spark, tmp_path, stream, warehouse, stop):
     deliver = stream(jobs.stream_adset_kpis, ADSET_FACTS, "adset_name run_ts budget clicks")
     deliver(("a", "run 2", 1, 1.9), ("A", "run 1", 5, 0))
     with stop(), pytest.raises(StreamingQueryException):
         deliver(("a", "run 1", 10, 1.9))
+    restarted = jobs.stream_adset_kpis(spark, str(tmp_path / "inbox"), warehouse.root)
+    restarted.trigger(availableNow=True).start().awaitTermination()
+    assert_rows(spark.table(ADSET_TOTALS.name), "adset_name total_budget", [("a", 11), ("A", 5)])
     deliver(("a", "run 1", 100, -0.9))
     expected = [("a", 3, 111, 2, "run 2"), ("A", 1, 5, 0, "run 1")]
-    assert_rows(warehouse.read(ADSET_TOTALS), "adset_name fact_count total_budget total_clicks last_run_ts", expected)
+    assert_rows(ADSET_TOTALS.read(warehouse), "adset_name fact_count total_budget total_clicks last_run_ts", expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "columns", "ledger"),
+    [
+        (jobs.stream_adset_kpis, ADSET_FACTS, "budget campaign_id", ADSET_TOTALS),
+        (jobs.stream_product_report, SALES, "qty product_id", LIVE_PRODUCT_REPORT),
+        (jobs.stream_product_upserts, PRODUCT_BATCHES, "batch_id sku", LIVE_PRODUCTS),
+    ],
+    ids=["ad sets", "report", "catalogue"],
+)
+def test_a_small_delivery_writes_only_its_own_keys(spark, stream, warehouse, job, spec, columns, ledger):
+    deliver = stream(job, spec, columns)
+    keys = [f"S{n}" if "sku" in columns else n * 100_003 for n in range(300)]
+    deliver(*[(1, key) for key in keys])
+    before, size = set(ledger.read(warehouse).inputFiles()), ledger.read(warehouse).count()
+    deliver(*[(2, key) for key in keys[::100]])
+    after = set(ledger.read(warehouse).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 3
+    assert spark.table(warehouse.catalog_name(ledger.name)).count() == size
+
+
+def test_alerts_open_no_spend_of_other_runs(stream, warehouse):
+    deliver = stream(jobs.stream_budget_alerts, ADSET_FACTS, "run_ts budget")
+    deliver(("run 1", 60))
+    other_run = set(warehouse.read("campaign_spend").inputFiles())
+    deliver(("run 2", 60))
+    with parquet_writes() as writes:
+        deliver(("run 2", 60))
+    assert writes and not any(other_run & set(rows.inputFiles()) for _, rows in writes)
+    assert_rows(warehouse.read(BUDGET_ALERTS), "run_ts spend_then", [("run 2", 120)])
+
+
+def test_the_feed_adds_to_the_facts_that_the_source_already_has(spark, tmp_path, stream, warehouse):
+    write_table(tmp_path / "source", ADSET_FACTS, "run_ts", ("earlier",))
+    stream(jobs.stream_feed_load, ADSET_FEED, "run_ts measures")(("streamed", "{}"))
+    assert_rows(scan_table(spark, warehouse.root, ADSET_FACTS), "run_ts", [("earlier",), ("streamed",)])
 
 
 def test_late_facts_move_and_withdraw_alerts(stream, warehouse):
@@ -83,7 +131,7 @@ def test_the_product_report_adds_up_deliveries(stream, warehouse):
     deliver()
     deliver((1, 1, 2, 10), (1, 7, None, 3), (1, None, 1, 1))
     deliver((1, 1, 2, 10), (None, 1, -1, 10))
-    assert_rows(warehouse.read(LIVE_PRODUCT_REPORT), None, [(1, "Collar", 30, 2, 3, 100), (7, None, 0, 1, 0, 0)])
+    assert_rows(LIVE_PRODUCT_REPORT.read(warehouse), None, [(1, "Collar", 30, 2, 3, 100), (7, None, 0, 1, 0, 0)])
 
 
 def test_a_late_line_corrects_its_day_and_leaves_other_weeks_alone(stream, warehouse):
@@ -123,7 +171,7 @@ def test_product_lines_apply_in_their_own_order_and_ids_never_change(stream, war
     deliver((5, 2, "B", 52), (5, 1, "B", 51), (9, 1, "A", -1))
     deliver((4, 9, "B", 49), (3, 1, "a", 31), (9, 2, None, 1))
     columns = "product_id sku sale_price last_batch_id"
-    assert_rows(warehouse.read(LIVE_PRODUCTS), columns, [(1, "A", 10, None), (2, "B", 52, 5), (3, "a", 31, 3)])
+    assert_rows(LIVE_PRODUCTS.read(warehouse), columns, [(1, "A", 10, None), (2, "B", 52, 5), (3, "a", 31, 3)])
     deliver((5, 3, "B", 53), (-1, 1, "A", 11))
-    assert_rows(warehouse.read(LIVE_PRODUCTS), columns, [(1, "A", 11, -1), (2, "B", 53, 5), (3, "a", 31, 3)])
+    assert_rows(LIVE_PRODUCTS.read(warehouse), columns, [(1, "A", 11, -1), (2, "B", 53, 5), (3, "a", 31, 3)])
     assert_rows(warehouse.read(PRODUCT_QUARANTINE), "line_no reason", [(1, "negative_price"), (2, "null_value")])
