@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.tables import text_or_empty
-from adtally.operators.ordered import following, ordered_window, row_number, running_sum
+from adtally.operators.ordered import following, nulls_last, ordered_window, row_number, running_sum
 from adtally.operators.skew import lookup
 from adtally.sources.scratch import pin
 
@@ -114,7 +114,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash rolls by adding: it is the sum, in two lanes of 60 bits, of a hash of each turn's position and
     content. Unlike a chained hash, a sum can be taken over a huge conversation by many tasks at once.
     """
-    order = [F.asc_nulls_last("turn"), "content"]
+    order = [nulls_last("turn"), "content"]
     placed = ordered_window(turns, ["conv_id"], order, position=row_number(), next_key=following(F.col("row_key")))
     term = _hash("position", "content")
     lanes = {

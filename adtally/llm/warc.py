@@ -24,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import LongType
 
 from adtally.errors import MissingInput, UnsafeOverwrite
 from adtally.functions.ranges import range_index
@@ -118,8 +119,8 @@ def write_warc(pages: DataFrame, folder: str, settings: WarcSettings = WarcSetti
     index = pin(described.select("page_id", "url", "payload_bytes", "identity"))
     bounds = _shard_bounds(index, settings)
     records = _with_revisits(described, index, settings.min_revisit_bytes)
-    records = records.select(range_index(F.col("page_id"), bounds).alias("shard"), *Page._fields)
-    ordered = records.repartitionById(len(bounds) + 1, "shard")
+    shard = range_index(list(map(str, bounds)), LongType(), lambda bound: bound <= F.col("page_id"))
+    ordered = records.select(shard.alias("shard"), *Page._fields).repartitionById(len(bounds) + 1, "shard")
     ordered = ordered.sortWithinPartitions("page_id", "payload_digest", F.desc_nulls_last("url"))
 
     ship_package(spark)
