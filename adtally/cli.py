@@ -5,8 +5,9 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,12 +27,20 @@ from adtally.sources.schemas import TABLES
 from adtally.sources.tables import Renamed
 from adtally.streaming import jobs as streams
 
-JOBS: dict[str, Callable[..., DataFrame | DataStreamWriter]] = {
-    name: job
-    for module in (refresh, loading, ads, budget, adsets, products, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame | DataStreamWriter]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(refresh, loading, ads, budget, adsets, products, streams)
 
 _JOB_OPTIONS = {
     "source": {"help": "folder of <table>.parquet, warehouse folder, or jdbc: URL"},
@@ -39,7 +48,7 @@ _JOB_OPTIONS = {
     "inbox": {"help": "folder in which the stream's Parquet files appear"},
     "tables": {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "tables to copy"},
     "table": {"choices": TABLES, "metavar": "TABLE", "help": "table to fetch"},
-    "copies": {"nargs": "+", "type": TableCopy.parse, "metavar": "NAME[=STAGED][:COLUMN,...]", "help": "tables to copy"},
+    "copies": {"nargs": "+", "type": TableCopy.parse, "help": "tables to copy, as NAME[=STAGED][:COLUMN,...]"},
     "name": {"help": "table to fetch, as the source names it"},
     "limit": {"type": int, "help": "row limit; 0 means none"},
     "limits": {"nargs": "+", "type": int, "help": "row limits; 0 means none"},
@@ -48,10 +57,10 @@ _JOB_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job. A job that refuses to go on says why and gives exit status 1."""
     logging.basicConfig(format="%(levelname)s %(message)s")
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     given = {name: value for name, value in vars(options).items() if name in _JOB_OPTIONS and value is not None}
     if given.get("source", "").startswith("jdbc:"):
         jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
@@ -59,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "source" in given and options.source_names:
         given["source"] = Renamed(given["source"], dict(pair.split("=", 1) for pair in options.source_names))
     try:
-        result = JOBS[options.job](SparkSession.getActiveSession() or build_session(), **given)
+        result = jobs[options.job](SparkSession.getActiveSession() or build_session(), **given)
         if isinstance(result, DataStreamWriter):
             _run_stream(result, options.every)
         else:
@@ -70,10 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description="Advertising and sales analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         signature = inspect.signature(job)

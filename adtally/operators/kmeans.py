@@ -47,7 +47,7 @@ def kmeans(
         return rows.withColumn("cluster", F.lit(0))
     shape = k, len(example["point"])
     running = {number: _Start(np.zeros((0, shape[1]))) for number in range(starts)}
-    settled: list[tuple[int, int, np.ndarray]] = []
+    settled: list[tuple[float, int, np.ndarray]] = []
     for _ in range(max_passes):
         running = _filled_up(rows, id_column, running, shape, seed)
         for number, (means, moved_share, cost) in _lloyd_pass(rows, running, shape).items():
@@ -80,7 +80,7 @@ def _filled_up(
 
 def _lloyd_pass(
     rows: DataFrame, starts: Mapping[int, _Start], shape: tuple[int, int]
-) -> dict[int, tuple[np.ndarray, float, int]]:
+) -> dict[int, tuple[np.ndarray, float, float]]:
     """For each start: the means of the clusters that have points, the share of points that moved, and the cost."""
     assigned = _with_starts(rows, starts, shape).select(
         "_start", "point", _nearest("_centres", shape).alias("now"), _nearest("_previous", shape).alias("before")
@@ -106,8 +106,8 @@ def _with_starts(rows: DataFrame, starts: Mapping[int, _Start], shape: tuple[int
         return np.resize([] if centres is None else centres, shape).ravel().tolist()
 
     described = [
-        {"_start": number, "_size": len(start.centres), "_centres": flat(start.centres), "_previous": flat(start.previous)}
-        for number, start in starts.items()
+        {"_start": number, "_size": len(own.centres), "_centres": flat(own.centres), "_previous": flat(own.previous)}
+        for number, own in starts.items()
     ]
     kind = "array<struct<_start: int, _size: int, _centres: array<double>, _previous: array<double>>>"
     return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), kind)))

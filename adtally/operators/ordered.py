@@ -189,7 +189,8 @@ def _slice_bounds(values: DataFrame, keys: Sequence[SortKey]) -> list[str]:
     slices, sample = shuffle_partitions(spark), pin(values.sample(sample_fraction(spark), seed=0))
     thinned = sample.sample(min(1.0, _SAMPLES_PER_SLICE * slices / (sample.count() or 1)), seed=1)
     order = [replace(key, value=name).ordering() for name, key in zip(values.columns, keys)]
-    drawn = [row[0] for row in thinned.repartition(1).sortWithinPartitions(*order).select(F.to_json(F.struct("*"))).collect()]
+    in_order = thinned.repartition(1).sortWithinPartitions(*order)
+    drawn = [row[0] for row in in_order.select(F.to_json(F.struct("*"))).collect()]
     return [drawn[number * len(drawn) // slices] for number in range(1, slices)] if drawn else []
 
 

@@ -29,11 +29,6 @@ def last_two_run_ids(rows: DataFrame) -> tuple[str | None, str | None]:
     return previous, latest
 
 
-def run_ids(rows: DataFrame) -> list[str]:
-    """All runs, in no set order."""
-    return [row["run_ts"] for row in _runs(rows).collect()]
-
-
 def filter_run(rows: DataFrame, run_ts: str | None) -> DataFrame:
     """All rows of one run."""
     return rows.where(F.col("run_ts") == F.lit(run_ts))

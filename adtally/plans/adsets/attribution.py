@@ -22,7 +22,8 @@ def attribute_sales(facts: DataFrame, sales: DataFrame, live_days: int = LIVE_DA
     was live. Sales and facts are never paired up: both are summed by product and day, and meet on that timeline.
     """
     paid = facts.where("budget > 0").withColumn("day", _day("created_at"))
-    spend = pin_if_large(Totals(("campaign_id", "product_id", "day"), {"budget": "budget", "claimed": "revenue"}).of(paid))
+    totals = Totals(("campaign_id", "product_id", "day"), {"budget": "budget", "claimed": "revenue"})
+    spend = pin_if_large(totals.of(paid))
     days = pin_if_large(_daily_returns(spend, sales, live_days))
 
     credited = lookup(spend, days.select("product_id", "day", "earned_per_budget"), ["product_id", "day"])

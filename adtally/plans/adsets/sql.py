@@ -103,8 +103,8 @@ sold AS (
     FROM product_sales WHERE product_id IS NOT NULL AND sold_at IS NOT NULL GROUP BY ALL
 ),
 shares AS (
-    SELECT campaign_id,
-           sold.revenue * coalesce(budget::DOUBLE / sum(budget) OVER (PARTITION BY sold.product_id, sold.day), 1) AS share
+    SELECT campaign_id, sum(budget) OVER (PARTITION BY sold.product_id, sold.day) AS live_budget,
+           sold.revenue * coalesce(budget::DOUBLE / live_budget, 1) AS share
     FROM sold LEFT JOIN paid ON paid.product_id = sold.product_id AND sold.day BETWEEN paid.day AND paid.day + 13
 )
 SELECT *, (SELECT coalesce(fsum(share), 0) FROM shares WHERE shares.campaign_id IS NOT DISTINCT FROM own.campaign_id)

@@ -61,20 +61,23 @@ def _prepare_load(warehouse: Warehouse, spec: TableSpec, lines: DataFrame) -> tu
 
     updatable = [name for name in batches.required if name != spec.natural_key]
     changes = pin(_net_changes(warehouse, spec, applied_lines(lines, verdicts), updatable))
-    records = {log: _load_log(spec.name, verdicts, changes), rejected_lines_name(spec.name): rejected_lines(lines, verdicts)}
-    judged_again = warehouse.has(log) and not warehouse.read(log).join(verdicts, "batch_id", "left_semi").isEmpty()
-    writes = [_superseding(warehouse, *record, verdicts) if judged_again else Append(*record) for record in records.items()]
+    records = [
+        Append(log, _load_log(spec.name, verdicts, changes)),
+        Append(rejected_lines_name(spec.name), rejected_lines(lines, verdicts)),
+    ]
+    if warehouse.has(log) and not warehouse.read(log).join(verdicts, "batch_id", "left_semi").isEmpty():
+        records = [_superseding(warehouse, record, verdicts) for record in records]
     if changes.isEmpty():
-        return writes, {}
+        return records, {}
 
     numbered, notes = issue_ids(warehouse, spec.name, spec.id_column, changes, ["inserted_by"])
-    table = upsert(warehouse.read(spec.name), numbered.select(*spec.columns), spec.natural_key, updatable, validate=False)
-    last_batches = Append(last_batches_name(spec.name), changes.select(spec.natural_key, "batch_id"))
-    return [Replace(spec.name, table), last_batches, *writes], notes
+    key, stored = spec.natural_key, warehouse.read(spec.name)
+    table = Replace(spec.name, upsert(stored, numbered.select(*spec.columns), key, updatable, validate=False))
+    return [table, Append(last_batches_name(spec.name), changes.select(key, "batch_id")), *records], notes
 
 
 def _net_changes(warehouse: Warehouse, spec: TableSpec, lines: DataFrame, updatable: list[str]) -> DataFrame:
-    """One row for each key that no later batch has set already. A new key has no id, but the line it is `inserted_by`."""
+    """One row per key that no later batch has set. A new key has no id, but the line that it is `inserted_by`."""
     key, history = spec.natural_key, last_batches_name(spec.name)
     changes = lines.groupBy(key).agg(
         *[F.max_by(name, "batch_id").alias(name) for name in updatable],
@@ -98,7 +101,7 @@ def _load_log(table: str, verdicts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _superseding(warehouse: Warehouse, table: str, rows: DataFrame, verdicts: DataFrame) -> Replace:
-    """The write that puts `rows` in place of all that the table holds about the judged batches."""
-    others = lookup(warehouse.read(table), verdicts.select("batch_id"), ["batch_id"], "left_anti")
-    return Replace(table, others.unionByName(rows))
+def _superseding(warehouse: Warehouse, record: Append, verdicts: DataFrame) -> Replace:
+    """The write that puts the new rows in place of all that the table holds about the judged batches."""
+    others = lookup(warehouse.read(record.table), verdicts.select("batch_id"), ["batch_id"], "left_anti")
+    return Replace(record.table, others.unionByName(record.rows))

@@ -77,7 +77,7 @@ def _judge_facts(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     checked, faults = facts, [line_fault(ADSET_FACTS)]
     for key, parent in parents.items():
         fault = f"unknown_{key.removesuffix('_id')}"
-        missing = missing_keys(facts, parent.where(F.col("status") == LOADED), key).select(key, F.lit(fault).alias(fault))
-        checked = lookup(checked, pin(missing), [key], keyed_like=facts)
+        missing = missing_keys(facts, parent.where(F.col("status") == LOADED), key)
+        checked = lookup(checked, pin(missing.select(key, F.lit(fault).alias(fault))), [key], keyed_like=facts)
         faults.append(F.col(fault))
     return checked.select(*facts.columns, F.coalesce(*faults, F.lit(LOADED)).alias("status"))

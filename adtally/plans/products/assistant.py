@@ -40,7 +40,10 @@ def with_requests(segmented: DataFrame, products_per_request: int = 40, prompt_c
     room = prompt_chars - len(_INSTRUCTIONS) - _FIGURE_CHARS - _LONGEST_LINE
     if room < _LONGEST_LINE:
         raise ValueError(f"{prompt_chars} characters are too few for a prompt")
-    shown = {"product_name": F.left("product_name", F.lit(_NAME_CHARS)), "profit_margin_pct": F.round("profit_margin_pct", 2)}
+    shown = {
+        "product_name": F.substring("product_name", 1, _NAME_CHARS),
+        "profit_margin_pct": F.round("profit_margin_pct", 2),
+    }
     fields = [shown.get(name, F.col(name)).alias(name) for name in ("product_id", "product_name", *PRODUCT_METRICS)]
     lined = segmented.withColumn("line", F.to_json(F.struct(*fields)))
     weight = F.greatest(F.length("line") + 1, F.lit(math.ceil(room / products_per_request)))

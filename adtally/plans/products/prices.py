@@ -59,8 +59,9 @@ def _sales_after_changes(sold: DataFrame, products: DataFrame, lines: DataFrame)
 
     Sales and changes are put on one timeline and the terms carried forward, so they are never paired up.
     """
-    changes = lookup(_applied(lines), products.select("sku", "product_id"), ["sku"], "inner")
-    changes = changes.select("product_id", F.col("submitted_at").alias("at"), "batch_id", F.struct(*_TERMS).alias("change"))
+    changes = lookup(_applied(lines), products.select("sku", "product_id"), ["sku"], "inner").select(
+        "product_id", F.col("submitted_at").alias("at"), "batch_id", F.struct(*_TERMS).alias("change")
+    )
     changes = pin_if_large(changes)
     first_changes = pin_if_large(changes.groupBy("product_id").agg(F.min("at").alias("first_change")))
     later = lookup(sold, first_changes, ["product_id"], "inner").where("sold_at >= first_change")

@@ -37,7 +37,7 @@ class Database:
         return reader.options(partitionColumn=spec.split_column, lowerBound=low, upperBound=high).load()
 
     def preview(self, spark: SparkSession, spec: TableSpec, limit: int, run_ts: str | None = None) -> DataFrame:
-        """At most `limit` rows of the table or of one run. The database applies the limit, which Spark would not send."""
+        """At most `limit` rows of the table or of one run. Spark would not send the limit on by itself."""
         condition = "" if run_ts is None else """WHERE "run_ts" = '{}' """.format(run_ts.replace("'", "''"))
         return self._query(spark, f"SELECT * FROM {_table(spec)} {condition}FETCH FIRST {limit:d} ROWS ONLY")
 

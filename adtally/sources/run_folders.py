@@ -34,8 +34,9 @@ def from_run_folders(stored: DataFrame) -> DataFrame:
 
 def select_from_run_folders(relation: str, columns: Sequence[str]) -> str:
     """`from_run_folders` as SQL, for a view."""
-    parts = _parts(columns).items()
-    return " UNION ALL ".join(f"SELECT {', '.join(values)} FROM {relation} WHERE {condition}" for condition, values in parts)
+    return " UNION ALL ".join(
+        f"SELECT {', '.join(values)} FROM {relation} WHERE {condition}" for condition, values in _parts(columns).items()
+    )
 
 
 def _parts(columns: Sequence[str]) -> dict[str, list[str]]:

@@ -40,5 +40,5 @@ def offer_latest_run(spark: SparkSession, source: Source, spec: TableSpec, view:
         # A view keeps the settings that it was created under, so runs that look like dates stay text in it.
         spark = spark.newSession()
         spark.conf.set(_GUESS_PARTITION_TYPES, "false")
-    declared = ", ".join(f"CAST({column} AS {kind.simpleString()}) AS {column}" for column, kind in spec.columns.items())
-    create_latest_run_view(spark, name, f"(SELECT {declared} FROM {relation})")
+    declared = [f"CAST({column} AS {kind.simpleString()}) AS {column}" for column, kind in spec.columns.items()]
+    create_latest_run_view(spark, name, f"(SELECT {', '.join(declared)} FROM {relation})")

@@ -19,7 +19,8 @@ from adtally.streaming.sink import Update, ledger_sink, warehouse_sink
 
 _ADSET = ("campaign_id", "adset_name")
 ADSET_TOTALS = Ledger(
-    mart_name("live_adset_totals"), {**dict.fromkeys(_ADSET), **dict.fromkeys(FACT_SUMS, ADDED), "last_run_ts": GREATEST}
+    mart_name("live_adset_totals"),
+    {**dict.fromkeys(_ADSET), **dict.fromkeys(FACT_SUMS, ADDED), "last_run_ts": GREATEST},
 )
 BUDGET_ALERTS = mart_name("budget_alerts")
 LIVE_PLAN = mart_name("live_budget_plan")

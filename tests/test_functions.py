@@ -115,7 +115,8 @@ def test_only_json_spellings_are_json_numbers(spark):
 
 
 def test_people_spell_numbers_more_freely(spark):
-    cases = {"+5": 5, ".5": Decimal("0.5"), "5.": 5, " 007 ": 7, "-5.e1": -50, **dict.fromkeys([".", "+", "1d", "\t1", "١"])}
+    cases = {"+5": 5, ".5": Decimal("0.5"), "5.": 5, " 007 ": 7, "-5.e1": -50}
+    cases |= dict.fromkeys([".", "+", "1d", "\t1", "١"])
     assert evaluate(spark, cases, parse_amount(decimal_number(F.col("text")))) == [(value,) for value in cases.values()]
 
 

@@ -56,11 +56,13 @@ class TestStaging:
         assert capped.exceptAll(whole).isEmpty()
 
     def test_any_table_is_copied_with_all_its_columns(self, spark, tmp_path, output, caplog):
-        sales = table(spark, SALES, "qty unit_price", (2, 5), (None, 1)).selectExpr("'né' AS `till.name`", "*", "1D AS w")
+        sales = table(spark, SALES, "qty unit_price", (2, 5), (None, 1))
+        sales = sales.selectExpr("'né' AS `till.name`", "*", "1D AS w")
         sales.write.parquet(str(tmp_path / "sales.parquet"))
         source = write_table(tmp_path, PRODUCTS, "sku", ("A",))
         copies = list(map(TableCopy.parse, ["sales=product_sales:qty", "products"]))
-        figures = jobs.extract_any_table(spark, source, copies, output).where("column_name IN ('till.name', 'qty', 'w')")
+        figures = jobs.extract_any_table(spark, source, copies, output)
+        figures = figures.where("column_name IN ('till.name', 'qty', 'w')")
         expected = [("till.name", 1, False, 2, 0, 4), ("qty", 4, True, 2, 1, 2), ("w", 8, False, 2, 0, None)]
         assert_rows(figures, None, [("sales", "product_sales", *row) for row in expected])
         assert_rows(product_report(spark, output), "total_revenue", [(10,)])

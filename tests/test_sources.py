@@ -164,9 +164,10 @@ class TestWarehouse:
         ledger = Ledger("scores", {"total": ADDED, "id": None, "note": NEWEST}, fold_every=3)
         sizes = []
         for number in range(1, 5):
-            write, notes = ledger.add(warehouse, spark.range(2).selectExpr("id", "1L total", f"nullif({number}, 2) note"))
+            entries = spark.range(2).selectExpr("id", "1L AS total", f"nullif({number}, 2) AS note")
+            write, notes = ledger.add(warehouse, entries)
             warehouse.publish(write, notes=notes)
-            assert_rows(ledger.read(warehouse), None, [(number, key, None if number == 2 else number) for key in (0, 1)])
+            assert_rows(ledger.read(warehouse), None, [(number, n, None if number == 2 else number) for n in (0, 1)])
             sizes.append(warehouse.read(ledger.entries).count())
         assert sizes == [2, 4, 2, 4]
 

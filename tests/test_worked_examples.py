@@ -135,14 +135,22 @@ EXPECTED = {
     adsets.audit_stored_measures: [("r2", 1, "a", 10, "margin", 7, -9.9)],
     adsets.adset_product_coverage: [(1, 2, 1, 0, 0), (2, 1, 1, 0, 0), (9, 0, 0, 1, 10)],
     adsets.named_adset_facts: [(30, "Search", "Collar"), (60, "Search", "Collar"), (10, None, "Collar")],
-    adsets.attribute_sales_to_campaigns: [(1, 90, 100.1, 42, 42 / 90), (9, 10, 0, 5, 0.5), (None, None, None, 30, None)],
+    adsets.attribute_sales_to_campaigns: [
+        (1, 90, 100.1, 42, 42 / 90),
+        (9, 10, 0, 5, 0.5),
+        (None, None, None, 30, None),
+    ],
     products.product_sales_pareto: [(10, 1, 57, 57 / 77, True), (11, 2, 20, 1, False), (99, 3, 0, 1, False)],
     products.product_ad_return: [
         (10, "Collar", 100, 100.1, 57, 54, -97, 0.57),
         (11, "Leash", 0, 0, 20, 10, 10, None),
         (99, None, 0, 0, 0, None, None, None),
     ],
-    products.segment_products: [(10, "Collar", 6, 10, "Estrella"), (11, "Leash", 1, 50, "Nicho"), (99, None, 3, 0, "Volumen")],
+    products.segment_products: [
+        (10, "Collar", 6, 10, "Estrella"),
+        (11, "Leash", 1, 50, "Nicho"),
+        (99, None, 3, 0, "Volumen"),
+    ],
     products.segment_migration: [
         (JANUARY, "none", "Durmiente", 1),
         (JANUARY, "none", "Estrella", 1),
@@ -151,7 +159,11 @@ EXPECTED = {
         (FEBRUARY, "none", "Volumen", 1),
     ],
     # 34 days make 21 waits, of which 20 must be covered.
-    products.product_reorder_points: [(10, 10 / 21, 5, 4, 1, 36), (11, 28 / 21, 2, 2, 0, 20), (99, 3 / 21, 3, 0, 1, None)],
+    products.product_reorder_points: [
+        (10, 10 / 21, 5, 4, 1, 36),
+        (11, 28 / 21, 2, 2, 0, 20),
+        (99, 3 / 21, 3, 0, 1, None),
+    ],
     loading.check_required_values: [
         ("campaign_batches", 1, 1, "campaign_name"),
         ("campaign_batches", 1, 1, "budget"),
@@ -159,7 +171,11 @@ EXPECTED = {
         ("product_batches", 1, 2, "unit_cost"),
     ],
     loading.check_unique_keys: [("ad_simulation", "r2", 3, None, None, 2), ("campaign_batches", None, None, 1, "", 2)],
-    loading.preview_deletions: [("campaign_id", 1, 90, 100.1, 2), ("campaign_id", 2, 0, 0, 0), ("product_id", 10, 100, 100.1, 3)],
+    loading.preview_deletions: [
+        ("campaign_id", 1, 90, 100.1, 2),
+        ("campaign_id", 2, 0, 0, 0),
+        ("product_id", 10, 100, 100.1, 3),
+    ],
 }
 COMPARED = {adsets.named_adset_facts: "budget campaign_name product_name"}
 
@@ -184,7 +200,9 @@ def test_proposals_need_a_run(spark, tmp_path):
         budget.forecast_proposed_budgets(spark, write_table(tmp_path, schemas.AD_FACTS, "run_ts", (None,)))
 
 
-@pytest.mark.parametrize(("sales", "expected"), [([], []), ([(2, "2025-01-01"), (3, "2025-01-05")], [(1, 5, 5, 5, 0, None)])])
+@pytest.mark.parametrize(
+    ("sales", "expected"), [([], []), ([(2, "2025-01-01"), (3, "2025-01-05")], [(1, 5, 5, 5, 0, None)])]
+)
 def test_a_history_shorter_than_the_wait_is_one_wait(spark, sales, expected):
     lines = table(spark, schemas.SALES, "qty sold_at", *sales)
     assert_rows(reorder_points(lines, table(spark, schemas.PRODUCTS, "")), None, expected)
