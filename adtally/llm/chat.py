@@ -63,7 +63,7 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     cleaned = turns.select("conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), "text")
     cleaned = cleaned.withColumn("text", text_or_empty()).withColumn("content", _hash("role", "text"))
     keyed = cleaned.withColumn("row_key", _hash("conv_id", "turn", "content"))
-    prefixes = pin(_prefix_hashes(keyed.select("conv_id", "turn", "content", "row_key").distinct()))
+    prefixes = pin(_prefix_hashes(pin(keyed.select("conv_id", "turn", "content", "row_key").distinct())))
 
     earliest = F.min_by("conv_id", F.struct(F.isnull("conv_id"), "conv_id"))
     whole = prefixes.where("is_last").groupBy("prefix").agg(earliest.alias("conv_id"))
@@ -72,7 +72,7 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     conversation = F.struct("conv_id").alias("conversation")
     maximal = whole.join(continued, "prefix", "left_anti").select(conversation)
     places = lookup(prefixes.select(conversation, "row_key", "position"), maximal, ["conversation"], "left_semi")
-    kept = keyed.join(places.select("row_key", "position"), "row_key").dropDuplicates(["row_key"])
+    kept = keyed.dropDuplicates(["row_key"]).join(places.select("row_key", "position"), "row_key")
     return kept.select("conv_id", "position", "role", "text")
 
 
@@ -131,7 +131,8 @@ def _trained_spans(pieces: Column, gap: int) -> Column:
         start = state.length + F.length(turn.header)
         stop = start + F.length(turn.body)
         longer = F.array_append(state.spans, F.struct(start.alias("start"), stop.alias("stop")))
-        return F.struct((stop + gap).alias("length"), F.when(turn.trained, longer).otherwise(state.spans).alias("spans"))
+        spans = F.when(turn.trained, longer).otherwise(state.spans)
+        return F.struct((stop + gap).alias("length"), spans.alias("spans"))
 
     nothing = F.array().cast("array<struct<start: int, stop: int>>")
     return F.aggregate(pieces, F.struct(F.lit(0).alias("length"), nothing.alias("spans")), advance).spans

@@ -51,7 +51,7 @@ def near_duplicate_vectors(vectors: DataFrame, method: CollisionCounting = Colli
     counted = pin(lookup(rows.select("vec_id", "key"), totals, ["key"]).drop("key"))
 
     components = smallest_reachable(findings.select("a", "b").union(counted.select("vec_id", "first")))
-    grouped = counted.join(components, F.col("vec_id") == F.col("node"), "left")
+    grouped = lookup(counted, components.withColumnRenamed("node", "vec_id"), ["vec_id"])
     component = F.coalesce("component_id", "vec_id")
     return grouped.select(
         "vec_id",

@@ -8,21 +8,21 @@ from adtally.llm.chat import format_chats
 from adtally.llm.embedding_dedup import near_duplicate_vectors
 from adtally.llm.exact_dedup import duplicate_groups
 from adtally.llm.jaccard import near_duplicate_groups
-from adtally.llm.language import LanguageModel, fit_languages, identify_languages
-from adtally.llm.packing import cut_pieces, pack_pieces
+from adtally.llm.language import identify_languages
+from adtally.llm.recipe import (
+    WORD_TOKENIZER,
+    held_out_of_languages,
+    held_out_of_toxicity,
+    language_model,
+    packing_index,
+    toxicity_model,
+)
 from adtally.llm.sharding import assign_shards, build_directory
-from adtally.llm.tables import fold, read_table
+from adtally.llm.tables import read_table
 from adtally.llm.tokens import tokenizer_path
-from adtally.llm.toxic_terms import fit_toxicity
-from adtally.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
+from adtally.llm.toxicity import THRESHOLD, score_toxicity
 from adtally.llm.warc import read_warc, write_warc
-from adtally.sources.scratch import output_folder
-
-WORD_TOKENIZER = "word_bpe_49k.json"
-PACKING_TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
-# The number of folds, and the one that each model never learns from, so that its accuracy can be measured.
-LANGUAGE_FOLDS, LANGUAGE_TEST_FOLD = 5, 0
-TOXICITY_FOLDS, TOXICITY_TEST_FOLD = 3, 1
+from adtally.sources.scratch import output_folder, pin
 
 
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def token_round_trip(spark: SparkSession, source: str, tokenizers: str | None =
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Every document's predicted language, and whether the document was `held_out` of training."""
     judged = identify_languages(read_table(spark, source, "documents"), language_model(spark, source))
-    return judged.select("doc_id", (fold(LANGUAGE_FOLDS) == LANGUAGE_TEST_FOLD).alias("held_out"), *judged.columns[1:])
+    return judged.select("doc_id", held_out_of_languages().alias("held_out"), *judged.columns[1:])
 
 
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -69,8 +69,9 @@ def packed_documents(spark: SparkSession, source: str, tokenizers: str | None =
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity score and `predicted` label, and whether it was `held_out` of training."""
     scored = score_toxicity(read_table(spark, source, "documents"), toxicity_model(spark, source))
-    held_out, predicted = fold(TOXICITY_FOLDS) == TOXICITY_TEST_FOLD, (F.col("score") >= THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+    held_out, predicted = held_out_of_toxicity(), (F.col("score") >= THRESHOLD).cast("int")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *details)
 
 
 def chat_transcripts(spark: SparkSession, source: str) -> DataFrame:
@@ -82,22 +83,5 @@ def chat_transcripts(spark: SparkSession, source: str) -> DataFrame:
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """Every document's size and its shard of at most 16 MiB of text."""
     docs = read_table(spark, source, "documents")
-    sized = docs.select("doc_id", F.octet_length("text").alias("n_bytes"))
+    sized = pin(docs.select("doc_id", F.octet_length("text").alias("n_bytes")))
     return assign_shards(sized, build_directory(sized, size=F.col("n_bytes")))
-
-
-def language_model(spark: SparkSession, source: str) -> LanguageModel:
-    """The languages of the folder's documents, learned outside the test fold."""
-    return fit_languages(read_table(spark, source, "documents").where(fold(LANGUAGE_FOLDS) != LANGUAGE_TEST_FOLD))
-
-
-def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
-    """The lexicon that the folder's labels teach, learned outside the test fold."""
-    labels = read_table(spark, source, "labels").where(fold(TOXICITY_FOLDS) != TOXICITY_TEST_FOLD)
-    return fit_toxicity(read_table(spark, source, "documents"), labels)
-
-
-def packing_index(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The placed pieces of the documents, each with a checksum instead of its ids, so that no token is shuffled."""
-    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizers), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -43,7 +43,7 @@ class LanguageModel:
     dictionaries: dict[str, bytes]
 
 
-def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, dictionary_bytes: int = 32 * 2**10) -> LanguageModel:
+def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, dictionary_bytes: int = 2**15) -> LanguageModel:
     """Learn from rows of `doc_id`, `text` and `lang`. Those without a language or without letters teach nothing.
 
     The sample is at most `docs_per_language` documents, chosen by a hash of their id. With at most `MAX_LANGUAGES`
@@ -55,7 +55,8 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, dictionary
         raise JobError(f"the labels name more than {MAX_LANGUAGES} languages")
     # Thinned to about twice the sample first, so that the window never sorts a whole language.
     ticket = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.col("count"))
-    drawn = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang").withColumn("ticket", ticket)
+    sizes = labelled.sparkSession.createDataFrame(counts)
+    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("ticket", ticket)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "doc_id", "text"))
     sample = drawn.where(F.col("ticket") < 2 * docs_per_language).withColumn("place", place)
     sample = sample.where(F.col("place") <= docs_per_language)
@@ -68,7 +69,8 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, dictionary
     # The most widespread words come last, where references to them are shortest.
     content = F.array_join(F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False).word, " ")
     contents = dict(chosen.groupBy("lang").agg(content).collect())
-    return LanguageModel({lang: f" {contents[lang]} ".encode() for lang in counts["lang"].to_pylist() if lang in contents})
+    learned = [lang for lang in counts["lang"].to_pylist() if lang in contents]
+    return LanguageModel({lang: f" {contents[lang]} ".encode() for lang in learned})
 
 
 def language_verdict(spark: SparkSession, model: LanguageModel, min_margin: float = MIN_MARGIN) -> Column:

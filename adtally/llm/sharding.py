@@ -75,7 +75,7 @@ def assign_shards(rows: DataFrame, directory: Directory) -> DataFrame:
     row that exceeds the limit makes a shard too large, and it has that shard to itself. Columns of these three
     names are replaced, all others are kept, and an empty table gives no rows.
     """
-    placed = rows.select(F.struct("*").alias("row"), key_hash(directory.key).alias("hash"), directory.size.alias("bytes"))
+    placed = rows.select(F.struct("*"), key_hash(directory.key), directory.size).toDF("row", "hash", "bytes")
     for depth, buckets in directory.levels:
         slots = pin(_slots(buckets, depth).withColumnRenamed("bucket", f"bucket_{depth}"))
         placed = lookup(placed.withColumn("slot", _prefix(F.col("hash"), depth)), slots, ["slot"])

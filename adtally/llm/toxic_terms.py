@@ -74,7 +74,8 @@ def fit_toxicity(
 def _sample(docs: DataFrame, labels: DataFrame, docs_per_class: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg((F.max("toxic") == 1).alias("toxic"))
-    clean, toxic = (known.where(kind).orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for kind in ("!toxic", "toxic"))
+    classes = known.where("NOT toxic"), known.where("toxic")
+    clean, toxic = (ids.orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for ids in classes)
     drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     spread_out = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
     return spread_out.groupBy("doc_id", "toxic").agg(F.max(text_or_empty()).alias("text")).drop("doc_id")
@@ -106,7 +107,8 @@ def _candidates(bags: DataFrame, spread: DataFrame, toxic_docs: int, clean_docs:
     telling = telling.withColumn("significance", significance / math.log(total)).where("significance >= 1")
     # Of terms that are equally good, the one that matches least: a word before a stem, a long stem before a short.
     order = [F.desc("significance"), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"]
-    uses = bags.where("toxic").select("family", F.inline(F.arrays_zip("bag.terms", "bag.counts")).alias("term", "count"))
+    counted_terms = F.inline(F.arrays_zip("bag.terms", "bag.counts")).alias("term", "count")
+    uses = bags.where("toxic").select("family", counted_terms)
     uses = uses.join(F.broadcast(telling.orderBy(*order).limit(limit)), "term").groupBy(*telling.columns)
     uses = uses.agg(F.collect_list(F.struct(F.xxhash64("family").alias("doc"), "count")).alias("uses"))
     return uses.orderBy(*order).limit(limit).toArrow().to_pylist()

@@ -57,7 +57,7 @@ class Term(NamedTuple):
 
 
 class Calibration(NamedTuple):
-    """The log-odds of a text are linear in the logarithms of its evidence and its length. By default, odds stay odds."""
+    """A text's log-odds are linear in the logarithms of its evidence and length. By default, evidence is the odds."""
 
     intercept: float = 0.0
     per_evidence: float = 1.0

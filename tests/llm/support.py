@@ -13,9 +13,9 @@ ODD_TEXTS = [
     "a",
     "12345 !!! ...",
     "It's  they'RE\n\nwe'll \t x",
-    "ΟΔΟΣ İstanbul Straße café ́x",
-    "日本語のテキスト　 全角    x\u0085 y",
-    "😀👩‍👩‍👧 \x00\x1c﻿",
+    "ΟΔΟΣ İstanbul Straße cafe\u0301 \u0301x",
+    "日本語のテキスト\u3000 全角\u00a0 \u2003 x\u0085 y",
+    "😀👩\u200d👩\u200d👧 \x00\x1c\ufeff",
     "a  <|endoftext|>b<|startoftext|> <|ENDOFTEXT|> </w>",
     "a" * 5001,
 ]

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from adtally.llm import jobs, sql
+from adtally.llm.recipe import WORD_TOKENIZER
 from adtally.llm.tables import SCHEMAS
 from adtally.llm.tokens import tokenizer_path
 from adtally.sources.scratch import pin_result
@@ -52,7 +53,7 @@ def test_job_agrees_with_its_statement(spark, small, job, statement):
 
 
 def test_token_digests_are_those_of_the_library(spark, small, docs):
-    library, expected = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER)), []
+    library, expected = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), []
     encodings = library.encode_batch(docs["text"].to_pylist(), add_special_tokens=False)
     for doc_id, ids in zip(docs["doc_id"].to_pylist(), (encoding.ids for encoding in encodings)):
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
@@ -61,7 +62,8 @@ def test_token_digests_are_those_of_the_library(spark, small, docs):
 
 
 def test_near_duplicates_are_exact(spark, small, docs):
-    assert_rows(jobs.near_duplicate_documents(spark, small), None, by_comparing_every_pair(rows_of(docs, "doc_id text")))
+    expected = by_comparing_every_pair(rows_of(docs, "doc_id text"))
+    assert_rows(jobs.near_duplicate_documents(spark, small), None, expected)
 
 
 def test_languages_of_held_out_documents(spark, small, docs):

@@ -58,7 +58,7 @@ def test_the_whole_text_decides_not_its_beginning(spark, model):
 def test_unclear_texts_are_rejected(spark, model):
     rng = random.Random(4)
     clear = text_in("cc", rng)
-    rows = [(0, None), (1, ""), (2, "12 ?! ́ ²"), (3, "語"), (4, text_in("unlearned", rng)), (5, clear), (5, clear)]
+    rows = [(0, None), (1, ""), (2, "12 ?! \u0301 ²"), (3, "語"), (4, text_in("unlearned", rng)), (5, clear), (5, clear)]
     docs = with_clashing_columns(documents(spark, [*rows, (None, clear)]))
     verdicts = identify_languages(docs, model).where("doc_id < 4")
     expected = [(0, "und", 0, True), (1, "und", 0, True), (2, "und", 0, True), (3, "aa", 0, True)]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adtally.llm.jobs import PACKING_TOKENIZER
 from adtally.llm.pack_plan import best_fit, exact_patterns, fit_repeats, plan_layouts
 from adtally.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from adtally.llm.recipe import PACKING_TOKENIZER
 from adtally.llm.tokens import tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows, assert_same, rows_of

@@ -46,7 +46,7 @@ def test_the_automaton_agrees_with_computing_every_distance(terms, seed):
         ("what a NITWIT!!", True),
         ("what a n1twit", True),
         ("what a n*twit", True),
-        ("what a ｎｉｔ​ｗｉｔ", True),
+        ("what a ｎｉｔ\u200bｗｉｔ", True),
         ("well,blokhed,well", True),
         ("such dunderheadedness", True),
         ("what an oaf", False),
