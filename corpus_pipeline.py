@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.llm.exact_dedup import drop_exact_duplicates
 from adtally.llm.jaccard import drop_near_duplicates
-from adtally.llm.jobs import language_model, packing_index, toxicity_model
 from adtally.llm.language import drop_unidentified
+from adtally.llm.recipe import language_model, packing_index, toxicity_model
 from adtally.llm.tables import read_table
 from adtally.llm.toxicity import drop_toxic
 from adtally.sources.scratch import pin_result
