@@ -9,8 +9,6 @@ and has no ids, and null ids decode to the empty text. Other columns are ignored
 """
 
 import json
-import re
-import struct
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,12 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from adtally.llm.arrays import from_bytes, to_lists
 from adtally.llm.bpe_automaton import Merge, TokenAutomaton
 from adtally.llm.tasks import map_slices, map_texts
-from adtally.llm.tokens import ID_TYPE, WordMemo, require_word_boundaries
+from adtally.llm.tokens import ID_TYPE, PreSplitter, WordMemo
 
 _UNSUPPORTED_OPTIONS = ("unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
@@ -35,14 +32,12 @@ class BpeCodec:
 
     def __init__(self, source: str):
         """`source` is the text of a `tokenizer.json`."""
-        definition = json.loads(source)
-        require_word_boundaries(definition)
+        definition, self.splitter = json.loads(source), PreSplitter(source)
         model, decoder = definition["model"], (definition["decoder"] or {}).get("type")
         if any(model.get(option) for option in _UNSUPPORTED_OPTIONS) or decoder not in (None, "ByteLevel"):
             raise ValueError(f"only a ByteLevel decoder is supported, and none of {', '.join(_UNSUPPORTED_OPTIONS)}")
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self._added = {added["content"]: added["id"] for added in definition["added_tokens"]}
-        spelled = {token: spelling for spelling, token in (vocabulary | self._added).items()}
+        spelled = {token: spelling for spelling, token in (vocabulary | self.splitter.added).items()}
         labels = [spelled.get(token, "") for token in range(max(spelled) + 1)]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [Merge(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
@@ -50,29 +45,15 @@ class BpeCodec:
 
         self._inner = {spelling: token for spelling, token in vocabulary.items() if len(spelling) == 1}
         self._final = {spelling[0]: token for spelling, token in vocabulary.items() if spelling[1:] == suffix}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        library = Tokenizer.from_str(source)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._joint = b"" if decoder else b" "
         self._labels = pa.array(_as_bytes(labels) if decoder else [label.encode() for label in labels], pa.binary())
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word."""
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self.encode, words)]
-
-    def encode(self, text: str) -> list[int]:
-        """A character that the vocabulary lacks is left out."""
-        ids = []
-        for part in self._added_pattern.split(text):
-            if part in self._added:
-                ids.append(self._added[part])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                symbols = [*map(self._inner.get, word[:-1]), self._final.get(word[-1])]
-                ids += self.automaton.encode([symbol for symbol in symbols if symbol is not None])
-        return ids
+    def merge(self, piece: str) -> list[int]:
+        """The ids of a piece that the splitter made. A character that the vocabulary lacks is left out."""
+        symbols = [*map(self._inner.get, piece[:-1]), self._final.get(piece[-1])]
+        if None in symbols:
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        return self.automaton.encode(symbols)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """Emit the label of each id's arc. Without a decoder they are joined by spaces, word-end marks and all."""
@@ -92,7 +73,7 @@ def load_codec(path: str) -> BpeCodec:
 
 def encode_documents(docs: DataFrame, codec: BpeCodec, with_decoded: bool = False) -> DataFrame:
     """Each document's `doc_id`, `n_tokens` and packed `ids`; on request also the text `decoded` from those."""
-    shared = docs.sparkSession.sparkContext.broadcast((codec, WordMemo(codec.encode_words)))
+    shared = docs.sparkSession.sparkContext.broadcast((codec, WordMemo(codec.splitter, codec.merge)))
 
     def encode(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         own_codec, memo = shared.value

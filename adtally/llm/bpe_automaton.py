@@ -34,7 +34,6 @@ class TokenAutomaton:
 
     def __init__(self, token_count: int, merges: Sequence[Merge]):
         """Tokens are numbered from 0. Those that no merge makes are the base symbols."""
-        self._token_count = token_count
         spellings = _spellings(token_count, merges)
         self._label, span = _number_labels(token_count, merges)
         self._target = [_START] * token_count
@@ -60,46 +59,43 @@ class TokenAutomaton:
         Arcs are tried longest label first, and a dead end is left again. As every beginning of a word has only
         one accepted path, no position is reached twice, and the time is linear in the word's length.
         """
-        path, position = [], 0
-        token = self._longest_label(symbols, 0)
+        label, length, shorter = self._label, self._length, self._shorter
+        path, position, state = [], 0, _START
         while position < len(symbols):
-            if token == _NONE:
-                position -= self._length[path[-1]]
-                token = self._shorter[path.pop()]
-            elif not path or self._has_arc(self._target[path[-1]], token):
-                path.append(token)
-                position += self._length[token]
-                token = self._longest_label(symbols, position)
-            else:
-                token = self._shorter[token]
+            token = self._longest_label(symbols, position)
+            while token == _NONE or bisect_right(state, label[token]) & 1:
+                if token == _NONE:
+                    token = path.pop()
+                    position, state = position - length[token], self._target[path[-1]] if path else _START
+                token = shorter[token]
+            path.append(token)
+            position, state = position + length[token], self._target[token]
         return path
 
     def _has_arc(self, state: array, token: int) -> bool:
         return bisect_right(state, self._label[token]) % 2 == 0
 
     def _index_spellings(self, spellings: dict[int, tuple[int, ...]]) -> None:
-        """A trie of the labels' spellings, and for each label the longest other one that begins it."""
-        self._branches: dict[int, int] = {}
-        self._token_at = [_NONE]
-        self._length, self._shorter = [0] * self._token_count, [_NONE] * self._token_count
+        """A trie of the labels' spellings, and for each label the longest other one that begins it.
+
+        A node maps each next symbol to its child, and `_NONE` to the longest label on the way to the node.
+        """
+        self._trie: dict = {_NONE: _NONE}
+        self._depth = max(map(len, spellings.values()))
+        self._length, self._shorter = [0] * len(self._label), [_NONE] * len(self._label)
         for token, spelling in sorted(spellings.items(), key=lambda item: len(item[1])):
-            self._length[token], self._shorter[token] = len(spelling), self._longest_label(spelling, 0)
-            node = 0
+            node = self._trie
             for symbol in spelling:
-                node = self._branches.setdefault(node * self._token_count + symbol, len(self._token_at))
-                if node == len(self._token_at):
-                    self._token_at.append(_NONE)
-            self._token_at[node] = token
+                node = node.setdefault(symbol, {_NONE: node[_NONE]})
+            self._length[token], self._shorter[token], node[_NONE] = len(spelling), node[_NONE], token
 
     def _longest_label(self, symbols: Sequence[int], start: int) -> int:
-        longest, node, branch, token_at = _NONE, 0, self._branches.get, self._token_at
-        for position in range(start, len(symbols)):
-            node = branch(node * self._token_count + symbols[position])
-            if node is None:
+        node = self._trie
+        for symbol in symbols[start : start + self._depth]:
+            if symbol not in node:
                 break
-            if token_at[node] != _NONE:
-                longest = token_at[node]
-        return longest
+            node = node[symbol]
+        return node[_NONE]
 
 
 def _spellings(token_count: int, merges: Sequence[Merge]) -> dict[int, tuple[int, ...]]:

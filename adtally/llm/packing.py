@@ -5,8 +5,6 @@ finds its place from its rank among the pieces of its length. The packing is thu
 and the layouts, both bounded by the capacity, pass through one machine.
 """
 
-import json
-import struct
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -16,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from adtally.llm.arrays import from_bytes, owners, ranges
 from adtally.llm.pack_plan import MAX_CAPACITY, Layout, plan_layouts
 from adtally.llm.tasks import map_texts
-from adtally.llm.tokens import ID_TYPE, WordMemo, require_word_boundaries
+from adtally.llm.tokens import ID_TYPE, PreSplitter, WordMemo
 from adtally.sources.scratch import pin
 
 SEQUENCE_TOKENS = 1024
@@ -34,11 +33,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     without an id are documents like any other, and other columns are ignored.
     """
     source = Path(tokenizer_file).read_text(encoding="utf-8")
-    require_word_boundaries(json.loads(source))
-    tokenizer = Tokenizer.from_str(source)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(partial(_encode_words, tokenizer)))
+    merge = partial(_library_ids, Tokenizer.from_str(source).model)
+    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(PreSplitter(source), merge))
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         data, byte_offsets = from_bytes(memo.value.encode(texts))
@@ -88,9 +84,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    encoded = (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
-    return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+def _library_ids(model: Model, piece: str) -> list[int]:
+    return [token.id for token in model.tokenize(piece)]
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
@@ -116,7 +111,8 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     lots = salted.groupBy("length", "lot").count()
     lots = lots.select("length", "lot", (F.sum("count").over(earlier_lots) - F.col("count")).alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "lot").orderBy("ticket")) - 1
-    return salted.withColumn("within", within).join(lots, ["length", "lot"]).withColumn("rank", F.expr("before + within"))
+    numbered = salted.withColumn("within", within).join(lots, ["length", "lot"])
+    return numbered.withColumn("rank", F.col("before") + F.col("within"))
 
 
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:

@@ -4,20 +4,28 @@ A text's `ids` are one binary value of little-endian unsigned 32-bit integers, t
 into memory.
 """
 
+import json
 import os
+import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from adtally.llm.words import split_spaced_words
 
 ID_TYPE = np.dtype("<u4")
 
 # What a Python worker may spend on remembering words, and what an entry costs beside its characters and ids.
-_MEMO_BYTES = 160 * 2**20
-_ENTRY_BYTES = 150
+_MEMO_BYTES = 200 * 2**20
+_ENTRY_BYTES = 130
+# Latin and Cyrillic letters, which no version of Unicode classes differently or composes with their neighbours.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x130), *range(0x410, 0x450)])))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+_PROBE = f"It's a camelCase test.\nOf 12345  words,\n\nand.more\t{_PLAIN_LETTERS}?! "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,25 +33,51 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def require_word_boundaries(definition: dict) -> None:
-    """Refuse a tokenizer that would encode a text differently from its words, taken one by one."""
-    splitter = definition["pre_tokenizer"] or {}
-    steps = splitter.get("pretokenizers", [splitter])
-    splits = any(step.get("type") == "Split" or step.get("use_regex") for step in steps)
-    pads = any(step.get("add_prefix_space") for step in steps)
-    awkward = any(
-        added["lstrip"] or added["rstrip"] or added["single_word"] or added["normalized"] or " " in added["content"]
-        for added in definition["added_tokens"]
-    )
-    if definition["model"]["type"] != "BPE" or definition["model"]["dropout"] or not splits or pads or awkward:
-        raise ValueError("the tokenizer must be a BPE that splits at white space and has only plain added tokens")
+class PreSplitter:
+    """All that the `tokenizers` library does before it merges: finding added tokens, normalising and splitting.
+
+    A tokenizer is refused if it would split a text differently from the text's words, taken one by one.
+    """
+
+    def __init__(self, source: str):
+        """`source` is the text of a `tokenizer.json`."""
+        definition, library = json.loads(source), Tokenizer.from_str(source)
+        self.added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        if self._pre_tokenizer is None or definition["model"]["type"] != "BPE" or definition["model"]["dropout"]:
+            raise ValueError("the tokenizer must be a BPE without dropout that splits at white space")
+        # A plain word stays in one piece, so asking the library once about each letter spares a call for each word.
+        self._plain = {ord(letter): "".join(self._pieces(letter)) for letter in _PLAIN_LETTERS}
+        self._plain[ord(" ")] = "".join(self._pieces(" a")).removesuffix("a")
+
+        probe = _PROBE + " ".join(self.added)
+        by_word = [piece for word in _words_in_order(probe) for piece in self.split(word)]
+        options = ("lstrip", "rstrip", "single_word", "normalized")
+        if by_word != self.split(probe) or any(token[name] for token in definition["added_tokens"] for name in options):
+            raise ValueError("the tokenizer must split between words, and have only plain added tokens")
+
+    def split(self, text: str) -> list[str | int]:
+        """The pieces within which merges apply, and between them the ids of added tokens."""
+        if _PLAIN_WORD.fullmatch(text):
+            return [text.translate(self._plain)]
+        pieces = []
+        for part in self._added_pattern.split(text):
+            pieces += [self.added[part]] if part in self.added else self._pieces(part)
+        return pieces
+
+    def _pieces(self, text: str) -> list[str]:
+        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
 
 class WordMemo:
     """Encodes texts by their distinct words, and remembers those from batch to batch within a memory limit."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self, splitter: PreSplitter, merge: Callable[[str], list[int]]):
+        """`merge` gives the ids of one piece."""
+        self._splitter, self._merge = splitter, merge
         self._known: dict[str, bytes] = {}
         self._size = 0
 
@@ -54,8 +88,19 @@ class WordMemo:
         words = split_spaced_words(texts)
         distinct = words.distinct()
         encoded = list(map(self._known.get, distinct))
-        gaps = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(gaps, self._encode_words([distinct[place] for place in gaps])):
-            encoded[place] = self._known[distinct[place]] = ids
-            self._size += len(distinct[place]) + len(ids) + _ENTRY_BYTES
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            encoded[place] = self._learn(distinct[place])
         return words.substitute(encoded)
+
+    def _learn(self, word: str) -> bytes:
+        ids = []
+        for piece in self._splitter.split(word):
+            ids += self._merge(piece) if isinstance(piece, str) else [piece]
+        packed = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self._size += len(word) + len(packed) + _ENTRY_BYTES
+        return packed
+
+
+def _words_in_order(text: str) -> list[str]:
+    words = split_spaced_words(pa.array([text]))
+    return words.vocabulary.take(words.codes).to_pylist()

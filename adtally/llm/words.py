@@ -1,5 +1,6 @@
 """Cutting a batch of texts into words, so that work on a word is done once however often it occurs."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,12 @@ import pyarrow.compute as pc
 
 from adtally.llm.arrays import from_bytes, offsets_of, to_lists
 
+_LETTER, _BLANK, _MARK = 1, 2, 3
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_BYTE_KINDS[list(string.whitespace.encode())] = _BLANK
+_BYTE_KINDS[list(b".,;:!?")] = _MARK
+
 
 @dataclass(frozen=True)
 class Words:
@@ -38,14 +45,20 @@ def split_words(texts: pa.Array) -> Words:
 def split_spaced_words(texts: pa.Array) -> Words:
     """Words with the white space that precedes them, so that strung together they are the text again.
 
-    A cut is made only before ASCII white space that follows a character that is certainly none. The other
-    white space of Unicode begins with the byte C2 or E1 to E3 in UTF-8, so no cut follows such a character.
+    A cut is made before ASCII white space that follows a character that is certainly none; the other white space of
+    Unicode begins with the byte C2 or E1 to E3 in UTF-8. So that fewer words are distinct, an ASCII letter is also
+    cut from a punctuation mark after it, and from a lone line break before it.
     """
     data, text_offsets = from_bytes(texts)
-    blanks = np.flatnonzero((data == 0x20) | ((data >= 0x09) & (data <= 0x0D)))
-    last, second_last, third_last = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
+    kinds = _BYTE_KINDS[data]
+    places = np.flatnonzero(kinds >= _BLANK)
+    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
+    after_word = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    places = places[np.where(kinds[places] == _BLANK, after_word, _BYTE_KINDS[last] == _LETTER)]
+    line_starts = places[data[places] == ord("\n")] + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    is_cut[line_starts] = kinds.take(line_starts, mode="clip") == _LETTER
+    is_cut[places] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

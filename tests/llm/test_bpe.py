@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 
 from adtally.llm.bpe import BpeCodec, decode_documents, encode_documents, load_codec
 from adtally.llm.bpe_automaton import Merge, TokenAutomaton
-from adtally.llm.jobs import PACKING_TOKENIZER, WORD_TOKENIZER
+from adtally.llm.recipe import PACKING_TOKENIZER, WORD_TOKENIZER
 from adtally.llm.tokens import WordMemo, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0   　᠎", *"aeTé́Σ1.«€あ'", "  ", "'s", "<|endoftext|>"]
+BLANKS = " \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u180e"
+FRAGMENTS = [*BLANKS, *"aeTé\u0301Σ1.«€あ'", "  ", "Word", "Ёж", "\nx", "x,", "'s", "<|endoftext|>"]
 
 
 def packed(ids):
@@ -59,12 +60,12 @@ def test_the_automaton_accepts_just_what_merging_produces(seed):
         assert automaton.accepts(tokens) == (merge_by_merge(word, merges) == list(tokens))
 
 
-@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=8))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(both, texts):
     codec, library = both
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    ids = WordMemo(codec.encode_words).encode(pa.array(["skipped", *texts]).slice(1))
+    ids = WordMemo(codec.splitter, codec.merge).encode(pa.array(["skipped", *texts]).slice(1))
     assert ids.to_pylist() == list(map(packed, expected))
     assert codec.decode(ids).to_pylist() == [library.decode(each, skip_special_tokens=False) for each in expected]
 
@@ -75,7 +76,8 @@ def test_odd_documents(spark, both):
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     texts = [(row[0], library.decode(each, skip_special_tokens=False)) for row, each in zip(rows, ids)]
     encoded = encode_documents(with_clashing_columns(documents(spark, rows, 1)), codec, with_decoded=True).toArrow()
-    assert_rows(encoded, "doc_id decoded n_tokens ids", [(*row, len(each), packed(each)) for row, each in zip(texts, ids)])
+    expected = [(*row, len(each), packed(each)) for row, each in zip(texts, ids)]
+    assert_rows(encoded, "doc_id decoded n_tokens ids", expected)
     stored = spark.createDataFrame(encoded).selectExpr("doc_id", "nullif(ids, X'') AS ids").coalesce(1)
     assert_rows(decode_documents(stored, codec), None, texts)
 
@@ -88,5 +90,7 @@ def test_vocabularies_that_it_cannot_reproduce_are_refused():
     definition = json.loads(Path(tokenizer_path(WORD_TOKENIZER)).read_text())
     with pytest.raises(ValueError, match="splits at white space"):
         BpeCodec(json.dumps(definition | {"pre_tokenizer": None}))
+    with pytest.raises(ValueError, match="split between words"):
+        BpeCodec(json.dumps(definition | {"pre_tokenizer": {"type": "WhitespaceSplit"}}))
     with pytest.raises(ValueError, match="two earlier ones"):
         TokenAutomaton(3, [Merge(0, 2, 1), Merge(0, 0, 2)])
