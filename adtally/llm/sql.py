@@ -69,7 +69,7 @@ SELECT conv_id, part, count(*) AS n_turns, string_agg(whole, '' ORDER BY positio
        to_json(coalesce(list(span ORDER BY position) FILTER (speaker = 'assistant'), []))::VARCHAR AS assistant_spans
 FROM (
     SELECT *, (sum(length(whole)) OVER (PARTITION BY conv_id, part ORDER BY position) - 1)::INT AS stop,
-           struct_pack(start := stop - length(body), stop) AS span
+           struct_pack(start := stop - length(body), stop := stop) AS span
     FROM rendered
 )
 GROUP BY conv_id, part"""

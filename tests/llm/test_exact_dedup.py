@@ -11,7 +11,7 @@ from tests.support import assert_rows, physical_plan, rows_of
 
 LONG = "word " * 200_000
 ROWS = [
-    *[(1, "ab c"), (2, "a\tb\r\nc"), (3, " a\x0bb\x0cc"), (4, "ab c"), (5, "Abc"), (6, None), (7, ""), (8, " ")],
+    *[(1, "ab c"), (2, "a\tb\r\nc"), (3, " a\x0bb\x0cc"), (4, "ab\u00a0c"), (5, "Abc"), (6, None), (7, ""), (8, " ")],
     *[(9, "twice"), (9, "twice"), (None, "twice"), (None, "nameless"), (10, LONG + "x"), (11, LONG + "y")],
     *[(12, "é😀"), (13, "é 😀")],
 ]
