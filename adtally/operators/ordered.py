@@ -137,15 +137,22 @@ def following(value: Column) -> Scan:
 
 
 def ordered_window(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[SortKey | str], **scans: Scan
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[SortKey | str],
+    keyed_like: DataFrame | None = None,
+    **scans: Scan,
 ) -> DataFrame:
-    """Add one new column per scan, computed over each group's rows in `order`."""
+    """Add one new column per scan, computed over each group's rows in `order`.
+
+    Hot groups are looked for in `keyed_like`, if there is a table with the same groups that is cheaper to read.
+    """
     order = [key if isinstance(key, SortKey) else SortKey(key) for key in order]
     if not groups:
         return _in_slices(rows, groups, order, scans)
     window = Window.partitionBy(*groups).orderBy(*[key.ordering() for key in order])
     plain = {name: scan.within(window) for name, scan in scans.items()}
-    hot = hot_key_hashes(rows, groups)
+    hot = hot_key_hashes(rows if keyed_like is None else keyed_like, groups)
     if not hot:
         return rows.withColumns(plain)
     is_hot = F.xxhash64(*groups).isin(hot)

@@ -32,12 +32,14 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, count in largest.items() if count * most_keys > all_rows]
 
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def colocate(rows: DataFrame, keys: Sequence[str], keyed_like: DataFrame | None = None) -> DataFrame:
     """Partition by `keys`, so that a finer aggregation and a window over the keys share one shuffle.
 
     If a key is hot, the rows stay where they are and the aggregation shrinks it before any shuffle.
+    `keyed_like` is as in `lookup`.
     """
-    return rows.repartition(*keys) if has_large_input(rows) and not hot_key_hashes(rows, keys) else rows
+    hot = hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
+    return rows.repartition(*keys) if has_large_input(rows) and not hot else rows
 
 
 def lookup(
