@@ -2,7 +2,7 @@
 
 A language's model is a zstandard raw-content dictionary: its most widespread words, strung together. A text is
 reduced to its lower-case words and compressed with each dictionary, and the smallest result wins. If the runner-up
-is nearly as small, the text is mixed, too short to tell or in a language that was not learned, and it is rejected.
+is nearly as small, the text is mixed, too short to tell or in a script that was not learned, and it is rejected.
 """
 
 from collections.abc import Iterator
@@ -76,10 +76,10 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, dictionary
 def language_verdict(spark: SparkSession, model: LanguageModel, min_margin: float = MIN_MARGIN) -> Column:
     """A struct of `lang_pred`, `score`, `margin` and `rejected`, judged from the whole `text` and nothing else.
 
-    `margin` is the share of the runner-up's bytes that the winner saves; compressing without a dictionary competes
-    for second place too. A margin below `min_margin` is `rejected`, and `score` is `margin / (margin + min_margin)`.
-    A tie goes to the more common language. A text that is null or has no letter is `und`, scores 0 and is rejected,
-    as is every text under a model of no languages.
+    `margin` is the share of the runner-up's bytes that the winner saves, and 1 if the model knows only one language.
+    A margin below `min_margin` is `rejected`, and `score` is `margin / (margin + min_margin)`. A tie goes to the more
+    common language. A text that is null or has no letter is `und`, scores 0 and is rejected, as is every text under
+    a model of no languages.
     """
     if min_margin <= 0:
         raise ValueError("min_margin must be positive")
@@ -88,14 +88,14 @@ def language_verdict(spark: SparkSession, model: LanguageModel, min_margin: floa
     def judge(texts: pa.Array) -> dict[str, np.ndarray]:
         languages, dictionaries = np.array([*shared.value.dictionaries, UNDETERMINED]), shared.value.dictionaries
         winner, margin = np.full(len(texts), len(dictionaries)), np.zeros(len(texts))
-        compressors = [_compressor(dictionary) for dictionary in (*dictionaries.values(), _PADDING)]
+        compressors = [_compressor(dictionary) for dictionary in dictionaries.values()]
         for row, letters in enumerate(_letters(texts)):
             if letters and dictionaries:
                 windows = list(_windows(letters))
                 sizes = [sum(len(each.compress(window)) for window in windows) for each in compressors]
-                winner[row] = sizes.index(min(sizes[:-1]))
+                winner[row] = sizes.index(min(sizes))
                 smallest = sizes.pop(winner[row])
-                margin[row] = max(0.0, 1 - smallest / min(sizes))
+                margin[row] = 1 - smallest / min(sizes, default=np.inf)
         score = margin / (margin + min_margin)
         return {"lang_pred": languages[winner], "score": score, "margin": margin, "rejected": margin < min_margin}
 

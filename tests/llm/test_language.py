@@ -5,7 +5,7 @@ import random
 import pytest
 
 from adtally.errors import JobError
-from adtally.llm.language import drop_unidentified, fit_languages, identify_languages
+from adtally.llm.language import LanguageModel, drop_unidentified, fit_languages, identify_languages
 from tests.llm.support import documents, frame, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -68,6 +68,11 @@ def test_unclear_texts_are_rejected(spark, model):
     assert_rows(kept, "doc_id score", [(5, "score"), (5, "score"), (None, "score")])
 
 
+def test_a_single_language_has_no_rival(spark, model):
+    alone = LanguageModel({"aa": model.dictionaries["aa"]})
+    assert_rows(identify_languages(documents(spark, ["kato"]), alone), "lang_pred margin rejected", [("aa", 1, False)])
+
+
 def test_no_rows(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
     untrained = fit_languages(frame(spark, SCHEMA, []))
