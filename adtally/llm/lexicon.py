@@ -21,6 +21,8 @@ _DEAD, _START = 0, 1
 # Stands for every character that no term holds.
 _OTHER = 0
 _CODE_POINTS = 0x110000
+# With more states than this, the next batch begins afresh, which bounds a worker's memory.
+_REMEMBERED_STATES = 50_000
 
 
 def allowed_edits(term: str) -> int:
@@ -29,6 +31,8 @@ def allowed_edits(term: str) -> int:
 
 
 class LexiconMatcher:
+    """The automaton of a list of terms, which are numbered from 0."""
+
     def __init__(self, terms: Sequence[str]):
         self._children: list[dict[int, int]] = [{}]
         # For each node, the most edits that any term at or below it allows.
@@ -41,15 +45,12 @@ class LexiconMatcher:
         for number, term in enumerate(terms):
             self._insert(number, term)
         self._alphabet = np.array(sorted({character for children in self._children for character in children}))
-        self._states: list[_State] = []
-        self._numbers: dict[_State, int] = {}
-        self._verdicts: list[tuple[int, int]] = []
-        self._transitions: dict[int, int] = {}
-        self._number({})
-        self._number({0: 0})
+        self._forget_states()
 
     def match(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the closest term or `NO_MATCH`, and its edits. The earlier term wins a tie."""
+        if len(self._states) > _REMEMBERED_STATES:
+            self._forget_states()
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts, states = offsets_of(lengths), np.full(len(words), _START)
@@ -64,6 +65,14 @@ class LexiconMatcher:
         edits, terms = np.array(self._verdicts)[states].T
         return terms, edits
 
+    def _forget_states(self) -> None:
+        self._states: list[_State] = []
+        self._numbers: dict[_State, int] = {}
+        self._verdicts: list[tuple[int, int]] = []
+        self._transitions: dict[int, int] = {}
+        self._number({})
+        self._number({0: 0})
+
     def _insert(self, number: int, term: str) -> None:
         path = [0]
         for character in map(ord, term.removesuffix(STEM_MARK)):
