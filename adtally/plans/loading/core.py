@@ -7,7 +7,7 @@ from adtally.operators.runs import create_latest_run_view
 from adtally.operators.upsert import assign_ids
 from adtally.sources.schemas import ADSET_FACTS, CAMPAIGNS, LATEST_RUN_VIEW, PRODUCTS, TableSpec
 from adtally.sources.tables import Source, has_table, scan_table
-from adtally.sources.warehouse import Declare, Replace, Warehouse, Write, empty_table
+from adtally.sources.warehouse import Declare, Replace, Warehouse, Write, empty_table, publishing
 
 CORE_TABLES = (CAMPAIGNS, PRODUCTS, ADSET_FACTS)
 
@@ -15,7 +15,7 @@ CORE_TABLES = (CAMPAIGNS, PRODUCTS, ADSET_FACTS)
 def open_warehouse(spark: SparkSession, source: Source, output: str | None, *specs: TableSpec) -> Warehouse:
     """Open the warehouse. Any of the tables that it has never written starts as a copy of the source's, or empty.
 
-    The others are registered again, in case a job was stopped between its release and the catalog.
+    The core tables that it holds are registered again, in case a job was stopped between its release and the catalog.
     """
 
     def start(spec: TableSpec) -> Write:
@@ -24,19 +24,20 @@ def open_warehouse(spark: SparkSession, source: Source, output: str | None, *spe
         return Declare(spec.name, empty_table(spark, spec.schema))
 
     warehouse = Warehouse(spark, output)
-    warehouse.register(*[spec.name for spec in specs if warehouse.was_written(spec.name)])
+    warehouse.register(*[spec.name for spec in CORE_TABLES if warehouse.was_written(spec.name)])
     warehouse.publish(*[start(spec) for spec in specs if not warehouse.was_written(spec.name)])
     return warehouse
 
 
-def declare_core_tables(warehouse: Warehouse) -> None:
-    """Create whichever core tables are absent, and the view of the newest run."""
+def declare_core_tables(warehouse: Warehouse) -> DataFrame:
+    """Create whichever core tables are absent, and the view of the newest run, which is returned."""
     absent = [spec for spec in CORE_TABLES if not warehouse.has(spec.name)]
     warehouse.publish(*[Declare(spec.name, empty_table(warehouse.spark, spec.schema)) for spec in absent])
-    if ADSET_FACTS not in absent:
-        warehouse.register(*[spec.name for spec in CORE_TABLES])
     view, facts = warehouse.catalog_name(LATEST_RUN_VIEW), warehouse.catalog_name(ADSET_FACTS.name)
-    create_latest_run_view(warehouse.spark, view, facts)
+    with publishing:
+        warehouse.register(ADSET_FACTS.name)
+        create_latest_run_view(warehouse.spark, view, facts)
+        return warehouse.spark.table(view)
 
 
 def highest_id_note(table: str) -> str:

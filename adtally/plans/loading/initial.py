@@ -32,6 +32,7 @@ def load_core_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> N
     The ids of rows that are set aside are never issued to others, so those rows can be mended and loaded later.
     """
     if warehouse.has(quarantine_name(ADSET_FACTS.name)):
+        warehouse.register(*[spec.name for spec in CORE_TABLES])
         return
     if any(warehouse.was_written(spec.name) for spec in CORE_TABLES):
         raise UnsafeOverwrite(f"{warehouse.root} already holds campaigns, products or facts")
@@ -47,10 +48,9 @@ def load_core_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> N
     warehouse.publish(*writes, notes={highest_id_note(table): value for table, value in highest.items()})
 
 
-def load_summary(warehouse: Warehouse) -> DataFrame:
+def load_summary(warehouse: Warehouse, latest_run_view: DataFrame) -> DataFrame:
     """The rows and control total of each stored table, run and status, and of the view of the latest run."""
-    stored = {spec.name: warehouse.read(spec.name) for spec in CORE_TABLES}
-    stored[LATEST_RUN_VIEW] = warehouse.spark.table(warehouse.catalog_name(LATEST_RUN_VIEW))
+    stored = {spec.name: warehouse.read(spec.name) for spec in CORE_TABLES} | {LATEST_RUN_VIEW: latest_run_view}
     parts = [(name, rows.withColumn("status", F.lit(LOADED))) for name, rows in stored.items()]
     parts += [(spec.name, warehouse.read(quarantine_name(spec.name))) for spec in CORE_TABLES]
 

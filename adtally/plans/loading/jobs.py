@@ -37,8 +37,7 @@ def initial_warehouse_load(spark: SparkSession, source: Source, output: str | No
     tables = {spec.name: scan_table(spark, source, spec) for spec in CORE_TABLES}
     warehouse = Warehouse(spark, output)
     initial.load_core_tables(warehouse, tables)
-    declare_core_tables(warehouse)
-    return initial.load_summary(warehouse)
+    return initial.load_summary(warehouse, declare_core_tables(warehouse))
 
 
 def load_dimensions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

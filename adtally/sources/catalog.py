@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.errors import UnsafeOverwrite
-from adtally.sources.run_folders import select_from_run_folders
+from adtally.sources.run_folders import has_unnamed_runs, select_from_run_folders
 
 # Ends the name of a stored folder that is divided into run folders.
 BY_RUN_SUFFIX = ".by-run"
@@ -34,8 +34,10 @@ def point_catalog_at(spark: SparkSession, name: str, schema: StructType, home: s
     if len(folders) == len(plain) == 1:
         _replace_table(spark, name, schema, f"{home}/{plain[0]}")
         return
-    by_run = [parquet_relation(f"{home}/{folder}") for folder in folders if folder not in plain]
-    parts = [select_from_run_folders(relation, schema.names) for relation in by_run]
+    parts = [
+        select_from_run_folders(parquet_relation(path), schema.names, has_unnamed_runs(spark, path))
+        for path in (f"{home}/{folder}" for folder in folders if folder.endswith(BY_RUN_SUFFIX))
+    ]
     if plain:
         parts.append(f"SELECT * FROM {parquet_relation(home + '/{' + ','.join(plain) + '}')}")
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -8,9 +8,12 @@ null and very long runs share a folder and are read from the files.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.operators.prepare import union_all
+from adtally.sources.files import Location
+
 RUN_FOLDER = "run_folder"
 
 _LONGEST_NAME = 120
@@ -23,22 +26,26 @@ def with_run_folder(facts: DataFrame) -> DataFrame:
     return facts.withColumn(RUN_FOLDER, F.when(F.octet_length(escaped) <= _LONGEST_NAME, escaped))
 
 
-def from_run_folders(stored: DataFrame) -> DataFrame:
-    """The facts as they were before they were stored. A table that has no run folders is returned as it is."""
+def from_run_folders(stored: DataFrame, path: str) -> DataFrame:
+    """The facts read from `path`, as they were before they were stored. Any other table is returned as it is."""
     if RUN_FOLDER not in stored.columns:
         return stored
-    columns = stored.drop(RUN_FOLDER).columns
-    named, others = (stored.where(condition).selectExpr(*values) for condition, values in _parts(columns).items())
-    return named.union(others)
+    parts = _parts(stored.drop(RUN_FOLDER).columns, has_unnamed_runs(stored.sparkSession, path))
+    return union_all(stored.where(condition).selectExpr(*values) for condition, values in parts)
 
 
-def select_from_run_folders(relation: str, columns: Sequence[str]) -> str:
+def select_from_run_folders(relation: str, columns: Sequence[str], unnamed_runs: bool = True) -> str:
     """`from_run_folders` as SQL, for a view."""
-    return " UNION ALL ".join(
-        f"SELECT {', '.join(values)} FROM {relation} WHERE {condition}" for condition, values in _parts(columns).items()
-    )
+    parts = _parts(columns, unnamed_runs)
+    return " UNION ALL ".join(f"SELECT {', '.join(values)} FROM {relation} WHERE {where}" for where, values in parts)
+
+
+def has_unnamed_runs(spark: SparkSession, path: str) -> bool:
+    """Whether the folder that null and very long runs share exists."""
+    return Location(spark, f"{path}/{RUN_FOLDER}=__HIVE_DEFAULT_PARTITION__").exists()
 
 
-def _parts(columns: Sequence[str]) -> dict[str, list[str]]:
+def _parts(columns: Sequence[str], unnamed_runs: bool) -> list[tuple[str, Sequence[str]]]:
     derived = [f"{_RUN_OF_FOLDER} AS run_ts" if name == "run_ts" else name for name in columns]
-    return {f"{RUN_FOLDER} IS NOT NULL": derived, f"{RUN_FOLDER} IS NULL": list(columns)}
+    named = (f"{RUN_FOLDER} IS NOT NULL", derived)
+    return [named, (f"{RUN_FOLDER} IS NULL", columns)] if unnamed_runs else [named]

@@ -57,8 +57,8 @@ def scan_table(spark: SparkSession, source: Source, spec: TableSpec) -> DataFram
     with naming_table(spec):
         if isinstance(source, Database) or is_warehouse(spark, source):
             return _with_declared_types(scan_as_stored(spark, source, spec).select(*spec.columns), spec)
-        stored = spark.read.schema(spec.schema).parquet(table_path(source, spec.name))
-        return from_run_folders(stored).select(*spec.columns)
+        path = table_path(source, spec.name)
+        return from_run_folders(spark.read.schema(spec.schema).parquet(path), path).select(*spec.columns)
 
 
 def scan_as_stored(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
@@ -70,7 +70,8 @@ def scan_as_stored(spark: SparkSession, source: Source, spec: TableSpec) -> Data
         if is_warehouse(spark, source):
             warehouse = Warehouse(spark, source)
             return warehouse.read(name_in_warehouse(warehouse, spec))
-        return from_run_folders(spark.read.parquet(table_path(source, spec.name)))
+        path = table_path(source, spec.name)
+        return from_run_folders(spark.read.parquet(path), path)
 
 
 def require_columns(stored: DataFrame, table: str, declared: Iterable[str]) -> None:

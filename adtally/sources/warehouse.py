@@ -29,7 +29,8 @@ from adtally.sources.scratch import output_folder
 
 _RELEASES = "_releases"
 _PARTITION = "partition_label"
-_publishing = threading.RLock()
+# Warehouses share the session's catalog. While a thread holds this, no other can repoint its names.
+publishing = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,8 @@ class Warehouse:
         if not folders:
             return empty_table(self.spark, schema)
         paths = [f"{self._home(table)}/{folder}" for folder in folders]
-        layouts = groupby(paths, lambda path: path.endswith(BY_RUN_SUFFIX))
-        return union_all(from_run_folders(self.spark.read.schema(schema).parquet(*alike)) for _, alike in layouts)
+        layouts = [list(alike) for _, alike in groupby(paths, lambda path: path.endswith(BY_RUN_SUFFIX))]
+        return union_all(from_run_folders(self.spark.read.schema(schema).parquet(*each), each[0]) for each in layouts)
 
     def note(self, key: str, default: Any = None) -> Any:
         """A value that was published along with some tables."""
@@ -127,7 +128,7 @@ class Warehouse:
         if not writes and not notes:
             return
         written = concurrently(self.spark, [partial(self._write, write) for write in writes])
-        with _publishing:
+        with publishing:
             as_read = {write.table: self._as_read.pop(write.table, None) for write in writes}
             published = False
             while not published:
@@ -141,11 +142,12 @@ class Warehouse:
 
     def register(self, *tables: str) -> None:
         """Point the catalog at the published state of the tables, one by one in the order they were written in."""
-        create_schemas(self.spark, map(self.catalog_name, tables))
-        for table, entry in self._current()["tables"].items():
-            if table in tables:
-                schema, folders = StructType.fromJson(entry["schema"]), entry["folders"].values()
-                point_catalog_at(self.spark, self.catalog_name(table), schema, self._home(table), folders)
+        with publishing:
+            create_schemas(self.spark, map(self.catalog_name, tables))
+            for table, entry in self._current()["tables"].items():
+                if table in tables:
+                    schema, folders = StructType.fromJson(entry["schema"]), entry["folders"].values()
+                    point_catalog_at(self.spark, self.catalog_name(table), schema, self._home(table), folders)
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
@@ -200,7 +202,7 @@ class Warehouse:
 
     def _current(self) -> dict[str, Any]:
         """The newest release, which another process may have published."""
-        with _publishing:
+        with publishing:
             while self._file(self._number + 1).exists():
                 self._number += 1
                 self._release = self._load(self._number)
