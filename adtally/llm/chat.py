@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from adtally.llm.tables import text_or_empty
 from adtally.operators.ordered import following, nulls_last, ordered_window, row_number, running_sum
-from adtally.operators.skew import lookup
+from adtally.operators.skew import colocate, lookup
 from adtally.sources.scratch import pin
 
 UNKNOWN_ROLE = "unknown"
 TRAINED_ROLE = "assistant"
 TURNS_PER_PART = 512
 
+_ORDER = (nulls_last("turn"), "content")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -58,22 +60,18 @@ def maximal_turns(turns: DataFrame) -> DataFrame:
     """The turns of the conversations that begin no longer one: `conv_id`, `position` from 1, `role` and `text`.
 
     Of identical conversations, the smallest `conv_id` stays, a null last. Branches that part from a common
-    beginning all stay. Texts are shuffled only to meet the verdict, which is reached on hashes.
+    beginning all stay. The verdict is reached on hashes, and one shuffle of the texts then serves to apply it, to
+    number the turns and to render them.
     """
     cleaned = turns.select("conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), "text")
     cleaned = cleaned.withColumn("text", text_or_empty()).withColumn("content", _hash("role", "text"))
-    keyed = cleaned.withColumn("row_key", _hash("conv_id", "turn", "content"))
-    prefixes = pin(_prefix_hashes(pin(keyed.select("conv_id", "turn", "content", "row_key").distinct())))
+    outline = pin(cleaned.select("conv_id", "turn", "content"))
+    maximal = pin(_maximal_ids(pin(_prefix_hashes(outline))))
 
-    earliest = F.min_by("conv_id", F.struct(F.isnull("conv_id"), "conv_id"))
-    whole = prefixes.where("is_last").groupBy("prefix").agg(earliest.alias("conv_id"))
-    continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
-    # Structs with a null field are equal, so the conversation without an id finds its turns too.
-    conversation = F.struct("conv_id").alias("conversation")
-    maximal = whole.join(continued, "prefix", "left_anti").select(conversation)
-    places = lookup(prefixes.select(conversation, "row_key", "position"), maximal, ["conversation"], "left_semi")
-    kept = keyed.dropDuplicates(["row_key"]).join(places.select("row_key", "position"), "row_key")
-    return kept.select("conv_id", "position", "role", "text")
+    kept = lookup(cleaned, maximal, ["conv_id"], "left_semi", keyed_like=outline)
+    if not maximal.where(F.isnull("conv_id")).isEmpty():
+        kept = kept.union(cleaned.where(F.isnull("conv_id")))
+    return _numbered(kept, outline).select("conv_id", "position", "role", "text")
 
 
 def render(
@@ -104,26 +102,37 @@ def render(
 
 
 def _hash(*columns: str) -> Column:
-    """128 bits, as hex, of values that JSON keeps apart whatever they contain."""
-    return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
+    """128 bits of values that JSON keeps apart whatever they contain."""
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))
+
+
+def _numbered(turns: DataFrame, outline: DataFrame) -> DataFrame:
+    """Each different turn once, with its `position`."""
+    once = colocate(turns, ["conv_id"], outline).distinct()
+    return ordered_window(once, ["conv_id"], _ORDER, outline, position=row_number())
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn's `position`, whether it `is_last`, and the `prefix` hash of the conversation up to it.
+def _prefix_hashes(outline: DataFrame) -> DataFrame:
+    """For each turn, whether it `is_last`, and the `prefix` hash of the conversation up to it.
 
-    The hash rolls by adding: it is the sum, in two lanes of 60 bits, of a hash of each turn's position and
+    The hash rolls by adding: it is the sum, in two lanes of 64 bits, of a hash of each turn's position and
     content. Unlike a chained hash, a sum can be taken over a huge conversation by many tasks at once.
     """
-    order = [nulls_last("turn"), "content"]
-    placed = ordered_window(turns, ["conv_id"], order, position=row_number(), next_key=following(F.col("row_key")))
-    term = _hash("position", "content")
     lanes = {
-        lane: running_sum(F.conv(F.substring(term, start, 15), 16, 10).cast("decimal(19,0)"))
-        for lane, start in (("high", 1), ("low", 17))
+        lane: running_sum(F.xxhash64(F.lit(lane), "position", "content").cast("decimal(19,0)"))
+        for lane in ("high", "low")
     }
-    rolled = ordered_window(placed, ["conv_id"], order, **lanes)
-    prefix = F.struct("high", "low").alias("prefix")
-    return rolled.select("conv_id", "row_key", "position", F.isnull("next_key").alias("is_last"), prefix)
+    numbered = _numbered(outline, outline)
+    rolled = ordered_window(numbered, ["conv_id"], _ORDER, outline, successor=following(F.col("position")), **lanes)
+    return rolled.select("conv_id", F.isnull("successor").alias("is_last"), F.struct(*lanes).alias("prefix"))
+
+
+def _maximal_ids(prefixes: DataFrame) -> DataFrame:
+    """Both sides are aggregated first, so that neither a common opening nor a common conversation is a hot key."""
+    earliest = F.min_by("conv_id", F.struct(F.isnull("conv_id"), "conv_id"))
+    whole = prefixes.where("is_last").groupBy("prefix").agg(earliest.alias("conv_id"))
+    continued = prefixes.where(~F.col("is_last")).select("prefix").distinct()
+    return whole.join(continued, "prefix", "left_anti").select("conv_id")
 
 
 def _trained_spans(pieces: Column, gap: int) -> Column:
