@@ -53,10 +53,14 @@ class BloomFilter:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """An anti join on `doc_id` that shuffles little more than the documents that it removes."""
+    """An anti join on `doc_id` that shuffles little more than the documents that it removes.
+
+    The shuffled rows are sorted, so that a task that is run again passes them on in the same order.
+    """
     ids = unwanted.select(unwanted.doc_id.cast(docs.schema["doc_id"].dataType).alias("doc_id"))
     suspects, cleared = BloomFilter.build(ids, ids.doc_id).split(docs, "doc_id")
-    return cleared.union(suspects.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id = ids.doc_id"), "left_anti"))
+    wanted = suspects.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id = ids.doc_id"), "left_anti")
+    return cleared.union(wanted.sortWithinPartitions("doc_id"))
 
 
 def _page(key: Column, page_count: int) -> Column:
