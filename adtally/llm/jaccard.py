@@ -29,6 +29,7 @@ from adtally.operators.sizing import shuffle_partitions
 from adtally.operators.skew import lookup
 from adtally.sources.scratch import pin
 
+_SUMMARY = "doc_id long, n_shingles long, digest binary, spare_even int, spare_odd int"
 _SHINGLES_PER_SLOT = 2**19
 # A smaller set counts as this many shingles, which bounds the documents in a block as well as their bytes.
 _MIN_WEIGHT = 256
@@ -55,15 +56,16 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     summaries = pin(map_texts(docs, partial(_summarise, join), _SUMMARY))
     linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    profiles = pin(lookup(linkable, firsts, ["digest"], "inner").drop("digest"))
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+    profiles = lookup(linkable, pin(firsts.where("holders > 1").drop("holders")), ["digest"])
+    profiles = pin(profiles.withColumn("first", F.coalesce("first", "doc_id")).drop("digest"))
     copies = pin(profiles.groupBy("doc_id").agg(F.max("first").alias("first")).where("first < doc_id"))
 
     members = _neighbourhoods(_shared_signatures(without_ids(docs, copies), profiles, join), profiles, join)
     candidates, _ = BloomFilter.build(members, F.col("doc_id")).split(docs, "doc_id")
     sets = pin(map_texts(candidates, partial(_shingle, join), "doc_id long, shingles array<long>"))
     components = _components(profiles.selectExpr("doc_id AS a", "first AS b"), members, sets, join)
-    grouped = summaries.join(components, F.col("doc_id") == F.col("node"), "left")
+    grouped = lookup(summaries, components.withColumnRenamed("node", "doc_id"), ["doc_id"])
     return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -72,9 +74,6 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return without_ids(docs, pin(near_duplicate_groups(docs, join).where("component_id < doc_id").select("doc_id")))
 
 
-_SUMMARY = "doc_id long, n_shingles long, digest binary, spare_even int, spare_odd int"
-
-
 def _summarise(join: JaccardJoin, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     sets = shingle_sets(texts, join.words)
     members, bands = join.scheme.memberships(sets.sizes)
@@ -148,7 +147,8 @@ def _neighbourhoods(shared: DataFrame, profiles: DataFrame, join: JaccardJoin) -
     anchors = F.array_distinct(F.slice(F.sort_array("buckets"), 1, needed).anchor)
     members = signed.join(limits, "doc_id").where(needed > 0)
     members = pin(members.select(F.explode(anchors).alias("anchor"), "doc_id", "weight").distinct())
-    sizes = members.groupBy("anchor").agg(_blocks(F.col("weight"), join).alias("blocks"), F.count("*").alias("members"))
+    blocks = F.ceil(F.sum("weight") / join.block_shingles)
+    sizes = members.groupBy("anchor").agg(blocks.alias("blocks"), F.count("*").alias("members"))
     return pin(lookup(members, sizes.where("members > 1").drop("members"), ["anchor"], "inner"))
 
 
@@ -180,10 +180,6 @@ def _components(equal: DataFrame, members: DataFrame, sets: DataFrame, join: Jac
     return smallest_reachable(_links(tiled, sets, join).union(components))
 
 
-def _blocks(weight: Column, join: JaccardJoin) -> Column:
-    return F.ceil(F.sum(weight) / join.block_shingles)
-
-
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "anchor"), blocks)
 
