@@ -1,6 +1,8 @@
 """Running this package's Python on executors, over batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -18,7 +20,8 @@ from adtally.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Charged for every row, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -43,7 +46,7 @@ def map_slices(rows: DataFrame, function: Callable[..., pa.RecordBatch], schema:
 
     The last column holds the bulk of the bytes and no nulls. No row is ever cut.
     """
-    ship_package(rows.sparkSession)
+    _prepare_for_texts(rows.sparkSession)
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +63,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array, pa.Array], pa.Recor
 
 def text_function(spark: SparkSession, function: Callable[[pa.Array], dict[str, np.ndarray]], fields: str) -> Column:
     """A struct column of the `fields` that `function` computes for a slice of whole texts. A null text is empty."""
-    ship_package(spark)
+    _prepare_for_texts(spark)
 
     def by_slice(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(function(texts.slice(start, length))) for start, length in _slices(texts)]
@@ -71,4 +74,23 @@ def text_function(spark: SparkSession, function: Callable[[pa.Array], dict[str,
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(column).to_numpy().astype(np.int64) + _ROW_BYTES
-    return zip(*runs((np.cumsum(sizes) - sizes) // _SLICE_BYTES))
+    for bounds in zip(*runs((np.cumsum(sizes) - sizes) // _SLICE_BYTES)):
+        yield bounds
+        _return_freed_memory()
+
+
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python in batches of two slices rather than 64 MB.
+
+    Both the JVM and the worker hold a batch several times over, outside the heap. No result depends on its size.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_SLICE_BYTES * 19 // 10))
+
+
+def _return_freed_memory() -> None:
+    """Workers are reused, and their allocators would keep one job's freed memory through all later ones."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)

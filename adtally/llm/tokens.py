@@ -13,15 +13,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from adtally.llm.words import split_spaced_words
 
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker may spend on remembering words, and what an entry costs beside its characters and ids.
-_MEMO_BYTES = 200 * 2**20
-_ENTRY_BYTES = 130
+# What a Python worker may spend on remembering words: enough for about 800,000.
+_MEMO_BYTES = 40 * 2**20
 # Latin and Cyrillic letters, which no version of Unicode classes differently or composes with their neighbours.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x130), *range(0x410, 0x450)])))
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
@@ -73,32 +73,47 @@ class PreSplitter:
 
 
 class WordMemo:
-    """Encodes texts by their distinct words, and remembers those from batch to batch within a memory limit."""
+    """Encodes texts by their distinct words, and remembers those from batch to batch within a memory limit.
+
+    They are kept in arrays, found by their sorted hashes. As Python objects they would take three times the room,
+    and a worker would hold on to it long after the job.
+    """
 
     def __init__(self, splitter: PreSplitter, merge: Callable[[str], list[int]]):
         """`merge` gives the ids of one piece."""
         self._splitter, self._merge = splitter, merge
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The `ids` of each text."""
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
+        if sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._rows)) > _MEMO_BYTES:
+            self._forget()
         words = split_spaced_words(texts)
         distinct = words.distinct()
-        encoded = list(map(self._known.get, distinct))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            encoded[place] = self._learn(distinct[place])
-        return words.substitute(encoded)
-
-    def _learn(self, word: str) -> bytes:
+        hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
+        order = np.argsort(hashes)
+        places, rows = np.searchsorted(self._hashes, hashes[order]), np.empty(len(distinct), np.int32)
+        rows[order] = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(rows), words.vocabulary).to_numpy(zero_copy_only=False)[order]
+
+        new, places = order[is_new], places[is_new]
+        rows[new] = len(self._words) + np.arange(len(new))
+        learned = pa.array([self._encode_word(distinct[code]) for code in new.tolist()], pa.binary())
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        self._words = pa.concat_arrays([self._words, words.vocabulary.take(new)])
+        self._ids = pa.concat_arrays([self._ids, learned])
+        return words.substitute(self._ids.take(rows))
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""])
+        self._hashes, self._rows = np.array([hash("")], np.int64), np.zeros(1, np.int32)
+
+    def _encode_word(self, word: str) -> bytes:
         ids = []
         for piece in self._splitter.split(word):
             ids += self._merge(piece) if isinstance(piece, str) else [piece]
-        packed = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        self._size += len(word) + len(packed) + _ENTRY_BYTES
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _words_in_order(text: str) -> list[str]:

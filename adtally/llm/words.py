@@ -27,10 +27,9 @@ class Words:
     def distinct(self) -> list[str]:
         return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
 
-    def substitute(self, replacements: list[bytes]) -> pa.Array:
-        """For each text, its words' replacements strung together. There is one for each vocabulary entry."""
-        table = pa.array(replacements, pa.binary())
-        return pc.binary_join(to_lists(table.take(self.codes), self.offsets), pa.scalar(b""))
+    def substitute(self, replacements: pa.Array) -> pa.Array:
+        """For each text, its words' binary replacements strung together. There is one for each vocabulary entry."""
+        return pc.binary_join(to_lists(replacements.take(self.codes), self.offsets), pa.scalar(b""))
 
 
 def split_words(texts: pa.Array) -> Words:
