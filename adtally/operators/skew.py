@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.sizing import has_large_input, hot_key_rows, shuffle_partitions, will_broadcast
+from adtally.sources.scratch import pin
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
@@ -67,6 +68,15 @@ def lookup(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup` of an aggregation by the same keys.
+
+    Spark cannot split a crowded partition of a join that reads straight from such an aggregation. Once pinned, the
+    totals are broadcast if they are few; otherwise Spark can split even a group that is too small to be salted.
+    """
+    return lookup(rows, pin(totals), keys, "inner")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side. Each key is salted on a side where it is hot."""
     hot = hot_key_hashes(right, keys)

@@ -20,7 +20,7 @@ from adtally.sources.exports import export_parquet
 from adtally.sources.marts import snapshot_tables
 from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, CAMPAIGNS, LATEST_RUN_VIEW
 from adtally.sources.tables import scan_table
-from tests.support import assert_rows, assert_same, parquet_writes, physical_plan, table
+from tests.support import assert_rows, assert_same, parquet_writes, physical_plan, session_settings, table
 
 
 @pytest.fixture
@@ -143,3 +143,17 @@ def test_a_curve_survives_tasks_that_fail_halfway(long_tail, as_if_huge):
 
     unreliable = long_tail.mapInArrow(fail_first_attempt, long_tail.schema)
     assert_same(cumulative_share(unreliable, "value", ["id"]), cumulative_share(long_tail, "value", ["id"]))
+
+
+def test_spark_can_split_a_crowded_group_that_meets_its_own_totals(spark):
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    rows = spark.range(9000, numPartitions=4).selectExpr("xxhash64(id) AS content", "if(id % 3 = 0, 0, id) AS key")
+    with session_settings(spark, eager_to_split):
+        joined = skew.attach_totals(rows, rows.groupBy("key").count(), ["key"])
+        assert sorted(joined.toArrow()["count"].to_pylist()) == [1] * 6000 + [3000] * 3000
+        assert "skew=true" in physical_plan(joined)
