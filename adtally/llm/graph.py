@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.components import connected_components
-from adtally.operators.skew import lookup
+from adtally.operators.skew import attach_totals
 from adtally.sources.scratch import pin
 
 
@@ -22,7 +22,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """For bigint links (`a`, `b`), each linked `node` and, as `component_id`, the smallest that it can reach."""
     components = connected_components(links)
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    return pin(lookup(components, smallest, ["component"], "inner").select("node", "component_id"))
+    return pin(attach_totals(components, smallest, ["component"]).select("node", "component_id"))
 
 
 def local_leaders(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from adtally.llm.partenum import PartEnum
 from adtally.llm.shingles import ShingleSets, shingle_sets, spanning_links
 from adtally.llm.tasks import map_texts
 from adtally.operators.sizing import shuffle_partitions
-from adtally.operators.skew import lookup
+from adtally.operators.skew import attach_totals, lookup
 from adtally.sources.scratch import pin
 
 _SUMMARY = "doc_id long, n_shingles long, digest binary, spare_even int, spare_odd int"
@@ -149,7 +149,7 @@ def _neighbourhoods(shared: DataFrame, profiles: DataFrame, join: JaccardJoin) -
     members = pin(members.select(F.explode(anchors).alias("anchor"), "doc_id", "weight").distinct())
     blocks = F.ceil(F.sum("weight") / join.block_shingles)
     sizes = members.groupBy("anchor").agg(blocks.alias("blocks"), F.count("*").alias("members"))
-    return pin(lookup(members, sizes.where("members > 1").drop("members"), ["anchor"], "inner"))
+    return pin(attach_totals(members, sizes.where("members > 1").drop("members"), ["anchor"]))
 
 
 def _components(equal: DataFrame, members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -173,7 +173,7 @@ def _components(equal: DataFrame, members: DataFrame, sets: DataFrame, join: Jac
         F.ceil(largest.weight / join.block_shingles).alias("core_blocks"),
         F.ceil((F.sum("weight") - largest.weight) / join.block_shingles).alias("outer_blocks"),
     )
-    crowd = lookup(crowd, layouts.where("outer_blocks > 0"), ["anchor"], "inner")
+    crowd = attach_totals(crowd, layouts.where("outer_blocks > 0"), ["anchor"])
     in_core, outer, core = F.col("component") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
     block = F.when(in_core, outer + _block(core)).otherwise(_block(outer))
     tiled = crowd.withColumn("tile", tiles_of(block, F.when(in_core, outer).otherwise(outer + core)))
