@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.bloom import MAX_FILTER_BYTES, BloomFilter
-from adtally.operators.skew import lookup
+from adtally.operators.skew import attach_totals
 from adtally.sources.scratch import pin
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -31,7 +31,7 @@ def duplicate_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
         F.count("*").alias("group_size"),
     )
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
-    judged = alone.unionByName(lookup(suspects, groups, ["text_sha256"], "inner"))
+    judged = alone.unionByName(attach_totals(suspects, groups, ["text_sha256"]))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
