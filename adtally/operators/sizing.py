@@ -1,5 +1,7 @@
 """Size checks that cost no Spark job. They choose between equivalent plans and never change a result."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.sources.scratch import pin
@@ -7,6 +9,8 @@ from adtally.sources.scratch import pin
 # Session settings: how many rows are too many for one task, and below which input size none are looked for.
 HOT_KEY_ROWS = "spark.adtally.hotKeyRows"
 LARGE_INPUT_BYTES = "spark.adtally.largeInputBytes"
+# Session setting: how many rows, of any number of keys, one task gathers.
+ROWS_PER_TASK = "spark.adtally.rowsPerTask"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -19,6 +23,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def partitions_for(spark: SparkSession, row_count: float) -> int:
+    """Enough partitions that a task's rows do not grow with the input, and no fewer than a shuffle starts with."""
+    return max(shuffle_partitions(spark), math.ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, "500000"))))
+
+
 def has_large_input(rows: DataFrame) -> bool:
     """Whether the tables behind the rows are large enough for precautions to pay. An unknown size is large."""
     return _input_bytes(rows) >= int(rows.sparkSession.conf.get(LARGE_INPUT_BYTES, str(8 * 2**20)))

@@ -1,17 +1,23 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.sizing import has_large_input, hot_key_rows, shuffle_partitions, will_broadcast
+from adtally.operators.sizing import has_large_input, hot_key_rows, partitions_for, shuffle_partitions, will_broadcast
 from adtally.sources.scratch import pin
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
+class _KeySample(NamedTuple):
+    hot: list[int]
+    row_count: float
+
+
 def sample_fraction(spark: SparkSession) -> float:
     """The share of rows that a sample needs for every hot key to show clearly in it."""
     return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
@@ -22,25 +28,22 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     There are thus at most two per partition. They are estimated from a sample; a wrong guess costs only time.
     """
-    if not has_large_input(rows):
-        return []
-    many, most_keys = hot_key_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
-    fraction = sample_fraction(rows.sparkSession)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = sample.rollup("hash").count().where(F.col("count") >= many * fraction)
-    largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
-    all_rows = largest.pop(None, 0)
-    return [key_hash for key_hash, count in largest.items() if count * most_keys > all_rows]
+    return _sample_keys(rows, keys).hot
 
 
 def colocate(rows: DataFrame, keys: Sequence[str], keyed_like: DataFrame | None = None) -> DataFrame:
     """Partition by `keys`, so that a finer aggregation and a window over the keys share one shuffle.
 
+    A task of such an aggregation holds nearly all its rows in memory, at many times their shuffled size, by which
+    Spark would merge partitions. So their number is fixed here, from the number of rows.
+
     If a key is hot, the rows stay where they are and the aggregation shrinks it before any shuffle.
     `keyed_like` is as in `lookup`.
     """
-    hot = hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
-    return rows.repartition(*keys) if has_large_input(rows) and not hot else rows
+    if not has_large_input(rows):
+        return rows
+    hot, row_count = _sample_keys(rows if keyed_like is None else keyed_like, keys)
+    return rows if hot else rows.repartition(partitions_for(rows.sparkSession, row_count), *keys)
 
 
 def lookup(
@@ -87,6 +90,20 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return lookup(left, right.where(~is_hot), keys, "inner").unionByName(hot_on_right)
 
 
+def _sample_keys(rows: DataFrame, keys: Sequence[str]) -> _KeySample:
+    """The hot keys and the estimated number of all rows, which is 0 if they are too few for any key to be hot."""
+    if not has_large_input(rows):
+        return _KeySample([], 0)
+    many, most_keys = hot_key_rows(rows.sparkSession), 2 * shuffle_partitions(rows.sparkSession)
+    fraction = sample_fraction(rows.sparkSession)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    counts = sample.rollup("hash").count().where(F.col("count") >= many * fraction)
+    largest = dict(counts.orderBy(F.desc("count")).take(most_keys + 1))
+    all_rows = largest.pop(None, 0)
+    hot = [key_hash for key_hash, count in largest.items() if count * most_keys > all_rows]
+    return _KeySample(hot, all_rows / fraction)
+
+
 def _salted_join(rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot: list[int]) -> DataFrame:
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys]).isin(hot)

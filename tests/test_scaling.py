@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from adtally.operators import skew
 from adtally.operators.pareto import cumulative_share, pareto_cut, within_share
+from adtally.operators.sizing import HOT_KEY_ROWS, LARGE_INPUT_BYTES, ROWS_PER_TASK
 from adtally.operators.skew import colocate
 from adtally.plans.ads import jobs as ads
+from adtally.plans.ads.changes import class_transitions
 from adtally.plans.adsets import jobs as adsets
 from adtally.plans.adsets.rollups import kpi_adset_by_name
 from adtally.plans.budget import jobs as budget
+from adtally.plans.budget.calibration import backtest
 from adtally.plans.loading import jobs as loading
 from adtally.plans.products import jobs as products
 from adtally.sources.exports import export_parquet
@@ -22,6 +25,8 @@ from adtally.sources.schemas import AD_FACTS, ADSET_FACTS, CAMPAIGNS, LATEST_RUN
 from adtally.sources.tables import scan_table
 from tests.support import assert_rows, assert_same, parquet_writes, physical_plan, session_settings, table
 
+SMALL_TASKS = {LARGE_INPUT_BYTES: "0", HOT_KEY_ROWS: "500", ROWS_PER_TASK: "500"}
+
 
 @pytest.fixture
 def long_tail(spark):
@@ -78,6 +83,31 @@ def test_rows_are_gathered_by_key_only_if_no_key_is_hot(long_tail, as_if_huge):
     assert "Exchange" not in physical_plan(colocate(long_tail, ["group"]))
 
 
+@pytest.mark.parametrize("size", [5_000, 20_000])
+def test_more_rows_are_gathered_in_more_tasks_not_in_larger_ones(spark, size):
+    with session_settings(spark, SMALL_TASKS):
+        tasks = colocate(spark.range(size, numPartitions=4), ["id"]).groupBy(F.spark_partition_id()).count()
+        rows_per_task = tasks.toArrow()["count"].to_pylist()
+    assert sum(rows_per_task) == size
+    assert 400 < max(rows_per_task) < 650
+
+
+@pytest.mark.parametrize("report", [class_transitions, backtest], ids=lambda report: report.__name__)
+def test_the_histories_of_many_ads_are_shuffled_once_into_small_tasks(spark, report):
+    measures = {"budget": "id % 47", "cpc": 2, "clicks": "id % 23", "conversions": "id % 7", "aov": 9, "impresions": 99}
+    history = spark.range(20_000, numPartitions=4).selectExpr(
+        "id DIV 5 AS ad_id",
+        "string(id % 4) AS run_ts",
+        *[f"CAST({value} AS decimal(18,4)) AS {name}" for name, value in measures.items()],
+    )
+    expected = report(history).toArrow()
+    with session_settings(spark, SMALL_TASKS):
+        result = report(history)
+        [tasks] = re.findall(r"Exchange hashpartitioning\(ad_id[^)]*, (\d+)\)", physical_plan(result))
+        assert 36 <= int(tasks) <= 44
+        assert_same(result, expected)
+
+
 @pytest.mark.parametrize("share", [0.01, 0.75, 1.0])
 def test_leaving_out_the_tail_does_not_change_the_cut(long_tail, as_if_huge, share):
     arguments = (long_tail, "value", ["id"], ["group"], ["id"])
